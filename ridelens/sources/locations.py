@@ -1,0 +1,73 @@
+"""Paths on whatever file system the cluster uses, through Hadoop's ``FileSystem`` API."""
+
+import copy
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder that Spark can read and write, in the manner of ``pathlib.Path``."""
+
+    def __init__(self, spark: SparkSession, path: object) -> None:
+        self.spark = spark
+        self._path = str(path).rstrip("/")
+        if not self._path:
+            raise ValueError("a path must not be empty or the root of the file system")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._path
+
+    def __truediv__(self, name: str) -> "Location":
+        child = copy.copy(self)
+        child._path = f"{self._path}/{name}"
+        return child
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path())
+
+    def entries(self, depth: int = 1) -> list[str]:
+        """The sorted relative paths of what lies ``depth`` levels down, without the names that Spark hides."""
+        if not self._file_system.isDirectory(self._hadoop_path()):
+            return []
+        listed = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path()))
+        names = sorted(name for name in listed if not name.startswith(("_", ".")))
+        if depth == 1:
+            return names
+        return [f"{name}/{rest}" for name in names for rest in (self / name).entries(depth - 1)]
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that does not exist yet, making its parent folders."""
+        destination = target._hadoop_path()
+        self._file_system.mkdirs(destination.getParent())
+        if self._file_system.exists(destination) or not self._file_system.rename(self._hadoop_path(), destination):
+            raise OSError(f"could not move {self} to {target}")
+
+    def write_text(self, text: str) -> None:
+        stream = self._file_system.create(self._hadoop_path())
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path())
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _hadoop_path(self):
+        return self._new_path(self._path)
+
+
+class OwnFolder:
+    """A folder under a fresh random name: the only kind of path that the library ever removes."""
+
+    def __init__(self, parent: Location) -> None:
+        self.location = parent / f"ridelens-{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        self.location._file_system.delete(self.location._hadoop_path(), True)

@@ -1,0 +1,63 @@
+"""Working space in the cluster's shared checkpoint folder.
+
+Intermediate tables that several steps read are written here and not cached on executors, so losing
+an executor costs nothing and later plans start from a plain Parquet scan with known statistics.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelens.sources.locations import Location, OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_to_discard: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_folders", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="ridelens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A path in the shared folder that nothing else uses."""
+    folder = OwnFolder(Location(spark, shared_folder(spark)))
+    if (folders := _to_discard.get()) is not None:
+        folders.append(folder)
+    return folder.location
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, into a scratch table, and return a scan of it."""
+    folder = str(scratch_folder(rows.sparkSession))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block, or the decorated function, when it ends.
+
+    DataFrames built on them must not outlive it. Folders made outside any scope are kept, like Spark's
+    own checkpoints, because a lazy result may still need them.
+    """
+    folders: list[OwnFolder] = []
+    token = _to_discard.set(folders)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in folders:
+            folder.discard()
