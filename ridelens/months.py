@@ -21,10 +21,12 @@ class Month:
     @classmethod
     def parse(cls, year: str, month: str) -> "Month":
         """Read the two-digit year and month that jobs are started with, such as "26" and "05"."""
-        for name, text in (("year", year), ("month", month)):
-            if not (isinstance(text, str) and re.fullmatch("[0-9]{2}", text)):
-                raise ValueError(f"{name} must be given as exactly two digits, not {text!r}")
-        return cls(2000 + int(year), int(month))
+        return cls(full_year(year), _two_digits("month", month))
+
+    @classmethod
+    def from_iso(cls, text: str) -> "Month":
+        """Read a month written as 2026-03."""
+        return cls.of(date.fromisoformat(f"{text}-01"))
 
     @classmethod
     def from_label(cls, label: str) -> "Month":
@@ -69,3 +71,14 @@ class Month:
         while months[-1] < last:
             months.append(Month.of(months[-1].last_day + timedelta(days=1)))
         return months
+
+
+def full_year(year: str) -> int:
+    """The year of this century that two digits name."""
+    return 2000 + _two_digits("year", year)
+
+
+def _two_digits(name: str, text: str) -> int:
+    if not (isinstance(text, str) and re.fullmatch("[0-9]{2}", text)):
+        raise ValueError(f"the {name} must be given as exactly two digits, not {text!r}")
+    return int(text)

@@ -15,7 +15,7 @@ def consolidation_audit(pings: DataFrame, network: Network, output: object) -> R
     excess = materialize(quality.visit_excess(sessionize_pings(pings, network)))
     tables = {
         "audit": quality.consolidation_audit(excess),
-        "worst_visits": quality.worst_consolidations(excess, pings, network),
+        "worst_consolidations": quality.worst_consolidations(excess, pings, network),
     }
     return publish(tables, output)
 

@@ -16,6 +16,7 @@ from ridelens.months import Month
 from ridelens.operators.broadcasts import estimated_bytes
 from ridelens.schemas import DEVICE_COLUMNS, RAW_PINGS, TEXT
 from ridelens.sources import zip_records
+from ridelens.sources.locations import ANY_FILE_AGE, listed_files
 from ridelens.standards import OVERLAP_DAYS
 
 cloudpickle.register_pickle_by_value(zip_records)
@@ -52,21 +53,24 @@ def read_folder(spark: SparkSession, folder: object, month: Month, overlap_days:
     """A month's archives from the upload folder. They are chosen by name as it is listed, so no other is opened."""
     first, last = file_dates_for(month, overlap_days)
     days = ",".join(f"{first + timedelta(days=offset):%y%m%d}" for offset in range((last - first).days + 1))
-    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=f"*{{{days}}}{SUFFIX}")
-    # Spark reckons 4 MB for opening a file, which would make a task of every few dozen small archives.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _ZIPPED_BYTES_PER_TASK)
-    return _as_archives(files.coalesce(tasks))
+    files = _list_files(spark, folder, f"*{{{days}}}{SUFFIX}")
+    return _as_archives(files).unionByName(_empty_archives(files))
 
 
 def stream_folder(spark: SparkSession, folder: object, files_per_batch: int) -> DataFrame:
-    """All archives with a valid name, as they appear in the upload folder, however old their timestamps."""
+    """All archives with a valid name, as they appear in the upload folder, except ``empty_uploads``."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILES)
-        .options(pathGlobFilter=f"*{SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(pathGlobFilter=f"*{SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(str(folder))
     )
-    return _as_archives(files).where(file_date(F.col("file_name")).isNotNull())
+    return _with_valid_names(_as_archives(files.coalesce(spark.sparkContext.defaultParallelism)))
+
+
+def empty_uploads(spark: SparkSession, folder: object) -> DataFrame:
+    """The archives with a valid name in the upload folder that have no bytes at all."""
+    return _with_valid_names(_empty_archives(_list_files(spark, folder, f"*{SUFFIX}")))
 
 
 def unpack(archives: DataFrame) -> DataFrame:
@@ -83,5 +87,22 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
     return unpacked.dropna(subset="problem").select(F.col("source_file").alias("file_name"), "problem")
 
 
+def _list_files(spark: SparkSession, folder: object, pattern: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern)
+    # Spark reckons 4 MB for opening a file, which would make a task of every few dozen small archives.
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _ZIPPED_BYTES_PER_TASK))
+
+
+def _empty_archives(files: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but gives no row for it, so a failed upload would go unnoticed."""
+    escaped_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+    listed = listed_files(files).select(F.url_decode(escaped_name).alias("file_name"))
+    return listed.join(_as_archives(files), "file_name", "left_anti").withColumn("zip_bytes", F.lit(b""))
+
+
+def _with_valid_names(archives: DataFrame) -> DataFrame:
+    return archives.where(file_date(F.col("file_name")).isNotNull())
+
+
 def _as_archives(files: DataFrame) -> DataFrame:
     return files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("zip_bytes"))

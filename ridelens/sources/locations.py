@@ -3,7 +3,10 @@
 import copy
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 class Location:
@@ -71,3 +74,11 @@ class OwnFolder:
 
     def discard(self) -> None:
         self.location._file_system.delete(self.location._hadoop_path(), True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind a scan. Unlike ``inputFiles``, it does not fetch them one by one."""
+    spark = scan.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text), spark).toDF("uri")

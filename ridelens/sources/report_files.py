@@ -1,9 +1,8 @@
 """The monthly report as small files for a spreadsheet: ``<folder>/2026/MAR/route=HX/1-Headway-MAR-2026.csv``."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.months import Month
@@ -17,33 +16,32 @@ TOTAL_FILE = "TotalBoardings"
 def write_report(sections: Mapping[str, DataFrame], month: Month, folder: object) -> None:
     """Write every route's four files, in place of all that the month had before.
 
-    Each section has ``route``, ``band``, ``band_order`` and its metrics.
+    Each section has ``route``, ``band``, ``band_order`` and its metrics. ``total`` has a row for every route.
     """
     suffix = f"{month.abbreviation}-{month.year}"
-    sentence = f"Total boardings of {month.abbreviation} {month.year}: %d passengers"
-    contents = {f"{stem}-{suffix}.csv": _csv_text(sections[name]) for name, stem in TABLE_FILES.items()}
-    contents[f"{TOTAL_FILE}-{suffix}.txt"] = sections["total"].select(
-        "route", F.format_string(sentence, "boardings").alias("text")
-    )
-    files = reduce(DataFrame.unionByName, (text.withColumn("file", F.lit(name)) for name, text in contents.items()))
-
-    change = safe_folder.begin_change(Location(files.sparkSession, folder))
+    totals = sections["total"]
+    sentence = F.format_string(f"Total boardings of {month.abbreviation} {month.year}: %d passengers", "boardings")
+    lines = _lines(totals, f"{TOTAL_FILE}-{suffix}.txt", F.lit(0), sentence)
+    for name, stem in TABLE_FILES.items():
+        file, columns = f"{stem}-{suffix}.csv", sections[name].drop("route", "band_order").columns
+        headers = _lines(totals, file, F.lit(0), F.lit(",".join(columns)))
+        lines = lines.union(headers).union(_lines(sections[name], file, F.col("band_order"), F.to_csv(F.struct(*columns))))
+
+    change = safe_folder.begin_change(Location(totals.sparkSession, folder))
     month_folder = f"{month.year}/{month.abbreviation}"
-    _write_named_files(files, OwnFolder(change.folder), change.staged / month_folder)
+    _write_named_files(lines, OwnFolder(change.folder), change.staged / month_folder)
     change.commit([month_folder])
 
 
-def _csv_text(section: DataFrame) -> DataFrame:
-    """Per route, the section as the text of a CSV file: a header and a line for each of its few bands."""
-    columns = section.drop("route", "band_order").columns
-    lines = F.sort_array(F.collect_list(F.struct("band_order", F.to_csv(F.struct(*columns)).alias("line"))))
-    return section.groupBy("route").agg(F.concat_ws("\n", F.lit(",".join(columns)), lines["line"]).alias("text"))
+def _lines(rows: DataFrame, file: str, place: Column, text: Column) -> DataFrame:
+    return rows.select("route", F.lit(file).alias("file"), place.alias("place"), text.alias("text"))
 
 
-def _write_named_files(files: DataFrame, parts: OwnFolder, target: Location) -> None:
+def _write_named_files(lines: DataFrame, parts: OwnFolder, target: Location) -> None:
     """Executors write a part file per route and file name; Spark cannot name them, so they are renamed."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    files.repartition(tasks, "route").write.partitionBy("route", "file").text(str(parts.location))
+    by_route = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "route")
+    in_order = by_route.sortWithinPartitions("route", "file", "place").drop("place")
+    in_order.write.partitionBy("route", "file").text(str(parts.location))
     for part in parts.location.entries(depth=3):
         route, file, _ = part.split("/")
         (parts.location / part).move_to(target / route / file.removeprefix("file="))

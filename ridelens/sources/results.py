@@ -1,5 +1,6 @@
 """Publish the tables of a job as Parquet folders, all of them or none."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,6 +11,8 @@ from ridelens.months import Month
 from ridelens.sources import safe_folder
 from ridelens.sources.locations import Location
 
+log = logging.getLogger(__name__)
+
 Results = dict[str, DataFrame]
 
 
@@ -17,6 +20,7 @@ def publish(tables: Mapping[str, DataFrame], folder: object) -> Results:
     """Write each table to ``<folder>/<name>`` in place of an earlier one, and return scans of them."""
     root = _root(tables, folder)
     _stage(tables, root).commit(tables)
+    log.info("published %s in %s", ", ".join(tables), root)
     return _scans(tables, root)
 
 
@@ -25,6 +29,7 @@ def publish_by_month(tables: Mapping[str, DataFrame], folder: object, months: It
     root = _root(tables, folder)
     parts = tables if months is None else [f"{name}/year_month={month}" for month in months for name in tables]
     _stage(tables, root, "year_month").commit(parts)
+    log.info("published %s by month in %s", ", ".join(tables), root)
     return _scans(tables, root)
 
 

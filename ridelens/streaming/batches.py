@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.schemas import PINGS
-from ridelens.sources.locations import Location
+from ridelens.sources.locations import ANY_FILE_AGE, Location
 from ridelens.sources.scratch import scratch_scope
 
-# By default a file stream ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
-
 
 def stream_pings(spark: SparkSession, folder: object, files_per_batch: int) -> DataFrame:
     """The pings in Parquet files, as these appear in a folder."""

@@ -21,12 +21,14 @@ def ingest_archives(
     """Store each record of the year once, however often and however late it is sent.
 
     Copies arrive weeks apart, beyond any watermark, so each batch is checked against the store itself
-    and the stream holds no state of its own.
+    and the stream holds no state of its own. Each batch reports its unreadable archives, along with all
+    uploads that are still empty.
     """
     pings = PingStore(spark, store)
     root = pings.table.root
 
     def on_batch(uploads: DataFrame, batch_id: int) -> None:
+        uploads = uploads.unionByName(archives.empty_uploads(spark, source))
         records = read_and_report(uploads, root / UNREADABLE_FOLDER, f"batch-{batch_id}")
         pings.add_new(clean_pings(records).where(dated_in(year)))
 

@@ -37,7 +37,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def assert_matches_sql(actual: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     expected = database.sql(sql)
     assert actual.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "an empty result proves nothing"
+    assert_same_rows(actual, rows)
 
 
 def _rows(side: DataFrame | Iterable[tuple]) -> Iterable[tuple]:
