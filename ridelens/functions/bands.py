@@ -1,11 +1,16 @@
-"""Labelled ranges of whole numbers: time bands of the day and classes of passenger load."""
+"""Labelled ranges of whole numbers: time bands of the day and classes of passenger load.
 
-from collections.abc import Sequence
+A ``value`` or ``clock`` is a column name or a SQL expression.
+"""
+
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridelens.functions.literals import quoted, text_array
+
 
 @dataclass(frozen=True)
 class Band:
@@ -16,33 +21,36 @@ class Band:
     end: int | None
     target_min: int | None = None
 
-    def holds(self, value: Column) -> Column:
-        if self.start is None:
-            return value < self.end
-        if self.end is None:
-            return value >= self.start
-        return (value >= self.start) & (value < self.end)
+    def holds(self, value: str) -> str:
+        """The SQL condition that the value lies in the band."""
+        limits = {">=": self.start, "<": self.end}
+        return " AND ".join(f"{value} {sign} {limit}" for sign, limit in limits.items() if limit is not None)
 
 
-def band_of(value: Column, bands: Sequence[Band]) -> Column:
+def band_of(value: str, bands: Sequence[Band]) -> Column:
     """The label of the first band that holds the value. Bands may leave gaps, which give null."""
-    return F.coalesce(*(F.when(band.holds(value), band.label) for band in bands))
+    return _by_band(value, bands, (quoted(band.label) for band in bands))
 
 
-def target_at(clock: Column, bands: Sequence[Band]) -> Column:
+def target_at(clock: str, bands: Sequence[Band]) -> Column:
     """The headway target, in minutes, of the first band that holds the clock."""
-    return F.coalesce(*(F.when(band.holds(clock), band.target_min) for band in bands))
+    return _by_band(clock, bands, (band.target_min for band in bands))
 
 
 def band_labels(bands: Sequence[Band]) -> Column:
-    return F.lit([band.label for band in bands])
+    return text_array(band.label for band in bands)
 
 
-def band_order(label: Column, bands: Sequence[Band]) -> Column:
-    """The place, from 1, at which a report lists the band."""
-    return F.array_position(band_labels(bands), label).cast("int")
+def band_order(bands: Sequence[Band]) -> Column:
+    """``band_order``: the place, from 1, at which a report lists the row's ``band``."""
+    return F.array_position(band_labels(bands), F.col("band")).cast("int").alias("band_order")
 
 
-def count_per_band(value: Column, bands: Sequence[Band]) -> list[Column]:
+def count_per_band(value: str, bands: Sequence[Band]) -> list[Column]:
     """One aggregate per band, named after it, that counts the values in it."""
-    return [F.count_if(band.holds(value)).alias(band.label) for band in bands]
+    return [F.expr(f"count_if({band.holds(value)}) AS `{band.label}`") for band in bands]
+
+
+def _by_band(value: str, bands: Sequence[Band], outcomes: Iterable[object]) -> Column:
+    cases = " ".join(f"WHEN {band.holds(value)} THEN {outcome}" for band, outcome in zip(bands, outcomes))
+    return F.expr(f"CASE {cases} END")

@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridelens.functions.literals import text_array
 from ridelens.months import MONTH_ABBREVIATIONS, Month
 
 MINUTE = 60
@@ -59,10 +60,6 @@ def hour_of(clock: Column) -> Column:
     return slot_of(clock, HOUR)
 
 
-def minute_of(clock: Column) -> Column:
-    return slot_of(clock % HOUR, MINUTE)
-
-
 def bucket_of(clock: Column, width: int = HALF_HOUR) -> Column:
     """The start of the clock's half hour (or other ``width``) as ``HH:mm``, which sorts by time."""
     starts = [f"{start // HOUR:02d}:{start % HOUR // MINUTE:02d}" for start in range(0, DAY, width)]
@@ -104,4 +101,4 @@ def weekday_name(day: Column) -> Column:
 
 def _label(labels: Sequence[str], index: Column) -> Column:
     """Pick a label from a constant array, which is far cheaper per row than formatting one."""
-    return F.get(F.split(F.lit(",".join(labels)), ","), index)
+    return F.get(text_array(labels), index)

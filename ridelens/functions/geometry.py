@@ -1,26 +1,38 @@
-"""Planar geometry on degrees. Stops are metres wide, so the earth's curvature is ignored."""
+"""Planar geometry on ``latitude`` and ``longitude``, as SQL expressions.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Stops are metres wide, so the earth's curvature is ignored and distances are in degrees.
+"""
 
+from dataclasses import dataclass
 
-def is_finite(coordinate: Column) -> Column:
+
+def has_position() -> str:
     """False for infinities and for NaN, which Spark orders above all numbers."""
-    return F.abs(coordinate) < float("inf")
+    return "abs(latitude) < double('inf') AND abs(longitude) < double('inf')"
 
 
-def planar_distance(north: Column, east: Column) -> Column:
+def planar_distance(north: str, east: str) -> str:
     """The length of an offset in latitude and longitude."""
-    return F.sqrt(north * north + east * east)
+    return f"sqrt(({north}) * ({north}) + ({east}) * ({east}))"
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Square cells, which turn a search for nearby points into an equi-join."""
 
+    cells_per_degree: float
 
-def grid_cell(coordinate: Column, cells_per_degree: float) -> Column:
-    return F.floor(coordinate * cells_per_degree)
+    def cell(self, coordinate: str) -> str:
+        return f"floor(({coordinate}) * {self.cells_per_degree}d)"
 
+    def home_cell(self) -> list[str]:
+        """``cell_lat`` and ``cell_lon`` of the row's position."""
+        return [f"{self.cell('latitude')} AS cell_lat", f"{self.cell('longitude')} AS cell_lon"]
 
-def cells_within(coordinate: Column, reach: float, cells_per_degree: float) -> Column:
-    """The grid cells, along one axis, that hold a point within ``reach`` of the coordinate."""
-    padded = reach * 1.001  # Float error at a cell border must not hide a point.
-    return F.sequence(
-        grid_cell(coordinate - padded, cells_per_degree), grid_cell(coordinate + padded, cells_per_degree)
-    )
+    def cells_within(self, reach: float) -> list[str]:
+        """Generators of ``cell_lat`` and ``cell_lon`` for all cells with a point within reach of the row."""
+        padded = reach * 1.001  # Float error at a cell border must not hide a point.
+        return [
+            f"explode(sequence({self.cell(f'{axis} - {padded}d')}, {self.cell(f'{axis} + {padded}d')})) AS {name}"
+            for axis, name in (("latitude", "cell_lat"), ("longitude", "cell_lon"))
+        ]

@@ -1,4 +1,8 @@
-"""Strict parsers for the text that devices and spreadsheets produce. Unreadable text gives null."""
+"""Strict parsers for the text that devices and spreadsheets produce. Unreadable text gives null.
+
+Each takes the name of a text column. Text is checked by a pattern before it is cast, because Spark's
+casts accept more than these formats do, and a cast that fails costs a Java exception.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,59 +10,63 @@ from pyspark.sql import functions as F
 from ridelens.functions.clock import HOUR, MINUTE
 
 # Patterns end in \z because $ would also match before a final line break.
-_WHOLE_NUMBER = r"^ *([+-]?[0-9]+)(?:\.0+)? *\z"
+_WHOLE_NUMBER = r"^ *[+-]?[0-9]+(?:\.0+)? *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _DEVICE_STAMP = r"^[0-9]{6}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 _ISO_CLOCK = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-_TIME_OF_DAY = r"^ *([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?(?: ([AaPp])[Mm])? *\z"
+_24_HOUR_TIME = r"^ *(?:[01]?[0-9]|2[0-3])(?::[0-5][0-9]){1,2} *\z"
+_12_HOUR_TIME = r"^ *(?:0?[1-9]|1[0-2])(?::[0-5][0-9]){1,2} [AaPp][Mm] *\z"
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> Column:
     """A bigint from text such as ``7``, `` -7 `` or ``7.0``; fractions and overflows are null."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    return F.expr(f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast(substring_index({text}, '.', 1) AS bigint), NULL)")
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: str) -> Column:
     """A double from plain decimal notation. ``NaN``, infinities and exponents are not numbers."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.expr(f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS double), NULL)")
 
 
-def non_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+def non_empty(text: str) -> Column:
+    return F.expr(f"nullif({text}, '')")
 
 
-def short_date(digits: Column) -> Column:
-    """The date in this century that the leading digits name as ``yyMMdd``, if there is such a day."""
-    year, month, day = (F.substring(digits, start, 2) for start in (1, 3, 5))
-    return F.concat(F.lit("20"), year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+def short_date(digits: str) -> Column:
+    """The date in this century that six digits name as ``yyMMdd``, if there is such a day."""
+    return F.expr(f"try_cast({_punctuated(digits, '20', '-', '-')} AS date)")
 
 
-def device_date(stamp: Column) -> Column:
-    """The date of a device's ``yyMMddHHmmss`` stamp; null unless the whole stamp is a real moment."""
-    return F.when(stamp.rlike(_DEVICE_STAMP), short_date(stamp))
+def device_time(stamp: str) -> Column:
+    """The moment, without zone, of a device's ``yyMMddHHmmss`` stamp."""
+    iso = _punctuated(stamp, "20", "-", "-", " ", ":", ":")
+    return F.expr(f"if({stamp} RLIKE r'{_DEVICE_STAMP}', try_cast({iso} AS timestamp_ntz), NULL)")
 
 
-def device_clock(stamp: Column) -> Column:
-    """The clock of a device's ``yyMMddHHmmss`` stamp; null unless the whole stamp is a real moment."""
-    return F.when(device_date(stamp).isNotNull(), _clock_at(stamp, 7, 9, 11))
+def device_clock(stamp: str) -> Column:
+    moment = device_time(stamp)
+    return F.hour(moment) * HOUR + F.minute(moment) * MINUTE + F.second(moment)
 
 
-def iso_clock(text: Column) -> Column:
+def iso_clock(text: str) -> Column:
     """The clock of ``HH:mm:ss``."""
-    return F.when(text.rlike(_ISO_CLOCK), _clock_at(text, 1, 4, 7))
+    hour, minute, second = (f"try_cast(substr({text}, {start}, 2) AS int)" for start in (1, 4, 7))
+    return F.expr(f"if({text} RLIKE r'{_ISO_CLOCK}', {hour} * {HOUR} + {minute} * {MINUTE} + {second}, NULL)")
 
 
-def time_of_day(text: Column) -> Column:
+def time_of_day(text: str) -> Column:
     """The clock of ``14:05``, ``14:05:30``, ``2:05 PM`` or ``2:05:30 pm``."""
-    hour, minute, second = (F.regexp_extract(text, _TIME_OF_DAY, part).try_cast("int") for part in (1, 2, 3))
-    meridiem = F.upper(F.regexp_extract(text, _TIME_OF_DAY, 4))
-    hour_of_day = F.when(meridiem == "", F.when(hour < 24, hour)).when(
-        hour.between(1, 12), hour % 12 + F.when(meridiem == "P", 12).otherwise(0)
+    parts = f"split(substring_index(trim({text}), ' ', 1), ':')"
+    hour, minute, second = (f"try_cast(get({parts}, {place}) AS int)" for place in range(3))
+    past_the_hour = f"{minute} * {MINUTE} + zeroifnull({second})"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_24_HOUR_TIME}' THEN {hour} * {HOUR} + {past_the_hour}
+                 WHEN {text} RLIKE r'{_12_HOUR_TIME}'
+                 THEN ({hour} % 12 + if({text} RLIKE '[Pp]', 12, 0)) * {HOUR} + {past_the_hour} END"""
     )
-    return hour_of_day * HOUR + minute * MINUTE + F.coalesce(second, F.lit(0))
 
 
-def _clock_at(text: Column, *starts: int) -> Column:
-    """The clock whose two-digit hour, minute and second start at these positions."""
-    hour, minute, second = (F.substring(text, start, 2).try_cast("int") for start in starts)
-    return hour * HOUR + minute * MINUTE + second
+def _punctuated(digits: str, *leads: str) -> str:
+    """SQL that puts each of the leads before the next pair of digits."""
+    pairs = (f"'{lead}', substr({digits}, {2 * place + 1}, 2)" for place, lead in enumerate(leads))
+    return f"concat({', '.join(pairs)})"

@@ -11,20 +11,13 @@ from ridelens.operators.visits import with_year_month
 from ridelens.schemas import VISIT_KEY
 from ridelens.standards import CAPACITY_BANDS, CRUSH_LOAD, REPORT_LOAD_CLASSES, SUSPECT_COUNT
 
-
-def is_suspect(limit: int = SUSPECT_COUNT) -> Column:
-    """Whether the row is an implausible count of the route's faulty counter. Its other counts are used."""
-    return F.coalesce(F.col("is_suspect_bus") & (hub_load() > limit), F.lit(False))
-
-
-def hub_load() -> Column:
-    """Everyone gets on or off at the hub, so the larger count there is what the loop carried."""
-    return F.greatest("boardings", "alightings")
+# Everyone gets on or off at the hub, so the larger count there is what the loop carried.
+_HUB_LOAD = "greatest(boardings, alightings)"
 
 
 def suspect_counts(merged: DataFrame, limit: int = SUSPECT_COUNT) -> DataFrame:
-    """The rows that the capacity report leaves out as counter faults."""
-    return merged.where(is_suspect(limit)).select(*VISIT_KEY, "stop_id", "arrival", "boardings", "alightings")
+    """The implausible counts of each route's faulty counter. Its other counts are believed."""
+    return merged.where(_is_suspect(limit)).select(*VISIT_KEY, "stop_id", "arrival", "boardings", "alightings")
 
 
 def capacity_report(
@@ -34,27 +27,30 @@ def capacity_report(
 
     Every hub row is a loop, fused or not. Every route and month with a visit lists all bands.
     """
-    band = F.when(_is_believable_loop(), band_of(F.col("arrival"), bands))
+    band = F.when(_is_believable_loop(), band_of("arrival", bands))
     summary = (
         with_year_month(merged)
         .groupBy(*PER_ROUTE_MONTH, band.alias("band"))
-        .agg(F.count("*").alias("loops"), *count_per_band(hub_load(), classes))
+        .agg(F.count("*").alias("loops"), *count_per_band(_HUB_LOAD, classes))
     )
     counts = ["loops", *(load_class.label for load_class in classes)]
     return fill_grid(summary, PER_ROUTE_MONTH, "band", band_labels(bands)).select(
         *PER_ROUTE_MONTH,
         "band",
-        band_order(F.col("band"), bands).alias("band_order"),
+        band_order(bands),
         *(F.zeroifnull(count).alias(count) for count in counts),
     )
 
 
 def overloaded_loops(merged: DataFrame, capacity: int = CRUSH_LOAD) -> DataFrame:
     """The loops that carried more riders than a bus should, at any hour."""
-    return merged.where(_is_believable_loop() & (hub_load() > capacity)).select(
-        *VISIT_KEY, "arrival", "fused", hub_load().alias("hub_load")
-    )
+    loops = merged.where(_is_believable_loop()).selectExpr(*VISIT_KEY, "arrival", "fused", f"{_HUB_LOAD} AS hub_load")
+    return loops.where(F.col("hub_load") > capacity)
+
+
+def _is_suspect(limit: int = SUSPECT_COUNT) -> Column:
+    return F.expr(f"(is_suspect_bus AND {_HUB_LOAD} > {limit}) IS TRUE")
 
 
 def _is_believable_loop() -> Column:
-    return F.col("is_hub") & ~is_suspect()
+    return F.col("is_hub") & ~_is_suspect()

@@ -1,7 +1,5 @@
 """From the text records of device files to typed pings."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +31,7 @@ def clean_pings(raw: DataFrame) -> DataFrame:
 
 def dated_in(year: int) -> Column:
     """Whether a ping may be stored under the year. Devices that lose power reset their date."""
-    return F.col("event_date").between(date(year, 1, 1), date(year, 12, 31))
+    return F.year("event_date") == year
 
 
 def reject_counts(raw: DataFrame, year: int) -> DataFrame:
@@ -65,10 +63,10 @@ def reject_counts(raw: DataFrame, year: int) -> DataFrame:
 
 def _parsed(name: str) -> Column:
     if name == "event_date":
-        return parsing.device_date(F.col("event_time"))
+        return parsing.device_time("event_time").cast("date")
     if name in _DOORS:
-        return F.try_add(*(parsing.whole_number(F.col(door)) for door in _DOORS[name]))
-    return _PARSERS[PINGS[name].dataType](F.col(name))
+        return F.try_add(*map(parsing.whole_number, _DOORS[name]))
+    return _PARSERS[PINGS[name].dataType](name)
 
 
 def _is_diagnostic() -> Column:

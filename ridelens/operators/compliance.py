@@ -48,7 +48,7 @@ def daily_compliance(summaries: DataFrame) -> DataFrame:
 
 
 def _band() -> Column:
-    return band_of(F.col("arrival"), HEADWAY_BANDS).alias("band")
+    return band_of("arrival", HEADWAY_BANDS).alias("band")
 
 
 def _counts() -> list[Column]:

@@ -57,6 +57,6 @@ def load_class_matrix(
     return (
         pair_loads.select(*by, "pair_load", F.inline(F.array(*bins)))
         .groupBy(*by, "bin_minutes", "bucket")
-        .agg(*count_per_band(F.col("pair_load"), classes))
+        .agg(*count_per_band("pair_load", classes))
         .withColumns({f"pct_{label}": F.try_divide(F.col(label) * 100, classified) for label in labels})
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import dates_seen, passenger_totals, peak, percentiles, total
 from ridelens.functions.clock import weekday_name
+from ridelens.functions.literals import text_array
 from ridelens.operators.network import has_role
 from ridelens.operators.shaping import PER_ROUTE, PER_ROUTE_MONTH, fill_grid, with_service_days
 from ridelens.operators.visits import with_bucket, with_year_month
@@ -124,7 +125,6 @@ def stop_hour_matrix(visits: DataFrame, profiles: DataFrame, by: Sequence[str] =
 
     A cell without visits is null, as are the annexes' cells before they open.
     """
-    hours = {hour: f"h{hour:02d}" for hour in range(24)}
     closed = has_role(*ANNEX_ROLES) & (F.col("hour") < ANNEX_OPENING_HOUR)
     cells = (
         visits.groupBy(*by, "stop_role", "hour")
@@ -132,7 +132,7 @@ def stop_hour_matrix(visits: DataFrame, profiles: DataFrame, by: Sequence[str] =
         .groupBy(*by, "stop_role")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "boardings"))).alias("by_hour"))
     )
-    roles = F.lit(list(STOP_ROLES))
+    roles = text_array(STOP_ROLES)
     stop_order = F.array_position(roles, F.col("stop_role")).cast("int")
     return (
         fill_grid(cells, by, "stop_role", roles)
@@ -142,7 +142,7 @@ def stop_hour_matrix(visits: DataFrame, profiles: DataFrame, by: Sequence[str] =
             "stop_role",
             stop_order.alias("stop_order"),
             F.element_at("stop_ids", stop_order).alias("stop_id"),
-            *(F.try_element_at("by_hour", F.lit(hour)).alias(name) for hour, name in hours.items()),
+            *(F.expr(f"try_element_at(by_hour, {hour}) AS h{hour:02d}") for hour in range(24)),
         )
     )
 

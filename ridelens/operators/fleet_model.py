@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelens.operators.demand import hourly_demand
 from ridelens.operators.shaping import PER_ROUTE
 from ridelens.operators.visits import net_flow
-from ridelens.sources.scratch import shared_folder
+from ridelens.sources.scratch import checkpointed
 
 FEATURES = (
     "avg_boardings_per_day",
@@ -61,7 +61,6 @@ def train(examples: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel
     count = examples.count()
     if count == 0:
         return None
-    shared_folder(examples.sparkSession)  # Boosting checkpoints there to keep its lineage short.
     filled = [f"{name}_or_zero" for name in FEATURES]
     fills = ", ".join(f"zeroifnull({name}) AS {alias}" for name, alias in zip(FEATURES, filled))
     preparation = [
@@ -82,7 +81,9 @@ def train(examples: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel
     arranged = examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK), *FEATURES).sortWithinPartitions(
         *FEATURES, TARGET
     )
-    return PipelineModel([*preparation, regressor.fit(PipelineModel(preparation).transform(arranged))])
+    # Each of the many small jobs ships the examples' lineage to its tasks, so that is cut first.
+    vectors = checkpointed(PipelineModel(preparation).transform(arranged).select("features", TARGET))
+    return PipelineModel([*preparation, regressor.fit(vectors)])
 
 
 def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:

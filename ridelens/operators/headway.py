@@ -59,7 +59,7 @@ def headways(
 
 def meets_target(bands: Sequence[Band]) -> Column:
     """Whether the row's headway is at most the target at its arrival; null without either."""
-    return F.col("headway_sec") <= target_at(F.col("arrival"), bands) * MINUTE
+    return F.col("headway_sec") <= target_at("arrival", bands) * MINUTE
 
 
 def headway_report(visits: DataFrame, bands: Sequence[Band] = standards.HEADWAY_BANDS) -> DataFrame:
@@ -70,7 +70,7 @@ def headway_report(visits: DataFrame, bands: Sequence[Band] = standards.HEADWAY_
     gaps = with_headways(
         with_year_month(visits), PER_ROUTE_MONTH, standards.HEADWAY_REPORT_ROLES, standards.REPORT_HEADWAYS
     )
-    summary = gaps.groupBy(*PER_ROUTE_MONTH, band_of(F.col("arrival"), bands).alias("band")).agg(
+    summary = gaps.groupBy(*PER_ROUTE_MONTH, band_of("arrival", bands).alias("band")).agg(
         F.count("headway_sec").alias("headways"),
         F.avg(meets_target(bands).cast("int")).alias("met"),
         *percentiles("headway_sec", unit=MINUTE, **REPORT_PERCENTILES),
@@ -78,7 +78,7 @@ def headway_report(visits: DataFrame, bands: Sequence[Band] = standards.HEADWAY_
     return fill_grid(summary, PER_ROUTE_MONTH, "band", band_labels(bands)).select(
         *PER_ROUTE_MONTH,
         "band",
-        band_order(F.col("band"), bands).alias("band_order"),
+        band_order(bands),
         F.zeroifnull("headways").alias("headways"),
         "met",
         *REPORT_PERCENTILES,
@@ -126,6 +126,6 @@ def headway_vs_target(visits: DataFrame, by: Sequence[str] = PER_ROUTE) -> DataF
         "hour",
         F.zeroifnull("headways").alias("headways"),
         *fractions,
-        target_at(F.col("hour") * HOUR, standards.TIMETABLE_TARGETS).alias("target_min"),
+        target_at(f"hour * {HOUR}", standards.TIMETABLE_TARGETS).alias("target_min"),
         F.zeroifnull("active_runs").alias("active_runs"),
     )

@@ -4,10 +4,12 @@ Both are range conditions. Each is turned into an equi-join against a small look
 are matched as they are scanned, in generated code and without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.geometry import cells_within, grid_cell, is_finite, planar_distance
+from ridelens.functions.geometry import Grid, has_position, planar_distance
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.operators.network import Network, route_stops
 from ridelens.standards import STOP_RADIUS
@@ -21,22 +23,20 @@ _RUN_SLOTS = 512
 _MAX_CELLS_PER_STOP = 9
 
 
-def assign_routes(pings: DataFrame, profiles: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def assign_routes(pings: DataFrame, profiles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per ping and route with ``run_low < run_id < run_high``; other pings are dropped.
 
     Adds ``route`` and the profile columns named in ``carry``.
     """
-    first, last = (F.shiftright(bound, _RUN_BLOCK_BITS) for bound in ("run_low", "run_high"))
+    first, last, own = (f"shiftright({run}, {_RUN_BLOCK_BITS})" for run in ("run_low", "run_high", "run_id"))
     slots = (
-        profiles.where(F.col("run_low") < F.col("run_high"))
-        .withColumn("block", F.explode(F.sequence(first, F.least(last, first + (_RUN_SLOTS - 1)))))
-        .select("route", "run_low", "run_high", *carry, F.pmod("block", _RUN_SLOTS).alias("run_slot"))
+        profiles.where("run_low < run_high")
+        .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + {_RUN_SLOTS - 1}))) AS block")
+        .selectExpr("route", "run_low", "run_high", *carry, f"pmod(block, {_RUN_SLOTS}) AS run_slot")
     )
-    run = F.col("run_id")
-    in_slot = F.pmod(F.shiftright(run, _RUN_BLOCK_BITS), _RUN_SLOTS) == F.col("run_slot")
     return pings.join(
         broadcast_if_small(slots, made_from=[profiles], growth=_RUN_SLOTS),
-        in_slot & (run > F.col("run_low")) & (run < F.col("run_high")),
+        F.expr(f"pmod({own}, {_RUN_SLOTS}) = run_slot AND run_low < run_id AND run_id < run_high"),
     ).drop("run_low", "run_high", "run_slot")
 
 
@@ -47,50 +47,42 @@ def match_stops(pings: DataFrame, network: Network, radius: float = STOP_RADIUS)
     joins every stop in reach, and an anti-join removes the matches that an earlier stop in reach beats.
     ``stop_id`` is null between stops.
     """
-    cells_per_degree = 1 / (2 * radius)
-    fences = _fences_by_cell(network, radius, cells_per_degree)
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    row, column = grid_cell(latitude, cells_per_degree), grid_cell(longitude, cells_per_degree)
-
-    def in_reach_of(stop: str) -> Column:
-        north, east = latitude - F.col(f"{stop}.stop_lat"), longitude - F.col(f"{stop}.stop_lon")
-        return (
-            (F.col("route") == F.col(f"{stop}.stop_route"))
-            & (row == F.col(f"{stop}.cell_lat"))
-            & (column == F.col(f"{stop}.cell_lon"))
-            & (planar_distance(north, east) < radius)
-        )
+    grid = Grid(cells_per_degree=1 / (2 * radius))
+    circles = _circles_by_cell(network, radius, grid)
+
+    def in_reach_of(stop: str) -> str:
+        return f"""route = {stop}.stop_route
+                   AND {grid.cell("latitude")} = {stop}.cell_lat AND {grid.cell("longitude")} = {stop}.cell_lon
+                   AND {planar_distance(f"latitude - {stop}.stop_lat", f"longitude - {stop}.stop_lon")} < {radius}d"""
 
-    beaten = in_reach_of("rival") & (F.col("rival.priority") < F.col("stop.priority"))
-    is_dummy = F.coalesce(F.col("stop_id").isin(F.col("dummy_in"), F.col("dummy_out")), F.lit(False))
+    # Both joins use the same columns of the circles, which lets them share one broadcast.
+    beaten = f"{in_reach_of('rival')} AND (rival.priority, rival.stop_id) < (stop.priority, stop.stop_id)"
     return (
         assign_routes(pings, network.profiles, carry=("dummy_in", "dummy_out"))
-        .join(fences.alias("stop"), in_reach_of("stop"), "left")
-        .join(fences.alias("rival"), beaten, "left_anti")
-        .select("route", *pings.columns, "stop_id", is_dummy.alias("is_dummy"))
+        .join(circles.alias("stop"), F.expr(in_reach_of("stop")), "left")
+        .join(circles.alias("rival"), F.expr(beaten), "left_anti")
+        .selectExpr("route", *pings.columns, "stop_id", "(stop_id IN (dummy_in, dummy_out)) IS TRUE AS is_dummy")
     )
 
 
 def pings_at_stops(pings: DataFrame, network: Network, radius: float = STOP_RADIUS) -> DataFrame:
     """The matched pings that visits are made of: from a known bus, at a stop where people board."""
-    at_real_stop = F.col("stop_id").isNotNull() & ~F.col("is_dummy")
-    return match_stops(pings, network, radius).where(at_real_stop & F.col("bus_id").isNotNull()).drop("is_dummy")
+    matched = match_stops(pings, network, radius)
+    return matched.where("bus_id IS NOT NULL AND stop_id IS NOT NULL AND NOT is_dummy").drop("is_dummy")
 
 
-def _fences_by_cell(network: Network, radius: float, cells_per_degree: float) -> DataFrame:
+def _circles_by_cell(network: Network, radius: float, grid: Grid) -> DataFrame:
     """Each route's stops, listed under every grid cell that their circles touch."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    fences = (
+    circles = (
         route_stops(network.patterns, network.inventory)
-        .where(is_finite(latitude) & is_finite(longitude))
-        .select(
-            F.col("route").alias("stop_route"),
+        .where(has_position())
+        .selectExpr(
+            "route AS stop_route",
             "stop_id",
             "priority",
-            latitude.alias("stop_lat"),
-            longitude.alias("stop_lon"),
-            F.explode(cells_within(latitude, radius, cells_per_degree)).alias("cell_lat"),
-            F.explode(cells_within(longitude, radius, cells_per_degree)).alias("cell_lon"),
+            "latitude AS stop_lat",
+            "longitude AS stop_lon",
+            *grid.cells_within(radius),
         )
     )
-    return broadcast_if_small(fences, [network.patterns, network.inventory], growth=_MAX_CELLS_PER_STOP)
+    return broadcast_if_small(circles, [network.patterns, network.inventory], growth=_MAX_CELLS_PER_STOP)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.literals import quoted
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.standards import HUB_ROLES, INBOUND, INBOUND_ROLES, OUTBOUND, STOP_ROLES
 
@@ -24,12 +25,11 @@ def route_stops(patterns: DataFrame, inventory: DataFrame) -> DataFrame:
     The priority is the first line of the pattern file that names the pair. Names and positions come
     from the inventory alone, since the pattern file's copies go stale.
     """
-    positions = inventory.select("stop_id", "stop_name", "longitude", "latitude")
     return (
-        patterns.dropna(subset=["route", "stop_id"])
+        patterns.where("route IS NOT NULL AND stop_id IS NOT NULL")
         .groupBy("route", "stop_id")
         .agg(F.min("line_no").alias("priority"))
-        .join(broadcast_if_small(positions), "stop_id", "left")
+        .join(broadcast_if_small(inventory), "stop_id", "left")
         .select("route", "stop_id", "priority", "stop_name", "longitude", "latitude")
     )
 
@@ -51,14 +51,13 @@ def with_stop_roles(halts: DataFrame, profiles: DataFrame) -> DataFrame:
     ``stop_role`` and ``direction`` are null at stops without a role. ``is_suspect_bus`` marks the bus
     whose counter is known to be faulty. Rows of routes without a profile are dropped.
     """
-    roles = broadcast_if_small(profiles.select("route", *STOP_ROLES, "suspect_bus"))
-    stop = F.col("stop_id")
-    inbound, hub = (stop.isin(*map(F.col, names)) for names in (INBOUND_ROLES, HUB_ROLES))
-    return halts.join(roles, "route").select(
+    roles = " ".join(f"WHEN {role} THEN '{role}'" for role in STOP_ROLES)
+    inbound, hub = ", ".join(INBOUND_ROLES), ", ".join(HUB_ROLES)
+    return halts.join(broadcast_if_small(profiles), "route").selectExpr(
         *halts.columns,
-        F.coalesce(*(F.when(stop == F.col(role), role) for role in STOP_ROLES)).alias("stop_role"),
-        F.when(inbound, INBOUND).when(hub, OUTBOUND).alias("direction"),
-        F.coalesce(F.col("bus_id") == F.col("suspect_bus"), F.lit(False)).alias("is_suspect_bus"),
+        f"CASE stop_id {roles} END AS stop_role",
+        f"CASE WHEN stop_id IN ({inbound}) THEN '{INBOUND}' WHEN stop_id IN ({hub}) THEN '{OUTBOUND}' END AS direction",
+        "(bus_id = suspect_bus) IS TRUE AS is_suspect_bus",
     )
 
 
@@ -68,4 +67,4 @@ def with_stop_names(rows: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def has_role(*roles: str) -> Column:
     """Whether the row's stop has one of the roles; null, and so filtered out, if it has none."""
-    return F.col("stop_role").isin(*roles)
+    return F.expr(f"stop_role IN ({', '.join(map(quoted, roles))})")

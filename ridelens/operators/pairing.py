@@ -36,21 +36,23 @@ def merge_stop_pairs(
         previous=PAIRING_COLUMNS,
         following=(*PAIRING_COLUMNS, "boardings", "alightings", "max_load", "departure"),
     )
-    is_hub = F.coalesce(has_role(*HUB_ROLES), F.lit(False))
-    departure = F.when(F.col("fused"), F.col("following.departure")).otherwise(F.col("departure"))
-    return fuse_pairs(in_sequence, max_gap_sec).select(
-        *VISIT_KEY,
-        F.when(is_hub, combined_stop).otherwise(F.col("stop_id")).alias("stop_id"),
-        is_hub.alias("is_hub"),
-        "fused",
-        "boardings",
-        "alightings",
-        F.greatest("max_load", F.when(F.col("fused"), F.col("following.max_load"))).alias("max_load"),
-        "arrival",
-        departure.alias("departure"),
-        (departure - F.col("arrival")).alias("dwell_sec"),
-        "stop_role",
-        "is_suspect_bus",
+    return (
+        fuse_pairs(in_sequence, max_gap_sec)
+        .withColumn("is_hub", has_role(*HUB_ROLES).eqNullSafe(True))
+        .selectExpr(
+            *VISIT_KEY,
+            f"if(is_hub, {combined_stop}, stop_id) AS stop_id",
+            "is_hub",
+            "fused",
+            "boardings",
+            "alightings",
+            "if(fused, greatest(max_load, following.max_load), max_load) AS max_load",
+            "arrival",
+            "if(fused, following.departure, departure) AS departure",
+            "if(fused, following.departure, departure) - arrival AS dwell_sec",
+            "stop_role",
+            "is_suspect_bus",
+        )
     )
 
 
@@ -59,12 +61,9 @@ def fuse_pairs(in_sequence: DataFrame, max_gap_sec: int) -> DataFrame:
 
     The two stops of a pair differ, so pairs cannot overlap and each row can decide for itself.
     """
-    opens_pair = _is_pair("", "following.", max_gap_sec)
-    counts = {
-        name: F.col(name) + F.when(opens_pair, F.col(f"following.{name}")).otherwise(0)
-        for name in ("boardings", "alightings")
-    }
-    return in_sequence.where(~_is_pair("previous.", "", max_gap_sec)).withColumns({"fused": opens_pair, **counts})
+    opens_pair, closes_pair = _is_pair("", "following.", max_gap_sec), _is_pair("previous.", "", max_gap_sec)
+    sums = {name: F.expr(f"{name} + if({opens_pair}, following.{name}, 0)") for name in ("boardings", "alightings")}
+    return in_sequence.where(f"NOT {closes_pair}").withColumns({"fused": F.expr(opens_pair), **sums})
 
 
 def unpaired_visits(visits: DataFrame) -> DataFrame:
@@ -83,8 +82,9 @@ def unpaired_visits(visits: DataFrame) -> DataFrame:
 
 def missing_partner() -> Column:
     """``a_without_b``, ``b_without_a`` or null, for a hub row that knows its neighbours' roles."""
-    return F.when(has_role("hub_a") & ~F.col("following.stop_role").eqNullSafe("hub_b"), "a_without_b").when(
-        has_role("hub_b") & ~F.col("previous.stop_role").eqNullSafe("hub_a"), "b_without_a"
+    return F.expr(
+        """CASE WHEN stop_role = 'hub_a' AND following.stop_role IS DISTINCT FROM 'hub_b' THEN 'a_without_b'
+                WHEN stop_role = 'hub_b' AND previous.stop_role IS DISTINCT FROM 'hub_a' THEN 'b_without_a' END"""
     )
 
 
@@ -104,12 +104,7 @@ def merge_reconciliation(merged: DataFrame) -> DataFrame:
     return merged.where("is_hub").groupBy("route").agg(*reconciliation())
 
 
-def _is_pair(first: str, second: str, max_gap_sec: int) -> Column:
-    """Whether two consecutive rows, named by the prefixes of their columns, form a pair."""
-    is_pair = (
-        (F.col(f"{first}stop_role") == "hub_a")
-        & (F.col(f"{second}stop_role") == "hub_b")
-        & (F.col(f"{first}bus_id") == F.col(f"{second}bus_id"))
-        & (F.col(f"{second}arrival") - F.col(f"{first}arrival") <= max_gap_sec)
-    )
-    return F.coalesce(is_pair, F.lit(False))
+def _is_pair(first: str, second: str, max_gap_sec: int) -> str:
+    """The SQL condition that two consecutive rows, named by the prefixes of their columns, form a pair."""
+    return f"""({first}stop_role = 'hub_a' AND {second}stop_role = 'hub_b' AND {first}bus_id = {second}bus_id
+                AND {second}arrival - {first}arrival <= {max_gap_sec}) IS TRUE"""

@@ -15,7 +15,7 @@ from ridelens.standards import COMBINED_HUB_STOP, HUB_ROLES, SHEET_PAIR_GAP_SEC
 def parse_sheet_times(sheets: DataFrame) -> DataFrame:
     """Add clocks, timestamps and the dwell. A halt across midnight has a negative dwell."""
     day, arrival, departure = F.col("event_date"), F.col("arrival"), F.col("departure")
-    clocks = {name: time_of_day(F.col(f"{name}_text")) for name in ("arrival", "departure")}
+    clocks = {name: time_of_day(f"{name}_text") for name in ("arrival", "departure")}
     return sheets.withColumns(clocks).withColumns(
         {
             "arrival_ts": timestamp_at(day, arrival),

@@ -28,8 +28,8 @@ def oversized_bus_days(pings: DataFrame) -> DataFrame | None:
     Runs one job that reads just these two columns and combines its counts before the shuffle.
     """
     limit = int(pings.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
-    sizes = pings.where(F.col("bus_id").isNotNull()).groupBy("bus_id", "event_date").count()
-    oversized = sizes.where(F.col("count") > limit).drop("count")
+    sizes = pings.groupBy("bus_id", "event_date").count()
+    oversized = sizes.where(f"bus_id IS NOT NULL AND count > {limit}").drop("count")
     return None if oversized.isEmpty() else broadcast_if_small(materialize(oversized))
 
 

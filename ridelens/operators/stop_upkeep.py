@@ -1,15 +1,15 @@
 """Findings that keep the hand-kept stop files right: stops too close together, and stops not listed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.geometry import cells_within, grid_cell, is_finite, planar_distance
+from ridelens.functions.geometry import Grid, has_position, planar_distance
 from ridelens.operators.components import with_component
 from ridelens.schemas import PING_ORIGIN
 from ridelens.sources.scratch import materialize
 from ridelens.standards import STOP_RADIUS
 
-_AXES = ("latitude", "longitude")
+_AXES = ["latitude", "longitude"]
 _CELL = ["cell_lat", "cell_lon"]
 
 # With cells this much smaller than the reach, any two points of one cell are within reach of each other.
@@ -18,46 +18,46 @@ _CELLS_PER_REACH = 1.5
 # Half of a cell's eight neighbours; the others find the cell from their side.
 _EARLIER_NEIGHBOURS = ((-1, -1), (-1, 0), (-1, 1), (0, -1))
 
+# Devices without a satellite fix report (0, 0).
+_ON_EARTH = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
+
 
 def overlapping_stop_groups(inventory: DataFrame, radius: float = STOP_RADIUS) -> DataFrame:
     """The stops whose circles overlap another's, grouped through chains of overlaps of any length.
 
     ``neighbours`` counts a stop's direct overlaps, and ``group_id`` is the least stop of its group.
     """
-    located = inventory.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
+    located = inventory.where(has_position())
     places = located.groupBy(*_AXES).agg(F.min("stop_id").alias("place"), F.count("*").alias("stops"))
     reached = materialize(_reached_by_cell(places, 2 * radius))
 
-    crowded = reached.groupBy("place").agg((F.sum("stops") - 1).alias("neighbours")).where(F.col("neighbours") > 0)
+    crowded = reached.groupBy("place").agg((F.sum("stops") - 1).alias("neighbours")).where("neighbours > 0")
     grouped = with_component(places.join(crowded, "place"), "place", reached.select("place", "other"))
     sizes = grouped.groupBy("component").agg(F.sum("stops").alias("group_size"))
-    return located.join(grouped.join(sizes, "component"), list(_AXES)).select(
-        "stop_id", "neighbours", F.col("component").alias("group_id"), "group_size"
+    return located.join(grouped.join(sizes, "component"), _AXES).selectExpr(
+        "stop_id", "neighbours", "component AS group_id", "group_size"
     )
 
 
-def unlisted_stop_clusters(matched: DataFrame, cells_per_degree: int = 2000) -> DataFrame:
+def unlisted_stop_clusters(matched: DataFrame, grid: Grid = Grid(cells_per_degree=2000)) -> DataFrame:
     """Places where a route's riders get on or off away from its stops, from the rows of ``match_stops``.
 
     Pings are reduced to grid cells at once, and cells that touch form a cluster, named by its least cell.
     """
-    latitude, longitude = map(F.col, _AXES)
-    on_earth = latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
-    with_riders = F.greatest("boardings", "alightings") > 0
-    cell = _route_cell(F.col("route"), grid_cell(latitude, cells_per_degree), grid_cell(longitude, cells_per_degree))
     cell_days = materialize(
-        matched.where(F.col("stop_id").isNull() & with_riders & on_earth)
+        matched.where(f"stop_id IS NULL AND (boardings > 0 OR alightings > 0) AND {_ON_EARTH}")
         .select("route", *PING_ORIGIN, "event_date", *_AXES)
         .distinct()
-        .groupBy(cell.alias("cell"), "event_date")
+        .selectExpr("*", *grid.home_cell())
+        .groupBy(F.struct("route", *_CELL).alias("cell"), "event_date")
         .agg(F.count("*").alias("pings"), *(F.sum(axis).alias(axis) for axis in _AXES))
     )
 
     cells = cell_days.select("cell").distinct()
-    beside = [
-        _route_cell(F.col("cell.route"), F.col("cell.cell_lat") + north, F.col("cell.cell_lon") + east)
+    beside = (
+        F.expr(f"struct(cell.route, cell.cell_lat + {north} AS cell_lat, cell.cell_lon + {east} AS cell_lon)")
         for north, east in _EARLIER_NEIGHBOURS
-    ]
+    )
     touching = cells.withColumn("other", F.explode(F.array(*beside))).join(cells.toDF("other"), "other")
     return (
         with_component(cell_days, "cell", touching)
@@ -71,10 +71,6 @@ def unlisted_stop_clusters(matched: DataFrame, cells_per_degree: int = 2000) ->
     )
 
 
-def _route_cell(route: Column, row: Column, column: Column) -> Column:
-    return F.struct(route.alias("route"), row.alias("cell_lat"), column.alias("cell_lon"))
-
-
 def _reached_by_cell(places: DataFrame, reach: float) -> DataFrame:
     """Per ``place`` and nearby grid cell: how many ``stops`` there are within reach, and one ``other`` place.
 
@@ -82,30 +78,26 @@ def _reached_by_cell(places: DataFrame, reach: float) -> DataFrame:
     its bounding box, so a pile of stops is never paired up. Only cells that the circle cuts are opened.
     Places in one cell reach each other, so a link to one of them connects to all.
     """
-    cells_per_degree = _CELLS_PER_REACH / reach
-    homes = {name: grid_cell(F.col(axis), cells_per_degree) for name, axis in zip(_CELL, _AXES)}
-    members = places.withColumns(homes).withColumnsRenamed(
-        {"place": "other", **{axis: f"other_{axis}" for axis in _AXES}}
+    grid = Grid(_CELLS_PER_REACH / reach)
+    members = places.selectExpr("place AS other", "stops", "latitude AS y", "longitude AS x", *grid.home_cell())
+    merged = F.sum("stops").alias("stops"), F.min("other").alias("other")
+    corners = map(F.expr, ("min(y) AS south", "max(y) AS north", "min(x) AS west", "max(x) AS east"))
+    boxes = members.groupBy(*_CELL).agg(*merged, *corners)
+    probes = places.selectExpr("place", *_AXES, *grid.cells_within(reach)).join(boxes, _CELL)
+
+    nearest = planar_distance(
+        "greatest(south - latitude, latitude - north, 0)", "greatest(west - longitude, longitude - east, 0)"
     )
-    boxes = members.groupBy(*_CELL).agg(
-        F.sum("stops").alias("stops"),
-        F.min("other").alias("other"),
-        *(F.min(f"other_{axis}").alias(f"least_{axis}") for axis in _AXES),
-        *(F.max(f"other_{axis}").alias(f"greatest_{axis}") for axis in _AXES),
+    farthest = planar_distance(
+        "greatest(latitude - south, north - latitude)", "greatest(longitude - west, east - longitude)"
     )
-    nearby = (F.explode(cells_within(F.col(axis), reach, cells_per_degree)).alias(name) for name, axis in zip(_CELL, _AXES))
-    probes = places.select("place", *_AXES, *nearby).join(boxes, _CELL)
-
-    gaps = [(F.col(f"least_{axis}") - F.col(axis), F.col(axis) - F.col(f"greatest_{axis}")) for axis in _AXES]
-    nearest = planar_distance(*(F.greatest(*sides, F.lit(0.0)) for sides in gaps))
-    farthest = planar_distance(*(F.greatest(*map(F.abs, sides)) for sides in gaps))
-    whole = probes.where(farthest < reach).select("place", "stops", "other")
+    whole = probes.where(f"{farthest} < {reach}d").select("place", "stops", "other")
     cut = (
-        probes.where((nearest < reach) & (farthest >= reach))
+        probes.where(f"{nearest} < {reach}d AND {farthest} >= {reach}d")
         .select("place", *_AXES, *_CELL)
         .join(members, _CELL)
-        .where(planar_distance(*(F.col(axis) - F.col(f"other_{axis}") for axis in _AXES)) < reach)
+        .where(f"{planar_distance('latitude - y', 'longitude - x')} < {reach}d")
         .groupBy("place", *_CELL)
-        .agg(F.sum("stops").alias("stops"), F.min("other").alias("other"))
+        .agg(*merged)
     )
     return whole.unionByName(cut.drop(*_CELL))

@@ -35,7 +35,7 @@ def leg_run_times(
         F.when(F.col("is_hub"), "inbound").otherwise("outbound").alias("leg"),
         "arrival",
         run_sec.alias("run_sec"),
-        band_of(F.col("arrival"), bands).alias("band"),
+        band_of("arrival", bands).alias("band"),
     )
 
 
@@ -47,7 +47,7 @@ def travel_time_report(
         with_year_month(legs.dropna(subset="band"))
         .groupBy(*by, "band")
         .agg(
-            band_order(F.col("band"), bands).alias("band_order"),
+            band_order(bands),
             F.count_if(F.col("leg") == "outbound").alias("loops"),
             _mean_minutes("inbound").alias("inbound_min"),
             _mean_minutes("outbound").alias("outbound_min"),

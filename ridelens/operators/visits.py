@@ -45,24 +45,23 @@ def consolidate(sessions: DataFrame) -> DataFrame:
     Door counters keep running during a halt, so a visit's count is the largest reading and not the
     sum. Clocks compare as plain numbers: a halt across midnight shows a dwell of almost a day.
     """
-    sign = F.col("dest_sign_route_text")
-    arrival = F.col("arrival")
+    sign = "dest_sign_route_text"
+    figures = (
+        "max(boardings) AS boardings",
+        "max(alightings) AS alightings",
+        "max(passenger_load) AS max_load",
+        f"max_by({sign}, if({sign} IS NULL, NULL, struct({', '.join(PING_ORDER)}))) AS dest",
+        "min(least(event_time, enter_stop_window_time)) AS arrival",
+        "max(greatest(event_time, departure_time, exit_stop_window_time)) AS departure",
+    )
     return (
         sessions.groupBy(*VISIT_KEY, "stop_id")
-        .agg(
-            F.max("boardings").alias("boardings"),
-            F.max("alightings").alias("alightings"),
-            F.max("passenger_load").alias("max_load"),
-            F.max_by(sign, F.when(sign.isNotNull(), F.struct(*PING_ORDER))).alias("dest"),
-            F.min(F.least("event_time", "enter_stop_window_time")).alias("arrival"),
-            F.max(F.greatest("event_time", "departure_time", "exit_stop_window_time")).alias("departure"),
-        )
-        .withColumns(
-            {
-                "dwell_sec": F.col("departure") - arrival,
-                "hour": clock.hour_of(arrival),
-                "minute": clock.minute_of(arrival),
-            }
+        .agg(*map(F.expr, figures))
+        .selectExpr(
+            "*",
+            "departure - arrival AS dwell_sec",
+            f"int(arrival div {clock.HOUR}) AS hour",
+            f"int(arrival % {clock.HOUR} div {clock.MINUTE}) AS minute",
         )
     )
 

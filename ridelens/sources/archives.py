@@ -6,6 +6,7 @@ Functions take *archives*: a DataFrame of ``file_name`` and ``zip_bytes``, from
 from datetime import date, timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ from ridelens.months import Month
 from ridelens.operators.broadcasts import estimated_bytes
 from ridelens.schemas import DEVICE_COLUMNS, RAW_PINGS, TEXT
 from ridelens.sources import zip_records
-from ridelens.sources.locations import ANY_FILE_AGE, listed_files
+from ridelens.sources.locations import ANY_FILE_AGE, listed_names
 from ridelens.standards import OVERLAP_DAYS
 
 cloudpickle.register_pickle_by_value(zip_records)
 
 SUFFIX = ".txt.zip"
-_DATED_NAME = r"([0-9]{6})\.txt\.zip\z"
+_DATED_NAME = r"[0-9]{6}\.txt\.zip\z"
 _UNPACKED = StructType([*RAW_PINGS, StructField("problem", TEXT)])
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,9 +31,9 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _ZIPPED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
-def file_date(file_name: Column) -> Column:
-    """The service day in a name that ends in ``YYMMDD.txt.zip``; null for any other name."""
-    return short_date(F.regexp_extract(file_name, _DATED_NAME, 1))
+def file_date() -> Column:
+    """The service day in a ``file_name`` that ends in ``YYMMDD.txt.zip``; null for any other name."""
+    return short_date(f"regexp_substr(file_name, r'{_DATED_NAME}')")
 
 
 def file_dates_for(month: Month, overlap_days: int = OVERLAP_DAYS) -> tuple[date, date]:
@@ -45,7 +46,7 @@ def file_dates_for(month: Month, overlap_days: int = OVERLAP_DAYS) -> tuple[date
 
 def select_archives(archives: DataFrame, month: Month, overlap_days: int = OVERLAP_DAYS) -> DataFrame:
     """The archives that belong to a month's ingest, with their ``file_date``."""
-    dated = archives.withColumn("file_date", file_date(F.col("file_name")))
+    dated = archives.withColumn("file_date", file_date())
     return dated.where(F.col("file_date").between(*file_dates_for(month, overlap_days)))
 
 
@@ -95,13 +96,12 @@ def _list_files(spark: SparkSession, folder: object, pattern: str) -> DataFrame:
 
 def _empty_archives(files: DataFrame) -> DataFrame:
     """Spark lists a file of no bytes but gives no row for it, so a failed upload would go unnoticed."""
-    escaped_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    listed = listed_files(files).select(F.url_decode(escaped_name).alias("file_name"))
+    listed = files.sparkSession.createDataFrame(pa.table({"file_name": pa.array(listed_names(files), pa.string())}))
     return listed.join(_as_archives(files), "file_name", "left_anti").withColumn("zip_bytes", F.lit(b""))
 
 
 def _with_valid_names(archives: DataFrame) -> DataFrame:
-    return archives.where(file_date(F.col("file_name")).isNotNull())
+    return archives.where(file_date().isNotNull())
 
 
 def _as_archives(files: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ class DatedTable:
         """The whole table, or the partitions that hold the days; only those are listed and scanned."""
         safe_folder.require_complete(self.root)
         partitions = self.root.entries(len(self.levels)) if days is None else self._partitions(days)
-        paths = [str(self.root / partition) for partition in partitions if (self.root / partition).exists()]
-        return self.root.spark.read.schema(self.schema).parquet(*paths)
+        folders = (self.root / partition for partition in partitions)
+        return self.root.spark.read.schema(self.schema).parquet(*(str(folder) for folder in folders if folder.exists()))
 
     def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of the days' partitions. They may be computed from this table."""

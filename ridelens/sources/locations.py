@@ -2,6 +2,7 @@
 
 import copy
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ class Location:
         if not self._path:
             raise ValueError("a path must not be empty or the root of the file system")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = self._new_path(self._path)
+        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._path
@@ -26,16 +28,17 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         child = copy.copy(self)
         child._path = f"{self._path}/{name}"
+        child._hadoop_path = self._new_path(child._path)
         return child
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._hadoop_path())
+        return self._file_system.exists(self._hadoop_path)
 
     def entries(self, depth: int = 1) -> list[str]:
         """The sorted relative paths of what lies ``depth`` levels down, without the names that Spark hides."""
-        if not self._file_system.isDirectory(self._hadoop_path()):
+        if not self._file_system.isDirectory(self._hadoop_path):
             return []
-        listed = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path()))
+        listed = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         names = sorted(name for name in listed if not name.startswith(("_", ".")))
         if depth == 1:
             return names
@@ -43,28 +46,25 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet, making its parent folders."""
-        destination = target._hadoop_path()
+        destination = target._hadoop_path
         self._file_system.mkdirs(destination.getParent())
-        if self._file_system.exists(destination) or not self._file_system.rename(self._hadoop_path(), destination):
+        if self._file_system.exists(destination) or not self._file_system.rename(self._hadoop_path, destination):
             raise OSError(f"could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._hadoop_path())
+        stream = self._file_system.create(self._hadoop_path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path())
+        stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def _hadoop_path(self):
-        return self._new_path(self._path)
-
 
 class OwnFolder:
     """A folder under a fresh random name: the only kind of path that the library ever removes."""
@@ -73,12 +73,10 @@ class OwnFolder:
         self.location = parent / f"ridelens-{uuid.uuid4().hex}"
 
     def discard(self) -> None:
-        self.location._file_system.delete(self.location._hadoop_path(), True)
+        self.location._file_system.delete(self.location._hadoop_path, True)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file behind a scan. Unlike ``inputFiles``, it does not fetch them one by one."""
-    spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text), spark).toDF("uri")
+def listed_names(scan: DataFrame) -> list[str]:
+    """The names of the files behind a scan, fetched in one call where ``inputFiles`` takes one per file."""
+    uris = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
+    return [unquote(uri.rpartition("/")[2]) for uri in uris.split()]

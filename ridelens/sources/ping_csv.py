@@ -64,4 +64,4 @@ def read_months(spark: SparkSession, folder: object, months: Iterable[Month]) ->
 
 def _typed(name: str) -> Column:
     parse = _TEXT_PARSERS.get(PINGS[name].dataType)
-    return parse(F.col(name)) if parse else F.col(name)
+    return parse(name) if parse else F.col(name)

@@ -48,4 +48,4 @@ class PingStore:
 
     def _accept(self, incoming: DataFrame) -> DataFrame:
         self.table.recover()
-        return materialize(incoming.select(*PINGS.names).dropna(subset="event_date"))
+        return materialize(incoming.select(*PINGS.names)).dropna(subset="event_date")

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from ridelens.sources.locations import Location
 
@@ -31,11 +32,11 @@ class Change:
     root: Location
     id: str
 
-    @property
+    @cached_property
     def folder(self) -> Location:
         return self.root / "_changes" / self.id
 
-    @property
+    @cached_property
     def staged(self) -> Location:
         return self.folder / "new"
 
@@ -54,16 +55,16 @@ class Change:
             if was_staged and not new.exists():
                 continue
             if live.exists():
-                live.move_to(self.folder / "old" / part)
+                live.move_to(self.folder / f"old/{part}")
             if was_staged:
                 new.move_to(live)
         self._pending_note.move_to(self._filed_note)
 
-    @property
+    @cached_property
     def _pending_note(self) -> Location:
         return self.root / "_pending" / self.id
 
-    @property
+    @cached_property
     def _filed_note(self) -> Location:
         return self.folder / "parts.json"
 

@@ -46,6 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Spark's reliable checkpoint in the shared folder. Unlike ``materialize`` it keeps the partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the scratch folders made inside the block, or the decorated function, when it ends.

@@ -9,6 +9,8 @@ from ridelens.schemas import PINGS
 from ridelens.sources.locations import ANY_FILE_AGE, Location
 from ridelens.sources.scratch import scratch_scope
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 def stream_pings(spark: SparkSession, folder: object, files_per_batch: int) -> DataFrame:
     """The pings in Parquet files, as these appear in a folder."""
@@ -16,9 +18,7 @@ def stream_pings(spark: SparkSession, folder: object, files_per_batch: int) -> D
     return reader.parquet(str(folder))
 
 
-def start(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output: Location, every: str | None
-) -> StreamingQuery:
+def start(stream: DataFrame, on_batch: BatchHandler, output: Location, every: str | None) -> StreamingQuery:
     """Run ``on_batch`` at intervals such as ``"1 minute"``, or without ``every`` until the backlog is done.
 
     Progress is kept in ``<output>/_checkpoint``. After a stop Spark repeats the unfinished batch, so

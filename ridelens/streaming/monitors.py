@@ -43,18 +43,15 @@ class Monitor:
 
 def stop_visits(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
     """The visit table, by date. A batch recomputes only the bus-days that it has pings of."""
-    live = LiveTable(DatedTable(pings.sparkSession, output, schemas.VISITS, BY_DAY), schemas.BUS_DAY, _visits)
-    return _start(pings, lambda batch, batch_id: live.update(_at_stops(batch, network), batch_id), live.table, every)
+    table = DatedTable(pings.sparkSession, output, schemas.VISITS, BY_DAY)
+    return _start(_at_stops(pings, network), LiveTable(table, schemas.BUS_DAY, _visits).update, table, every)
 
 
 def activity(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
     """How many buses report on each route, and how full they get, per half hour."""
-    live = LiveTable(DatedTable(pings.sparkSession, output, schemas.FLEET_ACTIVITY), _ROUTE_DAY, fleet_activity)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        live.update(assign_routes(batch, network.profiles).select(*_ACTIVITY_INPUTS), batch_id)
-
-    return _start(pings, on_batch, live.table, every)
+    table = DatedTable(pings.sparkSession, output, schemas.FLEET_ACTIVITY)
+    on_routes = assign_routes(pings, network.profiles).select(*_ACTIVITY_INPUTS)
+    return _start(on_routes, LiveTable(table, _ROUTE_DAY, fleet_activity).update, table, every)
 
 
 def overload_alerts(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
@@ -63,8 +60,8 @@ def overload_alerts(pings: DataFrame, network: Network, output: object, every: s
     def alerts(at_stops: DataFrame) -> DataFrame:
         return overloaded_loops(merge_stop_pairs(with_stop_roles(_visits(at_stops), network.profiles)))
 
-    live = LiveTable(DatedTable(pings.sparkSession, output, schemas.OVERLOAD_ALERTS), _ROUTE_DAY, alerts)
-    return _start(pings, lambda batch, batch_id: live.update(_at_stops(batch, network), batch_id), live.table, every)
+    table = DatedTable(pings.sparkSession, output, schemas.OVERLOAD_ALERTS)
+    return _start(_at_stops(pings, network), LiveTable(table, _ROUTE_DAY, alerts).update, table, every)
 
 
 def headway_compliance(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
@@ -77,19 +74,18 @@ def headway_compliance(pings: DataFrame, network: Network, output: object, every
     def summarize(at_stops: DataFrame) -> DataFrame:
         return compliance.stop_days(with_stop_roles(_visits(at_stops), network.profiles))
 
-    spark = pings.sparkSession
-    table = DatedTable(spark, output, schemas.HEADWAY_COMPLIANCE)
-    summaries = LiveTable(DatedTable(spark, table.root / "_stop_days", schemas.STOP_DAYS), _ROUTE_DAY, summarize)
+    table = DatedTable(pings.sparkSession, output, schemas.HEADWAY_COMPLIANCE)
+    summaries = DatedTable(pings.sparkSession, table.root / "_stop_days", schemas.STOP_DAYS)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if days := summaries.update(_at_stops(batch, network), batch_id):
-            table.replace(compliance.daily_compliance(summaries.table.read(days)), days)
+    def on_batch(at_stops: DataFrame, batch_id: int) -> None:
+        if days := LiveTable(summaries, _ROUTE_DAY, summarize).update(at_stops, batch_id):
+            table.replace(compliance.daily_compliance(summaries.read(days)), days)
 
-    return _start(pings, on_batch, table, every)
+    return _start(_at_stops(pings, network), on_batch, table, every)
 
 
-def _start(pings: DataFrame, on_batch: Callable, table: DatedTable, every: str | None) -> Monitor:
-    return Monitor(batches.start(pings, on_batch, table.root, every), table)
+def _start(stream: DataFrame, on_batch: batches.BatchHandler, table: DatedTable, every: str | None) -> Monitor:
+    return Monitor(batches.start(stream, on_batch, table.root, every), table)
 
 
 def _at_stops(pings: DataFrame, network: Network) -> DataFrame:

@@ -37,11 +37,16 @@ def apply(spark):
             ["", "NaN", "Infinity", "1e2", ".5", "5.", "2.5d", "2.5\n", "1,5", "1.2.3", "+-1"],
         ),
         (
-            parsing.device_clock,
-            {"260401063005": at(6, 30, 5), "260308023000": at(2, 30), "240229235959": 86_399},
-            ["260229000000", "260401240000", "260401066000", "260401063060", "26040106300", " 60401063005", "260401063005\n"],
+            parsing.device_time,
+            {
+                "260308023005": datetime(2026, 3, 8, 2, 30, 5),
+                "240229235959": datetime(2024, 2, 29, 23, 59, 59),
+                "690101000000": datetime(2069, 1, 1),
+            },
+            ["260229000000", "260431000000", "261301000000", "260401240000", "260401066000", "260401063060"],
         ),
-        (parsing.device_date, {"690101000000": date(2069, 1, 1)}, ["260431000000", "261301000000", "260401250000"]),
+        (parsing.device_time, {}, ["26040106300", " 60401063005", "260401063005\n", "20260401063005"]),
+        (parsing.iso_clock, {"06:30:05": at(6, 30, 5)}, ["6:30:05", "24:00:00", "06:30"]),
         (
             parsing.time_of_day,
             {"7:05": at(7, 5), " 23:59:59 ": 86_399, "12:10 am": at(0, 10), "12:00:05 PM": at(12, 0, 5), "1:00 pM": at(13)},
@@ -49,14 +54,16 @@ def apply(spark):
         ),
     ],
 )
-def test_parsers_read_only_what_is_well_formed(apply, parser, readable, unreadable):
-    expected = {**readable, **dict.fromkeys(unreadable)}
-    assert apply(parser, expected) == expected
+def test_parsers_read_only_what_is_well_formed(spark, parser, readable, unreadable):
+    expected = {**readable, **dict.fromkeys([None, *unreadable])}
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(texts.select("text", parser("text")).collect()) == expected
 
 
-def test_headway_bands_leave_gaps(apply):
+def test_headway_bands_leave_gaps(spark):
     expected = {369: None, 370: "6-7a", 410: "6-7a", 411: None, 1430: "10p-12a", 1431: None}
-    assert apply(lambda minute: band_of(minute * 60 + 59, standards.HEADWAY_BANDS), expected) == expected
+    bands = dict(spark.range(1440).select("id", band_of("id * 60 + 59", standards.HEADWAY_BANDS)).collect())
+    assert expected.items() <= bands.items()
 
 
 @pytest.mark.parametrize(("closed", "ends"), [("left", [True, False]), ("right", [False, True]), ("both", [True, True])])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ridelens.operators.cleaning import clean_pings, dated_in
 from ridelens.queries.catalog import QUERIES
 
 
@@ -57,3 +58,10 @@ def test_dates_and_columns_are_pruned_at_the_scan(plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_loads"))
+
+
+def test_record_parsing_is_short_enough_for_the_jit_compiler(awkward_tables):
+    """The JVM only interprets methods beyond 8000 bytes, which halves the speed of every ingest."""
+    storable = clean_pings(awkward_tables.raw_pings).where(dated_in(2026))
+    code = storable.sparkSession._jvm.PythonSQLUtils.explainString(storable._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
