@@ -1,4 +1,8 @@
-"""The one place where a join side is marked for broadcast, always behind a check of its size."""
+"""The only place where a join side is marked for broadcast, always behind a check of its size.
+
+A table that fails the check is returned as it is. The join then shuffles, and Spark's adaptive execution
+splits its hot keys.
+"""
 
 from collections.abc import Sequence
 
@@ -6,27 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BYTES_SETTING = "spark.ridelens.broadcast.maxBytes"
-DEFAULT_MAX_BYTES = 64 * 1024 * 1024
+DEFAULT_MAX_BYTES = 128 * 1024 * 1024
+
+# What a value takes in a hash table, and how much larger that is than in a compressed file.
 _BYTES_PER_FIELD = 16
+_FILE_EXPANSION = 6
+
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Hint a broadcast if the table's rows, which are counted now, fit the limit."""
+    max_rows = _max_bytes(table) // (_BYTES_PER_FIELD * len(table.columns))
+    return F.broadcast(table) if table.count() <= max_rows else table
 
-def broadcast_if_small(table: DataFrame, made_from: Sequence[DataFrame] = (), growth: int = 1) -> DataFrame:
-    """Hint a broadcast if the table is known to be small; otherwise leave the join to shuffle.
+
+def broadcast_lookup(table: DataFrame, made_from: Sequence[DataFrame] = (), growth: int = 1) -> DataFrame:
+    """As ``broadcast_if_small``, for hand-kept tables, whose file sizes usually settle it without a count.
 
     Spark estimates a join or an explode by multiplying its inputs, so by itself it would shuffle all
     pings to meet a lookup table of a few thousand rows. The caller knows better: ``table`` is at most
-    ``growth`` times the tables it is ``made_from``. Their file sizes usually settle the matter for
-    free. Where they do not, the table's rows are counted, up to the limit.
+    ``growth`` times the tables that it is ``made_from``.
     """
-    limit = int(table.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-    if limit <= 0:
-        return table
-    if growth * sum(estimated_bytes(source) for source in made_from or [table]) <= limit:
+    file_bytes = sum(estimated_bytes(source) for source in made_from or [table])
+    if file_bytes * growth * _FILE_EXPANSION <= _max_bytes(table):
         return F.broadcast(table)
-    max_rows = limit // (_BYTES_PER_FIELD * len(table.columns))
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+    return broadcast_if_small(table)
 
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate: the size of the files for a scan, huge when it is unknown."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _max_bytes(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))

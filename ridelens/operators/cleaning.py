@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import parsing
-from ridelens.schemas import CLOCK, DOUBLE, LONG, PING_DATA, PING_ORIGIN, PINGS, TEXT
+from ridelens.schemas import CLOCK, DEVICE_COLUMNS, DOUBLE, LONG, PING_DATA, PINGS, TEXT
 from ridelens.standards import FIRST_DIAGNOSTIC_EVENT
 
 _PARSERS = {
@@ -20,13 +20,21 @@ _DOORS = {
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
-    """Give every raw record the columns and types of a ping. Unreadable values become null."""
-    return raw.select(*PING_ORIGIN, *(_parsed(name).alias(name) for name in PING_DATA))
+    """Give every raw record the columns and types of a ping. Unreadable values become null.
+
+    Columns that are not the device's, such as the origin, pass through.
+    """
+    others = [name for name in raw.columns if name not in DEVICE_COLUMNS]
+    return raw.select(*others, *(_parsed(name).alias(name) for name in PING_DATA))
+
+
+def describes_service() -> Column:
+    """Whether a parsed record is worth keeping: it is no diagnostic, and has a run or a head sign."""
+    return ~_is_diagnostic() & ~_is_unassigned()
 
 
 def clean_pings(raw: DataFrame) -> DataFrame:
-    """The parsed records that describe service: no diagnostics, and a run or a head sign."""
-    return parse_records(raw).where(~_is_diagnostic() & ~_is_unassigned())
+    return parse_records(raw).where(describes_service())
 
 
 def dated_in(year: int) -> Column:

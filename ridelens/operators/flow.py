@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import passenger_totals, percentiles
 from ridelens.functions.clock import DAYPART, ClockWindow, slot_of
 from ridelens.operators.network import has_role
 from ridelens.operators.shaping import PER_ROUTE
+from ridelens.operators.spread import per_measure
 from ridelens.operators.visits import net_flow, with_bucket
 from ridelens.standards import ANNEX_MORNING, ANNEX_ROLES, INBOUND_ROLES
 
@@ -69,7 +70,7 @@ def cumulative_flow(visits: DataFrame, by: Sequence[str] = PER_ROUTE) -> DataFra
     return (
         with_bucket(visits)
         .groupBy(*by, "bucket")
-        .agg(*passenger_totals(), F.avg("boardings").alias("avg_boardings"), F.avg("alightings").alias("avg_alightings"))
+        .agg(*passenger_totals(), *(F.avg(count).alias(f"avg_{count}") for count in ("boardings", "alightings")))
         .select(
             *by,
             "bucket",
@@ -102,13 +103,12 @@ def peak_buckets(visits: DataFrame, by: Sequence[str] = PER_ROUTE) -> DataFrame:
 
 def stop_bucket_stats(visits: DataFrame, by: Sequence[str] = ("route", "stop_id")) -> DataFrame:
     """What a single visit looks like in each half hour: one row per measure, with mean, median and p95."""
-    return (
-        with_bucket(visits)
-        .withColumn("net", net_flow())
-        .unpivot([*by, "bucket"], ["boardings", "alightings", "max_load", "net"], "measure", "value")
-        .groupBy(*by, "bucket", "measure")
-        .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), *percentiles("value", median=0.5, p95=0.95))
-    )
+
+    def figures(value: Column) -> list[Column]:
+        return [F.count(value).alias("n"), F.avg(value).alias("mean"), *percentiles(value, median=0.5, p95=0.95)]
+
+    measured = with_bucket(visits).withColumn("net", net_flow())
+    return per_measure(measured, ("boardings", "alightings", "max_load", "net"), (*by, "bucket"), figures)
 
 
 def lot_boardings(visits: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.geometry import Grid, has_position, planar_distance
-from ridelens.operators.broadcasts import broadcast_if_small
+from ridelens.operators.broadcasts import broadcast_lookup
 from ridelens.operators.network import Network, route_stops
 from ridelens.standards import STOP_RADIUS
 
@@ -35,7 +35,7 @@ def assign_routes(pings: DataFrame, profiles: DataFrame, carry: Sequence[str] =
         .selectExpr("route", "run_low", "run_high", *carry, f"pmod(block, {_RUN_SLOTS}) AS run_slot")
     )
     return pings.join(
-        broadcast_if_small(slots, made_from=[profiles], growth=_RUN_SLOTS),
+        broadcast_lookup(slots, made_from=[profiles], growth=_RUN_SLOTS),
         F.expr(f"pmod({own}, {_RUN_SLOTS}) = run_slot AND run_low < run_id AND run_id < run_high"),
     ).drop("run_low", "run_high", "run_slot")
 
@@ -85,4 +85,4 @@ def _circles_by_cell(network: Network, radius: float, grid: Grid) -> DataFrame:
             *grid.cells_within(radius),
         )
     )
-    return broadcast_if_small(circles, [network.patterns, network.inventory], growth=_MAX_CELLS_PER_STOP)
+    return broadcast_lookup(circles, [network.patterns, network.inventory], growth=_MAX_CELLS_PER_STOP)

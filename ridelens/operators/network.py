@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.literals import quoted
-from ridelens.operators.broadcasts import broadcast_if_small
+from ridelens.operators.broadcasts import broadcast_lookup
 from ridelens.standards import HUB_ROLES, INBOUND, INBOUND_ROLES, OUTBOUND, STOP_ROLES
 
 
@@ -29,7 +29,7 @@ def route_stops(patterns: DataFrame, inventory: DataFrame) -> DataFrame:
         patterns.where("route IS NOT NULL AND stop_id IS NOT NULL")
         .groupBy("route", "stop_id")
         .agg(F.min("line_no").alias("priority"))
-        .join(broadcast_if_small(inventory), "stop_id", "left")
+        .join(broadcast_lookup(inventory), "stop_id", "left")
         .select("route", "stop_id", "priority", "stop_name", "longitude", "latitude")
     )
 
@@ -39,7 +39,7 @@ def check_pattern_stops(patterns: DataFrame, inventory: DataFrame) -> DataFrame:
     listed = inventory.select("stop_id", F.lit(True).alias("in_inventory"), "stop_name", "longitude", "latitude")
     return (
         patterns.select(F.col("line_no").alias("record_no"), "route", "stop_id")
-        .join(broadcast_if_small(listed), "stop_id", "left")
+        .join(broadcast_lookup(listed), "stop_id", "left")
         .fillna(False, "in_inventory")
         .select("record_no", "route", *listed.columns)
     )
@@ -53,7 +53,7 @@ def with_stop_roles(halts: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     roles = " ".join(f"WHEN {role} THEN '{role}'" for role in STOP_ROLES)
     inbound, hub = ", ".join(INBOUND_ROLES), ", ".join(HUB_ROLES)
-    return halts.join(broadcast_if_small(profiles), "route").selectExpr(
+    return halts.join(broadcast_lookup(profiles), "route").selectExpr(
         *halts.columns,
         f"CASE stop_id {roles} END AS stop_role",
         f"CASE WHEN stop_id IN ({inbound}) THEN '{INBOUND}' WHEN stop_id IN ({hub}) THEN '{OUTBOUND}' END AS direction",
@@ -62,7 +62,7 @@ def with_stop_roles(halts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_stop_names(rows: DataFrame, inventory: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(inventory.select("stop_id", "stop_name")), "stop_id", "left")
+    return rows.join(broadcast_lookup(inventory.select("stop_id", "stop_name")), "stop_id", "left")
 
 
 def has_role(*roles: str) -> Column:

@@ -30,7 +30,7 @@ def coverage_profile(visits: DataFrame, by: Sequence[str] = PER_ROUTE) -> DataFr
 
 def describe_measures(visits: DataFrame, by: Sequence[str] = PER_ROUTE) -> DataFrame:
     """The range and spread of each visit measure, extremes included, which is how faulty sensors show."""
-    return spread.describe(visits, (*_COUNTS, "max_load", "dwell_sec"), by)
+    return spread.per_measure(visits, (*_COUNTS, "max_load", "dwell_sec"), by, spread.description)
 
 
 def stop_frequencies(visits: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
-"""The tables behind box plots and histograms, for any whole-number measure.
+"""How a whole-number measure is distributed: descriptions, box plots and histograms.
 
-Both need a figure of the whole group before they can place a value. The rows are therefore counted
-per distinct value first, and windows run over those counts, not over the rows.
+The last two need a figure of the whole group before they can place a value. The rows are therefore
+counted per distinct value first, and windows run over those counts, not over the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import QUARTILES, lower_fence, percentiles, total, upper_fence
@@ -49,7 +49,7 @@ def histogram(rows: DataFrame, measure: str, by: Sequence[str], bins: int = 30,
     return (
         value_counts(rows, measure, by)
         .withColumns({"low": least - widen, "span": greatest - least + 2 * widen})
-        .groupBy(*by, low, span, F.least(((F.col(measure) - low) * bins / span).cast("int"), F.lit(bins - 1)).alias("bin"))
+        .groupBy(*by, low, span, F.expr(f"int(least(({measure} - low) * {bins} div span, {bins - 1})) AS bin"))
         .agg(F.sum("count").alias("n"))
         .groupBy(*by, low, span)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled"))
@@ -64,17 +64,24 @@ def histogram(rows: DataFrame, measure: str, by: Sequence[str], bins: int = 30,
     )
 
 
-def describe(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Count, mean, deviation, range and exact quartiles, with one row per group and measure."""
-    return (
-        rows.unpivot(list(by), list(measures), "measure", "value")
-        .groupBy(*by, "measure")
-        .agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            *percentiles("value", q1=0.25, median=0.5, q3=0.75),
-            F.max("value").alias("max_value"),
-        )
-    )
+def per_measure(
+    rows: DataFrame, measures: Sequence[str], by: Sequence[str], figures: Callable[[Column], list[Column]]
+) -> DataFrame:
+    """The same aggregates for each measure, as one row per group and ``measure``.
+
+    Only the result is unpivoted, so the rows are not multiplied by the number of measures.
+    """
+    wide = rows.groupBy(*by).agg(*(F.struct(*figures(F.col(name).cast("bigint"))).alias(name) for name in measures))
+    return wide.unpivot(list(by), list(measures), "measure", "figures").select(*by, "measure", "figures.*")
+
+
+def description(value: Column) -> list[Column]:
+    """Aggregates for count, mean, deviation, range and exact quartiles."""
+    return [
+        F.count(value).alias("n"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min_value"),
+        *percentiles(value, q1=0.25, median=0.5, q3=0.75),
+        F.max(value).alias("max_value"),
+    ]

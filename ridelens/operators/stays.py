@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.schemas import BUS_DAY, PING_ORIGIN
 from ridelens.sources.scratch import materialize
 from ridelens.standards import VISIT_GAP_SEC
@@ -21,24 +20,32 @@ PING_ORDER = ("event_time", *PING_ORIGIN)
 MAX_PINGS_SETTING = "spark.ridelens.busDay.maxPings"
 DEFAULT_MAX_PINGS = 100_000
 
+# With more oversized days than a filter can name, all days are numbered in slices.
+_MAX_NAMED_DAYS = 1_000
 
-def oversized_bus_days(pings: DataFrame) -> DataFrame | None:
-    """The ``bus_id`` and ``event_date`` of days too large for one task, or None if there are none.
 
-    Runs one job that reads just these two columns and combines its counts before the shuffle.
+def oversized_bus_days(pings: DataFrame) -> Column | None:
+    """A condition that covers all bus-days too large for one task, or None if there are none.
+
+    Runs one job that reads two columns and combines its counts before the shuffle.
     """
     limit = int(pings.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
     sizes = pings.groupBy("bus_id", "event_date").count()
-    oversized = sizes.where(f"bus_id IS NOT NULL AND count > {limit}").drop("count")
-    return None if oversized.isEmpty() else broadcast_if_small(materialize(oversized))
+    oversized = sizes.where(f"bus_id IS NOT NULL AND count > {limit}").take(_MAX_NAMED_DAYS + 1)
+    if not oversized:
+        return None
+    if len(oversized) > _MAX_NAMED_DAYS:
+        return F.lit(True)
+    buses, dates, _ = map(set, zip(*oversized))
+    return F.col("bus_id").isin(buses) & F.col("event_date").isin(dates)
 
 
-def number_stays(at_stops: DataFrame, oversized: DataFrame | None, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
+def number_stays(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
     """Add ``visit_seq``: from 1 per route, bus and date, rising at a new stop or after a silent ``gap_sec``."""
     if oversized is None:
         return _number_within(at_stops, BUS_DAY, gap_sec)
-    usual, large = (at_stops.join(oversized, oversized.columns, how) for how in ("left_anti", "left_semi"))
-    return _number_within(usual, BUS_DAY, gap_sec).unionByName(_number_in_slices(large, gap_sec))
+    usual = _number_within(at_stops.where(~oversized), BUS_DAY, gap_sec)
+    return usual.unionByName(_number_in_slices(materialize(at_stops.where(oversized)), gap_sec))
 
 
 def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> DataFrame:
@@ -50,16 +57,10 @@ def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> Data
 
 def _number_in_slices(pings: DataFrame, gap_sec: int) -> DataFrame:
     """Number equal slices of the distinct records on their own, then shift each by the stays before it."""
-    record = [*BUS_DAY, *PING_ORDER]
-    day_slice = [*BUS_DAY, "slice"]
-    # Written out because sampled range bounds would differ if the slices were computed twice.
-    sliced = materialize(
-        pings.select(*record, "stop_id")
-        .distinct()
-        .repartitionByRange(*record)
-        .withColumn("slice", F.spark_partition_id())
-    )
-    local = _number_within(sliced, day_slice, gap_sec)
+    record, day_slice = [*BUS_DAY, *PING_ORDER], [*BUS_DAY, "slice"]
+    in_ranges = pings.select(*record, "stop_id").distinct().repartitionByRange(*record)
+    # Written out because the ranges are sampled, and would differ if they were computed twice.
+    local = materialize(_number_within(in_ranges.withColumn("slice", F.spark_partition_id()), day_slice, gap_sec))
 
     slices = local.groupBy(*day_slice).agg(
         F.max("visit_seq").alias("stays"),
@@ -72,11 +73,7 @@ def _number_in_slices(pings: DataFrame, gap_sec: int) -> DataFrame:
     opens = _opens_stay(F.lag("last_stop").over(in_order), F.lag("last_time").over(in_order), gap_sec)
     stays = F.col("stays")
     offsets = slices.select(*day_slice, (F.sum(stays - 1 + opens).over(in_order) - stays).alias("offset"))
-
-    numbers = local.join(offsets, day_slice).select(
-        *record, (F.col("visit_seq") + F.col("offset")).alias("visit_seq")
-    )
-    return pings.join(broadcast_if_small(materialize(numbers)), record)
+    return pings.join(local.join(offsets, day_slice).selectExpr(*record, "visit_seq + offset AS visit_seq"), record)
 
 
 def _opens_stay(last_stop: Column, last_time: Column, gap_sec: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import clock
-from ridelens.operators.broadcasts import broadcast_if_small
+from ridelens.operators.broadcasts import broadcast_lookup
 from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, with_stop_names, with_stop_roles
 from ridelens.operators.stays import PING_ORDER, number_stays, oversized_bus_days
@@ -123,4 +123,4 @@ def weekdays_only(rows: DataFrame) -> DataFrame:
 def service_days_only(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Monday to Friday without holidays."""
     days_off = holidays.select(F.col("holiday_date").alias("event_date"))
-    return weekdays_only(rows).join(broadcast_if_small(days_off), "event_date", "left_anti")
+    return weekdays_only(rows).join(broadcast_lookup(days_off), "event_date", "left_anti")

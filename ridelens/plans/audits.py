@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from ridelens.operators import quality, sheets
 from ridelens.operators.network import Network
 from ridelens.operators.visits import sessionize_pings
+from ridelens.sources.locations import AnyPath
 from ridelens.sources.results import Results, publish
 from ridelens.sources.scratch import materialize, scratch_scope
 
 
 @scratch_scope()
-def consolidation_audit(pings: DataFrame, network: Network, output: object) -> Results:
+def consolidation_audit(pings: DataFrame, network: Network, output: AnyPath) -> Results:
     """Publish how far adding a visit's pings would overstate ridership, and the worst visits with their pings."""
     excess = materialize(quality.visit_excess(sessionize_pings(pings, network)))
     tables = {
@@ -21,7 +22,7 @@ def consolidation_audit(pings: DataFrame, network: Network, output: object) -> R
 
 
 @scratch_scope()
-def hub_pairing_audit(stop_sheets: DataFrame, profiles: DataFrame, output: object) -> Results:
+def hub_pairing_audit(stop_sheets: DataFrame, profiles: DataFrame, output: AnyPath) -> Results:
     """Publish exported stop sheets with their hub pairs fused, and reconcile the rows before and after."""
     fused = materialize(sheets.fuse_sheet(stop_sheets, profiles))
     return publish({"audit": sheets.pairing_audit(fused), "fused_sheet": fused}, output)

@@ -11,6 +11,7 @@ from ridelens.operators import flow, outliers, rankings
 from ridelens.operators.network import Network
 from ridelens.operators.visits import net_flow, shared_visits
 from ridelens.schemas import VISIT_KEY
+from ridelens.sources.locations import AnyPath
 from ridelens.sources.results import Results, publish
 from ridelens.sources.scratch import scratch_scope
 
@@ -19,7 +20,7 @@ from ridelens.sources.scratch import scratch_scope
 def afternoon_crowding_study(
     pings: DataFrame,
     network: Network,
-    output: object,
+    output: AnyPath,
     window: ClockWindow = standards.AFTERNOON_PEAK,
     limits: Mapping[str, int] = standards.AFTERNOON_BOARDING_LIMITS,
 ) -> Results:
@@ -31,7 +32,7 @@ def afternoon_crowding_study(
 
 @scratch_scope()
 def afternoon_fence_study(
-    pings: DataFrame, network: Network, output: object, window: ClockWindow = standards.AFTERNOON_PEAK
+    pings: DataFrame, network: Network, output: AnyPath, window: ClockWindow = standards.AFTERNOON_PEAK
 ) -> Results:
     """Boarding surges at the hub against each stop's own fence.
 
@@ -53,7 +54,7 @@ def afternoon_fence_study(
 def morning_crowding_study(
     pings: DataFrame,
     network: Network,
-    output: object,
+    output: AnyPath,
     window: ClockWindow = standards.MORNING_PEAK,
     limits: Mapping[str, int] = standards.MORNING_ALIGHTING_LIMITS,
 ) -> Results:
@@ -66,7 +67,7 @@ def morning_crowding_study(
 
 @scratch_scope()
 def annex_load_study(
-    pings: DataFrame, network: Network, output: object, window: ClockWindow = standards.ANNEX_MORNING
+    pings: DataFrame, network: Network, output: AnyPath, window: ClockWindow = standards.ANNEX_MORNING
 ) -> Results:
     """How full buses leave the last parking stop in the morning, and the busiest runs and fullest buses."""
     visits = shared_visits(pings, network)

@@ -12,6 +12,7 @@ from ridelens.operators import crowding, demand, fleet, flow, headway, quality,
 from ridelens.operators.network import Network, has_role
 from ridelens.operators.shaping import PER_ROUTE_MONTH
 from ridelens.operators.visits import service_days_only, shared_visits, stop_visits, weekdays_only, with_year_month
+from ridelens.sources.locations import AnyPath
 from ridelens.sources.results import Results, publish, publish_by_month
 from ridelens.sources.scratch import materialize, scratch_folder, scratch_scope
 from ridelens.standards import HUB_ROLES
@@ -19,7 +20,7 @@ from ridelens.standards import HUB_ROLES
 
 @scratch_scope()
 def monthly_service_review(
-    pings: DataFrame, network: Network, output: object, months: Sequence[Month] | None = None
+    pings: DataFrame, network: Network, output: AnyPath, months: Sequence[Month] | None = None
 ) -> Results:
     """Each month's weekday service by hour, with the planning tables behind it. Months never affect each other."""
     if months is not None:
@@ -42,7 +43,7 @@ def monthly_service_review(
 
 
 @scratch_scope()
-def peak_hours_study(pings: DataFrame, network: Network, output: object, first: date, last: date) -> Results:
+def peak_hours_study(pings: DataFrame, network: Network, output: AnyPath, first: date, last: date) -> Results:
     """Each route's peak, high and off-peak hours on the weekdays from ``first`` to ``last``, taken as one sample."""
     if last < first:
         raise ValueError(f"the study cannot end on {last}, before it starts on {first}")
@@ -52,7 +53,7 @@ def peak_hours_study(pings: DataFrame, network: Network, output: object, first:
 
 
 @scratch_scope()
-def hub_peak_study(pings: DataFrame, network: Network, output: object) -> Results:
+def hub_peak_study(pings: DataFrame, network: Network, output: AnyPath) -> Results:
     """The departures that each half hour needs, from typical and heavy days at the hub stops."""
     visits = shared_visits(pings, network).where(has_role(*HUB_ROLES))
     daily_totals = flow.daily_bucket_totals(visits)
@@ -66,7 +67,7 @@ def hub_peak_study(pings: DataFrame, network: Network, output: object) -> Result
 
 
 @scratch_scope()
-def ridership_trends(pings: DataFrame, network: Network, output: object, holidays: DataFrame) -> Results:
+def ridership_trends(pings: DataFrame, network: Network, output: AnyPath, holidays: DataFrame) -> Results:
     """Boardings per service day and per month, without weekends and holidays."""
     daily = materialize(demand.daily_ridership(stop_visits(service_days_only(pings, holidays), network)))
     return publish({"daily": demand.ridership_trends(daily), "monthly": demand.ridership_summary(daily)}, output)

@@ -12,7 +12,7 @@ from ridelens.operators.fleet_model import Boosting
 from ridelens.operators.network import Network
 from ridelens.operators.visits import stop_visits, weekdays_only
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import Location
+from ridelens.sources.locations import AnyPath, Location
 from ridelens.sources.results import Results, publish
 from ridelens.sources.scratch import materialize, scratch_scope
 
@@ -30,7 +30,7 @@ def recommend_fleet(pings: DataFrame, network: Network, boosting: Boosting = Boo
 
 @scratch_scope()
 def forecast_daily(
-    pings: DataFrame, network: Network, output: object, score_from: date, boosting: Boosting = Boosting()
+    pings: DataFrame, network: Network, output: AnyPath, score_from: date, boosting: Boosting = Boosting()
 ) -> Results:
     """Train on each weekday before ``score_from`` and score the later ones, which the model never sees.
 
@@ -53,7 +53,7 @@ def forecast_daily(
     return results
 
 
-def score_days(pings: DataFrame, network: Network, forecast_folder: object) -> DataFrame:
+def score_days(pings: DataFrame, network: Network, forecast_folder: AnyPath) -> DataFrame:
     """Apply the model that ``forecast_daily`` saved to the weekdays of other pings."""
     model = PipelineModel.load(f"{forecast_folder}/{MODEL_FOLDER}")
     return fleet_model.score(model, _daily_examples(pings, network))

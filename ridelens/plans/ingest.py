@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.months import Month
-from ridelens.operators.cleaning import clean_pings, dated_in
+from ridelens.operators.cleaning import dated_in, describes_service, parse_records
 from ridelens.sources import archives
-from ridelens.sources.locations import Location
+from ridelens.sources.locations import AnyPath, Location
 from ridelens.sources.ping_store import PingStore
 from ridelens.sources.results import publish
 from ridelens.sources.scratch import materialize, scratch_scope
@@ -24,7 +24,7 @@ _PROBLEMS_IN_LOG = 20
 
 @scratch_scope()
 def ingest_month(
-    spark: SparkSession, year: str, month: str, source: object, store: object, overlap_days: int = OVERLAP_DAYS
+    spark: SparkSession, year: str, month: str, source: AnyPath, store: AnyPath, overlap_days: int = OVERLAP_DAYS
 ) -> list[Month]:
     """Merge a month's archives from the ``source`` folder into the store, and return the months rewritten.
 
@@ -33,8 +33,8 @@ def ingest_month(
     """
     period = Month.parse(year, month)
     selected = archives.read_folder(spark, source, period, overlap_days)
-    records = read_and_report(selected, Location(spark, store) / UNREADABLE_FOLDER, str(period))
-    rewritten = PingStore(spark, store).merge(clean_pings(records).where(dated_in(period.year)))
+    incoming = storable_pings(selected, period.year, Location(spark, store), report_name=str(period))
+    rewritten = PingStore(spark, store).merge(incoming)
     log.info("ingested %s; months rewritten: %s", period, ", ".join(map(str, rewritten)) or "none")
     return rewritten
 
@@ -43,8 +43,8 @@ def backfill(
     spark: SparkSession,
     first: Month,
     last: Month,
-    source: object,
-    store: object,
+    source: AnyPath,
+    store: AnyPath,
     overlap_days: int = OVERLAP_DAYS,
     redo: bool = False,
 ) -> list[Month]:
@@ -62,15 +62,17 @@ def backfill(
     return unfinished
 
 
-def read_and_report(selected: DataFrame, report_folder: object, report_name: str) -> DataFrame:
-    """Unpack archives once and return their records. The unreadable ones are published as a table and logged."""
-    unpacked = materialize(archives.unpack(selected))
-    report_unreadable(archives.unreadable(unpacked), report_folder, report_name)
-    return archives.records(unpacked)
+def storable_pings(selected: DataFrame, year: int, store: Location, report_name: str) -> DataFrame:
+    """Unpack and parse archives once, report the unreadable ones in the store, and give the year's clean pings."""
+    parsed = materialize(parse_records(archives.unpack(selected)))
+    report_unreadable(parsed, store / UNREADABLE_FOLDER, report_name)
+    return archives.records(parsed).where(describes_service() & dated_in(year))
 
 
-def report_unreadable(problems: DataFrame, folder: object, name: str) -> None:
-    listed = publish({name: problems.hint("rebalance")}, folder)[name].take(_PROBLEMS_IN_LOG + 1)
+def report_unreadable(unpacked: DataFrame, folder: AnyPath, name: str) -> None:
+    """Publish every unreadable archive with its problem as the table ``name``, and log the first of them."""
+    problems = publish({name: archives.unreadable(unpacked).hint("rebalance")}, folder)[name]
+    listed = problems.take(_PROBLEMS_IN_LOG + 1)
     for archive in listed[:_PROBLEMS_IN_LOG]:
         log.warning("skipped archive %s: %s", archive.file_name, archive.problem)
     if len(listed) > _PROBLEMS_IN_LOG:

@@ -14,6 +14,7 @@ from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.travel_time import leg_run_times, travel_time_report
 from ridelens.operators.visits import shared_visits
 from ridelens.plans.ingest import ingest_month
+from ridelens.sources.locations import AnyPath
 from ridelens.sources.ping_store import PingStore
 from ridelens.sources.report_files import write_report
 from ridelens.sources.results import Results, publish
@@ -22,7 +23,7 @@ from ridelens.standards import OVERLAP_DAYS
 
 
 def monthly_report(
-    spark: SparkSession, year: str, month: str, store: object, network: Network, report_folder: object
+    spark: SparkSession, year: str, month: str, store: AnyPath, network: Network, report_folder: AnyPath
 ) -> DataFrame:
     """Publish the report of a stored month, given as two digits each. A half-written store is refused."""
     period = Month.parse(year, month)
@@ -33,10 +34,10 @@ def close_month(
     spark: SparkSession,
     year: str,
     month: str,
-    source: object,
-    store: object,
+    source: AnyPath,
+    store: AnyPath,
     network: Network,
-    report_folder: object,
+    report_folder: AnyPath,
     overlap_days: int = OVERLAP_DAYS,
 ) -> DataFrame:
     """Ingest a month's archives, then publish its report from the updated store. Safe to run again."""
@@ -44,7 +45,7 @@ def close_month(
     return monthly_report(spark, year, month, store, network, report_folder)
 
 
-def publish_report(pings: DataFrame, network: Network, month: Month, report_folder: object) -> DataFrame:
+def publish_report(pings: DataFrame, network: Network, month: Month, report_folder: AnyPath) -> DataFrame:
     """Write the month's files for each route with a visit, and return the same figures, one per row."""
     figures = scratch_folder(pings.sparkSession)
     with scratch_scope():

@@ -6,12 +6,13 @@ from ridelens.operators import bunching, regression, roadworks
 from ridelens.operators.network import Network
 from ridelens.operators.roadworks import RoadChange
 from ridelens.operators.visits import shared_visits
+from ridelens.sources.locations import AnyPath
 from ridelens.sources.results import Results, publish
 from ridelens.sources.scratch import scratch_folder, scratch_scope
 
 
 @scratch_scope()
-def roadworks_impact_study(pings: DataFrame, network: Network, output: object, study: RoadChange) -> Results:
+def roadworks_impact_study(pings: DataFrame, network: Network, output: AnyPath, study: RoadChange) -> Results:
     """Publish the travel times, the regression for both legs and the bunching tests, and return them by name."""
     visits = shared_visits(study.split(pings), network)
     steps = {

@@ -11,13 +11,14 @@ from ridelens.operators.network import Network
 from ridelens.operators.visits import stop_visits
 from ridelens.schemas import VISITS
 from ridelens.sources.dated_table import DatedTable
+from ridelens.sources.locations import AnyPath
 from ridelens.sources.ping_store import PingStore
 from ridelens.sources.scratch import materialize, scratch_scope
 
 
 @scratch_scope()
 def build_visits(
-    spark: SparkSession, store: object, network: Network, table: object, months: Sequence[Month] | None = None
+    spark: SparkSession, store: AnyPath, network: Network, table: AnyPath, months: Sequence[Month] | None = None
 ) -> None:
     """Write the visits of some or all stored months, in place of what the table had for them."""
     pings = PingStore(spark, store)
@@ -25,7 +26,9 @@ def build_visits(
     DatedTable(spark, table, VISITS).replace(stop_visits(pings.read(months), network), days)
 
 
-def refresh_visits(spark: SparkSession, late_pings: DataFrame, store: object, network: Network, table: object) -> DataFrame:
+def refresh_visits(
+    spark: SparkSession, late_pings: DataFrame, store: AnyPath, network: Network, table: AnyPath
+) -> DataFrame:
     """Merge late pings into the store, rebuild the visits of their months, and list the days that changed.
 
     Whole months are rebuilt because a merge also drops older copies there, which can reorder pings of the
@@ -38,12 +41,10 @@ def refresh_visits(spark: SparkSession, late_pings: DataFrame, store: object, ne
     before = materialize(_daily_figures(visits.read(days), "before"))
     build_visits(spark, store, network, table, months)
     after = _daily_figures(visits.read(days), "after")
-
-    differs = (F.col("visits_before") != F.col("visits_after")) | (F.col("boardings_before") != F.col("boardings_after"))
     return (
         before.join(after, ["route", "event_date"], "full")
         .fillna(0)
-        .where(differs)
+        .where("visits_before != visits_after OR boardings_before != boardings_after")
         .select("route", "event_date", "visits_before", "visits_after", "boardings_before", "boardings_after")
     )
 

@@ -38,7 +38,8 @@ def peak_hours_study(spark: SparkSession, folder: str, dates: tuple[date, date]
 def ridership_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Boardings per service day and per month, without weekends and holidays."""
     tables = Tables(spark, folder)
-    return demand_studies.ridership_trends(tables.pings, tables.network, scratch_folder(spark), tables.holidays)["daily"]
+    results = demand_studies.ridership_trends(tables.pings, tables.network, scratch_folder(spark), tables.holidays)
+    return results["daily"]
 
 
 def total_boardings(spark: SparkSession, folder: str) -> DataFrame:

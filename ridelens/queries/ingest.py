@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ridelens.months import Month
 from ridelens.operators import cleaning, store_summaries
-from ridelens.plans.ingest import read_and_report
+from ridelens.plans.ingest import report_unreadable
 from ridelens.sources import archives, ping_csv
-from ridelens.sources.scratch import scratch_folder
+from ridelens.sources.scratch import materialize, scratch_folder
 from ridelens.sources.tables import Tables
 
 STORE_YEAR = 2026
@@ -22,7 +22,9 @@ def select_archives(spark: SparkSession, folder: str, month: Month = INGEST_MONT
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The text records of all readable device files, with their origin. The others are reported."""
-    return read_and_report(Tables(spark, folder).bus_archives, scratch_folder(spark), "unreadable")
+    unpacked = materialize(archives.unpack(Tables(spark, folder).bus_archives))
+    report_unreadable(unpacked, scratch_folder(spark), "unreadable")
+    return archives.records(unpacked)
 
 
 def unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,8 @@ def describe_measures(spark: SparkSession, folder: str) -> DataFrame:
 def stop_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per stop, to see which stops are skipped or poorly matched."""
     counts = quality.stop_frequencies(plain_visits(spark, folder))
-    return with_stop_names(counts, Tables(spark, folder).stop_inventory).select("route", "stop_id", "stop_name", "visits")
+    named = with_stop_names(counts, Tables(spark, folder).stop_inventory)
+    return named.select("route", "stop_id", "stop_name", "visits")
 
 
 def flow_balance(spark: SparkSession, folder: str) -> DataFrame:

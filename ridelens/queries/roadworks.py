@@ -28,7 +28,8 @@ def segment_run_times(spark: SparkSession, folder: str, study: RoadChange = LANE
 
 def run_time_histogram(spark: SparkSession, folder: str, study: RoadChange = LANE_CLOSURE) -> DataFrame:
     """Run times in thirty equal bins, per leg and period."""
-    return roadworks.minutes_histogram(segment_run_times(spark, folder, study), "run_sec", roadworks.PER_LEG_PERIOD, "runs")
+    run_times = segment_run_times(spark, folder, study)
+    return roadworks.minutes_histogram(run_times, "run_sec", roadworks.PER_LEG_PERIOD, count_as="runs")
 
 
 def run_time_box_summary(spark: SparkSession, folder: str, study: RoadChange = LANE_CLOSURE) -> DataFrame:
@@ -50,7 +51,8 @@ def intervention_regression(spark: SparkSession, folder: str, study: RoadChange
 
 def hub_headway_histogram(spark: SparkSession, folder: str, study: RoadChange = LANE_CLOSURE) -> DataFrame:
     """Headways at the hub in thirty equal bins, per period. Bunching shows as a pile in the first bins."""
-    return roadworks.minutes_histogram(_hub_headways(spark, folder, study), "headway_sec", roadworks.PER_PERIOD, "headways")
+    headways = _hub_headways(spark, folder, study)
+    return roadworks.minutes_histogram(headways, "headway_sec", roadworks.PER_PERIOD, count_as="headways")
 
 
 def bunching_cv(spark: SparkSession, folder: str, study: RoadChange = LANE_CLOSURE) -> DataFrame:

@@ -4,7 +4,10 @@ SELECT route, bus_id, event_date, visit_seq, run_id, stop_role, arrival, boardin
 FROM (
     SELECT *, quantile_cont(boardings, 0.25) OVER baseline AS q1, quantile_cont(boardings, 0.75) OVER baseline AS q3,
            q3 + 1.5 * (q3 - q1) AS fence, coalesce(in_window AND boardings > fence, false) AS is_outlier
-    FROM (SELECT *, direction = 'Outbound' AND arrival BETWEEN 14 * 3600 AND 16 * 3600 AS in_window FROM labelled_visits)
+    FROM (
+        SELECT *, direction = 'Outbound' AND arrival BETWEEN 14 * 3600 AND 16 * 3600 AS in_window
+        FROM labelled_visits
+    )
     WINDOW baseline AS (PARTITION BY route, stop_id, in_window)
 )
 WINDOW w AS (PARTITION BY route, bus_id, event_date ORDER BY visit_seq, run_id)

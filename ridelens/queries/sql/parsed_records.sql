@@ -1,7 +1,7 @@
 -- Every raw record with the types of a ping.
 WITH typed AS (
     SELECT source_file, source_row,
-           nullif(COLUMNS(['dest_sign_route_text', 'block_id', 'trip_id', 'route_id', 'operator_id', 'timepoint_id']), ''),
+           nullif(COLUMNS('^(dest_sign_route_text|block_id|trip_id|route_id|operator_id|timepoint_id)$'), ''),
            try_strptime('20' || regexp_extract(COLUMNS('_time$'), '^[0-9]{10}[0-5][0-9]$'), '%Y%m%d%H%M%S'),
            try_cast(regexp_extract(
                COLUMNS('_door_|^(event_type|bus_id|run_id|passenger_load|stop_sequence)$'),

@@ -17,7 +17,7 @@ from ridelens.months import Month
 from ridelens.operators.broadcasts import estimated_bytes
 from ridelens.schemas import DEVICE_COLUMNS, RAW_PINGS, TEXT
 from ridelens.sources import zip_records
-from ridelens.sources.locations import ANY_FILE_AGE, listed_names
+from ridelens.sources.locations import ANY_FILE_AGE, AnyPath, listed_names
 from ridelens.standards import OVERLAP_DAYS
 
 cloudpickle.register_pickle_by_value(zip_records)
@@ -50,7 +50,7 @@ def select_archives(archives: DataFrame, month: Month, overlap_days: int = OVERL
     return dated.where(F.col("file_date").between(*file_dates_for(month, overlap_days)))
 
 
-def read_folder(spark: SparkSession, folder: object, month: Month, overlap_days: int = OVERLAP_DAYS) -> DataFrame:
+def read_folder(spark: SparkSession, folder: AnyPath, month: Month, overlap_days: int = OVERLAP_DAYS) -> DataFrame:
     """A month's archives from the upload folder. They are chosen by name as it is listed, so no other is opened."""
     first, last = file_dates_for(month, overlap_days)
     days = ",".join(f"{first + timedelta(days=offset):%y%m%d}" for offset in range((last - first).days + 1))
@@ -58,7 +58,7 @@ def read_folder(spark: SparkSession, folder: object, month: Month, overlap_days:
     return _as_archives(files).unionByName(_empty_archives(files))
 
 
-def stream_folder(spark: SparkSession, folder: object, files_per_batch: int) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: AnyPath, files_per_batch: int) -> DataFrame:
     """All archives with a valid name, as they appear in the upload folder, except ``empty_uploads``."""
     files = (
         spark.readStream.format("binaryFile")
@@ -69,7 +69,7 @@ def stream_folder(spark: SparkSession, folder: object, files_per_batch: int) ->
     return _with_valid_names(_as_archives(files.coalesce(spark.sparkContext.defaultParallelism)))
 
 
-def empty_uploads(spark: SparkSession, folder: object) -> DataFrame:
+def empty_uploads(spark: SparkSession, folder: AnyPath) -> DataFrame:
     """The archives with a valid name in the upload folder that have no bytes at all."""
     return _with_valid_names(_empty_archives(_list_files(spark, folder, f"*{SUFFIX}")))
 
@@ -88,7 +88,7 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
     return unpacked.dropna(subset="problem").select(F.col("source_file").alias("file_name"), "problem")
 
 
-def _list_files(spark: SparkSession, folder: object, pattern: str) -> DataFrame:
+def _list_files(spark: SparkSession, folder: AnyPath, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern)
     # Spark reckons 4 MB for opening a file, which would make a task of every few dozen small archives.
     return files.coalesce(max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _ZIPPED_BYTES_PER_TASK))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import Location
+from ridelens.sources.locations import AnyPath, Location
 
 BY_MONTH = ("year", "month")
 BY_DAY = ("year", "month", "day")
@@ -24,7 +24,7 @@ class DatedTable:
     def __init__(
         self,
         spark: SparkSession,
-        path: object,
+        path: AnyPath,
         schema: StructType,
         levels: Sequence[str] = BY_MONTH,
         order: Sequence[str] = (),

@@ -1,6 +1,7 @@
 """Paths on whatever file system the cluster uses, through Hadoop's ``FileSystem`` API."""
 
 import copy
+import os
 import uuid
 from urllib.parse import unquote
 
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+type AnyPath = str | os.PathLike | Location
+
 
 class Location:
     """A file or folder that Spark can read and write, in the manner of ``pathlib.Path``."""
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
+    def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.spark = spark
         self._path = str(path).rstrip("/")
         if not self._path:

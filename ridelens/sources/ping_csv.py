@@ -14,7 +14,7 @@ from ridelens.functions.clock import format_clock, month_label
 from ridelens.months import Month
 from ridelens.schemas import CLOCK, LONG, PING_CLOCKS, PING_DATA, PING_ORIGIN, PINGS, TEXT, schema
 from ridelens.sources import csv_dialect, safe_folder
-from ridelens.sources.locations import Location
+from ridelens.sources.locations import AnyPath, Location
 
 # Whole numbers are read as text because tools without nullable integers write them as "1501.0".
 _TEXT_PARSERS = {LONG: parsing.whole_number, CLOCK: parsing.iso_clock, TEXT: parsing.non_empty}
@@ -23,7 +23,7 @@ _AS_WRITTEN = schema(
 )
 
 
-def write_months(pings: DataFrame, folder: object) -> list[Month]:
+def write_months(pings: DataFrame, folder: AnyPath) -> list[Month]:
     """Write one output per month of the pings, replacing an earlier one, and return the months.
 
     Each month is in time order when its part files are read in name order. Rows without a date are left out.
@@ -47,7 +47,7 @@ def write_months(pings: DataFrame, folder: object) -> list[Month]:
     return sorted(map(Month.from_label, labels))
 
 
-def read_months(spark: SparkSession, folder: object, months: Iterable[Month]) -> DataFrame:
+def read_months(spark: SparkSession, folder: AnyPath, months: Iterable[Month]) -> DataFrame:
     """The typed pings of the months that the folder has. No other month is opened.
 
     CSV does not keep the device file, so ``source_file`` is the CSV file and ``source_row`` rises through it.

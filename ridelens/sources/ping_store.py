@@ -1,6 +1,7 @@
 """The store of cleaned pings, by year and month and in time order."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,44 +9,39 @@ from ridelens.months import Month
 from ridelens.operators.copies import keep_last_copies, not_yet_stored
 from ridelens.schemas import PING_ORIGIN, PINGS
 from ridelens.sources.dated_table import DatedTable, dates_in
-from ridelens.sources.scratch import materialize, scratch_scope
+from ridelens.sources.locations import AnyPath
 
 
 class PingStore:
     """Both ways of adding pings can be repeated with the same rows, or after a stop, to no further effect."""
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
+    def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.table = DatedTable(spark, path, PINGS, order=("event_date", "event_time", *PING_ORIGIN))
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """All stored pings, or those of some months. Fails if a merge stopped halfway."""
         return self.table.read(None if months is None else [month.first_day for month in months])
 
-    @scratch_scope()
     def merge(self, incoming: DataFrame) -> list[Month]:
-        """Rewrite the months that receive rows, keeping the last copy of equal pings, and return those months.
-
-        Rows without a date are left out.
-        """
-        incoming = self._accept(incoming)
-        days = dates_in(incoming)
+        """Rewrite the months that receive rows, keeping the last copy of equal pings, and return those months."""
+        incoming, days = self._accept(incoming)
         if days:
             self.table.replace(keep_last_copies(self.table.read(days), incoming), days)
         return sorted(set(map(Month.of, days)))
 
-    @scratch_scope()
     def add_new(self, incoming: DataFrame) -> None:
         """Add only the pings that the store lacks, as new files.
 
         This reads just the incoming dates and rewrites nothing, which suits frequent small loads. A month
         is then no longer in time order across its files, until a ``merge`` rewrites it.
         """
-        incoming = self._accept(incoming)
-        days = dates_in(incoming)
+        incoming, days = self._accept(incoming)
         if days:
             stored = self.table.read(days)
             self.table.append(not_yet_stored(incoming, stored.where(stored.event_date.isin(days))))
 
-    def _accept(self, incoming: DataFrame) -> DataFrame:
+    def _accept(self, incoming: DataFrame) -> tuple[DataFrame, list[date]]:
+        """Finish any stopped write, and give the incoming rows that have a date, with those dates."""
         self.table.recover()
-        return materialize(incoming.select(*PINGS.names)).dropna(subset="event_date")
+        dated = incoming.select(*PINGS.names).dropna(subset="event_date")
+        return dated, dates_in(dated)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ridelens.months import Month
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import Location, OwnFolder
+from ridelens.sources.locations import AnyPath, Location, OwnFolder
 
 TABLE_FILES = {"headway": "1-Headway", "capacity": "2-Capacity", "travel_time": "3-TravelTime"}
 TOTAL_FILE = "TotalBoardings"
 
 
-def write_report(sections: Mapping[str, DataFrame], month: Month, folder: object) -> None:
+def write_report(sections: Mapping[str, DataFrame], month: Month, folder: AnyPath) -> None:
     """Write every route's four files, in place of all that the month had before.
 
     Each section has ``route``, ``band``, ``band_order`` and its metrics. ``total`` has a row for every route.
@@ -25,7 +25,8 @@ def write_report(sections: Mapping[str, DataFrame], month: Month, folder: object
     for name, stem in TABLE_FILES.items():
         file, columns = f"{stem}-{suffix}.csv", sections[name].drop("route", "band_order").columns
         headers = _lines(totals, file, F.lit(0), F.lit(",".join(columns)))
-        lines = lines.union(headers).union(_lines(sections[name], file, F.col("band_order"), F.to_csv(F.struct(*columns))))
+        records = _lines(sections[name], file, F.col("band_order"), F.to_csv(F.struct(*columns)))
+        lines = lines.union(headers).union(records)
 
     change = safe_folder.begin_change(Location(totals.sparkSession, folder))
     month_folder = f"{month.year}/{month.abbreviation}"

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 
 from ridelens.months import Month
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import Location
+from ridelens.sources.locations import AnyPath, Location
 
 log = logging.getLogger(__name__)
 
 Results = dict[str, DataFrame]
 
 
-def publish(tables: Mapping[str, DataFrame], folder: object) -> Results:
+def publish(tables: Mapping[str, DataFrame], folder: AnyPath) -> Results:
     """Write each table to ``<folder>/<name>`` in place of an earlier one, and return scans of them."""
     root = _root(tables, folder)
     _stage(tables, root).commit(tables)
@@ -24,7 +24,7 @@ def publish(tables: Mapping[str, DataFrame], folder: object) -> Results:
     return _scans(tables, root)
 
 
-def publish_by_month(tables: Mapping[str, DataFrame], folder: object, months: Iterable[Month] | None) -> Results:
+def publish_by_month(tables: Mapping[str, DataFrame], folder: AnyPath, months: Iterable[Month] | None) -> Results:
     """As ``publish``, partitioned by ``year_month``. Given ``months``, all other months are left as they are."""
     root = _root(tables, folder)
     parts = tables if months is None else [f"{name}/year_month={month}" for month in months for name in tables]
@@ -33,7 +33,7 @@ def publish_by_month(tables: Mapping[str, DataFrame], folder: object, months: It
     return _scans(tables, root)
 
 
-def _root(tables: Mapping[str, DataFrame], folder: object) -> Location:
+def _root(tables: Mapping[str, DataFrame], folder: AnyPath) -> Location:
     return Location(next(iter(tables.values())).sparkSession, folder)
 
 

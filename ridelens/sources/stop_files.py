@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelens.schemas import HOLIDAYS, PATTERN_STOPS, ROUTE_PROFILES, STOP_INVENTORY, TEXT, schema
 from ridelens.sources.csv_dialect import READ_OPTIONS
+from ridelens.sources.locations import AnyPath
 
 # The fields of the headerless pattern file that carry something, by position from 0.
 PATTERN_FIELDS = {
@@ -21,7 +22,7 @@ PATTERN_FIELDS = {
 PATTERN_FIELD_COUNT = 21
 
 
-def read_pattern_file(spark: SparkSession, path: object) -> DataFrame:
+def read_pattern_file(spark: SparkSession, path: AnyPath) -> DataFrame:
     """The route pattern file, with ``line_no`` counting its records from 1: their order decides stop matching."""
     names = [PATTERN_FIELDS.get(place, f"unused_{place}") for place in range(PATTERN_FIELD_COUNT)]
     kinds = {name: PATTERN_STOPS[name].dataType if name in PATTERN_STOPS.names else TEXT for name in names}
@@ -32,14 +33,14 @@ def read_pattern_file(spark: SparkSession, path: object) -> DataFrame:
     return records.withColumn("line_no", F.monotonically_increasing_id() + 1).select(*PATTERN_STOPS.names)
 
 
-def read_stop_inventory(spark: SparkSession, path: object) -> DataFrame:
+def read_stop_inventory(spark: SparkSession, path: AnyPath) -> DataFrame:
     """The stop list. Columns are taken by position, whatever its header calls them."""
     return spark.read.csv(str(path), schema=STOP_INVENTORY, header=True, **READ_OPTIONS)
 
 
-def read_route_profiles(spark: SparkSession, path: object) -> DataFrame:
+def read_route_profiles(spark: SparkSession, path: AnyPath) -> DataFrame:
     return spark.read.csv(str(path), schema=ROUTE_PROFILES, header=True, mode="FAILFAST", **READ_OPTIONS)
 
 
-def read_holidays(spark: SparkSession, path: object) -> DataFrame:
+def read_holidays(spark: SparkSession, path: AnyPath) -> DataFrame:
     return spark.read.csv(str(path), schema=HOLIDAYS, header=True, mode="FAILFAST", **READ_OPTIONS)

@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 from ridelens import schemas
 from ridelens.operators.network import Network
 from ridelens.sources import stop_files
-from ridelens.sources.locations import Location
+from ridelens.sources.locations import AnyPath, Location
 
 
 class Tables:
     """A table need only exist if it is used. The four hand-kept ones may be ``<table>.csv`` instead."""
 
-    def __init__(self, spark: SparkSession, folder: object) -> None:
+    def __init__(self, spark: SparkSession, folder: AnyPath) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
 

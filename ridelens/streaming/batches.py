@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.schemas import PINGS
-from ridelens.sources.locations import ANY_FILE_AGE, Location
+from ridelens.sources.locations import ANY_FILE_AGE, AnyPath, Location
 from ridelens.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def stream_pings(spark: SparkSession, folder: object, files_per_batch: int) -> DataFrame:
+def stream_pings(spark: SparkSession, folder: AnyPath, files_per_batch: int) -> DataFrame:
     """The pings in Parquet files, as these appear in a folder."""
     reader = spark.readStream.schema(PINGS).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(str(folder))

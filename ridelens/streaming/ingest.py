@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.operators.cleaning import clean_pings, dated_in
-from ridelens.plans.ingest import UNREADABLE_FOLDER, read_and_report
+from ridelens.plans.ingest import storable_pings
 from ridelens.sources import archives
+from ridelens.sources.locations import AnyPath
 from ridelens.sources.ping_store import PingStore
 from ridelens.streaming import batches
 
 
 def ingest_archives(
     spark: SparkSession,
-    source: object,
-    store: object,
+    source: AnyPath,
+    store: AnyPath,
     year: int,
     files_per_batch: int = 10_000,
     every: str | None = None,
@@ -29,7 +29,6 @@ def ingest_archives(
 
     def on_batch(uploads: DataFrame, batch_id: int) -> None:
         uploads = uploads.unionByName(archives.empty_uploads(spark, source))
-        records = read_and_report(uploads, root / UNREADABLE_FOLDER, f"batch-{batch_id}")
-        pings.add_new(clean_pings(records).where(dated_in(year)))
+        pings.add_new(storable_pings(uploads, year, root, report_name=f"batch-{batch_id}"))
 
     return batches.start(archives.stream_folder(spark, source, files_per_batch), on_batch, root, every)

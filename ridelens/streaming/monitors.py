@@ -4,7 +4,6 @@ Each function starts a stream that writes to ``output`` and resumes from there a
 batch the table equals what the batch operator gives for all pings so far. The network is taken as fixed.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +19,7 @@ from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.stays import number_stays, oversized_bus_days
 from ridelens.operators.visits import VISIT_INPUTS, consolidate
 from ridelens.sources.dated_table import BY_DAY, DatedTable
+from ridelens.sources.locations import AnyPath
 from ridelens.streaming import batches
 from ridelens.streaming.live_table import LiveTable
 
@@ -41,20 +41,20 @@ class Monitor:
         return self.table.read()
 
 
-def stop_visits(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
+def stop_visits(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
     """The visit table, by date. A batch recomputes only the bus-days that it has pings of."""
     table = DatedTable(pings.sparkSession, output, schemas.VISITS, BY_DAY)
     return _start(_at_stops(pings, network), LiveTable(table, schemas.BUS_DAY, _visits).update, table, every)
 
 
-def activity(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
+def activity(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
     """How many buses report on each route, and how full they get, per half hour."""
     table = DatedTable(pings.sparkSession, output, schemas.FLEET_ACTIVITY)
     on_routes = assign_routes(pings, network.profiles).select(*_ACTIVITY_INPUTS)
     return _start(on_routes, LiveTable(table, _ROUTE_DAY, fleet_activity).update, table, every)
 
 
-def overload_alerts(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
+def overload_alerts(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
     """The loops that were over capacity. Alerts that later pings change or disprove are replaced or withdrawn."""
 
     def alerts(at_stops: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def overload_alerts(pings: DataFrame, network: Network, output: object, every: s
     return _start(_at_stops(pings, network), LiveTable(table, _ROUTE_DAY, alerts).update, table, every)
 
 
-def headway_compliance(pings: DataFrame, network: Network, output: object, every: str | None = None) -> Monitor:
+def headway_compliance(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
     """The share of headways that met the target, per route, date and band.
 
     A day's first headway depends on the stop's previous service day. So the pings keep a small summary per

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -27,8 +28,8 @@ def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["folder"], case["name"]): pool.submit(compare, spark, request.getfixturevalue(case["folder"]), case["name"])
-        for case in cases
+        (folder, name): pool.submit(compare, spark, request.getfixturevalue(folder), name)
+        for folder, name in map(itemgetter("folder", "name"), cases)
     }
     pool.shutdown(cancel_futures=True)
 

@@ -48,4 +48,5 @@ def test_a_null_feature_counts_as_zero(spark):
     examples = spark.range(60).withColumns({**features, "active_runs": F.col("id") % 3 * 5})
     model = fleet_model.train(examples, Boosting(trees=1))
     assert_same_rows(fleet_model.score(model, examples), fleet_model.score(model, examples.fillna(0)))
-    assert_same_rows(fleet_model.score(model, examples).select("active_runs", "predicted_buses").distinct(), [(0, 1), (5, 5), (10, 10)])
+    buses = fleet_model.score(model, examples).select("active_runs", "predicted_buses").distinct()
+    assert_same_rows(buses, [(0, 1), (5, 5), (10, 10)])

@@ -49,7 +49,7 @@ def apply(spark):
         (parsing.iso_clock, {"06:30:05": at(6, 30, 5)}, ["6:30:05", "24:00:00", "06:30"]),
         (
             parsing.time_of_day,
-            {"7:05": at(7, 5), " 23:59:59 ": 86_399, "12:10 am": at(0, 10), "12:00:05 PM": at(12, 0, 5), "1:00 pM": at(13)},
+            {"7:05": at(7, 5), " 23:59:59 ": 86_399, "12:10 am": 600, "12:00:05 PM": at(12, 0, 5), "1:00 pM": at(13)},
             ["24:00", "7:5", "7:61", "0:10 AM", "13:00 PM", "7:05PM", "7:05  PM", "0.3125", "########"],
         ),
     ],
@@ -66,7 +66,9 @@ def test_headway_bands_leave_gaps(spark):
     assert expected.items() <= bands.items()
 
 
-@pytest.mark.parametrize(("closed", "ends"), [("left", [True, False]), ("right", [False, True]), ("both", [True, True])])
+@pytest.mark.parametrize(
+    ("closed", "ends"), [("left", [True, False]), ("right", [False, True]), ("both", [True, True])]
+)
 def test_clock_window_ends(apply, closed, ends):
     assert list(apply(ClockWindow(10, 20, closed).holds, [9, 10, 20, 21]).values()) == [False, *ends, False]
 
@@ -77,7 +79,8 @@ def test_a_time_that_daylight_saving_skips_is_kept(apply):
 
 
 def test_clock_labels(apply):
-    assert apply(clock.bucket_of, [0, 1799, 1800, 86_399]) == {0: "00:00", 1799: "00:00", 1800: "00:30", 86_399: "23:30"}
+    buckets = {0: "00:00", 1799: "00:00", 1800: "00:30", 86_399: "23:30"}
+    assert apply(clock.bucket_of, buckets) == buckets
     assert apply(clock.format_clock, [5, 86_399]) == {5: "00:00:05", 86_399: "23:59:59"}
 
 
@@ -94,18 +97,22 @@ def test_t_distribution_against_closed_forms(apply):
 
 
 def test_t_critical_values(apply):
-    expected = {1: math.tan(0.475 * math.pi), 2: 0.95 * math.sqrt(2 / (1 - 0.95**2)), 10: 2.228138852, 10**6: 1.959966357}
+    closed_forms = {1: math.tan(0.475 * math.pi), 2: 0.95 * math.sqrt(2 / (1 - 0.95**2))}
+    expected = {**closed_forms, 10: 2.228138852, 10**6: 1.959966357}
     assert apply(distributions.t_critical, expected) == pytest.approx(expected, abs=2e-9)
     assert apply(distributions.t_critical, [0]) == {0: None}
 
 
-@pytest.mark.parametrize(("year", "month"), [("2026", "05"), ("26", "5"), ("26", "13"), ("26", "00"), (26, "05"), ("2６", "05")])
+@pytest.mark.parametrize(
+    ("year", "month"), [("2026", "05"), ("26", "5"), ("26", "13"), ("26", "00"), (26, "05"), ("2６", "05")]
+)
 def test_month_rejects_anything_but_two_digits(year, month):
     with pytest.raises(ValueError):
         Month.parse(year, month)
 
 
 def test_month_ranges_cross_years():
-    assert [month.label for month in Month.parse("25", "12").through(Month(2026, 2))] == ["2025-DEC", "2026-JAN", "2026-FEB"]
+    winter = Month.parse("25", "12").through(Month(2026, 2))
+    assert [month.label for month in winter] == ["2025-DEC", "2026-JAN", "2026-FEB"]
     with pytest.raises(ValueError):
         Month(2026, 2).through(Month(2026, 1))

@@ -18,10 +18,11 @@ from tests.comparing import assert_same_rows
 
 
 @pytest.mark.parametrize("operator", [sessionize_pings, stop_visits])
-@pytest.mark.parametrize("max_pings", [0, 135], ids=["all days sliced", "some days sliced"])
-def test_sliced_bus_days_are_numbered_like_whole_ones(awkward_tables, setting, operator, max_pings):
+@pytest.mark.parametrize("named_days", [0, 1000], ids=["all days sliced", "some days sliced"])
+def test_sliced_bus_days_are_numbered_like_whole_ones(awkward_tables, setting, monkeypatch, operator, named_days):
     whole = operator(awkward_tables.pings, awkward_tables.network)
-    setting(stays.MAX_PINGS_SETTING, max_pings)
+    monkeypatch.setattr(stays, "_MAX_NAMED_DAYS", named_days)
+    setting(stays.MAX_PINGS_SETTING, 150)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert stays.oversized_bus_days(awkward_tables.pings) is not None
     assert_same_rows(operator(awkward_tables.pings, awkward_tables.network).select(*whole.columns), whole)
@@ -62,7 +63,8 @@ def test_neighbours_are_found_across_pieces(sequence, piece_length):
 
 @pytest.mark.parametrize("piece_length", [3, 25])
 def test_close_neighbours_are_true_and_missing_only_beyond_reach(sequence, piece_length):
-    found = with_close_neighbours(sequence, ["group"], ["at", "id"], 5, piece_length, ["id", "at"], ["id", "at"]).collect()
+    wanted = ["id", "at"]
+    found = with_close_neighbours(sequence, ["group"], ["at", "id"], 5, piece_length, wanted, wanted).collect()
     assert sorted(row.id for row in found) == list(range(400))
     for row in found:
         for reported, true in ((row.previous, row.before), (row.following, row.after)):
@@ -88,7 +90,8 @@ def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(4).sample(range(300), 300)
     chains = [nodes[:200], nodes[200:299], nodes[299:]]
     edges = [{"a": a, "b": b} for chain in chains for a, b in zip(chain, chain[1:])]
-    labelled = with_component(spark.range(300), "id", table(spark, schemas.schema(a=schemas.LONG, b=schemas.LONG), edges))
+    links = table(spark, schemas.schema(a=schemas.LONG, b=schemas.LONG), edges)
+    labelled = with_component(spark.range(300), "id", links)
     assert_same_rows(labelled, [(node, min(chain)) for chain in chains for node in chain])
 
 

@@ -37,18 +37,20 @@ def test_report_files_hold_the_reported_figures(run, awkward_folder, tmp_path):
         for stem, section in sections.items():
             for row in csv.DictReader((folder / f"{stem}-MAR-2026.csv").read_text().splitlines()):
                 band = row.pop("band")
-                figures += [(route, section, band, metric, float(text) if text else None) for metric, text in row.items()]
+                figures += [(route, section, band, name, float(text) if text else None) for name, text in row.items()]
         total = (folder / "TotalBoardings-MAR-2026.txt").read_text().split()[-2]
         figures.append((route, "total", "all", "boardings", float(total)))
     assert_same_rows(figures, connect(awkward_folder).sql(definition("monthly_report")).fetchall())
 
 
 def test_a_rerun_replaces_only_its_own_month(spark, network, tmp_path):
-    loop = [ping(TERMINAL, at(9, 50)), ping(HUB_A, at(9, 55), boardings=12), ping(TERMINAL, at(9, 59)), ping(HUB_A, at(10, 5))]
-    both = pings(spark, *loop, ping(TERMINAL, at(10, 12)), ping(LOT, at(8), event_date=APRIL))
+    first_loop = [ping(TERMINAL, at(9, 50)), ping(HUB_A, at(9, 55), boardings=12), ping(TERMINAL, at(9, 59))]
+    second_loop = [ping(HUB_A, at(10, 5)), ping(TERMINAL, at(10, 12))]
+    both = pings(spark, *first_loop, *second_loop, ping(LOT, at(8), event_date=APRIL))
     report.publish_report(both, network, Month(2026, 3), tmp_path)
     report.publish_report(both, network, Month(2026, 4), tmp_path)
-    assert (tmp_path / "2026/APR/route=R/3-TravelTime-APR-2026.csv").read_text() == "band,loops,inbound_min,outbound_min\n"
+    without_loops = tmp_path / "2026/APR/route=R/3-TravelTime-APR-2026.csv"
+    assert without_loops.read_text() == "band,loops,inbound_min,outbound_min\n"
 
     assert report.publish_report(both.limit(0), network, Month(2026, 4), tmp_path).isEmpty()
     march = tmp_path / "2026/MAR/route=R"

@@ -28,7 +28,10 @@ def test_the_hour_after_midnight_belongs_to_the_day_before(spark):
 def test_clocks_are_compared_across_service_days_of_one_month(spark):
     later, next_month = MONDAY + timedelta(days=9), MONDAY + timedelta(days=30)
     days = visits(
-        spark, visit(LOT, at(6, 20)), visit(LOT, at(6, 23), event_date=later), visit(LOT, at(6, 25), event_date=next_month)
+        spark,
+        visit(LOT, at(6, 20)),
+        visit(LOT, at(6, 23), event_date=later),
+        visit(LOT, at(6, 25), event_date=next_month),
     )
     assert values(headway.headways(days), "event_date", "headway_sec") == [(later, 180)]
     daily = compliance.daily_compliance(compliance.stop_days(days))
@@ -66,7 +69,8 @@ def test_capacity_classes_and_bands(spark):
 
 
 def test_travel_minutes_take_halves_to_the_even_tenth(spark):
-    loop = visits(spark, visit(TERMINAL, at(7)), visit(HUB_A, at(7, 6, 15)), visit(HUB_B, at(7, 9)), visit(TERMINAL, at(7, 16, 9)))
+    halts = [(TERMINAL, at(7)), (HUB_A, at(7, 6, 15)), (HUB_B, at(7, 9)), (TERMINAL, at(7, 16, 9))]
+    loop = visits(spark, *(visit(*halt) for halt in halts))
     report = travel_time.travel_time_report(travel_time.leg_run_times(merge_stop_pairs(loop)))
     assert values(report, "band", "loops", "inbound_min", "outbound_min") == [("7-10a", 1, 6.2, 7.2)]
 
@@ -80,7 +84,8 @@ def test_a_trip_forgets_the_stops_of_earlier_trips(spark):
 
 def test_an_outlier_brings_the_next_hub_visit_with_it(spark):
     usual = [visit(HUB_A, at(15, count), boardings=count) for count in (1, 2, 3, 4)]
-    day = visits(spark, *usual, visit(HUB_A, at(15, 30), boardings=100), visit(HUB_B, at(15, 32)), visit(HUB_B, at(15, 50)))
+    surge = visit(HUB_A, at(15, 30), boardings=100)
+    day = visits(spark, *usual, surge, visit(HUB_B, at(15, 32)), visit(HUB_B, at(15, 50)))
     flagged = outliers.flag_above_fences(day, "boardings", AFTERNOON_PEAK, outliers.iqr_fences(day, "boardings"))
     assert values(outliers.outliers_in_context(flagged), "visit_seq", "fence", "is_outlier", "follows_outlier") == [
         (5, 7, True, False),

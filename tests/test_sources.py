@@ -18,7 +18,9 @@ from tests.builders import LOT, device_archive, device_text, ping, pings, raw_re
 from tests.comparing import assert_same_rows
 
 RECORD = raw_record("260501080000")
-ODD_TEXTS = [" ", " padded ", 'FULL, TAKE "NEXT"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "back\\", '\\"', "#1", "Ž→𝔷", "NaN", "x" * 200_000]
+LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n"]
+QUOTES = ['FULL, TAKE "NEXT"', '"', '""', "back\\", '\\"']
+ODD_TEXTS = [*LINE_BREAKS, *QUOTES, " ", " padded ", "#1", "Ž→𝔷", "NaN", "x" * 200_000]
 
 
 def unpack(spark, contents: dict[str, bytes | None]):
@@ -102,16 +104,19 @@ def test_monthly_csv_returns_exactly_what_was_written(spark, tmp_path):
 def test_monthly_csv_is_in_time_order_across_its_parts(spark, setting, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     moments = [(day, hour) for day in (9, 10, 1) for hour in (23, 9, 10)]
-    ping_csv.write_months(pings(spark, *(ping(LOT, hour * 3600, event_date=date(2026, 3, day)) for day, hour in moments)), tmp_path)
+    rows = (ping(LOT, hour * 3600, event_date=date(2026, 3, day)) for day, hour in moments)
+    ping_csv.write_months(pings(spark, *rows), tmp_path)
     parts = sorted((tmp_path / "2026-MAR").glob("part-*"))
-    written = [(row["event_date"], row["event_time"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    lines = (line for part in parts for line in csv.DictReader(part.read_text().splitlines()))
+    written = [(line["event_date"], line["event_time"]) for line in lines]
     assert len(parts) > 1
     assert written == [(f"2026-03-{day:02d}", f"{hour:02d}:00:00") for day, hour in sorted(moments)]
 
 
 def test_a_single_csv_file_from_another_tool(spark, tmp_path):
     header = ",".join(["DATE", *map(str.upper, schemas.PING_DATA[1:])])
-    (tmp_path / "2026-MAR-fleet.csv").write_bytes(f"{header}\r\n2026-03-02,7,1501.0,R,,,,,30.5,,,,,,3,06:30:05,2.0,,,,,,06:31:00\r\n".encode())
+    record = "2026-03-02,7,1501.0,R,,,,,30.5,,,,,,3,06:30:05,2.0,,,,,,06:31:00"
+    (tmp_path / "2026-MAR-fleet.csv").write_bytes(f"{header}\r\n{record}\r\n".encode())
     read = ping_csv.read_months(spark, tmp_path, [Month(2026, 3)])
     assert values(read, "run_id", "boardings", "event_time", "exit_stop_window_time") == [(1501, 2, 23_405, 23_460)]
 
@@ -120,7 +125,8 @@ def test_stop_files_keep_their_order_and_text(spark, tmp_path):
     (tmp_path / "pattern_stops.csv").write_text(
         'Z,"Two\nlines",1,,,,,,1,75,,,,,,,,,,IB,75\n r ,,1,,,,,,2,20,,,,,,,,,,IB,20\n,,,,,,,,,,,,,,,,,,,,\n'
     )
-    (tmp_path / "stop_inventory.csv").write_text('ID,NAME,POINT,LONG,LAT,HEADING\n75,"LOT ""É"", EAST",,-45.5,30.25,90\n', "utf-8")
+    inventory = 'ID,NAME,POINT,LONG,LAT,HEADING\n75,"LOT ""É"", EAST",,-45.5,30.25,90\n'
+    (tmp_path / "stop_inventory.csv").write_text(inventory, encoding="utf-8")
     tables = Tables(spark, tmp_path)
     assert_same_rows(
         check_pattern_stops(tables.pattern_stops, tables.stop_inventory),

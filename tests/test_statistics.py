@@ -7,15 +7,15 @@ from itertools import product
 import numpy as np
 import pytest
 
-from ridelens import schemas
 from ridelens.operators import bunching, fleet, regression
 from ridelens.queries import fleet as fleet_queries
 from ridelens.queries import roadworks, service
 from ridelens.queries.definitions import definition
+from ridelens.schemas import INT, TEXT, schema
 from tests.builders import table, values
 from tests.comparing import assert_same_rows, connect
 
-RUN_TIMES = schemas.schema(route=schemas.TEXT, leg=schemas.TEXT, period=schemas.TEXT, hour=schemas.INT, run_sec=schemas.INT)
+RUN_TIMES = schema(route=TEXT, leg=TEXT, period=TEXT, hour=INT, run_sec=INT)
 NODES, WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
@@ -80,7 +80,8 @@ def folder(request):
 
 def test_regression_equals_a_general_least_squares_fit(spark, folder):
     runs = defaultdict(list)
-    for route, leg, *run in connect(folder).sql(definition("segment_run_times")).project("route, leg, period, hour, run_sec").fetchall():
+    drives = connect(folder).sql(definition("segment_run_times"))
+    for route, leg, *run in drives.project("route, leg, period, hour, run_sec").fetchall():
         runs[route, leg].append(run)
     expected = [(*model, *term) for model, sample in runs.items() for term in least_squares(sample)]
     assert any(term[-1] is not None for term in expected)
@@ -88,7 +89,8 @@ def test_regression_equals_a_general_least_squares_fit(spark, folder):
 
 
 def test_an_hourly_effect_is_relative_to_the_base_hour(spark):
-    minutes = {("before", 5): [9], ("before", 6): [4, 6], ("after", 6): [5, 7], ("before", 7): [6, 8], ("after", 7): [10, 12]}
+    minutes = {("before", 5): [9], ("before", 6): [4, 6], ("before", 7): [6, 8]}
+    minutes |= {("after", 6): [5, 7], ("after", 7): [10, 12]}
     effects = regression.hourly_effects(regression.intervention_regression(run_times(spark, minutes)))
     assert_same_rows(effects, [("R", "inbound", 7, 3.0, 2.0, 0.208, "0.208000", -0.92, 6.92, 7.0, 11.0, 4.0)])
 
@@ -101,7 +103,8 @@ def test_a_tiny_p_value_is_printed_as_a_bound(spark):
 
 @pytest.mark.parametrize("copies", [1, 3])
 def test_no_inference_without_spread(spark, copies):
-    terms = regression.intervention_regression(run_times(spark, {("before", 6): [4] * copies, ("after", 6): [7] * copies}))
+    minutes = {("before", 6): [4] * copies, ("after", 6): [7] * copies}
+    terms = regression.intervention_regression(run_times(spark, minutes))
     assert values(terms, "term", "coef", "std_err", "p_value", "ci_low") == [
         ("intercept", 4, None, None, None),
         ("post", 3, None, None, None),
@@ -132,13 +135,15 @@ def test_hourly_spread_agrees_with_the_bunching_table(spark, awkward_folder):
 
 @pytest.mark.parametrize(("before", "after", "statistic"), [([1, 2, 3], [2, 4, 6], 0.8), ([1, 2], [2, 9], None)])
 def test_variance_statistic_by_hand(spark, before, after, statistic):
-    headways = run_times(spark, {("before", 6): before, ("after", 6): after}).withColumnRenamed("run_sec", "headway_sec")
+    minutes = {("before", 6): before, ("after", 6): after}
+    headways = run_times(spark, minutes).withColumnRenamed("run_sec", "headway_sec")
     assert_same_rows(bunching.headway_variance_test(headways).select("hour", "statistic"), [(-1, statistic)])
 
 
 def test_estimated_percentiles_are_within_their_rank_error(spark, sample_folder):
     samples = defaultdict(list)
-    for *key, minutes in connect(sample_folder).sql(definition("headways")).project("route, stop_id, service_hour, headway_min").fetchall():
+    exact = connect(sample_folder).sql(definition("headways"))
+    for *key, minutes in exact.project("route, stop_id, service_hour, headway_min").fetchall():
         samples[tuple(key)].append(minutes)
     estimates = service.approx_headway_percentiles(spark, str(sample_folder)).collect()
     assert {row[:3]: row.headways for row in estimates} == {key: len(sample) for key, sample in samples.items()}
@@ -164,7 +169,11 @@ def test_estimated_fleet_counts_are_close_to_exact_ones(spark, folder):
 
 def test_fleet_sketches_stay_close_on_large_counts(spark):
     many = spark.range(400_000).selectExpr(
-        "'R' AS route", "date_add('2026-01-01', int(id % 80)) AS event_date", "id div 3 AS bus_id", "id AS run_id", "'1' AS trip_id"
+        "'R' AS route",
+        "date_add('2026-01-01', int(id % 80)) AS event_date",
+        "id div 3 AS bus_id",
+        "id AS run_id",
+        "'1' AS trip_id",
     )
     history = fleet.approx_fleet_counts(many).where("year_month = 'all'").first()
     assert (history.buses, history.runs, history.trips) == pytest.approx((133_334, 400_000, 400_000), rel=0.03)

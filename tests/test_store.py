@@ -55,7 +55,8 @@ def uploads(tmp_path):
 
 def test_merge_keeps_the_last_copy_and_leaves_other_months_alone(spark, store, tmp_path):
     january = files(tmp_path / "store/year=2026/month=1")
-    incoming = pings(spark, *(ping(LOT, 10, source_file=name) for name in "bba"), ping(LOT, 10, dest_sign_route_text=" "))
+    copies = [ping(LOT, 10, source_file=name) for name in "bba"]
+    incoming = pings(spark, *copies, ping(LOT, 10, dest_sign_route_text=" "))
     for _ in range(2):
         assert store.merge(incoming) == [Month(2026, 3)]
         assert values(store.read([Month(2026, 3)]), "source_file", "source_row") == [("b", 2), ("f", 4)]
@@ -67,7 +68,8 @@ def test_a_month_is_in_time_order_across_its_files(spark, store, setting, tmp_pa
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     store.merge(pings(spark, *(ping(LOT, n * 7919 % 86_400, event_date=date(2026, 3, n % 28 + 1)) for n in range(200))))
     parts = sorted((tmp_path / "store/year=2026/month=3").glob("part-*"))
-    moments = [(row["event_date"], row["event_time"]) for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+    rows = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+    moments = [(row["event_date"], row["event_time"]) for row in rows]
     assert len(parts) > 1
     assert moments == sorted(moments)
 
@@ -109,7 +111,9 @@ def test_a_month_without_files_changes_nothing(spark, uploads, store, tmp_path):
     assert store.read().count() == 5
 
 
-@pytest.mark.parametrize(("year", "month", "overlap"), [("2026", "05", 2), ("26", "13", 2), ("26", "05", -1), ("26", "05", 1.5)])
+@pytest.mark.parametrize(
+    ("year", "month", "overlap"), [("2026", "05", 2), ("26", "13", 2), ("26", "05", -1), ("26", "05", 1.5)]
+)
 def test_bad_arguments_are_refused_before_anything_is_written(spark, uploads, tmp_path, year, month, overlap):
     with pytest.raises(ValueError):
         ingest.ingest_month(spark, year, month, uploads, tmp_path / "new", overlap)
@@ -142,7 +146,8 @@ def test_late_pings_split_a_stored_visit(spark, network, tmp_path):
     january = files(tmp_path / "visits/year=2026/month=1")
 
     late = pings(spark, ping(TERMINAL, 20, source_file="late"), ping(LOT, 5, event_date=APRIL, source_file="late"))
-    assert_same_rows(visit_table.refresh_visits(spark, late, *folders), [("R", MONDAY, 1, 3, 3, 5), ("R", APRIL, 0, 1, 0, 0)])
+    changes = visit_table.refresh_visits(spark, late, *folders)
+    assert_same_rows(changes, [("R", MONDAY, 1, 3, 3, 5), ("R", APRIL, 0, 1, 0, 0)])
     assert visit_table.refresh_visits(spark, late, *folders).isEmpty()
     assert files(tmp_path / "visits/year=2026/month=1") == january
 

@@ -44,7 +44,9 @@ def deliver(spark, network, feed, tmp_path):
         (monitors.headway_compliance, "daily_headway_compliance", []),
     ],
 )
-def test_shuffled_overlapping_batches_and_a_stop(spark, awkward_folder, awkward_tables, feed, tmp_path, monitor, expected, extra_columns):
+def test_shuffled_overlapping_batches_and_a_stop(
+    spark, awkward_folder, awkward_tables, feed, tmp_path, monitor, expected, extra_columns
+):
     shuffled = pq.read_table(awkward_folder / "pings.parquet")
     half = len(shuffled) // 2
     pq.write_table(shuffled[: half + 200], feed / "1.parquet")

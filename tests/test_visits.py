@@ -6,14 +6,27 @@ from ridelens.functions.clock import at
 from ridelens.operators.cleaning import clean_pings, reject_counts
 from ridelens.operators.matching import match_stops
 from ridelens.operators.visits import sessionize_pings, stop_visits
-from tests.builders import ANNEX_B, DUMMY_IN, DUMMY_OUT, LOT, MONDAY, TERMINAL, ping, pings, raw_record, raw_records, values
+from tests.builders import (
+    ANNEX_B,
+    DUMMY_IN,
+    DUMMY_OUT,
+    LOT,
+    MONDAY,
+    TERMINAL,
+    ping,
+    pings,
+    raw_record,
+    raw_records,
+    values,
+)
 
 STAMP = "260302080000"
 
 
 def test_a_count_needs_both_doors(spark):
     doors = [("3", "2"), ("3", ""), ("x", "1")]
-    raw = raw_records(spark, *(raw_record(STAMP, stop_front_door_entry=front, stop_back_door_entry=back) for front, back in doors))
+    records = (raw_record(STAMP, stop_front_door_entry=front, stop_back_door_entry=back) for front, back in doors)
+    raw = raw_records(spark, *records)
     assert values(clean_pings(raw), "boardings", by=["source_row"]) == [5, None, None]
 
 
