@@ -16,11 +16,11 @@ from ridelens.operators.roadworks import RoadChange
 from ridelens.plans import audits, crowding_studies, demand_studies, fleet_forecast, ingest, report, visit_table
 from ridelens.plans.roadworks_study import roadworks_impact_study
 from ridelens.queries.catalog import QUERIES
+from ridelens.scratch import scratch_scope
 from ridelens.session import session_builder
-from ridelens.sources import ping_csv
+from ridelens.sources import archives, ping_csv
 from ridelens.sources.ping_store import PingStore
 from ridelens.sources.results import publish
-from ridelens.sources.scratch import scratch_scope
 from ridelens.sources.tables import Tables
 from ridelens.standards import OVERLAP_DAYS
 from ridelens.streaming import batches, monitors
@@ -78,6 +78,10 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    try:
+        _check_period(options)
+    except ValueError as mistake:
+        parser.error(str(mistake))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ridelens").setLevel(logging.INFO)
     with scratch_scope():
@@ -96,6 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_period(options: Namespace) -> None:
+    """Refuse an impossible year, month or overlap before a Spark session is started for it."""
+    if "year" in options:
+        month = Month.parse(options.year, getattr(options, "month", "01"))
+        archives.file_dates_for(month, getattr(options, "overlap_days", OVERLAP_DAYS))
+
+
 def _command(name: str, *option_names: str) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
         _COMMANDS[name] = run, option_names

@@ -7,7 +7,7 @@ number of passes that grows with the logarithm of a chain's length, and never ad
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.sources.scratch import materialize
+from ridelens.scratch import materialize
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

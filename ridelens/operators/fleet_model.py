@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelens.operators.demand import hourly_demand
 from ridelens.operators.shaping import PER_ROUTE
 from ridelens.operators.visits import net_flow
-from ridelens.sources.scratch import checkpointed
+from ridelens.scratch import checkpointed
 
 FEATURES = (
     "avg_boardings_per_day",

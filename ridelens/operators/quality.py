@@ -12,7 +12,7 @@ from ridelens.operators.network import Network
 from ridelens.operators.shaping import PER_ROUTE, PER_ROUTE_MONTH, top_ranked
 from ridelens.operators.visits import net_flow, sessionize_pings, with_year_month
 from ridelens.schemas import VISIT_KEY
-from ridelens.sources.scratch import materialize
+from ridelens.scratch import materialize
 
 _COUNTS = ("boardings", "alightings")
 

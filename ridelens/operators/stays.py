@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.schemas import BUS_DAY, PING_ORIGIN
-from ridelens.sources.scratch import materialize
+from ridelens.scratch import materialize
 from ridelens.standards import VISIT_GAP_SEC
 
 PING_ORDER = ("event_time", *PING_ORIGIN)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.geometry import Grid, has_position, planar_distance
 from ridelens.operators.components import with_component
 from ridelens.schemas import PING_ORIGIN
-from ridelens.sources.scratch import materialize
+from ridelens.scratch import materialize
 from ridelens.standards import STOP_RADIUS
 
 _AXES = ["latitude", "longitude"]

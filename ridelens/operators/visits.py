@@ -9,7 +9,7 @@ from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, with_stop_names, with_stop_roles
 from ridelens.operators.stays import PING_ORDER, number_stays, oversized_bus_days
 from ridelens.schemas import BUS_DAY, VISIT_KEY
-from ridelens.sources.scratch import materialize
+from ridelens.scratch import materialize
 from ridelens.standards import STOP_RADIUS, VISIT_GAP_SEC
 
 # The columns of a matched ping that visits are made from.

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from ridelens.locations import AnyPath
 from ridelens.operators import quality, sheets
 from ridelens.operators.network import Network
 from ridelens.operators.visits import sessionize_pings
-from ridelens.sources.locations import AnyPath
+from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources.results import Results, publish
-from ridelens.sources.scratch import materialize, scratch_scope
 
 
 @scratch_scope()

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ridelens import standards
 from ridelens.functions.clock import ClockWindow, bucket_of
+from ridelens.locations import AnyPath
 from ridelens.operators import flow, outliers, rankings
 from ridelens.operators.network import Network
 from ridelens.operators.visits import net_flow, shared_visits
 from ridelens.schemas import VISIT_KEY
-from ridelens.sources.locations import AnyPath
+from ridelens.scratch import scratch_scope
 from ridelens.sources.results import Results, publish
-from ridelens.sources.scratch import scratch_scope
 
 
 @scratch_scope()

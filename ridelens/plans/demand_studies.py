@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import in_months
+from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators import crowding, demand, fleet, flow, headway, quality, service_review, trips
 from ridelens.operators.network import Network, has_role
 from ridelens.operators.shaping import PER_ROUTE_MONTH
 from ridelens.operators.visits import service_days_only, shared_visits, stop_visits, weekdays_only, with_year_month
-from ridelens.sources.locations import AnyPath
+from ridelens.scratch import materialize, scratch_folder, scratch_scope
 from ridelens.sources.results import Results, publish, publish_by_month
-from ridelens.sources.scratch import materialize, scratch_folder, scratch_scope
 from ridelens.standards import HUB_ROLES
 
 

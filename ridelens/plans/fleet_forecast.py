@@ -7,14 +7,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.locations import AnyPath, Location
 from ridelens.operators import fleet_model
 from ridelens.operators.fleet_model import Boosting
 from ridelens.operators.network import Network
 from ridelens.operators.visits import stop_visits, weekdays_only
+from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import AnyPath, Location
 from ridelens.sources.results import Results, publish
-from ridelens.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -4,13 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.operators.cleaning import dated_in, describes_service, parse_records
+from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources import archives
-from ridelens.sources.locations import AnyPath, Location
 from ridelens.sources.ping_store import PingStore
 from ridelens.sources.results import publish
-from ridelens.sources.scratch import materialize, scratch_scope
 from ridelens.standards import OVERLAP_DAYS
 
 log = logging.getLogger(__name__)

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators.capacity import capacity_report
 from ridelens.operators.demand import total_boardings
@@ -14,11 +15,10 @@ from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.travel_time import leg_run_times, travel_time_report
 from ridelens.operators.visits import shared_visits
 from ridelens.plans.ingest import ingest_month
-from ridelens.sources.locations import AnyPath
+from ridelens.scratch import scratch_folder, scratch_scope
 from ridelens.sources.ping_store import PingStore
 from ridelens.sources.report_files import write_report
 from ridelens.sources.results import Results, publish
-from ridelens.sources.scratch import scratch_folder, scratch_scope
 from ridelens.standards import OVERLAP_DAYS
 
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from ridelens.locations import AnyPath
 from ridelens.operators import bunching, regression, roadworks
 from ridelens.operators.network import Network
 from ridelens.operators.roadworks import RoadChange
 from ridelens.operators.visits import shared_visits
-from ridelens.sources.locations import AnyPath
+from ridelens.scratch import scratch_folder, scratch_scope
 from ridelens.sources.results import Results, publish
-from ridelens.sources.scratch import scratch_folder, scratch_scope
 
 
 @scratch_scope()

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import total
+from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators.network import Network
 from ridelens.operators.visits import stop_visits
 from ridelens.schemas import VISITS
+from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources.dated_table import DatedTable
-from ridelens.sources.locations import AnyPath
 from ridelens.sources.ping_store import PingStore
-from ridelens.sources.scratch import materialize, scratch_scope
 
 
 @scratch_scope()

@@ -6,7 +6,7 @@ from ridelens.operators import outliers, rankings
 from ridelens.operators.network import has_role
 from ridelens.plans import crowding_studies
 from ridelens.queries.inputs import all_visits, plain_visits, telemetry
-from ridelens.sources.scratch import materialize, scratch_folder
+from ridelens.scratch import materialize, scratch_folder
 from ridelens.standards import AFTERNOON_PEAK, HUB_ROLES
 
 

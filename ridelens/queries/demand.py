@@ -11,7 +11,7 @@ from ridelens.operators.trips import cut_trips
 from ridelens.operators.visits import shared_visits, weekdays_only, with_year_month
 from ridelens.plans import demand_studies
 from ridelens.queries.inputs import all_visits, plain_visits, telemetry, weekday_visits
-from ridelens.sources.scratch import scratch_folder
+from ridelens.scratch import scratch_folder
 from ridelens.sources.tables import Tables
 
 PEAK_STUDY_DATES = (date(2026, 3, 2), date(2026, 4, 17))

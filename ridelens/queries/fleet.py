@@ -9,7 +9,7 @@ from ridelens.operators.matching import assign_routes
 from ridelens.operators.visits import weekdays_only
 from ridelens.plans import fleet_forecast
 from ridelens.queries.inputs import plain_visits, telemetry
-from ridelens.sources.scratch import scratch_folder
+from ridelens.scratch import scratch_folder
 from ridelens.sources.tables import Tables
 
 FIRST_SCORED_DAY = date(2026, 4, 1)

@@ -7,7 +7,7 @@ from ridelens.operators.network import has_role
 from ridelens.operators.visits import with_bucket
 from ridelens.plans import demand_studies
 from ridelens.queries.inputs import all_visits, plain_visits, telemetry
-from ridelens.sources.scratch import scratch_folder
+from ridelens.scratch import scratch_folder
 from ridelens.standards import HUB_ROLES
 
 

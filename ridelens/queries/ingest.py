@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ridelens.months import Month
 from ridelens.operators import cleaning, store_summaries
 from ridelens.plans.ingest import report_unreadable
+from ridelens.scratch import materialize, scratch_folder
 from ridelens.sources import archives, ping_csv
-from ridelens.sources.scratch import materialize, scratch_folder
 from ridelens.sources.tables import Tables
 
 STORE_YEAR = 2026
@@ -22,14 +22,14 @@ def select_archives(spark: SparkSession, folder: str, month: Month = INGEST_MONT
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The text records of all readable device files, with their origin. The others are reported."""
-    unpacked = materialize(archives.unpack(Tables(spark, folder).bus_archives))
+    unpacked = materialize(_unpacked(spark, folder))
     report_unreadable(unpacked, scratch_folder(spark), "unreadable")
     return archives.records(unpacked)
 
 
 def unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The device files that must be uploaded again, each with what is wrong with it."""
-    return archives.unreadable(archives.unpack(Tables(spark, folder).bus_archives))
+    return archives.unreadable(_unpacked(spark, folder))
 
 
 def clean_pings(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +47,7 @@ def write_monthly(spark: SparkSession, folder: str, year: int = STORE_YEAR) -> D
     output = scratch_folder(spark)
     months = ping_csv.write_months(clean_pings(spark, folder).where(cleaning.dated_in(year)), output)
     return store_summaries.per_month(ping_csv.read_months(spark, output, months))
+
+
+def _unpacked(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.unpack(archives.spread_table(Tables(spark, folder).bus_archives))

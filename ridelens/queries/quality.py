@@ -7,7 +7,7 @@ from ridelens.operators.network import with_stop_names
 from ridelens.operators.visits import sessionize_pings
 from ridelens.plans import audits
 from ridelens.queries.inputs import all_visits, merged_visits, plain_visits, telemetry
-from ridelens.sources.scratch import scratch_folder
+from ridelens.scratch import scratch_folder
 from ridelens.sources.tables import Tables
 
 

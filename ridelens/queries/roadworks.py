@@ -10,7 +10,7 @@ from ridelens.operators.roadworks import RoadChange
 from ridelens.operators.visits import shared_visits
 from ridelens.plans import roadworks_study
 from ridelens.queries.inputs import all_visits, telemetry
-from ridelens.sources.scratch import scratch_folder
+from ridelens.scratch import scratch_folder
 
 LANE_CLOSURE = RoadChange(start=date(2026, 2, 25), change=date(2026, 3, 26), end=date(2026, 4, 24))
 

@@ -7,7 +7,7 @@ from ridelens.operators import capacity, compliance, headway, travel_time
 from ridelens.plans import report
 from ridelens.queries.inputs import all_visits, merged_visits, telemetry, weekday_visits
 from ridelens.schemas import VISIT_KEY
-from ridelens.sources.scratch import materialize, scratch_folder
+from ridelens.scratch import materialize, scratch_folder
 
 REPORT_MONTH = Month(2026, 3)
 

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.sources.locations import Location, OwnFolder
+from ridelens.locations import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

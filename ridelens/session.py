@@ -7,6 +7,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Percentiles and date sets have small states, so many groups fit in a task before it must sort instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # A study generates a few hundred classes, many of them alike. Keep them, and let equal stages share one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ridelens.functions.parsing import short_date
+from ridelens.locations import ANY_FILE_AGE, AnyPath, listed_names
 from ridelens.months import Month
 from ridelens.operators.broadcasts import estimated_bytes
 from ridelens.schemas import DEVICE_COLUMNS, RAW_PINGS, TEXT
 from ridelens.sources import zip_records
-from ridelens.sources.locations import ANY_FILE_AGE, AnyPath, listed_names
 from ridelens.standards import OVERLAP_DAYS
 
 cloudpickle.register_pickle_by_value(zip_records)
@@ -29,6 +29,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 # Zipped text grows about tenfold, so this gives a task some 150 MB to parse.
 _ZIPPED_BYTES_PER_TASK = 16 * 1024 * 1024
+_STREAMED_FILES_PER_TASK = 200
 
 
 def file_date() -> Column:
@@ -66,7 +67,8 @@ def stream_folder(spark: SparkSession, folder: AnyPath, files_per_batch: int) ->
         .options(pathGlobFilter=f"*{SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(str(folder))
     )
-    return _with_valid_names(_as_archives(files.coalesce(spark.sparkContext.defaultParallelism)))
+    tasks = max(spark.sparkContext.defaultParallelism, files_per_batch // _STREAMED_FILES_PER_TASK)
+    return _with_valid_names(_as_archives(files.coalesce(tasks)))
 
 
 def empty_uploads(spark: SparkSession, folder: AnyPath) -> DataFrame:
@@ -74,6 +76,11 @@ def empty_uploads(spark: SparkSession, folder: AnyPath) -> DataFrame:
     return _with_valid_names(_empty_archives(_list_files(spark, folder, f"*{SUFFIX}")))
 
 
+def spread_table(stored: DataFrame) -> DataFrame:
+    """Deal a Parquet table of archives out to more tasks. Its splits are sized for scanning, not for unzipping."""
+    return stored.select("file_name", "zip_bytes").repartition(_task_count(stored), "file_name")
+
+
 def unpack(archives: DataFrame) -> DataFrame:
     """The raw records of all archives, and a row with a ``problem`` for each archive that cannot be read."""
     unpack_batches = partial(zip_records.unpack_batches, columns=DEVICE_COLUMNS)
@@ -91,7 +98,11 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
 def _list_files(spark: SparkSession, folder: AnyPath, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern)
     # Spark reckons 4 MB for opening a file, which would make a task of every few dozen small archives.
-    return files.coalesce(max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _ZIPPED_BYTES_PER_TASK))
+    return files.coalesce(_task_count(files))
+
+
+def _task_count(zipped: DataFrame) -> int:
+    return max(zipped.sparkSession.sparkContext.defaultParallelism, estimated_bytes(zipped) // _ZIPPED_BYTES_PER_TASK)
 
 
 def _empty_archives(files: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelens.locations import AnyPath, Location
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import AnyPath, Location
 
 BY_MONTH = ("year", "month")
 BY_DAY = ("year", "month", "day")

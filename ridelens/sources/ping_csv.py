@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import parsing
 from ridelens.functions.clock import format_clock, month_label
+from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.schemas import CLOCK, LONG, PING_CLOCKS, PING_DATA, PING_ORIGIN, PINGS, TEXT, schema
 from ridelens.sources import csv_dialect, safe_folder
-from ridelens.sources.locations import AnyPath, Location
 
 # Whole numbers are read as text because tools without nullable integers write them as "1501.0".
 _TEXT_PARSERS = {LONG: parsing.whole_number, CLOCK: parsing.iso_clock, TEXT: parsing.non_empty}

@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators.copies import keep_last_copies, not_yet_stored
 from ridelens.schemas import PING_ORIGIN, PINGS
 from ridelens.sources.dated_table import DatedTable, dates_in
-from ridelens.sources.locations import AnyPath
 
 
 class PingStore:
@@ -20,6 +20,8 @@ class PingStore:
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """All stored pings, or those of some months. Fails if a merge stopped halfway."""
+        if not self.table.root.exists():
+            raise FileNotFoundError(f"there is no ping store at {self.table.root}")
         return self.table.read(None if months is None else [month.first_day for month in months])
 
     def merge(self, incoming: DataFrame) -> list[Month]:

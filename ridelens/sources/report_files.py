@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.locations import AnyPath, Location, OwnFolder
 from ridelens.months import Month
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import AnyPath, Location, OwnFolder
 
 TABLE_FILES = {"headway": "1-Headway", "capacity": "2-Capacity", "travel_time": "3-TravelTime"}
 TOTAL_FILE = "TotalBoardings"

@@ -7,9 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.sources import safe_folder
-from ridelens.sources.locations import AnyPath, Location
 
 log = logging.getLogger(__name__)
 

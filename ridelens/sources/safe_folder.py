@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 
-from ridelens.sources.locations import Location
+from ridelens.locations import Location
 
 
 class HalfWrittenError(RuntimeError):

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.locations import AnyPath
 from ridelens.schemas import HOLIDAYS, PATTERN_STOPS, ROUTE_PROFILES, STOP_INVENTORY, TEXT, schema
 from ridelens.sources.csv_dialect import READ_OPTIONS
-from ridelens.sources.locations import AnyPath
 
 # The fields of the headerless pattern file that carry something, by position from 0.
 PATTERN_FIELDS = {

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridelens import schemas
+from ridelens.locations import AnyPath, Location
 from ridelens.operators.network import Network
 from ridelens.sources import stop_files
-from ridelens.sources.locations import AnyPath, Location
 
 
 class Tables:

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelens.locations import ANY_FILE_AGE, AnyPath, Location
 from ridelens.schemas import PINGS
-from ridelens.sources.locations import ANY_FILE_AGE, AnyPath, Location
-from ridelens.sources.scratch import scratch_scope
+from ridelens.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], object]
 

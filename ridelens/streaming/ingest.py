@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelens.locations import AnyPath
 from ridelens.plans.ingest import storable_pings
 from ridelens.sources import archives
-from ridelens.sources.locations import AnyPath
 from ridelens.sources.ping_store import PingStore
 from ridelens.streaming import batches
 

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructField, StructType
 
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.schemas import LONG
+from ridelens.scratch import materialize
 from ridelens.sources.dated_table import BY_DAY, DatedTable
-from ridelens.sources.scratch import materialize
 
 LOG_FOLDER = "_log"
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens import schemas
+from ridelens.locations import AnyPath
 from ridelens.operators import compliance
 from ridelens.operators.capacity import overloaded_loops
 from ridelens.operators.fleet import fleet_activity
@@ -19,7 +20,6 @@ from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.stays import number_stays, oversized_bus_days
 from ridelens.operators.visits import VISIT_INPUTS, consolidate
 from ridelens.sources.dated_table import BY_DAY, DatedTable
-from ridelens.sources.locations import AnyPath
 from ridelens.streaming import batches
 from ridelens.streaming.live_table import LiveTable
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ridelens.operators.network import Network
+from ridelens.scratch import scratch_scope
 from ridelens.session import session_builder
-from ridelens.sources.scratch import scratch_scope
 from ridelens.sources.tables import Tables
 from tests import awkward, builders
 

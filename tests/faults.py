@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
-from ridelens.sources.locations import Location
+from ridelens.locations import Location
 
 
 class Stopped(Exception):

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from ridelens.queries.catalog import QUERIES
 from ridelens.queries.definitions import SQL_FOLDER, definition
-from ridelens.sources.scratch import scratch_scope
+from ridelens.scratch import scratch_scope
 from tests.comparing import assert_matches_sql, connect
 
 DEFINED = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]

@@ -110,3 +110,10 @@ def test_a_store_survives_export_and_import(spark, tmp_path):
     original, copy = (PingStore(spark, tmp_path / name).read().drop("source_file", "source_row") for name in "ab")
     assert original.count() == 2
     assert_same_rows(copy, original)
+
+
+@pytest.mark.parametrize("mistake", ["--year 2026", "--month 13", "--overlap-days -1"])
+def test_an_impossible_period_is_a_usage_error(capsys, mistake):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(f"ingest --year 26 --month 05 --source uploads --store pings {mistake}".split())
+    assert "must" in capsys.readouterr().err

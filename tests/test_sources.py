@@ -7,11 +7,11 @@ from unittest import mock
 
 import pytest
 
-from ridelens import schemas
+from ridelens import schemas, scratch
 from ridelens.months import Month
 from ridelens.operators.network import check_pattern_stops
 from ridelens.queries import ingest
-from ridelens.sources import archives, ping_csv, scratch
+from ridelens.sources import archives, ping_csv
 from ridelens.sources.tables import Tables
 from tests import unzipping
 from tests.builders import LOT, device_archive, device_text, ping, pings, raw_record, table, values, zipped

@@ -87,6 +87,10 @@ def test_a_merge_stopped_at_any_rename_loses_nothing(spark, store, moves):
     assert values(store.read(), "event_time") == [10, 10, 10, 20, 30, 40]
 
 
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, tmp_path):
+    pytest.raises(FileNotFoundError, PingStore(spark, tmp_path / "nowhere").read)
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, store):
     with pytest.raises(ValueError, match="outside"):
         store.table.replace(pings(spark, ping(LOT, 1)), [APRIL])
