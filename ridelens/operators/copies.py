@@ -1,8 +1,11 @@
 """Recognise records that were sent more than once: equal in content, whatever file they came in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.schemas import PING_DATA, PING_ORIGIN
 
 
@@ -23,6 +26,16 @@ def keep_last_copies(*deliveries: DataFrame) -> DataFrame:
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each incoming ping that has no equal among the stored ones."""
-    same_content = [F.col(f"incoming.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in PING_DATA]
-    return keep_last_copies(incoming).alias("incoming").join(stored.alias("stored"), same_content, "left_anti")
+    """One copy of each incoming ping that has no equal among the stored ones.
+
+    Only the stored pings of the incoming bus-days can be equal, so the others never reach the shuffle.
+    """
+    bus_days = broadcast_if_small(incoming.select("bus_id", "event_date").distinct())
+    candidates = _filter_join(stored, bus_days, bus_days.columns, "left_semi")
+    return _filter_join(keep_last_copies(incoming), candidates, PING_DATA, "left_anti")
+
+
+def _filter_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A semi- or anti-join in which nulls equal each other."""
+    equal = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in on))
+    return rows.alias("own").join(others.alias("other"), equal, how)

@@ -32,7 +32,8 @@ def write_months(pings: DataFrame, folder: AnyPath) -> list[Month]:
     change = safe_folder.begin_change(Location(pings.sparkSession, folder))
     (
         pings.dropna(subset="event_date")
-        .repartitionByRange(*order)
+        .withColumn("salt", F.spark_partition_id())  # Lets a flood of exact repeats span several ranges.
+        .repartitionByRange(*order, "salt")
         .withColumn("month", month_label(F.col("event_date")))
         .sortWithinPartitions("month", *order)
         .withColumns({name: format_clock(F.col(name)) for name in PING_CLOCKS})
