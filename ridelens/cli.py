@@ -13,6 +13,7 @@ from ridelens.months import Month, full_year
 from ridelens.operators.cleaning import clean_pings, dated_in
 from ridelens.operators.network import Network
 from ridelens.operators.roadworks import RoadChange
+from ridelens.operators.visits import between_dates
 from ridelens.plans import audits, crowding_studies, demand_studies, fleet_forecast, ingest, report, visit_table
 from ridelens.plans.roadworks_study import roadworks_impact_study
 from ridelens.queries.catalog import QUERIES
@@ -101,10 +102,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _check_period(options: Namespace) -> None:
-    """Refuse an impossible year, month or overlap before a Spark session is started for it."""
+    """Refuse an impossible period before a Spark session is started for it."""
     if "year" in options:
         month = Month.parse(options.year, getattr(options, "month", "01"))
         archives.file_dates_for(month, getattr(options, "overlap_days", OVERLAP_DAYS))
+    if "start" in options and (options.start is None) != (options.end is None):
+        raise ValueError("--start and --end must be given together")
 
 
 def _command(name: str, *option_names: str) -> Callable[[Command], Command]:
@@ -129,8 +132,12 @@ def _telemetry(
     return pings.where(in_months(pings.event_date, months)) if months else pings, tables.network
 
 
-def _study_months(options: Namespace) -> list[Month]:
-    return Month.of(options.start).through(Month.of(options.end))
+def _study_telemetry(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Network]:
+    """The pings from ``--start`` to ``--end``, read from just the months that they touch, or else all pings."""
+    if options.start is None:
+        return _telemetry(spark, options)
+    pings, network = _telemetry(spark, options, Month.of(options.start).through(Month.of(options.end)))
+    return between_dates(pings, options.start, options.end), network
 
 
 @_command("ingest", "--year", "--month", "--source", "--store", "--overlap-days")
@@ -188,10 +195,10 @@ def _refresh_visits(spark: SparkSession, options: Namespace) -> None:
     publish({"last_refresh": changes}, f"{options.output}/_reports")
 
 
-@_command("study", "study", "--months?", "--tables", "--store?", "--output")
+@_command("study", "study", "--start?", "--end?", "--tables", "--store?", "--output")
 def _study(spark: SparkSession, options: Namespace) -> None:
     """Run a study of peaks, crowding or counting."""
-    STUDIES[options.study](*_telemetry(spark, options, options.months), options.output)
+    STUDIES[options.study](*_study_telemetry(spark, options), options.output)
 
 
 @_command("service-review", "--months?", "--tables", "--store?", "--output")
@@ -203,22 +210,21 @@ def _service_review(spark: SparkSession, options: Namespace) -> None:
 @_command("peak-hours", "--start", "--end", "--tables", "--store?", "--output")
 def _peak_hours(spark: SparkSession, options: Namespace) -> None:
     """Find each route's peak and off-peak hours over a period."""
-    inputs = _telemetry(spark, options, _study_months(options))
-    demand_studies.peak_hours_study(*inputs, options.output, options.start, options.end)
+    demand_studies.peak_hours_study(*_study_telemetry(spark, options), options.output, options.start, options.end)
 
 
-@_command("ridership", "--months?", "--tables", "--store?", "--output")
+@_command("ridership", "--start?", "--end?", "--tables", "--store?", "--output")
 def _ridership(spark: SparkSession, options: Namespace) -> None:
     """Track boardings per service day and month."""
     holidays = Tables(spark, options.tables).holidays
-    demand_studies.ridership_trends(*_telemetry(spark, options, options.months), options.output, holidays)
+    demand_studies.ridership_trends(*_study_telemetry(spark, options), options.output, holidays)
 
 
 @_command("roadworks", "--start", "--change", "--end", "--tables", "--store?", "--output")
 def _roadworks(spark: SparkSession, options: Namespace) -> None:
     """Assess the effect of a road change on run times and bunching."""
     study = RoadChange(options.start, options.change, options.end)
-    roadworks_impact_study(*_telemetry(spark, options, _study_months(options)), options.output, study)
+    roadworks_impact_study(*_study_telemetry(spark, options), options.output, study)
 
 
 @_command("pairing-audit", "--tables", "--output")

@@ -1,5 +1,7 @@
 """Stop visits: one row per bus stopping once, the fact table behind every report and study."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +117,13 @@ def with_year_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year_month", clock.year_month(F.col("event_date")))
 
 
+def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows from the first to the last date, both included."""
+    if last < first:
+        raise ValueError(f"a period cannot end on {last}, before it starts on {first}")
+    return rows.where(F.col("event_date").between(first, last))
+
+
 def weekdays_only(rows: DataFrame) -> DataFrame:
     """Monday to Friday. On visits, Spark moves this filter down to the scan of the pings."""
     return rows.where(clock.is_weekday(F.col("event_date")))

@@ -12,8 +12,15 @@ from ridelens.months import Month
 from ridelens.operators import crowding, demand, fleet, flow, headway, quality, service_review, trips
 from ridelens.operators.network import Network, has_role
 from ridelens.operators.shaping import PER_ROUTE_MONTH
-from ridelens.operators.visits import service_days_only, shared_visits, stop_visits, weekdays_only, with_year_month
-from ridelens.scratch import materialize, scratch_folder, scratch_scope
+from ridelens.operators.visits import (
+    between_dates,
+    service_days_only,
+    shared_visits,
+    stop_visits,
+    weekdays_only,
+    with_year_month,
+)
+from ridelens.scratch import materialize, materialize_all, scratch_scope
 from ridelens.sources.results import Results, publish, publish_by_month
 from ridelens.standards import HUB_ROLES
 
@@ -28,7 +35,7 @@ def monthly_service_review(
     by = PER_ROUTE_MONTH
     visits = with_year_month(shared_visits(weekdays_only(pings), network))
     steps = {"trips": trips.cut_trips(visits), "headways": headway.headway_vs_target(visits, by)}
-    all_trips, headways = publish(steps, scratch_folder(pings.sparkSession)).values()
+    all_trips, headways = materialize_all(steps).values()
     tables = {
         "hourly_review": service_review.hourly_review(visits, all_trips, headways),
         "demand_profile": demand.demand_profile(visits, by=by).drop("q1", "q3"),
@@ -45,9 +52,7 @@ def monthly_service_review(
 @scratch_scope()
 def peak_hours_study(pings: DataFrame, network: Network, output: AnyPath, first: date, last: date) -> Results:
     """Each route's peak, high and off-peak hours on the weekdays from ``first`` to ``last``, taken as one sample."""
-    if last < first:
-        raise ValueError(f"the study cannot end on {last}, before it starts on {first}")
-    visits = shared_visits(weekdays_only(pings.where(F.col("event_date").between(first, last))), network)
+    visits = shared_visits(weekdays_only(between_dates(pings, first, last)), network)
     tables = {"peak_hours": demand.demand_profile(visits, time="hour"), "sample": quality.sample_overview(visits)}
     return publish(tables, output)
 

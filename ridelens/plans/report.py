@@ -1,5 +1,6 @@
 """The monthly service report: headways, capacity, travel times and total boardings for every route."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,16 @@ from ridelens.operators.headway import headway_report
 from ridelens.operators.network import Network
 from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.travel_time import leg_run_times, travel_time_report
-from ridelens.operators.visits import shared_visits
+from ridelens.operators.visits import between_dates, shared_visits
 from ridelens.plans.ingest import ingest_month
-from ridelens.scratch import scratch_folder, scratch_scope
+from ridelens.scratch import materialize_all
 from ridelens.sources.ping_store import PingStore
 from ridelens.sources.report_files import write_report
-from ridelens.sources.results import Results, publish
+from ridelens.sources.results import Results
 from ridelens.standards import OVERLAP_DAYS
 
+log = logging.getLogger(__name__)
+
 
 def monthly_report(
     spark: SparkSession, year: str, month: str, store: AnyPath, network: Network, report_folder: AnyPath
@@ -47,11 +50,10 @@ def close_month(
 
 def publish_report(pings: DataFrame, network: Network, month: Month, report_folder: AnyPath) -> DataFrame:
     """Write the month's files for each route with a visit, and return the same figures, one per row."""
-    figures = scratch_folder(pings.sparkSession)
-    with scratch_scope():
-        in_month = pings.where(F.col("event_date").between(month.first_day, month.last_day))
-        sections = publish(report_sections(shared_visits(in_month, network)), figures)
+    visits = shared_visits(between_dates(pings, month.first_day, month.last_day), network)
+    sections = materialize_all(report_sections(visits))
     write_report(sections, month, report_folder)
+    log.info("published the report of %s in %s", month, report_folder)
     return reduce(DataFrame.unionByName, (_one_per_row(name, section) for name, section in sections.items()))
 
 

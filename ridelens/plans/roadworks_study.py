@@ -7,7 +7,7 @@ from ridelens.operators import bunching, regression, roadworks
 from ridelens.operators.network import Network
 from ridelens.operators.roadworks import RoadChange
 from ridelens.operators.visits import shared_visits
-from ridelens.scratch import scratch_folder, scratch_scope
+from ridelens.scratch import materialize_all, scratch_scope
 from ridelens.sources.results import Results, publish
 
 
@@ -19,7 +19,7 @@ def roadworks_impact_study(pings: DataFrame, network: Network, output: AnyPath,
         "regression": regression.intervention_regression(roadworks.segment_run_times(visits, study)),
         "headways": roadworks.hub_headways(visits, study),
     }
-    terms, headways = publish(steps, scratch_folder(pings.sparkSession)).values()
+    terms, headways = materialize_all(steps).values()
     tables = {
         "hourly_effects": regression.hourly_effects(terms),
         "regression": terms,

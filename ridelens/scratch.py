@@ -5,10 +5,12 @@ an executor costs nothing and later plans start from a plain Parquet scan with k
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.locations import Location, OwnFolder
@@ -46,6 +48,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` several tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = scratch_folder(spark)
+    write_side_by_side(tables, folder)
+    return {name: spark.read.schema(table.schema).parquet(str(folder / name)) for name, table in tables.items()}
+
+
+def write_side_by_side(tables: Mapping[str, DataFrame], folder: Location, *partition_by: str) -> None:
+    """Write each table to a new ``<folder>/<name>``, all at once: alone, their last stages would idle a cluster."""
+
+    def write(name: str) -> None:
+        tables[name].write.partitionBy(*partition_by).parquet(str(folder / name))
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        # Each thread needs its own copy of the caller's job properties, so each gets its own wrapper.
+        writes = [pool.submit(inheritable_thread_target(folder.spark)(write), name) for name in tables]
+    for finished in writes:
+        finished.result()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Spark's reliable checkpoint in the shared folder. Unlike ``materialize`` it keeps the partitions as they are."""
     shared_folder(rows.sparkSession)

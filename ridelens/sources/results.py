@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
+from ridelens.scratch import write_side_by_side
 from ridelens.sources import safe_folder
 
 log = logging.getLogger(__name__)
@@ -38,16 +37,8 @@ def _root(tables: Mapping[str, DataFrame], folder: AnyPath) -> Location:
 
 
 def _stage(tables: Mapping[str, DataFrame], root: Location, *partition_by: str) -> safe_folder.Change:
-    """Write the tables side by side: each ends in stages too small to keep a cluster busy on their own."""
     change = safe_folder.begin_change(root)
-
-    def write(name: str) -> None:
-        tables[name].write.partitionBy(*partition_by).parquet(str(change.staged / name))
-
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [pool.submit(inheritable_thread_target(root.spark)(write), name) for name in tables]
-    for finished in writes:
-        finished.result()
+    write_side_by_side(tables, change.staged, *partition_by)
     return change
 
 
