@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.functions.clock import in_months
 from ridelens.months import Month, full_year
 from ridelens.operators.cleaning import clean_pings, dated_in
+from ridelens.operators.fleet_model import Boosting
 from ridelens.operators.network import Network
 from ridelens.operators.roadworks import RoadChange
 from ridelens.operators.visits import between_dates
@@ -59,8 +60,10 @@ OPTIONS = {
     "--change": _DAY,
     "--end": _DAY,
     "--score-from": _DAY,
+    "--trees": {"type": int, "default": Boosting.trees, "help": "boosting steps; each takes a few Spark jobs"},
     "--overlap-days": {"type": int, "default": OVERLAP_DAYS, "help": "file dates taken on both sides of a month"},
     "--redo": {"action": "store_true", "help": "also ingest the months that are marked complete"},
+    "--no-line-breaks": {"action": "store_true", "help": "no text holds a line break, so files may be split"},
     "--source": {"required": True, "help": "folder of the input files"},
     "--store": {"required": True, "help": "the ping store; where optional, pings.parquet in --tables stands in"},
     "--tables": {"required": True, "help": "folder of the route and stop tables, and of any other input tables"},
@@ -70,13 +73,14 @@ OPTIONS = {
     "--every": {"help": "keep running with this interval, such as '1 minute'; otherwise end after the backlog"},
     "study": {"choices": STUDIES},
     "monitor": {"choices": MONITORS},
-    "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "one of those listed below"},
 }
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, given as on the command line."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
@@ -93,11 +97,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridelens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, option_names) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, formatter_class=layout)
         command.set_defaults(run=run)
         for option in option_names:
             relaxed = {"required": False} if option.endswith("?") else {}
             command.add_argument(option.rstrip("?"), **{**OPTIONS[option.rstrip("?")], **relaxed})
+    commands.choices["query"].epilog = "\n".join(f"{name:28}{query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 
@@ -168,10 +174,11 @@ def _close_month(spark: SparkSession, options: Namespace) -> None:
     report.close_month(spark, options.year, options.month, *folders, options.overlap_days)
 
 
-@_command("import-csv", "--months", "--source", "--store")
+@_command("import-csv", "--months", "--source", "--store", "--no-line-breaks")
 def _import_csv(spark: SparkSession, options: Namespace) -> None:
     """Merge months of an existing CSV ping store into the ping store."""
-    PingStore(spark, options.store).merge(ping_csv.read_months(spark, options.source, options.months))
+    pings = ping_csv.read_months(spark, options.source, options.months, line_breaks=not options.no_line_breaks)
+    PingStore(spark, options.store).merge(pings)
 
 
 @_command("export-csv", "--months?", "--store", "--output")
@@ -234,10 +241,11 @@ def _pairing_audit(spark: SparkSession, options: Namespace) -> None:
     audits.hub_pairing_audit(tables.visit_exports, tables.route_profiles, options.output)
 
 
-@_command("forecast", "--score-from", "--months?", "--tables", "--store?", "--output")
+@_command("forecast", "--score-from", "--trees", "--months?", "--tables", "--store?", "--output")
 def _forecast(spark: SparkSession, options: Namespace) -> None:
     """Train and save the fleet model on earlier days, and score the later ones."""
-    fleet_forecast.forecast_daily(*_telemetry(spark, options, options.months), options.output, options.score_from)
+    inputs = _telemetry(spark, options, options.months)
+    fleet_forecast.forecast_daily(*inputs, options.output, options.score_from, Boosting(trees=options.trees))
 
 
 @_command("score", "--model", "--months?", "--tables", "--store?", "--output")

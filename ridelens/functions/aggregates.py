@@ -13,6 +13,7 @@ def total(value: Column | str) -> Column:
 
 
 def passenger_totals() -> list[Column]:
+    """The totals of ``boardings`` and ``alightings``, under those names."""
     return [total(count).alias(count) for count in ("boardings", "alightings")]
 
 

@@ -44,6 +44,7 @@ def device_time(stamp: str) -> Column:
 
 
 def device_clock(stamp: str) -> Column:
+    """The clock of ``device_time``."""
     moment = device_time(stamp)
     return F.hour(moment) * HOUR + F.minute(moment) * MINUTE + F.second(moment)
 

@@ -34,6 +34,7 @@ def describes_service() -> Column:
 
 
 def clean_pings(raw: DataFrame) -> DataFrame:
+    """The parsed records that are worth keeping. Repeats and records without a date stay."""
     return parse_records(raw).where(describes_service())
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.bands import band_of
-from ridelens.functions.clock import lasts
-from ridelens.operators.headway import meets_target, with_headways
+from ridelens.functions.clock import HOUR, lasts
+from ridelens.operators.headway import ARRIVAL_ORDER, meets_target
 from ridelens.operators.network import has_role
+from ridelens.operators.sequences import with_close_neighbours
 from ridelens.standards import HEADWAY_BANDS, HEADWAY_REPORT_ROLES, REPORT_HEADWAYS
 
 _ROUTE_DAY = ("route", "event_date")
@@ -14,9 +15,17 @@ _ROUTE_DAY = ("route", "event_date")
 
 def stop_days(visits: DataFrame) -> DataFrame:
     """Per stop, date and band (null between bands): the headways within the date, and the arrivals' span."""
-    arrivals = visits.where(has_role(*HEADWAY_REPORT_ROLES))
+    in_sequence = with_close_neighbours(
+        visits.where(has_role(*HEADWAY_REPORT_ROLES)),
+        ("stop_id", *_ROUTE_DAY),
+        ARRIVAL_ORDER,
+        reach=REPORT_HEADWAYS.stop,
+        piece_length=3 * HOUR,
+        previous=["arrival"],
+    )
+    gap = F.col("arrival") - F.col("previous.arrival")
     return (
-        with_headways(arrivals, _ROUTE_DAY, HEADWAY_REPORT_ROLES, REPORT_HEADWAYS)
+        in_sequence.withColumn("headway_sec", F.when(lasts(gap, REPORT_HEADWAYS), gap))
         .groupBy(*_ROUTE_DAY, "stop_id", _band())
         .agg(*_counts(), F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))
     )

@@ -33,6 +33,8 @@ _EXAMPLES_PER_TASK = 25_000
 
 @dataclass(frozen=True)
 class Boosting:
+    """How the trees are grown. Training takes about ``trees * depth`` Spark jobs."""
+
     trees: int = 400
     learning_rate: float = 0.05
     depth: int = 4

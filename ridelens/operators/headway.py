@@ -14,8 +14,8 @@ from ridelens.operators.sequences import with_neighbours
 from ridelens.operators.shaping import PER_ROUTE, PER_ROUTE_MONTH, fill_grid
 from ridelens.operators.visits import with_year_month
 
-# The order in which buses reached a stop.
-STOP_ORDER = ("event_date", "arrival", "bus_id", "visit_seq", "run_id")
+# The order in which buses reached a stop on one date.
+ARRIVAL_ORDER = ("arrival", "bus_id", "visit_seq", "run_id")
 
 REPORT_PERCENTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -28,7 +28,8 @@ def with_headways(visits: DataFrame, series: Sequence[str], roles: Sequence[str]
     therefore not plausible.
     """
     calendar_hour = F.unix_date("event_date") * 24 + F.col("hour")
-    in_sequence = with_neighbours(visits, ("stop_id", *series), STOP_ORDER, calendar_hour, previous=["arrival"])
+    order = ("event_date", *ARRIVAL_ORDER)
+    in_sequence = with_neighbours(visits, ("stop_id", *series), order, calendar_hour, previous=["arrival"])
     gap = F.col("arrival") - F.col("previous.arrival")
     counts = has_role(*roles) & lasts(gap, plausible)
     return in_sequence.withColumn("headway_sec", F.when(counts, gap)).drop("previous")

@@ -62,6 +62,7 @@ def with_stop_roles(halts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_stop_names(rows: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Add the inventory's ``stop_name``, null for a stop that it lacks."""
     return rows.join(broadcast_lookup(inventory.select("stop_id", "stop_name")), "stop_id", "left")
 
 

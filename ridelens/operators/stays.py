@@ -57,8 +57,8 @@ def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> Data
 
 def _number_in_slices(pings: DataFrame, gap_sec: int) -> DataFrame:
     """Number equal slices of the distinct records on their own, then shift each by the stays before it."""
-    record, day_slice = [*BUS_DAY, *PING_ORDER], [*BUS_DAY, "slice"]
-    in_ranges = pings.select(*record, "stop_id").distinct().repartitionByRange(*record)
+    record, day_slice = [*BUS_DAY, *PING_ORDER, "stop_id"], [*BUS_DAY, "slice"]
+    in_ranges = pings.select(*record).distinct().repartitionByRange(*record)
     # Written out because the ranges are sampled, and would differ if they were computed twice.
     local = materialize(_number_within(in_ranges.withColumn("slice", F.spark_partition_id()), day_slice, gap_sec))
 

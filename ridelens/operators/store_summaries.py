@@ -20,14 +20,17 @@ def per_file(pings: DataFrame) -> DataFrame:
 
 
 def per_day(pings: DataFrame) -> DataFrame:
+    """Pings, buses and counts per date."""
     return _volume(pings, ["event_date"])
 
 
 def per_hour(pings: DataFrame) -> DataFrame:
+    """Pings, buses and counts per date and hour."""
     return _volume(pings.withColumn("hour", hour_of(F.col("event_time"))), ["event_date", "hour"])
 
 
 def per_month(pings: DataFrame) -> DataFrame:
+    """Each month's pings, its first and last moment, and its boardings."""
     moment = timestamp_at(F.col("event_date"), F.col("event_time"))
     return pings.groupBy(month_label(F.col("event_date")).alias("month_label")).agg(
         F.count("*").alias("pings"),

@@ -105,6 +105,7 @@ def enrich_visits(visits: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def net_flow() -> Column:
+    """Riders on less riders off; null if either count is."""
     return F.col("boardings") - F.col("alightings")
 
 
@@ -114,6 +115,7 @@ def with_bucket(visits: DataFrame) -> DataFrame:
 
 
 def with_year_month(rows: DataFrame) -> DataFrame:
+    """Add ``year_month``, such as ``2026-03``."""
     return rows.withColumn("year_month", clock.year_month(F.col("event_date")))
 
 

@@ -1,6 +1,7 @@
 """The zipped files that buses upload, one per bus and service day.
 
-Functions take *archives*: a DataFrame of ``file_name`` and ``zip_bytes``, from a folder or a table.
+Functions take *archives*: a DataFrame of ``file_name`` and ``zip_bytes``, from a table, or from an upload
+folder with all its subfolders.
 """
 
 from datetime import date, timedelta
@@ -29,7 +30,11 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 # Zipped text grows about tenfold, so this gives a task some 150 MB to parse.
 _ZIPPED_BYTES_PER_TASK = 16 * 1024 * 1024
-_STREAMED_FILES_PER_TASK = 200
+
+# A bus's day zips to well under this. A larger archive is unpacked in shares by several tasks. Each of
+# them must skim all of it, so beyond some number of shares nothing more is gained.
+_ZIPPED_BYTES_PER_SHARE = 2 * 1024 * 1024
+_MAX_SHARES = 16
 
 
 def file_date() -> Column:
@@ -65,10 +70,9 @@ def stream_folder(spark: SparkSession, folder: AnyPath, files_per_batch: int) ->
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILES)
         .options(pathGlobFilter=f"*{SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(str(folder))
+        .load(str(folder), recursiveFileLookup=True)
     )
-    tasks = max(spark.sparkContext.defaultParallelism, files_per_batch // _STREAMED_FILES_PER_TASK)
-    return _with_valid_names(_as_archives(files.coalesce(tasks)))
+    return _with_valid_names(_as_archives(files))
 
 
 def empty_uploads(spark: SparkSession, folder: AnyPath) -> DataFrame:
@@ -76,33 +80,41 @@ def empty_uploads(spark: SparkSession, folder: AnyPath) -> DataFrame:
     return _with_valid_names(_empty_archives(_list_files(spark, folder, f"*{SUFFIX}")))
 
 
-def spread_table(stored: DataFrame) -> DataFrame:
-    """Deal a Parquet table of archives out to more tasks. Its splits are sized for scanning, not for unzipping."""
-    return stored.select("file_name", "zip_bytes").repartition(_task_count(stored), "file_name")
-
+def unpack(archives: DataFrame, bytes_per_share: int = _ZIPPED_BYTES_PER_SHARE) -> DataFrame:
+    """The raw records of all archives, and a row with a ``problem`` for each archive that cannot be read.
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """The raw records of all archives, and a row with a ``problem`` for each archive that cannot be read."""
-    unpack_batches = partial(zip_records.unpack_batches, columns=DEVICE_COLUMNS)
-    return archives.select("file_name", "zip_bytes").mapInArrow(unpack_batches, _UNPACKED)
+    The zipped bytes are first dealt out evenly, which costs little beside unpacking them.
+    """
+    shares = f"int(least(zeroifnull(length(zip_bytes)) div {bytes_per_share} + 1, {_MAX_SHARES}))"
+    return (
+        archives.selectExpr("file_name", "zip_bytes", f"{shares} AS shares")
+        .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+        .repartition(_task_count(archives), "file_name", "share")
+        .mapInArrow(partial(zip_records.unpack_batches, columns=DEVICE_COLUMNS), _UNPACKED)
+    )
 
 
 def records(unpacked: DataFrame) -> DataFrame:
+    """The rows of ``unpack`` that are records."""
     return unpacked.where(F.col("problem").isNull()).drop("problem")
 
 
 def unreadable(unpacked: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``problem`` of each archive that ``unpack`` could not read."""
     return unpacked.dropna(subset="problem").select(F.col("source_file").alias("file_name"), "problem")
 
 
 def _list_files(spark: SparkSession, folder: AnyPath, pattern: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern)
+    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
     # Spark reckons 4 MB for opening a file, which would make a task of every few dozen small archives.
     return files.coalesce(_task_count(files))
 
 
 def _task_count(zipped: DataFrame) -> int:
-    return max(zipped.sparkSession.sparkContext.defaultParallelism, estimated_bytes(zipped) // _ZIPPED_BYTES_PER_TASK)
+    """Enough tasks for the bytes and for every core. The session's shuffle width caps an unknown size."""
+    spark = zipped.sparkSession
+    by_size = estimated_bytes(zipped) // _ZIPPED_BYTES_PER_TASK
+    return max(spark.sparkContext.defaultParallelism, min(by_size, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _empty_archives(files: DataFrame) -> DataFrame:

@@ -48,15 +48,18 @@ def write_months(pings: DataFrame, folder: AnyPath) -> list[Month]:
     return sorted(map(Month.from_label, labels))
 
 
-def read_months(spark: SparkSession, folder: AnyPath, months: Iterable[Month]) -> DataFrame:
+def read_months(spark: SparkSession, folder: AnyPath, months: Iterable[Month], line_breaks: bool = True) -> DataFrame:
     """The typed pings of the months that the folder has. No other month is opened.
 
     CSV does not keep the device file, so ``source_file`` is the CSV file and ``source_row`` rises through it.
+    If no text holds ``line_breaks``, say so: a large file can then be read by many tasks.
     """
     root = Location(spark, folder)
+    safe_folder.require_complete(root)
     labels = tuple(month.label for month in months)
     paths = [str(root / name) for name in root.entries() if name.startswith(labels)]
-    return spark.read.csv(paths, schema=_AS_WRITTEN, header=True, **csv_dialect.READ_OPTIONS).select(
+    options = {**csv_dialect.READ_OPTIONS, "multiLine": line_breaks}
+    return spark.read.csv(paths, schema=_AS_WRITTEN, header=True, **options).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.monotonically_increasing_id().alias("source_row"),
         *(_typed(name).alias(name) for name in PING_DATA),

@@ -70,6 +70,7 @@ class Change:
 
 
 def begin_change(root: Location) -> Change:
+    """Start a change, after finishing any that a stopped job left."""
     recover(root)
     return Change(root, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
 
@@ -81,5 +82,6 @@ def recover(root: Location) -> None:
 
 
 def require_complete(root: Location) -> None:
+    """Refuse to go on while a change is half done. Readers call this, and never repair anything."""
     if (root / "_pending").entries():
         raise HalfWrittenError(f"a change to {root} is unfinished; wait for the job that writes it, or run it again")

@@ -39,8 +39,10 @@ def read_stop_inventory(spark: SparkSession, path: AnyPath) -> DataFrame:
 
 
 def read_route_profiles(spark: SparkSession, path: AnyPath) -> DataFrame:
+    """The routes' settings. A malformed line is an error, since it would silently drop a route."""
     return spark.read.csv(str(path), schema=ROUTE_PROFILES, header=True, mode="FAILFAST", **READ_OPTIONS)
 
 
 def read_holidays(spark: SparkSession, path: AnyPath) -> DataFrame:
+    """The days without regular service, with dates as ``yyyy-MM-dd``."""
     return spark.read.csv(str(path), schema=HOLIDAYS, header=True, mode="FAILFAST", **READ_OPTIONS)

@@ -10,7 +10,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import batched, islice
 
 import pyarrow as pa
 
@@ -37,32 +37,28 @@ class UnreadableArchive(Exception):
 
 
 def unpack_batches(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """From ``file_name`` and ``zip_bytes`` to ``source_file``, ``source_row``, the ``columns`` and ``problem``."""
+    """Turn shares of archives into rows of ``source_file``, ``source_row``, the ``columns`` and ``problem``."""
     names = ["source_file", "source_row", *columns, "problem"]
     kinds = [pa.int64() if name == "source_row" else pa.string() for name in names]
-    rows = (
-        row
-        for batch in batches
-        for name, content in zip(batch["file_name"], batch["zip_bytes"])
-        for row in _rows(name.as_py(), content.as_py(), columns)
-    )
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+    rows = (row for batch in batches for share in batch.to_pylist() for row in _rows(columns, **share))
+    for chunk in batched(rows, _ROWS_PER_BATCH):
         yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*chunk), kinds)], names=names)
 
 
-def _rows(name: str, content: bytes | None, columns: Sequence[str]) -> Iterator[tuple]:
-    """An archive's records, or a single row that holds only its name and problem."""
+def _rows(columns: Sequence[str], file_name: str, zip_bytes: bytes | None, shares: int, share: int) -> Iterator[tuple]:
+    """The shares of an archive take its records in turn. If it is unreadable, the first gives only its problem."""
     try:
-        records = _records(content)
+        records = _records(zip_bytes)
         places = _places(next(records, []), columns)
     except UnreadableArchive as problem:
-        yield name, None, *[None] * len(columns), str(problem)
+        if share == 0:
+            yield file_name, None, *[None] * len(columns), str(problem)
         return
     next(records, None)  # The record after the header names the columns' types.
     width = max(places) + 1
-    for number, fields in enumerate(records, start=1):
+    for number, fields in islice(enumerate(records, start=1), share, None, shares):
         fields.extend([""] * (width - len(fields)))
-        yield name, number, *[fields[place] or None for place in places], None
+        yield file_name, number, *[fields[place] or None for place in places], None
 
 
 def _records(content: bytes | None) -> Iterator[list[str]]:

@@ -112,6 +112,32 @@ def test_a_store_survives_export_and_import(spark, tmp_path):
     assert_same_rows(copy, original)
 
 
+def test_every_way_of_loading_leads_to_the_same_visits(spark, awkward_folder, tmp_path):
+    (tmp_path / "b260504.txt.zip").write_bytes(device_archive(raw_record("260504080000"), raw_record("260504100000")))
+    source, tables = f"--source {tmp_path}", f"--tables {awkward_folder}"
+    for line in (
+        f"backfill --first 2026-05 --last 2026-05 {source} --store {tmp_path}/batch",
+        f"build-visits --store {tmp_path}/batch {tables} --output {tmp_path}/built",
+        f"refresh-visits --year 26 --store {tmp_path}/batch {tables} --output {tmp_path}/built",
+        f"stream-ingest --year 26 {source} --store {tmp_path}/live",
+        f"monitor stop-visits --source {tmp_path}/live/year=2026/month=5 {tables} --output {tmp_path}/kept",
+    ):
+        cli.main(line.split())
+    built, kept = (spark.read.parquet(str(tmp_path / name)).where("month = 5") for name in ("built", "kept"))
+    assert values(built, "hour") == values(kept, "hour") == [8, 10]
+    assert not spark.read.parquet(str(tmp_path / "built/_reports/last_refresh")).isEmpty()
+
+
+def test_a_saved_model_scores_a_month(run, tmp_path):
+    run("forecast --score-from 2026-04-01 --trees 2")
+    scored = run(f"score --model {tmp_path} --months 2026-02")("predictions")
+    assert {day.month for day in values(scored, "event_date")} == {2}
+
+
+def test_a_ready_made_query_is_written_under_its_name(run, awkward_folder):
+    assert_matches_sql(run("query route_stops")("route_stops"), connect(awkward_folder), definition("route_stops"))
+
+
 @pytest.mark.parametrize("mistake", ["--year 2026", "--month 13", "--overlap-days -1"])
 def test_an_impossible_period_is_a_usage_error(capsys, mistake):
     with pytest.raises(SystemExit, match="2"):

@@ -23,9 +23,9 @@ QUOTES = ['FULL, TAKE "NEXT"', '"', '""', "back\\", '\\"']
 ODD_TEXTS = [*LINE_BREAKS, *QUOTES, " ", " padded ", "#1", "Ž→𝔷", "NaN", "x" * 200_000]
 
 
-def unpack(spark, contents: dict[str, bytes | None]):
+def unpack(spark, contents: dict[str, bytes | None], **options):
     rows = [{"file_name": name, "zip_bytes": content} for name, content in contents.items()]
-    return archives.unpack(table(spark, schemas.BUS_ARCHIVES, rows))
+    return archives.unpack(table(spark, schemas.BUS_ARCHIVES, rows), **options)
 
 
 def test_columns_are_found_by_name_and_text_stays_as_written(spark):
@@ -72,6 +72,12 @@ def test_an_unreadable_archive_gives_its_problem_and_no_records(spark):
     }
 
 
+def test_a_large_archive_gives_the_same_rows_in_shares(spark):
+    large = device_archive(*({**RECORD, "trip_id": text} for text in ODD_TEXTS * 3))
+    contents = {"large": large, "cut": large[:-30], "one record": device_archive(RECORD)}
+    assert_same_rows(unpack(spark, contents, bytes_per_share=100), unpack(spark, contents))
+
+
 def test_sample_archives_equal_a_plain_reading(spark, sample_folder):
     records, unreadable = unzipping.read_all(sample_folder / "bus_archives.parquet")
     assert_same_rows(ingest.read_archives(spark, str(sample_folder)), [record.values() for record in records])
@@ -113,11 +119,12 @@ def test_monthly_csv_is_in_time_order_across_its_parts(spark, setting, tmp_path)
     assert written == [(f"2026-03-{day:02d}", f"{hour:02d}:00:00") for day, hour in sorted(moments)]
 
 
-def test_a_single_csv_file_from_another_tool(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_single_csv_file_from_another_tool(spark, tmp_path, line_breaks):
     header = ",".join(["DATE", *map(str.upper, schemas.PING_DATA[1:])])
     record = "2026-03-02,7,1501.0,R,,,,,30.5,,,,,,3,06:30:05,2.0,,,,,,06:31:00"
     (tmp_path / "2026-MAR-fleet.csv").write_bytes(f"{header}\r\n{record}\r\n".encode())
-    read = ping_csv.read_months(spark, tmp_path, [Month(2026, 3)])
+    read = ping_csv.read_months(spark, tmp_path, [Month(2026, 3)], line_breaks)
     assert values(read, "run_id", "boardings", "event_time", "exit_stop_window_time") == [(1501, 2, 23_405, 23_460)]
 
 
