@@ -3,6 +3,7 @@
 import copy
 import os
 import uuid
+from typing import Union
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-type AnyPath = str | os.PathLike | Location
+AnyPath = Union[str, os.PathLike, "Location"]
 
 
 class Location:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.broadcasts import broadcast_if_small
+from ridelens.operators.shaping import union_all
 from ridelens.schemas import PING_DATA, PING_ORIGIN
 
 
@@ -15,9 +16,7 @@ def keep_last_copies(*deliveries: DataFrame) -> DataFrame:
     The copy kept is from the latest delivery, then the greatest file name, then the greatest row.
     It is picked by an aggregate, so any number of copies collapses in each task before the shuffle.
     """
-    pings = deliveries[0].withColumn("delivery", F.lit(0))
-    for number, delivery in enumerate(deliveries[1:], start=1):
-        pings = pings.unionByName(delivery.withColumn("delivery", F.lit(number)))
+    pings = union_all(delivery.withColumn("delivery", F.lit(number)) for number, delivery in enumerate(deliveries))
     return (
         pings.groupBy(*PING_DATA)
         .agg(F.max(F.struct("delivery", *PING_ORIGIN)).alias("kept"))

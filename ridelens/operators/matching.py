@@ -51,9 +51,10 @@ def match_stops(pings: DataFrame, network: Network, radius: float = STOP_RADIUS)
     circles = _circles_by_cell(network, radius, grid)
 
     def in_reach_of(stop: str) -> str:
-        return f"""route = {stop}.stop_route
-                   AND {grid.cell("latitude")} = {stop}.cell_lat AND {grid.cell("longitude")} = {stop}.cell_lon
-                   AND {planar_distance(f"latitude - {stop}.stop_lat", f"longitude - {stop}.stop_lon")} < {radius}d"""
+        row, column = grid.cell("latitude"), grid.cell("longitude")
+        distance = planar_distance(f"latitude - {stop}.stop_lat", f"longitude - {stop}.stop_lon")
+        same_cell = f"route = {stop}.stop_route AND {row} = {stop}.cell_lat AND {column} = {stop}.cell_lon"
+        return f"{same_cell} AND {distance} < {radius}d"
 
     # Both joins use the same columns of the circles, which lets them share one broadcast.
     beaten = f"{in_reach_of('rival')} AND (rival.priority, rival.stop_id) < (stop.priority, stop.stop_id)"

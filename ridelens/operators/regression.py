@@ -90,10 +90,12 @@ def _cells(run_times: DataFrame) -> DataFrame:
 
     def cell(period: str) -> Column:
         seconds = F.when(F.col("period") == period, F.col("run_sec"))
+        # Merging the tasks' variances of equal values can leave float noise, which must not pass for spread.
+        variance = F.when(F.min(seconds) < F.max(seconds), F.var_pop(seconds)).otherwise(0)
         return F.struct(
             F.count(seconds).alias("n"),
             (F.avg(seconds) / MINUTE).alias("mean"),
-            (F.var_pop(seconds) * F.count(seconds) / MINUTE**2).alias("squared_error"),
+            (variance * F.count(seconds) / MINUTE**2).alias("squared_error"),
         ).alias(period)
 
     cells = run_times.groupBy(*_MODEL, "hour").agg(cell("before"), cell("after"))

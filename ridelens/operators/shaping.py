@@ -1,6 +1,7 @@
 """General steps that give summary tables their final shape."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ PER_ROUTE = ("route",)
 PER_ROUTE_MONTH = ("route", "year_month")
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same columns."""
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
 def fill_grid(summary: DataFrame, by: Sequence[str], key: str, all_keys: Column) -> DataFrame:
     """Give each group of a summary one row per value of the array ``all_keys``, with nulls where it had none.
 

@@ -16,9 +16,9 @@ from ridelens.standards import VISIT_GAP_SEC
 
 PING_ORDER = ("event_time", *PING_ORIGIN)
 
-# A healthy device writes at most one record a second, or 86,400 a day.
+# A healthy device writes at most one record a second, or 86,400 a day. One task easily takes a few times that.
 MAX_PINGS_SETTING = "spark.ridelens.busDay.maxPings"
-DEFAULT_MAX_PINGS = 100_000
+DEFAULT_MAX_PINGS = 250_000
 
 # With more oversized days than a filter can name, all days are numbered in slices.
 _MAX_NAMED_DAYS = 1_000
@@ -40,12 +40,16 @@ def oversized_bus_days(pings: DataFrame) -> Column | None:
     return F.col("bus_id").isin(buses) & F.col("event_date").isin(dates)
 
 
-def number_stays(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
-    """Add ``visit_seq``: from 1 per route, bus and date, rising at a new stop or after a silent ``gap_sec``."""
+def number_stays(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC) -> list[DataFrame]:
+    """Add ``visit_seq``: from 1 per route, bus and date, rising at a new stop or after a silent ``gap_sec``.
+
+    The usual and the oversized days come back as separate parts, because a union would hide from Spark
+    that the usual ones are already partitioned by bus-day.
+    """
     if oversized is None:
-        return _number_within(at_stops, BUS_DAY, gap_sec)
-    usual = _number_within(at_stops.where(~oversized), BUS_DAY, gap_sec)
-    return usual.unionByName(_number_in_slices(materialize(at_stops.where(oversized)), gap_sec))
+        return [_number_within(at_stops, BUS_DAY, gap_sec)]
+    usual, large = at_stops.where(~oversized), materialize(at_stops.where(oversized))
+    return [_number_within(usual, BUS_DAY, gap_sec), _number_in_slices(large, gap_sec)]
 
 
 def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> DataFrame:

@@ -9,6 +9,7 @@ from ridelens.functions import clock
 from ridelens.operators.broadcasts import broadcast_lookup
 from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, with_stop_names, with_stop_roles
+from ridelens.operators.shaping import union_all
 from ridelens.operators.stays import PING_ORDER, number_stays, oversized_bus_days
 from ridelens.schemas import BUS_DAY, VISIT_KEY
 from ridelens.scratch import materialize
@@ -38,11 +39,11 @@ def sessionize_pings(
     Pings between stops are dropped first, so a bus that leaves a stop and returns within the gap,
     with no other stop between, has stayed once.
     """
-    return number_stays(pings_at_stops(pings, network, radius), oversized_bus_days(pings), gap_sec)
+    return union_all(number_stays(pings_at_stops(pings, network, radius), oversized_bus_days(pings), gap_sec))
 
 
-def consolidate(sessions: DataFrame) -> DataFrame:
-    """Reduce numbered pings to one row per stay and run.
+def consolidate(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
+    """Reduce ``pings_at_stops`` to one row per stay and run, given their ``oversized_bus_days``.
 
     Door counters keep running during a halt, so a visit's count is the largest reading and not the
     sum. Clocks compare as plain numbers: a halt across midnight shows a dwell of almost a day.
@@ -56,15 +57,12 @@ def consolidate(sessions: DataFrame) -> DataFrame:
         "min(least(event_time, enter_stop_window_time)) AS arrival",
         "max(greatest(event_time, departure_time, exit_stop_window_time)) AS departure",
     )
-    return (
-        sessions.groupBy(*VISIT_KEY, "stop_id")
-        .agg(*map(F.expr, figures))
-        .selectExpr(
-            "*",
-            "departure - arrival AS dwell_sec",
-            f"int(arrival div {clock.HOUR}) AS hour",
-            f"int(arrival % {clock.HOUR} div {clock.MINUTE}) AS minute",
-        )
+    parts = number_stays(at_stops, oversized, gap_sec)
+    return union_all(part.groupBy(*VISIT_KEY, "stop_id").agg(*map(F.expr, figures)) for part in parts).selectExpr(
+        "*",
+        "departure - arrival AS dwell_sec",
+        f"int(arrival div {clock.HOUR}) AS hour",
+        f"int(arrival % {clock.HOUR} div {clock.MINUTE}) AS minute",
     )
 
 
@@ -72,7 +70,7 @@ def stop_visits(
     pings: DataFrame, network: Network, radius: float = STOP_RADIUS, gap_sec: int = VISIT_GAP_SEC
 ) -> DataFrame:
     """The visit table. Numbering and consolidating share a single shuffle on route, bus and date."""
-    return consolidate(sessionize_pings(pings, network, radius, gap_sec))
+    return consolidate(pings_at_stops(pings, network, radius), oversized_bus_days(pings), gap_sec)
 
 
 def labelled_visits(pings: DataFrame, network: Network) -> DataFrame:

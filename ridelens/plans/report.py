@@ -1,7 +1,6 @@
 """The monthly service report: headways, capacity, travel times and total boardings for every route."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from ridelens.operators.demand import total_boardings
 from ridelens.operators.headway import headway_report
 from ridelens.operators.network import Network
 from ridelens.operators.pairing import merge_stop_pairs
+from ridelens.operators.shaping import union_all
 from ridelens.operators.travel_time import leg_run_times, travel_time_report
 from ridelens.operators.visits import between_dates, shared_visits
 from ridelens.plans.ingest import ingest_month
@@ -54,7 +54,7 @@ def publish_report(pings: DataFrame, network: Network, month: Month, report_fold
     sections = materialize_all(report_sections(visits))
     write_report(sections, month, report_folder)
     log.info("published the report of %s in %s", month, report_folder)
-    return reduce(DataFrame.unionByName, (_one_per_row(name, section) for name, section in sections.items()))
+    return union_all(_one_per_row(name, section) for name, section in sections.items())
 
 
 def report_sections(visits: DataFrame) -> Results:

@@ -20,7 +20,7 @@ from tests.comparing import assert_same_rows
 RECORD = raw_record("260501080000")
 LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n"]
 QUOTES = ['FULL, TAKE "NEXT"', '"', '""', "back\\", '\\"']
-ODD_TEXTS = [*LINE_BREAKS, *QUOTES, " ", " padded ", "#1", "Ž→𝔷", "NaN", "x" * 200_000]
+ODD_TEXTS = [*LINE_BREAKS, *QUOTES, " ", " padded ", "#1", "\t\x00\x1a", "\ufeffŽ→𝔷", "NaN", "x" * 200_000]
 
 
 def unpack(spark, contents: dict[str, bytes | None], **options):

@@ -111,6 +111,17 @@ def test_no_inference_without_spread(spark, copies):
     ]
 
 
+def test_float_noise_from_merging_tasks_is_not_taken_for_spread(spark):
+    equal_times = spark.range(0, 29_400, numPartitions=3).selectExpr(
+        "string(id % 100) AS route",
+        "'inbound' AS leg",
+        "if(id div 100 % 2 = 0, 'before', 'after') AS period",
+        "6 AS hour",
+        "int(200 + id % 100) AS run_sec",
+    )
+    assert regression.intervention_regression(equal_times).dropna(subset="std_err").isEmpty()
+
+
 def test_variance_test_equals_the_textbook_formula(spark, folder):
     samples = defaultdict(lambda: {"before": [], "after": []})
     for route, period, hour, gap in connect(folder).sql(definition("hub_headways")).fetchall():
