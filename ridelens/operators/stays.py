@@ -15,6 +15,7 @@ from ridelens.scratch import materialize
 from ridelens.standards import VISIT_GAP_SEC
 
 PING_ORDER = ("event_time", *PING_ORIGIN)
+_RECORD = [*BUS_DAY, *PING_ORDER, "stop_id"]
 
 # A healthy device writes at most one record a second, or 86,400 a day. One task easily takes a few times that.
 MAX_PINGS_SETTING = "spark.ridelens.busDay.maxPings"
@@ -23,6 +24,9 @@ DEFAULT_MAX_PINGS = 250_000
 # With more oversized days than a filter can name, all days are numbered in slices.
 _MAX_NAMED_DAYS = 1_000
 
+# A slice holds at most 2**15 records.
+_SLICE_BITS = 15
+
 
 def oversized_bus_days(pings: DataFrame) -> Column | None:
     """A condition that covers all bus-days too large for one task, or None if there are none.
@@ -40,16 +44,22 @@ def oversized_bus_days(pings: DataFrame) -> Column | None:
     return F.col("bus_id").isin(buses) & F.col("event_date").isin(dates)
 
 
-def number_stays(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC) -> list[DataFrame]:
+def number_stays(
+    at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC, keep_repeats: bool = True
+) -> list[DataFrame]:
     """Add ``visit_seq``: from 1 per route, bus and date, rising at a new stop or after a silent ``gap_sec``.
 
     The usual and the oversized days come back as separate parts, because a union would hide from Spark
-    that the usual ones are already partitioned by bus-day.
+    that the usual ones are already partitioned by bus-day. A caller to whom exact repeats make no
+    difference saves a join by not asking to keep them.
     """
     if oversized is None:
         return [_number_within(at_stops, BUS_DAY, gap_sec)]
-    usual, large = at_stops.where(~oversized), materialize(at_stops.where(oversized))
-    return [_number_within(usual, BUS_DAY, gap_sec), _number_in_slices(large, gap_sec)]
+    large = at_stops.where(oversized)
+    numbered = _number_in_slices(large.distinct(), gap_sec)
+    if keep_repeats:
+        numbered = large.join(numbered.select(*_RECORD, "visit_seq").distinct(), _RECORD)
+    return [_number_within(at_stops.where(~oversized), BUS_DAY, gap_sec), numbered]
 
 
 def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> DataFrame:
@@ -60,11 +70,12 @@ def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> Data
 
 
 def _number_in_slices(pings: DataFrame, gap_sec: int) -> DataFrame:
-    """Number equal slices of the distinct records on their own, then shift each by the stays before it."""
-    record, day_slice = [*BUS_DAY, *PING_ORDER, "stop_id"], [*BUS_DAY, "slice"]
-    in_ranges = pings.select(*record).distinct().repartitionByRange(*record)
+    """Number slices of consecutive records on their own, then shift each by the stays before it."""
+    day_slice = [*BUS_DAY, "slice"]
+    in_ranges = pings.repartitionByRange(*_RECORD).sortWithinPartitions(*_RECORD)
+    sliced = in_ranges.withColumn("slice", F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS))
     # Written out because the ranges are sampled, and would differ if they were computed twice.
-    local = materialize(_number_within(in_ranges.withColumn("slice", F.spark_partition_id()), day_slice, gap_sec))
+    local = materialize(_number_within(sliced, day_slice, gap_sec))
 
     slices = local.groupBy(*day_slice).agg(
         F.max("visit_seq").alias("stays"),
@@ -77,7 +88,8 @@ def _number_in_slices(pings: DataFrame, gap_sec: int) -> DataFrame:
     opens = _opens_stay(F.lag("last_stop").over(in_order), F.lag("last_time").over(in_order), gap_sec)
     stays = F.col("stays")
     offsets = slices.select(*day_slice, (F.sum(stays - 1 + opens).over(in_order) - stays).alias("offset"))
-    return pings.join(local.join(offsets, day_slice).selectExpr(*record, "visit_seq + offset AS visit_seq"), record)
+    shifted = local.join(offsets, day_slice).withColumn("visit_seq", F.col("visit_seq") + F.col("offset"))
+    return shifted.drop("slice", "offset")
 
 
 def _opens_stay(last_stop: Column, last_time: Column, gap_sec: int) -> Column:

@@ -57,7 +57,7 @@ def consolidate(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VI
         "min(least(event_time, enter_stop_window_time)) AS arrival",
         "max(greatest(event_time, departure_time, exit_stop_window_time)) AS departure",
     )
-    parts = number_stays(at_stops, oversized, gap_sec)
+    parts = number_stays(at_stops.selectExpr(*VISIT_INPUTS), oversized, gap_sec, keep_repeats=False)
     return union_all(part.groupBy(*VISIT_KEY, "stop_id").agg(*map(F.expr, figures)) for part in parts).selectExpr(
         "*",
         "departure - arrival AS dwell_sec",
