@@ -1,8 +1,7 @@
 """Number the successive stays of each bus at stops through the day.
 
-A bus-day is normally a few thousand pings, and one window numbers it. A stuck device, a file stored
-over and over or a default bus number can blow one up without limit, so such days are found first by
-a cheap count and numbered in slices, spread over the cluster. Both ways give the same numbers.
+One window numbers a usual bus-day. The oversized ones (see ``hot_days``) are numbered in slices, spread
+over the cluster. Both ways give the same numbers.
 """
 
 from collections.abc import Sequence
@@ -17,33 +16,10 @@ from ridelens.standards import VISIT_GAP_SEC
 PING_ORDER = ("event_time", *PING_ORIGIN)
 _RECORD = [*BUS_DAY, *PING_ORDER, "stop_id"]
 
-# A healthy device writes at most one record a second, or 86,400 a day. One task easily takes a few times that.
-MAX_PINGS_SETTING = "spark.ridelens.busDay.maxPings"
-DEFAULT_MAX_PINGS = 250_000
-
-# With more oversized days than a filter can name, all days are numbered in slices.
-_MAX_NAMED_DAYS = 1_000
-
 # A slice holds at most 2**15 records.
 _SLICE_BITS = 15
 
 
-def oversized_bus_days(pings: DataFrame) -> Column | None:
-    """A condition that covers all bus-days too large for one task, or None if there are none.
-
-    Runs one job that reads two columns and combines its counts before the shuffle.
-    """
-    limit = int(pings.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
-    sizes = pings.groupBy("bus_id", "event_date").count()
-    oversized = sizes.where(f"bus_id IS NOT NULL AND count > {limit}").take(_MAX_NAMED_DAYS + 1)
-    if not oversized:
-        return None
-    if len(oversized) > _MAX_NAMED_DAYS:
-        return F.lit(True)
-    buses, dates, _ = map(set, zip(*oversized))
-    return F.col("bus_id").isin(buses) & F.col("event_date").isin(dates)
-
-
 def number_stays(
     at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC, keep_repeats: bool = True
 ) -> list[DataFrame]:

@@ -7,37 +7,29 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import percentiles
 from ridelens.functions.clock import hour_of, timestamp_at
-from ridelens.operators.shaping import PER_ROUTE
+from ridelens.operators.shaping import PER_ROUTE, union_all
 from ridelens.schemas import RUN_DAY, VISIT_KEY
+from ridelens.scratch import materialize
 from ridelens.standards import COMFORT_LOAD, HUB_ROLES, INBOUND, INBOUND_ROLES
 
 RUN_DIRECTION = (*RUN_DAY, "direction")
 TRIP_KEY = (*RUN_DIRECTION, "trip_no")
 _VISIT_ORDER = ("arrival", "stop_id", "bus_id", "visit_seq")
+_VISIT_FIELDS = (*_VISIT_ORDER, "boardings", "alightings", "stop_role")
 
 
-def cut_trips(visits: DataFrame) -> DataFrame:
+def cut_trips(visits: DataFrame, oversized: Column | None = None) -> DataFrame:
     """One row per trip, with its ``visits`` in order as an array. Stops without a direction are left out.
 
-    A trip ends just before a stop that it has already served, so where one starts depends on where the
-    last one did: a fold, which no window expresses. But the same stop twice in a row opens a trip
-    whatever came before, so a run's day is first cut there into stretches that are folded on their own.
-    A stretch holds each stop at most once per second of the day, which bounds its array however many
-    buses share a run number.
+    A trip ends just before a stop that it has already served. Pass the runs' ``oversized_days`` to keep
+    such days from ending up in one task; the result is the same.
     """
-    in_order = Window.partitionBy(*RUN_DIRECTION).orderBy(*_VISIT_ORDER)
-    same_stop_again = F.lag("stop_id").over(in_order) == F.col("stop_id")
-    stretches = (
-        visits.dropna(subset="direction")
-        .withColumn("stretch", F.count_if(same_stop_again).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*RUN_DIRECTION, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct(*_VISIT_ORDER, "boardings", "alightings", "stop_role"))).alias("all"))
-    )
-    trips = stretches.withColumn("span", F.explode(_trip_spans(F.col("all.stop_id")))).select(
-        *RUN_DIRECTION, "stretch", "span.start", F.slice("all", "span.start", "span.length").alias("visits")
-    )
-    trip_no = F.row_number().over(Window.partitionBy(*RUN_DIRECTION).orderBy("stretch", "start")) - 1
-    return trips.select(*RUN_DIRECTION, trip_no.cast("bigint").alias("trip_no"), "visits")
+    directed = visits.dropna(subset="direction").select(*RUN_DIRECTION, *_VISIT_FIELDS)
+    if oversized is None:
+        return _cut_in_order(directed)
+    usual, large = _cut_in_order(directed.where(~oversized)), _cut_thinned(directed.where(oversized))
+    # Written out because Spark 4.1 can fail when it prunes the fields of an array's elements through a union.
+    return materialize(usual.unionByName(large))
 
 
 def trip_visits(trips: DataFrame) -> DataFrame:
@@ -87,6 +79,54 @@ def trip_completeness(summary: DataFrame, by: Sequence[str] = PER_ROUTE) -> Data
     )
 
 
+def _cut_in_order(visits: DataFrame) -> DataFrame:
+    """Where a trip starts depends on where the last one did: a fold, which no window expresses.
+
+    But the same stop twice in a row opens a trip whatever came before, so a run's day is first cut there
+    into stretches that are folded on their own. A stretch holds each stop at most once per second of the
+    day, which bounds its array however many buses share a run number.
+    """
+    in_order = Window.partitionBy(*RUN_DIRECTION).orderBy(*_VISIT_ORDER)
+    same_stop_again = F.lag("stop_id").over(in_order) == F.col("stop_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    trips = (
+        visits.withColumn("stretch", F.count_if(same_stop_again).over(so_far))
+        .groupBy(*RUN_DIRECTION, "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct(*_VISIT_FIELDS))).alias("all"))
+        .withColumn("span", F.explode(_trip_spans(F.col("all.stop_id"))))
+        .select(*RUN_DIRECTION, "stretch", "span.start", F.slice("all", "span.start", "span.length").alias("visits"))
+    )
+    trip_no = F.row_number().over(Window.partitionBy(*RUN_DIRECTION).orderBy("stretch", "start")) - 1
+    return trips.select(*RUN_DIRECTION, trip_no.cast("bigint").alias("trip_no"), "visits")
+
+
+def _cut_thinned(visits: DataFrame) -> DataFrame:
+    """Cut days of any size, putting at most two visits per stop and second through the fold.
+
+    Of the visits that reach one stop in the same second, all but the first and the last have that stop on
+    both sides, and so are trips of their own. They are set aside, and the numbering leaves room for them.
+    """
+    moment = [*RUN_DIRECTION, "arrival", "stop_id"]
+    tie = Window.partitionBy(*moment)
+    place = F.row_number().over(tie.orderBy("bus_id", "visit_seq"))
+    placed = materialize(visits.withColumns({"earlier": place - 1, "later": F.count("*").over(tie) - place}))
+    gaps = placed.where("later = 0 AND earlier > 1").selectExpr(*RUN_DIRECTION, *_VISIT_ORDER, "earlier - 1 AS gap")
+
+    room = F.zeroifnull(F.sum("gap").over(Window.partitionBy(*RUN_DIRECTION).orderBy("trip_no")))
+    folded = materialize(
+        _cut_in_order(placed.where("earlier = 0 OR later = 0"))
+        .withColumns({name: F.col("visits")[0][name] for name in _VISIT_ORDER})
+        .join(gaps, [*RUN_DIRECTION, *_VISIT_ORDER], "left")
+        .withColumn("trip_no", F.col("trip_no") + room)
+    )
+    set_aside = (
+        placed.where("earlier > 0 AND later > 0")
+        .join(folded.dropna(subset="gap").select(*moment, "trip_no"), moment)
+        .withColumns({"trip_no": F.col("trip_no") - F.col("later"), "visits": F.array(F.struct(*_VISIT_FIELDS))})
+    )
+    return union_all(trips.select(*TRIP_KEY, "visits") for trips in (folded, set_aside))
+
+
 def _trip_spans(stops: Column) -> Column:
     """Cut a non-empty array of stops into trips, each given as its ``start`` (from 1) and ``length``."""
 

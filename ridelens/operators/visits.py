@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import clock
 from ridelens.operators.broadcasts import broadcast_lookup
+from ridelens.operators.hot_days import oversized_days
 from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, with_stop_names, with_stop_roles
 from ridelens.operators.shaping import union_all
-from ridelens.operators.stays import PING_ORDER, number_stays, oversized_bus_days
+from ridelens.operators.stays import PING_ORDER, number_stays
 from ridelens.schemas import BUS_DAY, VISIT_KEY
 from ridelens.scratch import materialize
 from ridelens.standards import STOP_RADIUS, VISIT_GAP_SEC
@@ -39,11 +40,11 @@ def sessionize_pings(
     Pings between stops are dropped first, so a bus that leaves a stop and returns within the gap,
     with no other stop between, has stayed once.
     """
-    return union_all(number_stays(pings_at_stops(pings, network, radius), oversized_bus_days(pings), gap_sec))
+    return union_all(number_stays(pings_at_stops(pings, network, radius), oversized_days(pings, "bus_id"), gap_sec))
 
 
 def consolidate(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
-    """Reduce ``pings_at_stops`` to one row per stay and run, given their ``oversized_bus_days``.
+    """Reduce ``pings_at_stops`` to one row per stay and run, given the buses' ``oversized_days``.
 
     Door counters keep running during a halt, so a visit's count is the largest reading and not the
     sum. Clocks compare as plain numbers: a halt across midnight shows a dwell of almost a day.
@@ -70,7 +71,7 @@ def stop_visits(
     pings: DataFrame, network: Network, radius: float = STOP_RADIUS, gap_sec: int = VISIT_GAP_SEC
 ) -> DataFrame:
     """The visit table. Numbering and consolidating share a single shuffle on route, bus and date."""
-    return consolidate(pings_at_stops(pings, network, radius), oversized_bus_days(pings), gap_sec)
+    return consolidate(pings_at_stops(pings, network, radius), oversized_days(pings, "bus_id"), gap_sec)
 
 
 def labelled_visits(pings: DataFrame, network: Network) -> DataFrame:

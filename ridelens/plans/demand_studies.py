@@ -10,6 +10,7 @@ from ridelens.functions.clock import in_months
 from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators import crowding, demand, fleet, flow, headway, quality, service_review, trips
+from ridelens.operators.hot_days import oversized_days
 from ridelens.operators.network import Network, has_role
 from ridelens.operators.shaping import PER_ROUTE_MONTH
 from ridelens.operators.visits import (
@@ -34,7 +35,10 @@ def monthly_service_review(
         pings = pings.where(in_months(F.col("event_date"), months))
     by = PER_ROUTE_MONTH
     visits = with_year_month(shared_visits(weekdays_only(pings), network))
-    steps = {"trips": trips.cut_trips(visits), "headways": headway.headway_vs_target(visits, by)}
+    steps = {
+        "trips": trips.cut_trips(visits, oversized_days(pings, "run_id")),
+        "headways": headway.headway_vs_target(visits, by),
+    }
     all_trips, headways = materialize_all(steps).values()
     tables = {
         "hourly_review": service_review.hourly_review(visits, all_trips, headways),

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import demand, headway, service_review
+from ridelens.operators.hot_days import oversized_days
 from ridelens.operators.network import with_stop_names
 from ridelens.operators.shaping import PER_ROUTE_MONTH
 from ridelens.operators.trips import cut_trips
@@ -26,7 +27,8 @@ def ridership_headway_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Whether busier hours get more frequent buses: correlation and trend line per month."""
     pings, network = telemetry(spark, folder)
     visits = with_year_month(shared_visits(weekdays_only(pings), network))
-    review = service_review.hourly_review(visits, cut_trips(visits), headway.headway_vs_target(visits, PER_ROUTE_MONTH))
+    trips = cut_trips(visits, oversized_days(pings, "run_id"))
+    review = service_review.hourly_review(visits, trips, headway.headway_vs_target(visits, PER_ROUTE_MONTH))
     return service_review.ridership_headway_trend(review)
 
 

@@ -14,10 +14,10 @@ from ridelens.locations import AnyPath
 from ridelens.operators import compliance
 from ridelens.operators.capacity import overloaded_loops
 from ridelens.operators.fleet import fleet_activity
+from ridelens.operators.hot_days import oversized_days
 from ridelens.operators.matching import assign_routes, pings_at_stops
 from ridelens.operators.network import Network, with_stop_roles
 from ridelens.operators.pairing import merge_stop_pairs
-from ridelens.operators.stays import oversized_bus_days
 from ridelens.operators.visits import VISIT_INPUTS, consolidate
 from ridelens.sources.dated_table import BY_DAY, DatedTable
 from ridelens.streaming import batches
@@ -93,4 +93,4 @@ def _at_stops(pings: DataFrame, network: Network) -> DataFrame:
 
 
 def _visits(at_stops: DataFrame) -> DataFrame:
-    return consolidate(at_stops, oversized_bus_days(at_stops))
+    return consolidate(at_stops, oversized_days(at_stops, "bus_id"))

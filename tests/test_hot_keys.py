@@ -7,29 +7,31 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridelens import schemas
-from ridelens.operators import broadcasts, stays, trips
+from ridelens.operators import broadcasts, hot_days, trips
 from ridelens.operators.components import with_component
 from ridelens.operators.matching import match_stops
 from ridelens.operators.sequences import with_close_neighbours, with_neighbours
 from ridelens.operators.stop_upkeep import overlapping_stop_groups
 from ridelens.operators.visits import sessionize_pings, stop_visits
+from ridelens.queries.catalog import QUERIES
+from ridelens.queries.definitions import definition
 from tests.builders import LOT, TERMINAL, ping, pings, table, values, visit, visits
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 
 @pytest.mark.parametrize("operator", [sessionize_pings, stop_visits])
 @pytest.mark.parametrize("named_days", [0, 1000], ids=["all days sliced", "some days sliced"])
 def test_sliced_bus_days_are_numbered_like_whole_ones(awkward_tables, setting, monkeypatch, operator, named_days):
     whole = operator(awkward_tables.pings, awkward_tables.network)
-    monkeypatch.setattr(stays, "_MAX_NAMED_DAYS", named_days)
-    setting(stays.MAX_PINGS_SETTING, 150)
+    monkeypatch.setattr(hot_days, "_MAX_NAMED_DAYS", named_days)
+    setting(hot_days.MAX_PINGS_SETTING, 150)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert stays.oversized_bus_days(awkward_tables.pings) is not None
+    assert hot_days.oversized_days(awkward_tables.pings, "bus_id") is not None
     assert_same_rows(operator(awkward_tables.pings, awkward_tables.network).select(*whole.columns), whole)
 
 
 def test_one_stay_may_span_many_slices(spark, network, setting):
-    setting(stays.MAX_PINGS_SETTING, 10)
+    setting(hot_days.MAX_PINGS_SETTING, 10)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     frozen_clock = [ping(stop, 500, boardings=count) for stop in (TERMINAL, LOT, TERMINAL) for count in range(100)]
     result = stop_visits(pings(spark, *frozen_clock), network)
@@ -86,6 +88,22 @@ def test_trips_of_a_very_long_run_day(spark, steps):
     assert values(trips.trip_visits(cut), "trip_no", by=["arrival"]) == expected
 
 
+def test_thinned_run_days_are_cut_like_whole_ones(spark):
+    chance = random.Random(5)
+    crowd = [
+        visit(chance.randint(1, 6), chance.randrange(60), bus_id=chance.randrange(9), run_id=chance.choice((101, 102)))
+        for _ in range(1500)
+    ]
+    shared_runs = visits(spark, *crowd)
+    assert_same_rows(trips.cut_trips(shared_runs, oversized=F.col("run_id") == 101), trips.cut_trips(shared_runs))
+
+
+@pytest.mark.parametrize("name", ["trip_pair_loads", "travel_time_report", "worst_consolidations"])
+def test_queries_keep_to_their_definitions_with_oversized_days(spark, awkward_folder, setting, name):
+    setting(hot_days.MAX_PINGS_SETTING, 150)
+    assert_matches_sql(QUERIES[name](spark, str(awkward_folder)), connect(awkward_folder), definition(name))
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(4).sample(range(300), 300)
     chains = [nodes[:200], nodes[200:299], nodes[299:]]
