@@ -59,12 +59,9 @@ def time_of_day(text: str) -> Column:
     """The clock of ``14:05``, ``14:05:30``, ``2:05 PM`` or ``2:05:30 pm``."""
     parts = f"split(substring_index(trim({text}), ' ', 1), ':')"
     hour, minute, second = (f"try_cast(get({parts}, {place}) AS int)" for place in range(3))
-    past_the_hour = f"{minute} * {MINUTE} + zeroifnull({second})"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_24_HOUR_TIME}' THEN {hour} * {HOUR} + {past_the_hour}
-                 WHEN {text} RLIKE r'{_12_HOUR_TIME}'
-                 THEN ({hour} % 12 + if({text} RLIKE '[Pp]', 12, 0)) * {HOUR} + {past_the_hour} END"""
-    )
+    hour_of_day = f"""CASE WHEN {text} RLIKE r'{_24_HOUR_TIME}' THEN {hour}
+                           WHEN {text} RLIKE r'{_12_HOUR_TIME}' THEN {hour} % 12 + if({text} RLIKE '[Pp]', 12, 0) END"""
+    return F.expr(f"{hour_of_day} * {HOUR} + {minute} * {MINUTE} + zeroifnull({second})")
 
 
 def _punctuated(digits: str, *leads: str) -> str:
