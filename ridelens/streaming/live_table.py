@@ -19,6 +19,9 @@ from ridelens.sources.dated_table import BY_DAY, DatedTable
 
 LOG_FOLDER = "_log"
 
+# Every batch adds a file to each date that it touches, so the current dates are rewritten now and then.
+BATCHES_PER_COMPACTION = 200
+
 
 class LiveTable:
     """Keeps ``table`` equal to ``compute`` over all rows that were ever passed to ``update``.
@@ -38,11 +41,16 @@ class LiveTable:
         logged = StructType([*arrived.schema, StructField("batch_id", LONG)])
         log = DatedTable(self.table.root.spark, self.table.root / LOG_FOLDER, logged, BY_DAY)
         days = log.append(arrived.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
-        if days:
-            history = log.read(days)
-            of_batch = history.where(F.col("batch_id") == batch_id)
-            touched = broadcast_if_small(materialize(of_batch.select(*self.unit).distinct()))
-            self.table.recover()
-            unchanged = self.table.read(days).join(touched, self.unit, "left_anti")
-            self.table.replace(unchanged.unionByName(self.compute(history.join(touched, self.unit, "left_semi"))), days)
+        if not days:
+            return days
+        history = log.read(days)
+        of_batch = history.where(F.col("batch_id") == batch_id)
+        touched = broadcast_if_small(materialize(of_batch.select(*self.unit).distinct()))
+        recomputed = self.compute(history.join(touched, self.unit, "left_semi"))
+
+        self.table.recover()
+        unchanged = self.table.read(days).join(touched, self.unit, "left_anti")
+        self.table.replace(unchanged.unionByName(recomputed), days)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            log.replace(history, days)
         return days

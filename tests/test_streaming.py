@@ -8,7 +8,7 @@ from ridelens import schemas
 from ridelens.functions.clock import at
 from ridelens.queries.definitions import definition
 from ridelens.sources.ping_store import PingStore
-from ridelens.streaming import monitors
+from ridelens.streaming import live_table, monitors
 from ridelens.streaming.batches import stream_pings
 from ridelens.streaming.ingest import ingest_archives
 from tests.builders import HUB_A, HUB_B, LOT, arrow_table, device_archive, ping, raw_record, values
@@ -66,6 +66,14 @@ def test_a_late_ping_withdraws_an_alert(deliver):
     assert deliver(monitors.overload_alerts, ping(LOT, at(8, 1), bus_id=2)).isEmpty()
 
 
+def test_a_compacted_log_still_has_every_ping(deliver, monkeypatch, tmp_path):
+    monkeypatch.setattr(live_table, "BATCHES_PER_COMPACTION", 2)
+    for stop, minute in ((LOT, 0), (LOT, 2), (HUB_A, 1)):
+        visits = deliver(monitors.stop_visits, ping(stop, at(8, minute)))
+    assert values(visits, "stop_id", by=["visit_seq"]) == [LOT, HUB_A, LOT]
+    assert len(list(tmp_path.glob("out/_log/year=*/month=*/day=*/part-*"))) == 2
+
+
 def test_a_batch_without_usable_pings_changes_nothing(deliver):
     assert deliver(monitors.headway_compliance, ping(LOT, at(8), run_id=None)).isEmpty()
 
