@@ -18,6 +18,10 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> "Ragged":
         return cls(values, offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_bytes(cls, texts: pa.Array) -> "Ragged":
         """The bytes of strings or binaries, without a copy. A null is an empty row."""
@@ -26,6 +30,12 @@ class Ragged:
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_records(cls, packed: pa.Array, layout: np.dtype) -> "Ragged":
+        """The inverse of ``to_binary``."""
+        data = cls.of_bytes(packed)
+        return cls(data.values.view(layout), data.offsets // layout.itemsize)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -52,6 +62,13 @@ class Ragged:
         sums[filled] = filled_sums
         return sums
 
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs of true values start and end. The end of a row ends a run."""
+        joined = np.zeros(len(self.values) + 1, bool)
+        joined[1:-1] = self.values[1:] & self.values[:-1]
+        joined[self.offsets] = False
+        return np.flatnonzero(self.values & ~joined[:-1]), np.flatnonzero(self.values & ~joined[1:]) + 1
+
     def to_binary(self) -> pa.Array:
         """Each row's memory as one binary value."""
         offsets = pa.py_buffer((self.offsets * self.values.itemsize).astype(np.int64))

@@ -40,11 +40,7 @@ class PrefixHashes:
 
 def word_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Where the words start and end among the bytes. ASCII white space and the end of a text end a word."""
-    inside = (texts.values != 0x20) & (texts.values - np.uint8(0x09) > 4)
-    joined = np.zeros(len(inside) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[texts.offsets] = False
-    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    return Ragged((texts.values != 0x20) & (texts.values - np.uint8(0x09) > 4), texts.offsets).runs()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -66,8 +66,7 @@ def train(
     examples = _examples(labelled, max_examples, max_languages)
     if not len(examples):
         return LanguageModel(np.ones(_FEATURES, np.float32), np.empty((0, _FEATURES)), [], np.zeros(1), np.zeros(1))
-    packed = Ragged.of_bytes(examples["vector"].combine_chunks())
-    frequencies = Ragged(packed.values.view(_ENTRY), packed.offsets // _ENTRY.itemsize)
+    frequencies = Ragged.of_records(examples["vector"].combine_chunks(), _ENTRY)
     texts_with = np.bincount(frequencies.values["feature"], minlength=_FEATURES)
     idf = (1 + np.log((1 + len(frequencies)) / (1 + texts_with))).astype(np.float32)
     vectors = _unit_vectors(frequencies, idf)
@@ -100,7 +99,8 @@ def _examples(labelled: DataFrame, max_examples: int, max_languages: int) -> pa.
     texts = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col("lang")]
     drawn = labelled.withColumn("draw", F.col("draw") * texts).where(F.col("draw") < max_examples / len(sizes))
     vector = text_udf(lambda chunk: _term_frequencies(chunk).to_binary(), "binary", _CHUNK_BYTES)
-    vectors = drawn.where(F.col("text").rlike(r"\p{L}")).distinct().select("lang", "draw", vector("text").alias("vector"))
+    drawn = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
+    vectors = drawn.select("lang", "draw", vector("text").alias("vector"))
     return vectors.orderBy("draw", "lang").limit(max_examples).toArrow()
 
 
