@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import language, packing, tokens
+from ridelens.llm import decontamination, language, packing, tokens
 from ridelens.llm.corpus import read_table, tokenizer_file
+from ridelens.llm.jaccard_join import similarity_classes
+from ridelens.llm.lattice import SubwordModel
+from ridelens.llm.lm_scoring import score_documents
+from ridelens.llm.substring_dedup import remove_repeated_words
+from ridelens.llm.suffix_dedup import remove_repeated_bytes
 
 BYTE_BPE = "byte_bpe_50k.json"
+SUBWORD_VOCABULARY = "piece_bpe_32k.model"
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +29,37 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    cut = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 13-word windows of earlier documents, and a digest of the rest."""
+    cut = remove_repeated_words(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents share 80 % of its five-word shingles."""
+    return similarity_classes(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, by models that have not seen the fifth that is ``held_out``."""
+    vocabulary = SubwordModel.of_sentencepiece(tokenizer_file(SUBWORD_VOCABULARY))
+    scores = score_documents(read_table(spark, folder, "documents"), vocabulary, ~_in_fold(1, folds=5))
+    return scores.withColumn("is_training", ~F.col("is_training")).withColumnRenamed("is_training", "held_out")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, verbatim or with other numbers, names and units."""
+    docs = read_table(spark, folder, "documents")
+    return decontamination.contamination(docs, decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of a document's id puts it in the fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
