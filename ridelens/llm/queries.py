@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import decontamination, language, packing, tokens
+from ridelens.llm import decontamination, extraction, language, packing, pii, tokens
 from ridelens.llm.corpus import read_table, tokenizer_file
 from ridelens.llm.jaccard_join import similarity_classes
 from ridelens.llm.lattice import SubwordModel
 from ridelens.llm.lm_scoring import score_documents
+from ridelens.llm.page_examples import labelled_pages
+from ridelens.llm.pii_examples import labelled_examples
+from ridelens.llm.pii_patterns import PATTERN_KINDS
 from ridelens.llm.substring_dedup import remove_repeated_words
 from ridelens.llm.suffix_dedup import remove_repeated_bytes
 
@@ -60,6 +63,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination(docs, decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that patterns found."""
+    found = pii.find_personal_data(read_table(spark, folder, "documents"), pii.train(labelled_examples(spark)))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
+
+    digest = F.sha2(listed(matched), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extraction.extract_main_text(read_table(spark, folder, "pages"), extraction.train(labelled_pages(spark)))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of a document's id puts it in the fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
