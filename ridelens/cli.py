@@ -63,7 +63,6 @@ OPTIONS = {
     "--trees": {"type": int, "default": Boosting.trees, "help": "boosting steps; each takes a few Spark jobs"},
     "--overlap-days": {"type": int, "default": OVERLAP_DAYS, "help": "file dates taken on both sides of a month"},
     "--redo": {"action": "store_true", "help": "also ingest the months that are marked complete"},
-    "--no-line-breaks": {"action": "store_true", "help": "no text holds a line break, so files may be split"},
     "--source": {"required": True, "help": "folder of the input files"},
     "--store": {"required": True, "help": "the ping store; where optional, pings.parquet in --tables stands in"},
     "--tables": {"required": True, "help": "folder of the route and stop tables, and of any other input tables"},
@@ -174,11 +173,10 @@ def _close_month(spark: SparkSession, options: Namespace) -> None:
     report.close_month(spark, options.year, options.month, *folders, options.overlap_days)
 
 
-@_command("import-csv", "--months", "--source", "--store", "--no-line-breaks")
+@_command("import-csv", "--months?", "--source", "--store")
 def _import_csv(spark: SparkSession, options: Namespace) -> None:
-    """Merge months of an existing CSV ping store into the ping store."""
-    pings = ping_csv.read_months(spark, options.source, options.months, line_breaks=not options.no_line_breaks)
-    PingStore(spark, options.store).merge(pings)
+    """Move a history of monthly CSV files into the ping store, each read by its own header."""
+    ingest.import_csv(spark, options.source, options.store, options.months)
 
 
 @_command("export-csv", "--months?", "--store", "--output")

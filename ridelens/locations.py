@@ -4,12 +4,8 @@ import copy
 import os
 import uuid
 from typing import Union
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-# By default a file stream ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
+from pyspark.sql import SparkSession
 
 AnyPath = Union[str, os.PathLike, "Location"]
 
@@ -38,6 +34,16 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def stamp(self) -> tuple[int, int, int]:
+        """The modification time, and the number and bytes of the files here and below: it changes when they do."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return modified, summary.getFileCount(), summary.getLength()
+
     def entries(self, depth: int = 1) -> list[str]:
         """The sorted relative paths of what lies ``depth`` levels down, without the names that Spark hides."""
         if not self._file_system.isDirectory(self._hadoop_path):
@@ -71,16 +77,12 @@ class Location:
 
 
 class OwnFolder:
-    """A folder under a fresh random name: the only kind of path that the library ever removes."""
-
-    def __init__(self, parent: Location) -> None:
-        self.location = parent / f"ridelens-{uuid.uuid4().hex}"
-
-    def discard(self) -> None:
-        self.location._file_system.delete(self.location._hadoop_path, True)
+    """A folder under a fresh random name: the only kind of path that the library ever removes, whole or in part."""
 
+    def __init__(self, parent: Location, prefix: str = "ridelens") -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = parent / self.name
 
-def listed_names(scan: DataFrame) -> list[str]:
-    """The names of the files behind a scan, fetched in one call where ``inputFiles`` takes one per file."""
-    uris = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
-    return [unquote(uri.rpartition("/")[2]) for uri in uris.split()]
+    def discard(self, part: str | None = None) -> None:
+        target = self.location if part is None else self.location / part
+        target._file_system.delete(target._hadoop_path, True)

@@ -45,6 +45,10 @@ class Month:
     def last_day(self) -> date:
         return date(self.year, self.number, calendar.monthrange(self.year, self.number)[1])
 
+    @property
+    def days(self) -> list[date]:
+        return [self.first_day + timedelta(days=offset) for offset in range(self.last_day.day)]
+
     @property
     def two_digit(self) -> tuple[str, str]:
         """The year and month as ``parse`` takes them."""

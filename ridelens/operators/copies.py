@@ -15,23 +15,29 @@ def keep_last_copies(*deliveries: DataFrame) -> DataFrame:
 
     The copy kept is from the latest delivery, then the greatest file name, then the greatest row.
     It is picked by an aggregate, so any number of copies collapses in each task before the shuffle.
+    ``latest_copies`` counts its copies in the last delivery, and ``earlier_copies`` those in the others.
     """
     pings = union_all(delivery.withColumn("delivery", F.lit(number)) for number, delivery in enumerate(deliveries))
+    is_latest = F.col("delivery") == len(deliveries) - 1
     return (
         pings.groupBy(*PING_DATA)
-        .agg(F.max(F.struct("delivery", *PING_ORIGIN)).alias("kept"))
-        .select(*(f"kept.{name}" for name in PING_ORIGIN), *PING_DATA)
+        .agg(
+            F.max(F.struct("delivery", *PING_ORIGIN)).alias("kept"),
+            F.count_if(~is_latest).alias("earlier_copies"),
+            F.count_if(is_latest).alias("latest_copies"),
+        )
+        .select(*(f"kept.{name}" for name in PING_ORIGIN), *PING_DATA, "earlier_copies", "latest_copies")
     )
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each incoming ping that has no equal among the stored ones.
+    """The incoming pings, repeats included, that have no equal among the stored ones.
 
     Only the stored pings of the incoming bus-days can be equal, so the others never reach the shuffle.
     """
     bus_days = broadcast_if_small(incoming.select("bus_id", "event_date").distinct())
     candidates = _filter_join(stored, bus_days, bus_days.columns, "left_semi")
-    return _filter_join(keep_last_copies(incoming), candidates, PING_DATA, "left_anti")
+    return _filter_join(incoming, candidates, PING_DATA, "left_anti")
 
 
 def _filter_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:

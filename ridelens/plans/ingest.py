@@ -1,6 +1,7 @@
-"""Load device archives into the ping store: select, unpack, clean, merge."""
+"""Load the ping store from device archives (select, unpack, clean, merge) or from a history of CSV files."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +9,8 @@ from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.operators.cleaning import dated_in, describes_service, parse_records
 from ridelens.scratch import materialize, scratch_scope
-from ridelens.sources import archives
-from ridelens.sources.ping_store import PingStore
+from ridelens.sources import archives, ping_csv
+from ridelens.sources.ping_store import MergeCounts, PingStore
 from ridelens.sources.results import publish
 from ridelens.standards import OVERLAP_DAYS
 
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 # Kept inside the store; readers skip names that start with an underscore.
 UNREADABLE_FOLDER = "_unreadable"
 BACKFILL_FOLDER = "_backfill"
+REFUSED_CSV_REPORT = "csv-import"
 
 _PROBLEMS_IN_LOG = 20
 
@@ -25,18 +27,16 @@ _PROBLEMS_IN_LOG = 20
 @scratch_scope()
 def ingest_month(
     spark: SparkSession, year: str, month: str, source: AnyPath, store: AnyPath, overlap_days: int = OVERLAP_DAYS
-) -> list[Month]:
-    """Merge a month's archives from the ``source`` folder into the store, and return the months rewritten.
+) -> dict[Month, MergeCounts]:
+    """Merge a month's archives from the ``source`` folder into the store, and tell what each month gained.
 
     ``year`` and ``month`` have two digits each. Records of the overlap days go to the neighbouring
     months if these are in the same year. Running again, also after a stop, gives the same store.
     """
     period = Month.parse(year, month)
-    selected = archives.read_folder(spark, source, period, overlap_days)
-    incoming = storable_pings(selected, period.year, Location(spark, store), report_name=str(period))
-    rewritten = PingStore(spark, store).merge(incoming)
-    log.info("ingested %s; months rewritten: %s", period, ", ".join(map(str, rewritten)) or "none")
-    return rewritten
+    parsed = parsed_records(archives.read_folder(spark, source, period, overlap_days))
+    report_unreadable(archives.unreadable(parsed), Location(spark, store) / UNREADABLE_FOLDER, str(period))
+    return PingStore(spark, store).merge(storable_pings(parsed, period.year))
 
 
 def backfill(
@@ -62,18 +62,34 @@ def backfill(
     return unfinished
 
 
-def storable_pings(selected: DataFrame, year: int, store: Location, report_name: str) -> DataFrame:
-    """Unpack and parse archives once, report the unreadable ones in the store, and give the year's clean pings."""
-    parsed = materialize(parse_records(archives.unpack(selected)))
-    report_unreadable(parsed, store / UNREADABLE_FOLDER, report_name)
+@scratch_scope()
+def import_csv(
+    spark: SparkSession, source: AnyPath, store: AnyPath, months: Iterable[Month] | None = None
+) -> list[Month]:
+    """Move all CSV files of a folder, or those named for some months, into the store, and return the months written.
+
+    Every row is kept, repeats too. Each file replaces what it gave before, so importing again changes nothing. A file
+    that lacks the date, time or type is refused whole and reported in the store.
+    """
+    files = ping_csv.CsvFiles(spark, source, months)
+    report_unreadable(files.refused(), Location(spark, store) / UNREADABLE_FOLDER, REFUSED_CSV_REPORT)
+    return PingStore(spark, store).replace_files(materialize(files.pings()))
+
+
+def parsed_records(selected: DataFrame) -> DataFrame:
+    """Archives unpacked and parsed once, into a scratch table that also has the rows of the unreadable ones."""
+    return materialize(parse_records(archives.unpack(selected)))
+
+
+def storable_pings(parsed: DataFrame, year: int) -> DataFrame:
+    """The clean pings of the year among ``parsed_records``."""
     return archives.records(parsed).where(describes_service() & dated_in(year))
 
 
-def report_unreadable(unpacked: DataFrame, folder: AnyPath, name: str) -> None:
-    """Publish every unreadable archive with its problem as the table ``name``, and log the first of them."""
-    problems = publish({name: archives.unreadable(unpacked).hint("rebalance")}, folder)[name]
-    listed = problems.take(_PROBLEMS_IN_LOG + 1)
-    for archive in listed[:_PROBLEMS_IN_LOG]:
-        log.warning("skipped archive %s: %s", archive.file_name, archive.problem)
+def report_unreadable(unreadable: DataFrame, folder: AnyPath, name: str) -> None:
+    """Publish each ``file_name`` with its ``problem`` as the table ``name``, and log the first of them."""
+    listed = publish({name: unreadable.hint("rebalance")}, folder)[name].take(_PROBLEMS_IN_LOG + 1)
+    for file in listed[:_PROBLEMS_IN_LOG]:
+        log.warning("skipped %s: %s", file.file_name, file.problem)
     if len(listed) > _PROBLEMS_IN_LOG:
-        log.warning("more archives were skipped; all are listed in %s/%s", folder, name)
+        log.warning("more files were skipped; all are listed in %s/%s", folder, name)

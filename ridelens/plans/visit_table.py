@@ -34,7 +34,7 @@ def refresh_visits(
     Whole months are rebuilt because a merge also drops older copies there, which can reorder pings of the
     same second. The months follow from the late pings alone, so a rerun repairs a stop between the steps.
     """
-    months = PingStore(spark, store).merge(late_pings)
+    months = list(PingStore(spark, store).merge(late_pings))
     days = [month.first_day for month in months]
     visits = DatedTable(spark, table, VISITS)
     visits.recover()

@@ -23,13 +23,13 @@ def select_archives(spark: SparkSession, folder: str, month: Month = INGEST_MONT
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The text records of all readable device files, with their origin. The others are reported."""
     unpacked = materialize(archives.unpack(Tables(spark, folder).bus_archives))
-    report_unreadable(unpacked, scratch_folder(spark), "unreadable")
+    report_unreadable(archives.unreadable(unpacked), scratch_folder(spark), "unreadable")
     return archives.records(unpacked)
 
 
 def unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The device files that must be uploaded again, each with what is wrong with it."""
-    return archives.unreadable(archives.unpack(Tables(spark, folder).bus_archives))
+    return archives.problems(Tables(spark, folder).bus_archives)
 
 
 def clean_pings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,34 +7,27 @@ folder with all its subfolders.
 from datetime import date, timedelta
 from functools import partial
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ridelens.functions.parsing import short_date
-from ridelens.locations import ANY_FILE_AGE, AnyPath, listed_names
+from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
-from ridelens.operators.broadcasts import estimated_bytes
 from ridelens.schemas import DEVICE_COLUMNS, RAW_PINGS, TEXT
-from ridelens.sources import zip_records
+from ridelens.scratch import materialize
+from ridelens.sources import task_files, zip_records
+from ridelens.sources.listing import list_files, spread_by_size
 from ridelens.standards import OVERLAP_DAYS
 
-cloudpickle.register_pickle_by_value(zip_records)
-
-SUFFIX = ".txt.zip"
 _DATED_NAME = r"[0-9]{6}\.txt\.zip\z"
+_OPENED = "file_name string, zip_bytes binary, problem string"
+_BLOCKS = "file_name string, problem string, first_row bigint, places array<int>, text binary"
 _UNPACKED = StructType([*RAW_PINGS, StructField("problem", TEXT)])
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Zipped text grows about tenfold, so this gives a task some 150 MB to parse.
+# Zipped text grows about tenfold, so this gives a task some 150 MB to inflate.
 _ZIPPED_BYTES_PER_TASK = 16 * 1024 * 1024
-
-# A bus's day zips to well under this. A larger archive is unpacked in shares by several tasks. Each of
-# them must skim all of it, so beyond some number of shares nothing more is gained.
-_ZIPPED_BYTES_PER_SHARE = 2 * 1024 * 1024
-_MAX_SHARES = 16
+_BLOCK_BYTES = 4 * 1024 * 1024
 
 
 def file_date() -> Column:
@@ -56,42 +49,36 @@ def select_archives(archives: DataFrame, month: Month, overlap_days: int = OVERL
     return dated.where(F.col("file_date").between(*file_dates_for(month, overlap_days)))
 
 
-def read_folder(spark: SparkSession, folder: AnyPath, month: Month, overlap_days: int = OVERLAP_DAYS) -> DataFrame:
-    """A month's archives from the upload folder. They are chosen by name as it is listed, so no other is opened."""
-    first, last = file_dates_for(month, overlap_days)
-    days = ",".join(f"{first + timedelta(days=offset):%y%m%d}" for offset in range((last - first).days + 1))
-    files = _list_files(spark, folder, f"*{{{days}}}{SUFFIX}")
-    return _as_archives(files).unionByName(_empty_archives(files))
+def list_uploads(folder: Location) -> DataFrame:
+    """The files of ``list_files`` that have a valid name, whatever precedes its date, with their ``file_date``."""
+    return list_files(folder).withColumn("file_date", file_date()).dropna(subset="file_date")
 
 
-def stream_folder(spark: SparkSession, folder: AnyPath, files_per_batch: int) -> DataFrame:
-    """All archives with a valid name, as they appear in the upload folder, except ``empty_uploads``."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(pathGlobFilter=f"*{SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(str(folder), recursiveFileLookup=True)
-    )
-    return _with_valid_names(_as_archives(files))
+def open_uploads(uploads: DataFrame, folder: Location) -> DataFrame:
+    """Some of a folder's ``list_uploads`` as archives. One that cannot be opened has a ``problem`` and no bytes."""
+    spread = spread_by_size(materialize(uploads.select("path", "size")), _ZIPPED_BYTES_PER_TASK)
+    return spread.mapInArrow(partial(task_files.read_archives, root=folder.qualified()), _OPENED)
 
 
-def empty_uploads(spark: SparkSession, folder: AnyPath) -> DataFrame:
-    """The archives with a valid name in the upload folder that have no bytes at all."""
-    return _with_valid_names(_empty_archives(_list_files(spark, folder, f"*{SUFFIX}")))
+def read_folder(spark: SparkSession, folder: AnyPath, month: Month, overlap_days: int = OVERLAP_DAYS) -> DataFrame:
+    """A month's archives from the upload folder. They are chosen by name, so no other is opened."""
+    source = Location(spark, folder)
+    return open_uploads(select_archives(list_files(source), month, overlap_days), source)
 
 
-def unpack(archives: DataFrame, bytes_per_share: int = _ZIPPED_BYTES_PER_SHARE) -> DataFrame:
+def unpack(archives: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """The raw records of all archives, and a row with a ``problem`` for each archive that cannot be read.
 
-    The zipped bytes are first dealt out evenly, which costs little beside unpacking them.
+    Inflating is quick and parsing is not. So an archive is cut into blocks of records where it is read, and the
+    blocks are dealt out evenly: however large it is, it is parsed once and by many tasks.
     """
-    shares = f"int(least(zeroifnull(length(zip_bytes)) div {bytes_per_share} + 1, {_MAX_SHARES}))"
-    return (
-        archives.selectExpr("file_name", "zip_bytes", f"{shares} AS shares")
-        .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        .repartition(_task_count(archives), "file_name", "share")
-        .mapInArrow(partial(zip_records.unpack_batches, columns=DEVICE_COLUMNS), _UNPACKED)
-    )
+    blocks = _blocks(archives, block_bytes).hint("rebalance", "file_name", "first_row")
+    return blocks.mapInArrow(partial(zip_records.split_blocks, columns=DEVICE_COLUMNS), _UNPACKED)
+
+
+def problems(archives: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``problem`` of each archive that cannot be read, found without building any record."""
+    return _blocks(archives, block_bytes=None).select("file_name", "problem")
 
 
 def records(unpacked: DataFrame) -> DataFrame:
@@ -104,28 +91,7 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
     return unpacked.dropna(subset="problem").select(F.col("source_file").alias("file_name"), "problem")
 
 
-def _list_files(spark: SparkSession, folder: AnyPath, pattern: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
-    # Spark reckons 4 MB for opening a file, which would make a task of every few dozen small archives.
-    return files.coalesce(_task_count(files))
-
-
-def _task_count(zipped: DataFrame) -> int:
-    """Enough tasks for the bytes and for every core. The session's shuffle width caps an unknown size."""
-    spark = zipped.sparkSession
-    by_size = estimated_bytes(zipped) // _ZIPPED_BYTES_PER_TASK
-    return max(spark.sparkContext.defaultParallelism, min(by_size, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def _empty_archives(files: DataFrame) -> DataFrame:
-    """Spark lists a file of no bytes but gives no row for it, so a failed upload would go unnoticed."""
-    listed = files.sparkSession.createDataFrame(pa.table({"file_name": pa.array(listed_names(files), pa.string())}))
-    return listed.join(_as_archives(files), "file_name", "left_anti").withColumn("zip_bytes", F.lit(b""))
-
-
-def _with_valid_names(archives: DataFrame) -> DataFrame:
-    return archives.where(file_date().isNotNull())
-
-
-def _as_archives(files: DataFrame) -> DataFrame:
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("zip_bytes"))
+def _blocks(archives: DataFrame, block_bytes: int | None) -> DataFrame:
+    needed = archives.select(*(name for name in ("file_name", "zip_bytes", "problem") if name in archives.columns))
+    cut = partial(zip_records.cut_into_blocks, columns=DEVICE_COLUMNS, block_bytes=block_bytes)
+    return needed.mapInArrow(cut, _BLOCKS)

@@ -1,0 +1,69 @@
+"""Executor side of reading large CSV files in byte ranges, each by the header of its own file."""
+
+import posixpath
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from ridelens.sources.csv_blocks import blocks, chunks
+from ridelens.sources.task_files import connect
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_HEADER_BYTES = 1 << 12
+_BLOCK_BYTES = 1 << 22
+
+
+def read_headers(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Add each file's ``header``."""
+    file_system, top = connect(root)
+
+    def header(path: str) -> list[str | None]:
+        with file_system.open_input_stream(posixpath.join(top, path)) as file:
+            return next((block.header() for block in blocks(chunks(file, _HEADER_BYTES, "replace"))), [])
+
+    for batch in batches:
+        yield batch.append_column("header", pa.array(map(header, batch["path"].to_pylist()), pa.list_(pa.string())))
+
+
+def survey_quotes(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Add the number of ``quotes`` from ``start`` to ``end``, and two ``line_starts`` there.
+
+    These are the first after an even and after an odd number of quotes. A stretch that is a whole file is not read.
+    """
+    file_system, top = connect(root)
+
+    def survey(path: str, start: int, end: int, size: int) -> tuple[int, list[int | None]]:
+        if end - start == size:
+            return 0, [None, None]
+        with file_system.open_input_file(posixpath.join(top, path)) as file:
+            data = np.frombuffer(file.read_at(end - start, start), np.uint8)
+        quotes, line_ends = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+        parities = np.searchsorted(quotes, line_ends) % 2
+        return len(quotes), [next(iter(start + 1 + line_ends[parities == parity]), None) for parity in (0, 1)]
+
+    for batch in filter(len, batches):
+        quotes, lines = zip(*(survey(**row) for row in batch.select(["path", "start", "end", "size"]).to_pylist()))
+        counted = batch.append_column("quotes", pa.array(quotes, pa.int64()))
+        yield counted.append_column("line_starts", pa.array(lines, pa.list_(pa.int64())))
+
+
+def read_ranges(batches: Iterable[pa.RecordBatch], root: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The records from ``start`` to ``end`` as ``source_file``, a rising ``source_row``, and the text ``columns``."""
+    file_system, top = connect(root)
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        path, start, length = posixpath.join(top, part["path"]), part["start"], part["end"] - part["start"]
+        is_whole = length == part["size"]
+        with file_system.open_input_stream(path) if is_whole else file_system.open_input_file(path) as file:
+            text = chunks(file if is_whole else file.get_stream(start, length), _BLOCK_BYTES, "replace", start == 0)
+            # No record is shorter than a byte, so counting on from the range's start stays below the next range.
+            row = start
+            for block in blocks(text):
+                rows = np.arange(max(row, 1), row + len(block))
+                fields = block.columns(part["places"], skip=len(block) - len(rows))
+                origin = [pa.repeat(part["path"], len(rows)), rows]
+                yield pa.record_batch(origin + fields, names=["source_file", "source_row", *columns])
+                row += len(block)

@@ -1,9 +1,10 @@
 """Parquet tables partitioned by the year and month, and optionally the day, of their ``event_date``."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ from ridelens.sources import safe_folder
 BY_MONTH = ("year", "month")
 BY_DAY = ("year", "month", "day")
 
+WRITES_PER_COMPACTION = 200
+
 
 class DatedTable:
     """An ordinary ``year=2026/month=5`` layout that any engine can read, changed through ``safe_folder``.
@@ -41,21 +44,32 @@ class DatedTable:
         folders = (self.root / partition for partition in partitions)
         return self.root.spark.read.schema(self.schema).parquet(*(str(folder) for folder in folders if folder.exists()))
 
-    def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of the days' partitions. They may be computed from this table."""
-        change = self._stage(rows)
+    def replace(self, rows: DataFrame, days: Iterable[date], figures: Sequence[Column] = ()) -> dict[str, object]:
+        """Make ``rows`` the whole content of the days' partitions. They may be computed from this table.
+
+        ``figures`` are named aggregates over the rows. They are gathered during the write, and returned.
+        """
+        observation = Observation()
+        change = self._stage(rows, lambda placed: placed.observe(observation, *figures) if figures else placed)
         partitions = self._partitions(days)
         if stray := set(change.staged.entries(len(self.levels))) - set(partitions):
             raise ValueError(f"rows for {self.root} fall outside the partitions being replaced: {sorted(stray)}")
         change.commit(partitions)
+        return observation.get if figures else {}
 
     def append(self, rows: DataFrame) -> list[date]:
         """Add the rows as new files, and return the first day of each partition that received some."""
         change = self._stage(rows)
         files = change.staged.entries(len(self.levels) + 1)
-        change.commit(files)
+        change.commit_files(files)
         return sorted({_first_day(file.rpartition("/")[0]) for file in files})
 
+    def compact(self, days: Iterable[date]) -> None:
+        """Rewrite those of the days' partitions that many appends have left in small files."""
+        writes = {_first_day(partition): _count_writes(self.root / partition) for partition in self._partitions(days)}
+        if due := [day for day, count in writes.items() if count >= WRITES_PER_COMPACTION]:
+            self.replace(self.read(due), due)
+
     def partition_days(self) -> list[date]:
         """The first day of each partition that the table has."""
         return sorted(map(_first_day, self.root.entries(len(self.levels))))
@@ -63,13 +77,16 @@ class DatedTable:
     def recover(self) -> None:
         safe_folder.recover(self.root)
 
-    def _stage(self, rows: DataFrame) -> safe_folder.Change:
-        levels = {level: F.date_part(F.lit(level), "event_date") for level in self.levels}
-        placed = rows.select(*self.schema.names).withColumns(levels)
+    def _stage(
+        self, rows: DataFrame, observed: Callable[[DataFrame], DataFrame] = lambda placed: placed
+    ) -> safe_folder.Change:
+        placed = rows.withColumns({level: F.date_part(F.lit(level), "event_date") for level in self.levels})
         if self.order:
-            placed = placed.repartitionByRange(*self.order).sortWithinPartitions(*self.levels, *self.order)
+            # Below the range shuffle, rows would be observed twice: they are sampled first.
+            placed = observed(placed.repartitionByRange(*self.order)).sortWithinPartitions(*self.levels, *self.order)
         else:
-            placed = placed.hint("rebalance", *self.levels)
+            placed = observed(placed.hint("rebalance", *self.levels))
+        placed = placed.select(*self.schema.names, *self.levels)
         change = safe_folder.begin_change(self.root)
         placed.write.partitionBy(*self.levels).parquet(str(change.staged))
         return change
@@ -83,6 +100,11 @@ def dates_in(rows: DataFrame) -> list[date]:
     return sorted(row.event_date for row in rows.select("event_date").distinct().collect())
 
 
+def _count_writes(partition: Location) -> int:
+    """The files of one write differ only in the number of their task."""
+    return len({re.sub("^part-[0-9]+", "", name) for name in partition.entries()})
+
+
 def _first_day(partition: str) -> date:
     levels = dict(level.split("=") for level in partition.split("/"))
     return date(int(levels["year"]), int(levels["month"]), int(levels.get("day", 1)))

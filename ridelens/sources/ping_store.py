@@ -1,19 +1,48 @@
 """The store of cleaned pings, by year and month and in time order."""
 
+import logging
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.locations import AnyPath
 from ridelens.months import Month
+from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.operators.copies import keep_last_copies, not_yet_stored
 from ridelens.schemas import PING_ORIGIN, PINGS
 from ridelens.sources.dated_table import DatedTable, dates_in
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class MergeCounts:
+    """What a merge did to a month. The rows before and incoming include repeats; new rows equal no stored one."""
+
+    rows_before: int
+    rows_incoming: int
+    rows_saved: int
+    rows_new: int
+
+    @property
+    def duplicates_removed(self) -> int:
+        return self.rows_before + self.rows_incoming - self.rows_saved
+
+
+# What each row of ``keep_last_copies`` adds to the counts.
+_COUNTED = {
+    "rows_before": "earlier_copies",
+    "rows_incoming": "latest_copies",
+    "rows_saved": "1",
+    "rows_new": "int(earlier_copies = 0)",
+}
+
 
 class PingStore:
-    """Both ways of adding pings can be repeated with the same rows, or after a stop, to no further effect."""
+    """Every way of adding pings can be repeated with the same rows, or after a stop, to no further effect."""
 
     def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.table = DatedTable(spark, path, PINGS, order=("event_date", "event_time", *PING_ORIGIN))
@@ -24,11 +53,31 @@ class PingStore:
             raise FileNotFoundError(f"there is no ping store at {self.table.root}")
         return self.table.read(None if months is None else [month.first_day for month in months])
 
-    def merge(self, incoming: DataFrame) -> list[Month]:
-        """Rewrite the months that receive rows, keeping the last copy of equal pings, and return those months."""
+    def merge(self, incoming: DataFrame) -> dict[Month, MergeCounts]:
+        """Rewrite the months that receive rows, keeping the last copy of equal pings, and account for each of them."""
+        incoming, days = self._accept(incoming)
+        if not days:
+            return {}
+        months = sorted(set(map(Month.of, days)))
+        sums = [
+            F.expr(f"sum(if(trunc(event_date, 'month') = '{month.first_day}', {value}, 0)) AS `{name} {month}`")
+            for month in months
+            for name, value in _COUNTED.items()
+        ]
+        found = self.table.replace(keep_last_copies(self.table.read(days), incoming), days, sums)
+        counts = {month: MergeCounts(**{name: found[f"{name} {month}"] for name in _COUNTED}) for month in months}
+        for month, merged in counts.items():
+            figures = merged.rows_saved, merged.rows_new, merged.duplicates_removed
+            log.info("merged %s: %d rows saved, %d of them new, %d duplicates removed", month, *figures)
+        return counts
+
+    def replace_files(self, incoming: DataFrame) -> list[Month]:
+        """Store the pings as they are, in place of those that their months have from the same source files."""
         incoming, days = self._accept(incoming)
         if days:
-            self.table.replace(keep_last_copies(self.table.read(days), incoming), days)
+            files = broadcast_if_small(incoming.select("source_file").distinct())
+            others = self.table.read(days).join(files, "source_file", "left_anti")
+            self.table.replace(others.unionByName(incoming), days)
         return sorted(set(map(Month.of, days)))
 
     def add_new(self, incoming: DataFrame) -> None:
@@ -40,7 +89,7 @@ class PingStore:
         incoming, days = self._accept(incoming)
         if days:
             stored = self.table.read(days)
-            self.table.append(not_yet_stored(incoming, stored.where(stored.event_date.isin(days))))
+            self.table.append(not_yet_stored(keep_last_copies(incoming), stored.where(stored.event_date.isin(days))))
 
     def _accept(self, incoming: DataFrame) -> tuple[DataFrame, list[date]]:
         """Finish any stopped write, and give the incoming rows that have a date, with those dates."""

@@ -5,83 +5,101 @@ are written beside the folder's content first, a note names them, and only then
 renaming. The next writer finishes whatever a note still names::
 
     <folder>/_changes/<id>/new/<part>   written by Spark, then moved to <folder>/<part>
-    <folder>/_changes/<id>/old/<part>   what stood there before, kept so that a change can be undone
+    <folder>/_changes/<id>/old/<part>   what stood there before
     <folder>/_pending/<id>              the note, present only while the swap is under way
 
-This needs a file system that renames folders atomically, and one writer per folder at a time.
+A replaced part that this same run of the program wrote is removed after the swap, so a stream or a backfill keeps
+one copy of its table however often it rewrites it. Any other stays under ``old``: the library never deletes what it
+did not make. This needs a file system that renames folders atomically, and one writer per folder at a time.
 """
 
 import json
-import uuid
+import posixpath
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
 
-from ridelens.locations import Location
+from ridelens.locations import Location, OwnFolder
+
+# The stamps of the folders whose whole content this run wrote, by path.
+_own_parts: dict[str, tuple] = {}
 
 
 class HalfWrittenError(RuntimeError):
     """A folder was read while a change to it was unfinished."""
 
 
-@dataclass(frozen=True)
 class Change:
     """One change to a folder. Write the new parts under ``staged``, then ``commit`` them."""
 
-    root: Location
-    id: str
-
-    @cached_property
-    def folder(self) -> Location:
-        return self.root / "_changes" / self.id
-
-    @cached_property
-    def staged(self) -> Location:
-        return self.folder / "new"
+    def __init__(self, root: Location) -> None:
+        self.root = root
+        self._own = OwnFolder(root / "_changes", prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
+        self.folder = self._own.location
+        self.staged = self.folder / "new"
 
     def commit(self, parts: Iterable[str]) -> None:
         """Swap in the parts, given as relative paths. A part that was not staged is taken out of the folder."""
         is_staged = {part: (self.staged / part).exists() for part in parts}
+        own = [part for part in is_staged if self._release(part)]
+        self._swap(is_staged)
+        self._claim(part for part in is_staged if is_staged[part])
+        if len(own) == len(is_staged):
+            self._own.discard()
+        else:
+            for part in own:
+                self._own.discard(f"old/{part}")
+
+    def commit_files(self, files: list[str]) -> None:
+        """Add staged files, whose names must be new, to the parts that they lie in."""
+        own = [part for part in set(map(posixpath.dirname, files)) if self._release(part)]
+        self._swap(dict.fromkeys(files, True))
+        self._claim(own)
+        self._own.discard()
+
+    def _swap(self, is_staged: dict[str, bool]) -> None:
         if is_staged:
-            self._filed_note.write_text(json.dumps(is_staged, indent=1))
-            self._filed_note.move_to(self._pending_note)
-            self.finish()
-
-    def finish(self) -> None:
-        """Do the moves of a committed change that are still to do."""
-        for part, was_staged in json.loads(self._pending_note.read_text()).items():
-            new, live = self.staged / part, self.root / part
-            if was_staged and not new.exists():
-                continue
-            if live.exists():
-                live.move_to(self.folder / f"old/{part}")
-            if was_staged:
-                new.move_to(live)
-        self._pending_note.move_to(self._filed_note)
-
-    @cached_property
-    def _pending_note(self) -> Location:
-        return self.root / "_pending" / self.id
-
-    @cached_property
-    def _filed_note(self) -> Location:
-        return self.folder / "parts.json"
+            (self.folder / "parts.json").write_text(json.dumps(is_staged, indent=1))
+            (self.folder / "parts.json").move_to(self.root / f"_pending/{self._own.name}")
+            _finish(self.root, self._own.name)
+
+    def _release(self, part: str) -> bool:
+        """Forget a part that is about to change, and tell whether it holds nothing but what this run wrote."""
+        live = self.root / part
+        stamp = _own_parts.pop(str(live), None)
+        return not live.exists() or (stamp is not None and stamp == live.stamp())
+
+    def _claim(self, parts: Iterable[str]) -> None:
+        for live in (self.root / part for part in parts):
+            _own_parts[str(live)] = live.stamp()
 
 
 def begin_change(root: Location) -> Change:
     """Start a change, after finishing any that a stopped job left."""
     recover(root)
-    return Change(root, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+    return Change(root)
 
 
 def recover(root: Location) -> None:
     """Finish a change that a stopped job left half done. Writers call this before they read the folder."""
     for change_id in (root / "_pending").entries():
-        Change(root, change_id).finish()
+        _finish(root, change_id)
 
 
 def require_complete(root: Location) -> None:
     """Refuse to go on while a change is half done. Readers call this, and never repair anything."""
     if (root / "_pending").entries():
         raise HalfWrittenError(f"a change to {root} is unfinished; wait for the job that writes it, or run it again")
+
+
+def _finish(root: Location, change_id: str) -> None:
+    """Do the moves of a committed change that are still to do."""
+    folder, note = root / f"_changes/{change_id}", root / f"_pending/{change_id}"
+    for part, was_staged in json.loads(note.read_text()).items():
+        new, live = folder / f"new/{part}", root / part
+        if was_staged and not new.exists():
+            continue
+        if live.exists():
+            live.move_to(folder / f"old/{part}")
+        if was_staged:
+            new.move_to(live)
+    note.move_to(folder / "parts.json")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelens.locations import AnyPath
 from ridelens.schemas import HOLIDAYS, PATTERN_STOPS, ROUTE_PROFILES, STOP_INVENTORY, TEXT, schema
@@ -40,9 +41,19 @@ def read_stop_inventory(spark: SparkSession, path: AnyPath) -> DataFrame:
 
 def read_route_profiles(spark: SparkSession, path: AnyPath) -> DataFrame:
     """The routes' settings. A malformed line is an error, since it would silently drop a route."""
-    return spark.read.csv(str(path), schema=ROUTE_PROFILES, header=True, mode="FAILFAST", **READ_OPTIONS)
+    return _read_by_name(spark, path, ROUTE_PROFILES)
 
 
 def read_holidays(spark: SparkSession, path: AnyPath) -> DataFrame:
     """The days without regular service, with dates as ``yyyy-MM-dd``."""
-    return spark.read.csv(str(path), schema=HOLIDAYS, header=True, mode="FAILFAST", **READ_OPTIONS)
+    return _read_by_name(spark, path, HOLIDAYS)
+
+
+def _read_by_name(spark: SparkSession, path: AnyPath, declared: StructType) -> DataFrame:
+    """The declared columns of a file whose header has them in any order and case, among any others."""
+    header = [name.lower() for name in spark.read.csv(str(path), header=True, **READ_OPTIONS).columns]
+    if missing := [name for name in declared.names if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    as_written = schema(**{name: declared[name].dataType if name in declared.names else TEXT for name in header})
+    options = {**READ_OPTIONS, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(str(path), schema=as_written, **options).select(*declared.names)

@@ -1,0 +1,63 @@
+"""Executor side of listing and opening files.
+
+Spark's file index hides names that start with ``_`` or ``.``, gives no row for an empty file, and cannot open a local
+name with a colon. Uploads may be any of these, so tasks reach them through Arrow's file systems. Like the other
+executor-side modules, this one is sent along with the tasks, so executors need not have the package.
+"""
+
+import posixpath
+import sys
+from collections.abc import Iterable, Iterator
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CANNOT_OPEN = "cannot be opened"
+
+_LISTED = pa.schema(
+    {"path": pa.string(), "file_name": pa.string(), "size": pa.int64(), "modified": pa.int64(), "is_folder": pa.bool_()}
+)
+_ROWS_PER_BATCH = 10_000
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def connect(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified Hadoop path, and the path within it, which is not percent-encoded."""
+    scheme, authority = urlsplit(root)[:2]
+    file_system, top = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return file_system, top.rstrip("/") + root.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+
+
+def list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each row that ``is_folder`` by the rows of what it holds. Paths are relative to ``root``."""
+    file_system, top = connect(root)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(_LISTED)
+        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+            found = file_system.get_file_info(fs.FileSelector(posixpath.join(top, folder), recursive=recursive))
+            for start in range(0, len(found), _ROWS_PER_BATCH):
+                rows = (_listed(entry, top) for entry in found[start : start + _ROWS_PER_BATCH])
+                yield pa.record_batch(list(zip(*rows)), schema=_LISTED)
+
+
+def read_archives(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """For each ``path``, its ``file_name``, and its ``zip_bytes`` or else the ``problem`` with opening it."""
+    file_system, top = connect(root)
+    schema = pa.schema({"file_name": pa.string(), "zip_bytes": pa.binary(), "problem": pa.string()})
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        try:
+            with file_system.open_input_stream(posixpath.join(top, path), compression=None) as file:
+                content, problem = file.read(), None
+        except OSError as fault:
+            content, problem = None, f"{CANNOT_OPEN}: {fault}"
+        yield pa.record_batch([[posixpath.basename(path)], [content], [problem]], schema=schema)
+
+
+def _listed(entry: fs.FileInfo, top: str) -> tuple:
+    path = entry.path.removeprefix(top).lstrip("/")
+    return path, entry.base_name, entry.size or 0, entry.mtime_ns or 0, entry.type == fs.FileType.Directory

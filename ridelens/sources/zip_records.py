@@ -1,22 +1,35 @@
-"""Executor side of archive reading. Zip is no Spark codec, so each task unpacks its own files.
+"""Executor side of archive reading. Zip is no Spark codec, so each task unpacks its own files."""
 
-The module stands alone and is sent along with the tasks, so executors need not have the package.
-"""
-
-import csv
 import io
 import lzma
 import struct
+import sys
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+
+from ridelens.sources.csv_blocks import Block, blocks, chunks
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_BATCH = 10_000
-_CHUNK_CHARACTERS = 1 << 20
-_LONGEST_FIELD = 2**31 - 1
+# The header, and the record after it that names the columns' types.
+_LEADING_RECORDS = 2
+_CHECKED_BYTES = 1 << 12
+
+_BLOCKS = pa.schema(
+    {
+        "file_name": pa.string(),
+        "problem": pa.string(),
+        "first_row": pa.int64(),
+        "places": pa.list_(pa.int32()),
+        "text": pa.binary(),
+    }
+)
 
 # What the zipfile module and its decompressors raise for damaged, encrypted or exotic archives.
 _ZIP_FAULTS = (
@@ -36,60 +49,68 @@ class UnreadableArchive(Exception):
     """The message says what is wrong with the archive."""
 
 
-def unpack_batches(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn shares of archives into rows of ``source_file``, ``source_row``, the ``columns`` and ``problem``."""
-    names = ["source_file", "source_row", *columns, "problem"]
-    kinds = [pa.int64() if name == "source_row" else pa.string() for name in names]
-    rows = (row for batch in batches for share in batch.to_pylist() for row in _rows(columns, **share))
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*chunk), kinds)], names=names)
+def cut_into_blocks(
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str], block_bytes: int | None
+) -> Iterator[pa.RecordBatch]:
+    """A row with its ``problem`` for each unreadable archive and, given ``block_bytes``, the others' text in blocks.
 
-
-def _rows(columns: Sequence[str], file_name: str, zip_bytes: bytes | None, shares: int, share: int) -> Iterator[tuple]:
-    """The shares of an archive take its records in turn. If it is unreadable, the first gives only its problem."""
-    try:
-        records = _records(zip_bytes)
-        places = _places(next(records, []), columns)
-    except UnreadableArchive as problem:
-        if share == 0:
-            yield file_name, None, *[None] * len(columns), str(problem)
-        return
-    next(records, None)  # The record after the header names the columns' types.
-    width = max(places) + 1
-    for number, fields in islice(enumerate(records, start=1), share, None, shares):
-        fields.extend([""] * (width - len(fields)))
-        yield file_name, number, *[fields[place] or None for place in places], None
-
-
-def _records(content: bytes | None) -> Iterator[list[str]]:
-    """The non-empty CSV records of the first member.
+    A block has the ``places`` of the columns in its archive, and the number of its ``first_row``.
+    """
+    for archive in (row for batch in batches for row in batch.to_pylist()):
+        name, content = archive["file_name"], archive["zip_bytes"]
+        try:
+            places = _checked_places(content, columns)
+        except UnreadableArchive as problem:
+            row = {"file_name": name, "problem": archive.get("problem") or str(problem)}
+            yield pa.RecordBatch.from_pylist([row], _BLOCKS)
+            continue
+        first_row = 1 - _LEADING_RECORDS
+        for block in blocks(_first_member(content, block_bytes)) if block_bytes else ():
+            row = {"file_name": name, "first_row": first_row, "places": places, "text": block.data}
+            yield pa.RecordBatch.from_pylist([row], _BLOCKS)
+            first_row += len(block)
+
+
+def split_blocks(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turn blocks into rows of ``source_file``, ``source_row``, the ``columns`` and ``problem``."""
+    schema = pa.schema(
+        {"source_file": pa.string(), "source_row": pa.int64(), **dict.fromkeys([*columns, "problem"], pa.string())}
+    )
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        if block["problem"]:
+            yield pa.RecordBatch.from_pylist([{"source_file": block["file_name"], "problem": block["problem"]}], schema)
+            continue
+        first_row = max(block["first_row"], 1)
+        fields = Block(block["text"]).columns(block["places"], skip=first_row - block["first_row"])
+        count = len(fields[0])
+        origin = pa.repeat(pa.scalar(block["file_name"], pa.string()), count), first_row + np.arange(count)
+        yield pa.record_batch([*origin, *fields, pa.nulls(count, pa.string())], schema=schema)
+
+
+def _checked_places(content: bytes | None, columns: Sequence[str]) -> list[int]:
+    """Where the header has the columns.
 
     Damage may show only at the member's end, and a damaged archive must give no records at all. So it is
-    read through once in chunks before any record is given out, and is never held in memory unpacked.
+    read through here, in chunks and without being split.
     """
     if not content:
         raise UnreadableArchive("no content")
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        with _first_member(archive) as text:
-            while text.read(_CHUNK_CHARACTERS):
-                pass
+        text = _first_member(content, _CHECKED_BYTES)
+        header = next((block.header() for block in blocks(text)), [])
+        deque(text, maxlen=0)
     except UnicodeDecodeError as fault:
         raise UnreadableArchive("not UTF-8") from fault
     except _ZIP_FAULTS as fault:
         raise UnreadableArchive(f"not an intact zip: {fault}") from fault
-    csv.field_size_limit(_LONGEST_FIELD)
-    return filter(None, csv.reader(_first_member(archive)))
-
-
-def _first_member(archive: zipfile.ZipFile) -> io.TextIOWrapper:
-    if not archive.infolist():
-        raise UnreadableArchive("no member")
-    return io.TextIOWrapper(archive.open(archive.infolist()[0]), encoding="utf-8-sig", newline="")
-
-
-def _places(header: list[str], columns: Sequence[str]) -> list[int]:
     wanted = [column.upper() for column in columns]
     if missing := [name for name in wanted if name not in header]:
         raise UnreadableArchive(f"missing columns: {', '.join(missing)}")
     return [header.index(name) for name in wanted]
+
+
+def _first_member(content: bytes, chunk_bytes: int) -> Iterator[bytes]:
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    if not archive.infolist():
+        raise UnreadableArchive("no member")
+    return chunks(archive.open(archive.infolist()[0]), chunk_bytes)

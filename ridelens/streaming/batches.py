@@ -5,19 +5,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.locations import ANY_FILE_AGE, AnyPath, Location
+from ridelens.locations import AnyPath, Location
 from ridelens.schemas import PINGS
 from ridelens.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def stream_pings(spark: SparkSession, folder: AnyPath, files_per_batch: int) -> DataFrame:
     """The pings in Parquet files, as these appear in a folder."""
-    reader = spark.readStream.schema(PINGS).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.schema(PINGS).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     return reader.parquet(str(folder))
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, for work that finds its input by itself."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def start(stream: DataFrame, on_batch: BatchHandler, output: Location, every: str | None) -> StreamingQuery:
     """Run ``on_batch`` at intervals such as ``"1 minute"``, or without ``every`` until the backlog is done.
 

@@ -1,14 +1,30 @@
-"""Ingest device archives continuously, as buses upload them."""
+"""Ingest device archives continuously, as buses upload them.
+
+Spark's file source takes each name once and hides some, so it would miss a repaired upload. Here every trigger has the
+executors list the folder and join it against a ledger of the file versions that were already taken.
+"""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.locations import AnyPath
-from ridelens.plans.ingest import storable_pings
+from ridelens.locations import AnyPath, Location
+from ridelens.plans.ingest import UNREADABLE_FOLDER, parsed_records, report_unreadable, storable_pings
+from ridelens.schemas import DATE, LONG, TEXT, schema
+from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources import archives
+from ridelens.sources.dated_table import DatedTable
+from ridelens.sources.listing import FILE_VERSION
 from ridelens.sources.ping_store import PingStore
+from ridelens.sources.task_files import CANNOT_OPEN
 from ridelens.streaming import batches
 
+LEDGER_FOLDER = "_uploads"
+
+_LEDGER = schema(event_date=DATE, path=TEXT, size=LONG, modified=LONG)
+
 
 def ingest_archives(
     spark: SparkSession,
@@ -20,15 +36,33 @@ def ingest_archives(
 ) -> StreamingQuery:
     """Store each record of the year once, however often and however late it is sent.
 
-    Copies arrive weeks apart, beyond any watermark, so each batch is checked against the store itself
-    and the stream holds no state of its own. Each batch reports its unreadable archives, along with all
-    uploads that are still empty.
+    A file is taken again whenever its size or modification time changes, and one that could not be opened at the next
+    trigger. Copies arrive weeks apart, beyond any watermark, so each batch is checked against the store itself. A
+    batch enters the ledger only after the store, and taking it twice is harmless.
     """
-    pings = PingStore(spark, store)
+    uploads, pings = Location(spark, source), PingStore(spark, store)
     root = pings.table.root
+    ledger = DatedTable(spark, root / LEDGER_FOLDER, _LEDGER)
+
+    @scratch_scope()
+    def take(files: DataFrame) -> None:
+        parsed = parsed_records(archives.open_uploads(files, uploads))
+        unreadable = archives.unreadable(parsed)
+        if not unreadable.isEmpty():
+            report_unreadable(unreadable, root / UNREADABLE_FOLDER, f"batch-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        pings.add_new(storable_pings(parsed, year))
+        unopened = unreadable.where(F.col("problem").startswith(CANNOT_OPEN))
+        ledger.compact(ledger.append(files.join(unopened, "file_name", "left_anti")))
 
-    def on_batch(uploads: DataFrame, batch_id: int) -> None:
-        uploads = uploads.unionByName(archives.empty_uploads(spark, source))
-        pings.add_new(storable_pings(uploads, year, root, report_name=f"batch-{batch_id}"))
+    def on_trigger(*_: object) -> None:
+        ledger.recover()
+        listed = archives.list_uploads(uploads).withColumnRenamed("file_date", "event_date")
+        waiting = materialize(listed.join(ledger.read(), FILE_VERSION, "left_anti"))
+        order, is_next = F.struct("event_date", "path"), F.lit(True)
+        for _ in range(0, waiting.count(), files_per_batch):
+            files = materialize(waiting.where(is_next).orderBy(order).limit(files_per_batch))
+            take(files)
+            last = files.agg(F.max(order)).first()[0]
+            is_next = order > F.struct(F.lit(last.event_date).alias("event_date"), F.lit(last.path).alias("path"))
 
-    return batches.start(archives.stream_folder(spark, source, files_per_batch), on_batch, root, every)
+    return batches.start(batches.ticks(spark), on_trigger, root, every)

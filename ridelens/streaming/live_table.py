@@ -19,9 +19,6 @@ from ridelens.sources.dated_table import BY_DAY, DatedTable
 
 LOG_FOLDER = "_log"
 
-# Every batch adds a file to each date that it touches, so the current dates are rewritten now and then.
-BATCHES_PER_COMPACTION = 200
-
 
 class LiveTable:
     """Keeps ``table`` equal to ``compute`` over all rows that were ever passed to ``update``.
@@ -51,6 +48,5 @@ class LiveTable:
         self.table.recover()
         unchanged = self.table.read(days).join(touched, self.unit, "left_anti")
         self.table.replace(unchanged.unionByName(recomputed), days)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            log.replace(history, days)
+        log.compact(days)
         return days

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens import schemas
+from ridelens.functions.clock import HALF_HOUR, slot_of
 from ridelens.locations import AnyPath
+from ridelens.months import Month
 from ridelens.operators import compliance
 from ridelens.operators.capacity import overloaded_loops
 from ridelens.operators.fleet import fleet_activity
@@ -19,7 +21,8 @@ from ridelens.operators.matching import assign_routes, pings_at_stops
 from ridelens.operators.network import Network, with_stop_roles
 from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.visits import VISIT_INPUTS, consolidate
-from ridelens.sources.dated_table import BY_DAY, DatedTable
+from ridelens.scratch import materialize
+from ridelens.sources.dated_table import BY_DAY, DatedTable, dates_in
 from ridelens.streaming import batches
 from ridelens.streaming.live_table import LiveTable
 
@@ -48,10 +51,11 @@ def stop_visits(pings: DataFrame, network: Network, output: AnyPath, every: str
 
 
 def activity(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
-    """How many buses report on each route, and how full they get, per half hour."""
-    table = DatedTable(pings.sparkSession, output, schemas.FLEET_ACTIVITY)
-    on_routes = assign_routes(pings, network.profiles).select(*_ACTIVITY_INPUTS)
-    return _start(on_routes, LiveTable(table, _ROUTE_DAY, fleet_activity).update, table, every)
+    """How many buses report on each route, and how full they get, per half hour. A batch recomputes only its own."""
+    table = DatedTable(pings.sparkSession, output, schemas.FLEET_ACTIVITY, BY_DAY)
+    half_hour = slot_of(pings.event_time, HALF_HOUR).alias("half_hour")
+    on_routes = assign_routes(pings, network.profiles).select(*_ACTIVITY_INPUTS, half_hour)
+    return _start(on_routes, LiveTable(table, (*_ROUTE_DAY, "half_hour"), fleet_activity).update, table, every)
 
 
 def overload_alerts(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
@@ -60,7 +64,7 @@ def overload_alerts(pings: DataFrame, network: Network, output: AnyPath, every:
     def alerts(at_stops: DataFrame) -> DataFrame:
         return overloaded_loops(merge_stop_pairs(with_stop_roles(_visits(at_stops), network.profiles)))
 
-    table = DatedTable(pings.sparkSession, output, schemas.OVERLOAD_ALERTS)
+    table = DatedTable(pings.sparkSession, output, schemas.OVERLOAD_ALERTS, BY_DAY)
     return _start(_at_stops(pings, network), LiveTable(table, _ROUTE_DAY, alerts).update, table, every)
 
 
@@ -68,18 +72,23 @@ def headway_compliance(pings: DataFrame, network: Network, output: AnyPath, ever
     """The share of headways that met the target, per route, date and band.
 
     A day's first headway depends on the stop's previous service day. So the pings keep a small summary per
-    stop and day current, and the touched months are put together again from those summaries.
+    stop and day current, the touched months are put together from these, and the days that differ are written.
     """
 
     def summarize(at_stops: DataFrame) -> DataFrame:
         return compliance.stop_days(with_stop_roles(_visits(at_stops), network.profiles))
 
-    table = DatedTable(pings.sparkSession, output, schemas.HEADWAY_COMPLIANCE)
-    summaries = DatedTable(pings.sparkSession, table.root / "_stop_days", schemas.STOP_DAYS)
+    table = DatedTable(pings.sparkSession, output, schemas.HEADWAY_COMPLIANCE, BY_DAY)
+    summaries = DatedTable(pings.sparkSession, table.root / "_stop_days", schemas.STOP_DAYS, BY_DAY)
 
     def on_batch(at_stops: DataFrame, batch_id: int) -> None:
         if days := LiveTable(summaries, _ROUTE_DAY, summarize).update(at_stops, batch_id):
-            table.replace(compliance.daily_compliance(summaries.read(days)), days)
+            month_days = [day for month in set(map(Month.of, days)) for day in month.days]
+            current = materialize(compliance.daily_compliance(summaries.read(month_days)))
+            table.recover()
+            written = table.read(month_days)
+            changed = dates_in(current.exceptAll(written).union(written.exceptAll(current)))
+            table.replace(current.where(current.event_date.isin(changed)), changed)
 
     return _start(_at_stops(pings, network), on_batch, table, every)
 

@@ -1,20 +1,25 @@
 """Archives and CSV files. All file contents here, the damaged ones too, are made up for the tests."""
 
 import csv
+import gzip
+import io
 import math
 from datetime import date
 from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ridelens import schemas, scratch
+from ridelens.locations import Location
 from ridelens.months import Month
 from ridelens.operators.network import check_pattern_stops
 from ridelens.queries import ingest
-from ridelens.sources import archives, ping_csv
+from ridelens.sources import archives, csv_blocks, ping_csv
 from ridelens.sources.tables import Tables
 from tests import unzipping
-from tests.builders import LOT, device_archive, device_text, ping, pings, raw_record, table, values, zipped
+from tests.builders import LOT, PROFILE, device_archive, device_text, ping, pings, raw_record, table, values, zipped
 from tests.comparing import assert_same_rows
 
 RECORD = raw_record("260501080000")
@@ -72,10 +77,30 @@ def test_an_unreadable_archive_gives_its_problem_and_no_records(spark):
     }
 
 
-def test_a_large_archive_gives_the_same_rows_in_shares(spark):
+def test_a_lone_carriage_return_stays_in_its_value(spark):
+    text = device_text() + '1,H\rX\n2,ends\r\r\n\r\n3,mid"quote,"a"b\r\n4,\r'
+    found = archives.records(unpack(spark, {"a": zipped(text)}))
+    assert values(found, "source_row", "event_time", "trip_start_time", "departure_time") == [
+        (1, "1", "H\rX", None),
+        (2, "2", "ends\r", None),
+        (3, "3", 'mid"quote', "ab"),
+        (4, "4", "\r", None),
+    ]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*'aé ,"\n', '""', "\r\n"]), max_size=25).map("".join), st.integers(1, 9))
+def test_blocks_of_any_size_split_like_the_csv_module(text, size):
+    expected = [[field or None for field in [*row, "", ""][:3]] for row in csv.reader(io.StringIO(text, "")) if row]
+    blocks = csv_blocks.blocks(csv_blocks.chunks(io.BytesIO(text.encode()), size))
+    columns = (csv_blocks.Block(block.data).columns([0, 1, 2]) for block in blocks)
+    assert [[field.as_py() for field in row] for block in columns for row in zip(*block)] == expected
+
+
+def test_a_large_archive_gives_the_same_rows_in_blocks(spark):
     large = device_archive(*({**RECORD, "trip_id": text} for text in ODD_TEXTS * 3))
     contents = {"large": large, "cut": large[:-30], "one record": device_archive(RECORD)}
-    assert_same_rows(unpack(spark, contents, bytes_per_share=100), unpack(spark, contents))
+    assert_same_rows(unpack(spark, contents, block_bytes=500), unpack(spark, contents))
 
 
 def test_sample_archives_equal_a_plain_reading(spark, sample_folder):
@@ -94,6 +119,17 @@ def test_a_month_takes_the_files_within_its_overlap(spark, tmp_path):
     assert found == [*wanted, "empty + %41 260401.txt.zip"]
 
 
+def test_an_upload_that_cannot_be_opened_is_reported(spark, tmp_path):
+    for name in ("gone260501.txt.zip", "here260501.txt.zip"):
+        (tmp_path / name).write_bytes(device_archive(RECORD))
+    folder = Location(spark, tmp_path)
+    opened = archives.open_uploads(archives.list_uploads(folder), folder)
+    (tmp_path / "gone260501.txt.zip").unlink()
+    assert values(archives.records(archives.unpack(opened)), "source_file") == ["here260501.txt.zip"]
+    assert [problem.split(":")[0] for problem in values(archives.problems(opened), "problem")] == ["cannot be opened"]
+    pytest.raises(FileNotFoundError, archives.list_uploads, folder / "mistyped")
+
+
 def test_monthly_csv_returns_exactly_what_was_written(spark, tmp_path):
     rows = [ping(LOT, 86_399 - second, dest_sign_route_text=text) for second, text in enumerate(ODD_TEXTS)]
     rows += [ping(LOT, 0, bus_id=2**63 - 1, heading=value) for value in (1e-9, 0.1 + 0.2, math.nan, -math.inf)]
@@ -101,9 +137,10 @@ def test_monthly_csv_returns_exactly_what_was_written(spark, tmp_path):
     others = pings(spark, ping(LOT, 0, event_date=date(2026, 4, 1)), ping(LOT, 0, event_date=None))
     assert ping_csv.write_months(march.union(others), tmp_path) == [Month(2026, 3), Month(2026, 4)]
 
+    (tmp_path / "2026-APR/would be refused if it were opened.csv").write_text("no,header\n")
     read = ping_csv.read_months(spark, tmp_path, [Month(2026, 2), Month(2026, 3)])
     assert_same_rows(read.select(*schemas.PING_DATA), march.select(*schemas.PING_DATA))
-    assert all("2026-MAR" in path for path in read.inputFiles())
+    assert all(path.startswith("2026-MAR/") for path in values(read, "source_file"))
     assert ping_csv.read_months(spark, tmp_path, [Month(2026, 2)]).isEmpty()
 
 
@@ -119,15 +156,44 @@ def test_monthly_csv_is_in_time_order_across_its_parts(spark, setting, tmp_path)
     assert written == [(f"2026-03-{day:02d}", f"{hour:02d}:00:00") for day, hour in sorted(moments)]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_a_single_csv_file_from_another_tool(spark, tmp_path, line_breaks):
+@pytest.mark.parametrize(("suffix", "packed"), [("csv", bytes), ("csv.gz", gzip.compress)])
+def test_a_single_csv_file_from_another_tool(spark, tmp_path, suffix, packed):
     header = ",".join(["DATE", *map(str.upper, schemas.PING_DATA[1:])])
     record = "2026-03-02,7,1501.0,R,,,,,30.5,,,,,,3,06:30:05,2.0,,,,,,06:31:00"
-    (tmp_path / "2026-MAR-fleet.csv").write_bytes(f"{header}\r\n{record}\r\n".encode())
-    read = ping_csv.read_months(spark, tmp_path, [Month(2026, 3)], line_breaks)
+    (tmp_path / f"2026-MAR-fleet.{suffix}").write_bytes(packed(f"{header}\r\n{record}\r\n".encode("utf-8-sig")))
+    read = ping_csv.read_months(spark, tmp_path, [Month(2026, 3)])
     assert values(read, "run_id", "boardings", "event_time", "exit_stop_window_time") == [(1501, 2, 23_405, 23_460)]
 
 
+def test_csv_columns_go_by_their_header(spark, tmp_path):
+    (tmp_path / "2026-MAR.csv").write_text("NOTE,EVENT_TYPE,RUN_ID,EVENT_TIME,DATE\nx,3,7,00:01:00,2026-03-02\n")
+    (tmp_path / "2026-APR.csv").write_text("EVENT_TYPE,RUN_ID\n3,7\n")
+    march = ping_csv.read_months(spark, tmp_path, [Month(2026, 3)])
+    assert values(march, "event_date", "event_time", "run_id", "bus_id") == [(date(2026, 3, 2), 60, 7, None)]
+    with pytest.raises(ValueError, match="2026-APR.csv.*DATE, EVENT_TIME"):
+        ping_csv.read_months(spark, tmp_path, [Month(2026, 4)])
+
+
+def test_one_large_csv_file_is_shared_among_tasks_with_its_line_breaks_intact(spark, tmp_path):
+    signs = [*LINE_BREAKS, *QUOTES, "line\n" * 60, "\ufeffé"] * 20
+    with open(tmp_path / "2026-MAR.csv", "w", newline="", encoding="utf-8") as file:
+        header = ["DEST_SIGN_ROUTE_TEXT", "DATE", "EVENT_TIME", "EVENT_TYPE"]
+        csv.writer(file).writerows([header, *([sign, "2026-03-02", "08:00:00", 3] for sign in signs)])
+    read = ping_csv.CsvFiles(spark, tmp_path).pings(range_bytes=97)
+    assert values(read, "dest_sign_route_text", by=["source_row"]) == signs
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_route_profiles_go_by_their_header(spark, tmp_path):
+    names = ["note", *reversed(PROFILE)]
+    lines = [",".join(names).upper(), ",".join(str(PROFILE.get(name, "x")) for name in names)]
+    (tmp_path / "route_profiles.csv").write_text("\n".join(lines))
+    (tmp_path / "holidays.csv").write_text("day,holiday_name\n2026-01-01,New Year\n")
+    assert Tables(spark, tmp_path).route_profiles.first().asDict() == PROFILE
+    with pytest.raises(ValueError, match="holiday_date"):
+        Tables(spark, tmp_path).holidays.collect()
+
+
 def test_stop_files_keep_their_order_and_text(spark, tmp_path):
     (tmp_path / "pattern_stops.csv").write_text(
         'Z,"Two\nlines",1,,,,,,1,75,,,,,,,,,,IB,75\n r ,,1,,,,,,2,20,,,,,,,,,,IB,20\n,,,,,,,,,,,,,,,,,,,,\n'

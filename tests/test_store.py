@@ -2,17 +2,20 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from ridelens.locations import OwnFolder
 from ridelens.months import Month
 from ridelens.operators.visits import stop_visits
 from ridelens.plans import ingest, report, visit_table
 from ridelens.schemas import VISITS
 from ridelens.sources.dated_table import DatedTable
-from ridelens.sources.ping_store import PingStore
+from ridelens.sources.ping_store import MergeCounts, PingStore
 from ridelens.sources.safe_folder import HalfWrittenError
+from ridelens.streaming.ingest import ingest_archives
 from tests.builders import HUB_A, LOT, MONDAY, TERMINAL, device_archive, ping, pings, raw_record, values
 from tests.comparing import assert_same_rows
 from tests.faults import Stopped, stop_before_move
@@ -57,8 +60,10 @@ def test_merge_keeps_the_last_copy_and_leaves_other_months_alone(spark, store, t
     january = files(tmp_path / "store/year=2026/month=1")
     copies = [ping(LOT, 10, source_file=name) for name in "bba"]
     incoming = pings(spark, *copies, ping(LOT, 10, dest_sign_route_text=" "))
-    for _ in range(2):
-        assert store.merge(incoming) == [Month(2026, 3)]
+    for new in (1, 0):
+        counts = store.merge(incoming)
+        assert counts == {Month(2026, 3): MergeCounts(rows_before=2, rows_incoming=4, rows_saved=2, rows_new=new)}
+        assert counts[Month(2026, 3)].duplicates_removed == 4
         assert values(store.read([Month(2026, 3)]), "source_file", "source_row") == [("b", 2), ("f", 4)]
     assert files(tmp_path / "store/year=2026/month=1") == january
     assert spark.read.parquet(str(tmp_path / "store")).count() == 5
@@ -87,6 +92,58 @@ def test_a_merge_stopped_at_any_rename_loses_nothing(spark, store, moves):
     assert values(store.read(), "event_time") == [10, 10, 10, 20, 30, 40]
 
 
+def test_many_merges_leave_one_copy_of_a_month(spark, store, tmp_path):
+    for second in range(20):
+        store.merge(pings(spark, ping(LOT, 100 + second)))
+    assert store.read([Month(2026, 3)]).count() == 21
+    assert not files(tmp_path / "store/_changes")
+
+
+def test_files_that_this_run_did_not_write_are_never_removed(spark, store, tmp_path):
+    pings(spark, ping(LOT, 30)).write.mode("append").parquet(str(tmp_path / "store/year=2026/month=3"))
+    march = set(files(tmp_path / "store/year=2026/month=3").values())
+    for second in (40, 50):
+        store.merge(pings(spark, ping(LOT, second), ping(LOT, second, event_date=APRIL)))
+    (kept,) = tmp_path.glob("store/_changes/*/old/year=2026/*")
+    assert set(files(kept).values()) == march
+
+
+def test_a_stop_during_cleanup_loses_nothing(spark, store):
+    with mock.patch.object(OwnFolder, "discard", side_effect=Stopped), pytest.raises(Stopped):
+        store.merge(pings(spark, ping(LOT, 30)))
+    assert values(store.read(), "event_time") == [10, 10, 10, 20, 30]
+    store.merge(pings(spark, ping(LOT, 40)))
+    assert values(store.read(), "event_time") == [10, 10, 10, 20, 30, 40]
+
+
+def test_every_valid_name_is_stored_by_every_job(spark, network, tmp_path):
+    names = ["_b", ".b", "resent 08:15 b", "[1] b", "%41 100% b", "_depot/.old/b"]
+    uploads = tmp_path / "up loads %41"
+    (uploads / "_depot/.old").mkdir(parents=True)
+    for bus, name in enumerate(names):
+        record = raw_record("260505080000", bus_id=str(bus), stop_front_door_entry="1")
+        (uploads / f"{name}260505.txt.zip").write_bytes(device_archive(record))
+    ingest.ingest_month(spark, "26", "05", uploads, tmp_path / "a")
+    ingest.backfill(spark, Month(2026, 5), Month(2026, 5), uploads, tmp_path / "b")
+    closed = report.close_month(spark, "26", "05", uploads, tmp_path / "c", network, tmp_path / "reports")
+    ingest_archives(spark, uploads, tmp_path / "d", 2026, files_per_batch=4).awaitTermination()
+    assert values(closed.where("section = 'total'"), "value") == [len(names)]
+    for name in "abcd":
+        stored = values(PingStore(spark, tmp_path / name).read(), "source_file", by=["bus_id"])
+        assert stored == [f"{Path(name).name}260505.txt.zip" for name in names]
+
+
+def test_a_csv_history_is_imported_with_its_repeats_and_only_once(spark, store, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/march.csv").write_text("EVENT_TYPE,EVENT_TIME,DATE\n" + "3,00:00:07,2026-03-02\n" * 2)
+    (tmp_path / "csv/undated.csv").write_text("EVENT_TYPE,EVENT_TIME\n3,00:00:08\n")
+    for _ in range(2):
+        assert ingest.import_csv(spark, tmp_path / "csv", tmp_path / "store") == [Month(2026, 3)]
+        assert values(store.read([Month(2026, 3)]), "event_time") == [7, 7, 10, 10]
+    refused = spark.read.parquet(str(tmp_path / "store/_unreadable/csv-import"))
+    assert_same_rows(refused, [("undated.csv", "missing columns: DATE")])
+
+
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, tmp_path):
     pytest.raises(FileNotFoundError, PingStore(spark, tmp_path / "nowhere").read)
 
@@ -99,7 +156,8 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, store):
 
 def test_ingest_takes_the_overlap_and_reports_what_it_cannot_read(spark, uploads, tmp_path, caplog):
     for _ in range(2):
-        assert ingest.ingest_month(spark, "26", "05", uploads, tmp_path / "new") == [Month(2026, 4), Month(2026, 5)]
+        merged = ingest.ingest_month(spark, "26", "05", uploads, tmp_path / "new")
+        assert list(merged) == [Month(2026, 4), Month(2026, 5)]
         assert values(PingStore(spark, tmp_path / "new").read(), "event_date", "source_file") == [
             (date(2026, 4, 30), "b260430.txt.zip"),
             (date(2026, 5, 1), "b260430.txt.zip"),
@@ -111,7 +169,7 @@ def test_ingest_takes_the_overlap_and_reports_what_it_cannot_read(spark, uploads
 
 
 def test_a_month_without_files_changes_nothing(spark, uploads, store, tmp_path):
-    assert ingest.ingest_month(spark, "26", "09", uploads, tmp_path / "store") == []
+    assert ingest.ingest_month(spark, "26", "09", uploads, tmp_path / "store") == {}
     assert store.read().count() == 5
 
 

@@ -1,5 +1,7 @@
 """Streams must end where the batch definitions do, whatever the order, batching and restarts."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from ridelens import schemas
 from ridelens.functions.clock import at
 from ridelens.queries.definitions import definition
+from ridelens.sources import dated_table
 from ridelens.sources.ping_store import PingStore
-from ridelens.streaming import live_table, monitors
+from ridelens.streaming import monitors
 from ridelens.streaming.batches import stream_pings
 from ridelens.streaming.ingest import ingest_archives
-from tests.builders import HUB_A, HUB_B, LOT, arrow_table, device_archive, ping, raw_record, values
+from tests.builders import HUB_A, HUB_B, LOT, MONDAY, arrow_table, device_archive, ping, raw_record, values
 from tests.comparing import assert_matches_sql, connect
 from tests.faults import stop_before_move
 
@@ -67,11 +70,30 @@ def test_a_late_ping_withdraws_an_alert(deliver):
 
 
 def test_a_compacted_log_still_has_every_ping(deliver, monkeypatch, tmp_path):
-    monkeypatch.setattr(live_table, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(dated_table, "WRITES_PER_COMPACTION", 2)
     for stop, minute in ((LOT, 0), (LOT, 2), (HUB_A, 1)):
         visits = deliver(monitors.stop_visits, ping(stop, at(8, minute)))
     assert values(visits, "stop_id", by=["visit_seq"]) == [LOT, HUB_A, LOT]
-    assert len(list(tmp_path.glob("out/_log/year=*/month=*/day=*/part-*"))) == 2
+    assert len(list(tmp_path.glob("out/_log/year=*/month=*/day=*/part-*"))) == 1
+
+
+@pytest.mark.parametrize("monitor", [monitors.activity, monitors.overload_alerts, monitors.headway_compliance])
+def test_a_batch_rewrites_no_other_day_and_keeps_no_old_copy(deliver, tmp_path, monitor):
+    def two_buses(day, hour):
+        return [ping(HUB_A, at(hour, 5 * bus), bus_id=hour + bus, boardings=70, event_date=day) for bus in range(2)]
+
+    deliver(monitor, *two_buses(MONDAY, 9), *two_buses(MONDAY + timedelta(days=1), 9))
+    tuesday = list(tmp_path.glob("out/year=2026/month=3/day=3/part-*"))
+    assert deliver(monitor, *two_buses(MONDAY, 15)).groupBy("event_date").count().count() == 2
+    assert tuesday and all(file.exists() for file in tuesday)
+    assert not list(tmp_path.glob("out/**/_changes/*"))
+
+
+def test_a_late_ping_corrects_the_first_headway_of_the_next_service_day(deliver):
+    thursday = MONDAY + timedelta(days=3)
+    assert deliver(monitors.headway_compliance, ping(LOT, at(9, 5), event_date=thursday)).isEmpty()
+    assert values(deliver(monitors.headway_compliance, ping(LOT, at(9))), "event_date", "met") == [(thursday, 1.0)]
+    assert deliver(monitors.headway_compliance, ping(LOT, at(11))).isEmpty()
 
 
 def test_a_batch_without_usable_pings_changes_nothing(deliver):
@@ -99,3 +121,8 @@ def test_archives_are_stored_once_however_they_arrive(spark, feed, tmp_path, cap
     assert run() == [1, 2, 3]
     assert "b260502.txt.zip: not an intact zip" in caplog.text
     assert "b260503.txt.zip: no content" in caplog.text
+
+    caplog.clear()
+    upload("b260502.txt.zip", device_archive(third, raw_record("260502000006")))
+    assert run() == run() == [1, 2, 3, 6]
+    assert "skipped" not in caplog.text
