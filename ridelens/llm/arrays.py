@@ -86,6 +86,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A mask of the spans, which must be in order and not overlap."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, and where the last one ends."""
     edges = np.ones(len(keys[0]) + 1, bool)

@@ -21,9 +21,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import Ragged, run_offsets, struct_array
+from ridelens.llm.arrays import Ragged, covered, run_offsets, struct_array
 from ridelens.llm.batches import gathered, text_chunks, text_udf
-from ridelens.llm.corpus import DOCUMENT, bucket_count, keyed_texts, stored, variant
+from ridelens.llm.corpus import DOCUMENT, bucket_count, keyed_texts, shuffle_partitions, stored, variant
 from ridelens.llm.hashing import BASE, mix
 
 # A task's memory follows these numbers of records.
@@ -40,10 +40,10 @@ _PLACE = [("doc_id", np.int64), ("variant", np.int32)]
 _ANCHOR = np.dtype([("key", np.uint64), ("position", np.int32), ("weight", np.int32), *_PLACE])
 # A ``site`` is the position of an anchor in its text, or the complement of the position of a whole window. A finding
 # is a repeated span around a site or, if that is empty, the note that the site has the excerpt of the site ``like``.
-_FINDING = np.dtype([("site", np.int32), ("like", np.int32), ("start", np.int32), ("end", np.int32)])
+_FINDING = np.dtype([("site", np.int32), ("like", np.int32), ("start", np.int32), ("end", np.int32), *_PLACE])
+_SPAN = np.dtype([("start", np.int32), ("end", np.int32)])
 
-_RECURRING = "doc_id long, variant int, positions binary, key long, weight long"
-_FOUND = "doc_id long, variant int, findings binary"
+_DEALT = "bucket long, records binary"
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -97,28 +97,19 @@ def cut_repeats(docs: DataFrame, method: Method, cut: Callable[..., pa.Array], r
     originals = stored(originals.agg(F.min("doc_id").alias("doc_id")).select(*DOCUMENT, "size"))
     total_bytes = originals.agg(F.sum("size")).first()[0] or 0
     recurring = stored(_recurring_anchors(identified, method, total_bytes))
-    found = stored(_joined_per_document(_findings(identified, recurring, method), "findings"))
+    found = stored(_repeated_spans(identified, recurring, method))
     judged = texts.join(originals.join(found, DOCUMENT, "left"), DOCUMENT, "left")
     is_copy = F.col("doc_id").isNotNull() & F.col("size").isNull()
-    result = text_udf(cut, returns)("text", "findings", is_copy)
+    result = text_udf(cut, returns)("text", "spans", is_copy)
     return judged.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
-def repeated_mask(offsets: np.ndarray, findings: pa.Array, is_copy: pa.Array, window: int) -> Ragged:
+def repeated_mask(offsets: np.ndarray, spans: pa.Array, is_copy: pa.Array, window: int) -> Ragged:
     """Which symbols a repeated window covers, for texts whose symbols start at ``offsets``."""
-    per_text = Ragged.of_records(findings, _FINDING)
-    found, origin = per_text.values, offsets[per_text.rows()]
-    spans = np.flatnonzero(found["end"] > found["start"])
-    spans = spans[np.argsort(_site_codes(found["site"], origin)[spans])]
-    span_sites, wanted = _site_codes(found["site"], origin)[spans], _site_codes(found["like"], origin)
-    repeated = np.isin(wanted, span_sites)
-    source = found[spans[np.searchsorted(span_sites, wanted[repeated])]]
-    shift = (origin + _positions(found["site"]) - _positions(found["like"]))[repeated]
-    whole = is_copy.to_numpy(zero_copy_only=False) & (np.diff(offsets) >= window)
-    reach = np.zeros(offsets[-1], np.int32)
-    np.maximum.at(reach, source["start"] + shift, (source["end"] + shift).astype(np.int32))
-    reach[offsets[:-1][whole]] = offsets[1:][whole]
-    return Ragged(np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32), offsets)
+    found, lengths = Ragged.of_records(spans, _SPAN), np.diff(offsets)
+    origin = offsets[found.rows()]
+    mask = covered(origin + found.values["start"], origin + found.values["end"], offsets[-1])
+    return Ragged(mask | np.repeat(is_copy.to_numpy(zero_copy_only=False) & (lengths >= window), lengths), offsets)
 
 
 def spans_of(mask: Ragged) -> pa.Array:
@@ -142,21 +133,31 @@ def _recurring_anchors(texts: DataFrame, method: Method, total_bytes: int) -> Da
             apart = _spread(anchors["doc_id"], anchors["position"])
             yield _dealt(anchors, np.where(anchors["weight"] > 0, anchors["key"], apart), buckets)
 
-    def recurring(bucket: pa.Table) -> pa.Table:
-        anchors = Ragged.of_records(bucket["records"].combine_chunks(), _ANCHOR).values
+    def keep_recurring(bucket: pa.Table) -> pa.Table:
+        anchors = _records(bucket, _ANCHOR)
         order = np.argsort(anchors["key"])
-        keys = anchors["key"][order]
-        runs = Ragged(anchors["weight"][order], run_offsets(keys))
-        weights = runs.sums()
-        anchors = anchors[order[np.repeat(weights > 1, runs.lengths) | (runs.values == 0)]]
-        frequent = weights >= _FREQUENT
-        counted = pa.table({"key": keys[runs.offsets[:-1][frequent]].view(np.int64), "weight": weights[frequent]})
-        placed = pa.table(_per_document(anchors, "positions", anchors["position"]))
+        runs = Ragged(anchors["weight"][order], run_offsets(anchors["key"][order]))
+        weights, recurs = runs.sums(), anchors["weight"] == 0
+        recurs[order] |= np.repeat(weights > 1, runs.lengths)
+        # From here on only one record of each frequent anchor has a key, and the whole weight.
+        total = np.zeros(len(anchors), np.int32)
+        total[order[runs.offsets[:-1]]] = np.where(weights < _FREQUENT, 0, weights.clip(max=np.iinfo(np.int32).max))
+        anchors, total = anchors[recurs], total[recurs]
+        anchors["key"], anchors["weight"] = anchors["key"] * (total > 0), total
+        return _dealt_by_document(anchors, buckets)
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        anchors = _records(bucket, _ANCHOR)
+        frequent = anchors[anchors["weight"] > 0]
+        counted = pa.table({"key": frequent["key"].astype(np.int64), "weight": frequent["weight"]})
+        documents, document = _documents_of(anchors)
+        positions = Ragged.of_lengths(anchors["position"][np.argsort(document)], np.bincount(document))
+        placed = documents.append_column("positions", positions.to_binary())
         return pa.concat_tables([placed, counted], promote_options="default")
 
     distinct = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id")).withColumn("variant", variant())
-    dealt = distinct.mapInArrow(deal, "bucket long, records binary")
-    return dealt.groupBy("bucket").applyInArrow(recurring, _RECURRING)
+    recurring = _per_bucket(distinct.mapInArrow(deal, _DEALT), keep_recurring, _DEALT)
+    return _per_bucket(recurring, gather, "doc_id long, variant int, positions binary, key long, weight int")
 
 
 def _anchors(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[np.ndarray]:
@@ -169,7 +170,7 @@ def _anchors(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[np.n
             yield anchors
 
 
-def _findings(texts: DataFrame, recurring: DataFrame, method: Method) -> DataFrame:
+def _repeated_spans(texts: DataFrame, recurring: DataFrame, method: Method) -> DataFrame:
     """Match the excerpts around recurring anchors. What a parcel settles by itself passes in buckets of its own."""
     excerpt_count = (recurring.agg(F.sum(F.octet_length("positions"))).first()[0] or 0) // 4
     buckets = bucket_count(texts, excerpt_count, _EXCERPTS_PER_BUCKET)
@@ -177,27 +178,21 @@ def _findings(texts: DataFrame, recurring: DataFrame, method: Method) -> DataFra
     crowded = recurring.where(F.col("weight") > excerpt_count / buckets).select("key").collect()
     crowded_keys = np.array([row.key for row in crowded], np.int64).view(np.uint64)
     sited = np.dtype([("excerpt", method.excerpt), ("site", np.int32), *_PLACE])
-    placed_finding = np.dtype([("finding", _FINDING), *_PLACE])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in gathered(_excerpts(batches, method, crowded_keys, sited), _EXCERPTS_PER_PARCEL):
-            distinct, others, findings = _merge_equal(np.concatenate(parcel), method)
-            settled = np.empty(len(others), placed_finding)
-            settled["finding"], settled[DOCUMENT] = findings, others[DOCUMENT]
+            distinct, settled = _merge_equal(np.concatenate(parcel), method)
             yield _dealt(distinct, distinct["excerpt"]["key"], buckets)
-            yield _dealt(settled, _spread(others["doc_id"], others["site"]), buckets, first_bucket=buckets)
+            yield _dealt(settled, _spread(settled["doc_id"], settled["site"]), buckets, first_bucket=buckets)
 
-    def match(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
-        packed = bucket["records"].combine_chunks()
-        if key[0].as_py() >= buckets:
-            settled = Ragged.of_records(packed, placed_finding).values
-            return pa.table(_per_document(settled, "findings", settled["finding"]))
-        records, findings = _match(Ragged.of_records(packed, sited).values, method)
-        return pa.table(_per_document(records, "findings", findings))
+    def match(bucket: pa.Table) -> pa.Table:
+        is_settled = bucket["bucket"][0].as_py() >= buckets
+        findings = _records(bucket, _FINDING) if is_settled else _match(_records(bucket, sited), method)
+        return _dealt_by_document(findings, buckets)
 
-    positions = _joined_per_document(recurring.where(F.col("positions").isNotNull()), "positions")
-    dealt = texts.dropDuplicates(DOCUMENT).join(positions, DOCUMENT).mapInArrow(deal, "bucket long, records binary")
-    return dealt.groupBy("bucket").applyInArrow(match, _FOUND)
+    positions = recurring.dropna(subset="positions").select(*DOCUMENT, "positions")
+    dealt = texts.dropDuplicates(DOCUMENT).join(positions, DOCUMENT).mapInArrow(deal, _DEALT)
+    return _per_bucket(_per_bucket(dealt, match, _DEALT), _merged_spans, "doc_id long, variant int, spans binary")
 
 
 def _excerpts(
@@ -233,8 +228,8 @@ def _excerpts(
             yield cut_out(at, _hash_at(symbols, at, method.window), whole_window=True)
 
 
-def _merge_equal(records: np.ndarray, method: Method) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The earliest record of each distinct excerpt, then all others and their findings.
+def _merge_equal(records: np.ndarray, method: Method) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest record of each distinct excerpt, and the findings of all others.
 
     An excerpt that an earlier document has is repeated as a whole. In the same document it shares the first one's fate.
     """
@@ -249,11 +244,11 @@ def _merge_equal(records: np.ndarray, method: Method) -> tuple[np.ndarray, np.nd
     findings = _spans_around(others, others["excerpt"]["left"], others["excerpt"]["right"], method)
     findings["like"] = np.where(is_later, others["site"], records["site"][first_in_text[settled]])
     findings["end"][~is_later] = findings["start"][~is_later]
-    return records[order[~settled]], others, findings
+    return records[order[~settled]], findings
 
 
-def _match(records: np.ndarray, method: Method) -> tuple[np.ndarray, np.ndarray]:
-    """The records with a window that an earlier document has. All windows hold the anchor, so they make one span."""
+def _match(records: np.ndarray, method: Method) -> np.ndarray:
+    """A finding for each excerpt with windows that an earlier document has. They overlap, so they are one span."""
     records = records[np.argsort(records["excerpt"]["key"])]
     excerpts, doc_id = records["excerpt"], records["doc_id"].copy()
     has_left, has_right = excerpts["left"].copy(), excerpts["right"].copy()
@@ -267,22 +262,39 @@ def _match(records: np.ndarray, method: Method) -> tuple[np.ndarray, np.ndarray]
         left[repeated] = before
         right[repeated] = np.maximum(right[repeated], method.flank - before)
     found = left >= 0
-    return records[found], _spans_around(records[found], left[found], right[found], method)
+    return _spans_around(records[found], left[found], right[found], method)
 
 
 def _spans_around(records: np.ndarray, left: np.ndarray, right: np.ndarray, method: Method) -> np.ndarray:
     findings, position = np.empty(len(records), _FINDING), _positions(records["site"])
+    findings[DOCUMENT] = records[DOCUMENT]
     findings["site"] = findings["like"] = records["site"]
     findings["start"], findings["end"] = position - left, position + method.anchor + right
     return findings
 
 
-def _positions(sites: np.ndarray) -> np.ndarray:
-    return np.where(sites < 0, ~sites, sites)
+def _merged_spans(bucket: pa.Table) -> pa.Table:
+    """Each document's maximal repeated ``spans``. A site that is like another takes over that one's span, if any."""
+    found = _records(bucket, _FINDING)
+    documents, document = _documents_of(found)
+    origin = document << 32
+    spans = np.flatnonzero(found["end"] > found["start"])
+    spans = spans[np.argsort((origin + found["site"])[spans])]
+    sites, wanted = (origin + found["site"])[spans], origin + found["like"]
+    repeated = np.isin(wanted, sites)
+    source = found[spans[np.searchsorted(sites, wanted[repeated])]]
+    shift = (origin + _positions(found["site"]) - _positions(found["like"]))[repeated]
+    starts, ends = np.sort(source["start"] + shift), np.sort(source["end"] + shift)
+    bridged = np.flatnonzero(starts[1:] <= ends[:-1])
+    starts, ends = np.delete(starts, bridged + 1), np.delete(ends, bridged)
+    merged = np.empty(len(starts), _SPAN)
+    merged["start"], merged["end"] = starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+    per_document = Ragged.of_lengths(merged, np.bincount(starts >> 32, minlength=len(documents)))
+    return documents.append_column("spans", per_document.to_binary())
 
 
-def _site_codes(sites: np.ndarray, origin: np.ndarray) -> np.ndarray:
-    return 2 * (origin + _positions(sites)) + (sites < 0)
+def _positions(sites: np.ndarray) -> np.ndarray:
+    return np.where(sites < 0, ~sites, sites)
 
 
 def _run_heads(runs: np.ndarray) -> np.ndarray:
@@ -323,14 +335,28 @@ def _dealt(records: np.ndarray, hashes: np.ndarray, buckets: int, first_bucket:
     return pa.record_batch({"bucket": numbers, "records": Ragged(records.take(order), runs).to_binary()})
 
 
-def _per_document(records: np.ndarray, name: str, values: np.ndarray) -> dict:
-    order = np.lexsort((records["variant"], records["doc_id"]))
-    runs = run_offsets(*(records[key][order] for key in DOCUMENT))
-    return {**{key: records[key][order[runs[:-1]]] for key in DOCUMENT}, name: Ragged(values[order], runs).to_binary()}
+def _dealt_by_document(records: np.ndarray, buckets: int) -> pa.Table:
+    """A document has at most two records per symbol, so the length of its text bounds what meets in one bucket."""
+    hashes = mix(mix(records["doc_id"].astype(np.uint64)) + records["variant"].astype(np.uint64))
+    order = np.argsort(hashes)
+    return pa.table(_dealt(records[order], hashes[order], buckets))
+
+
+def _per_bucket(dealt: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to one bucket at a time. Buckets go to the tasks in turn, as so few keys would hash unevenly."""
+    tasks = shuffle_partitions(dealt)
+    placed = dealt.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    return placed.groupBy("task", "bucket").applyInArrow(function, schema)
 
 
-def _joined_per_document(rows: DataFrame, packed: str) -> DataFrame:
-    """One row per document. It has at most two records per symbol, so the text's length bounds the row."""
-    # Only strings can be joined in linear time, and the casts leave the bytes as they are.
-    joined = F.array_join(F.collect_list(F.col(packed).cast("string")), "").cast("binary")
-    return rows.groupBy(DOCUMENT).agg(joined.alias(packed))
+def _records(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
+    return Ragged.of_records(bucket["records"].combine_chunks(), layout).values
+
+
+def _documents_of(records: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The distinct documents of the records, and the number of each record's among them."""
+    order = np.lexsort((records["variant"], records["doc_id"]))
+    runs = Ragged(order, run_offsets(*(records[name][order] for name in DOCUMENT)))
+    numbers = np.empty(len(records), np.int64)
+    numbers[order] = runs.rows()
+    return pa.table({name: records[name][order[runs.offsets[:-1]]] for name in DOCUMENT}), numbers

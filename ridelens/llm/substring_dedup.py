@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ridelens.llm.arrays import Ragged, ranges, struct_array
+from ridelens.llm.arrays import Ragged, covered, ranges, struct_array
 from ridelens.llm.hashing import mix, word_bounds, word_hashes
 from ridelens.llm.repeats import SPANS, Method, cut_repeats, repeated_mask, spans_of
 
@@ -78,10 +78,10 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, period: int | None
     if not 1 <= period <= window:
         raise ValueError("the period must be from 1 to the window's length")
 
-    def cut(texts: pa.Array, findings: pa.Array, is_copy: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array, is_copy: pa.Array) -> pa.Array:
         data = Ragged.of_bytes(texts)
         starts, ends = word_bounds(data)
-        removed = repeated_mask(np.searchsorted(starts, data.offsets), findings, is_copy, window)
+        removed = repeated_mask(np.searchsorted(starts, data.offsets), spans, is_copy, window)
         kept = _joined(data, starts[~removed.values], ends[~removed.values])
         return struct_array(n_words=removed.lengths, n_removed=removed.sums(), removed=spans_of(removed), kept=kept)
 
@@ -99,8 +99,7 @@ def _joined(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     words = np.searchsorted(starts, texts.offsets)
     spaced = np.ones(len(starts), bool)
     spaced[words[words > 0] - 1] = False
-    edges = np.concatenate([[0], np.column_stack([starts, ends + spaced]).ravel(), [len(texts.values)]])
     data = texts.values.copy()
     data[ends[spaced]] = 0x20
-    data = data[np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))]
+    data = data[covered(starts, ends + spaced, len(data))]
     return Ragged.of_lengths(data, Ragged(ends - starts + spaced, words).sums()).to_binary().view(pa.string())

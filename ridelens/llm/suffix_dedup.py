@@ -72,9 +72,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if not 1 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW}")
 
-    def cut(texts: pa.Array, findings: pa.Array, is_copy: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array, is_copy: pa.Array) -> pa.Array:
         data = Ragged.of_bytes(texts)
-        removed = repeated_mask(data.offsets, findings, is_copy, min_bytes)
+        removed = repeated_mask(data.offsets, spans, is_copy, min_bytes)
         n_removed = removed.sums()
         kept = Ragged.of_lengths(data.values[~removed.values], data.lengths - n_removed)
         return struct_array(n_bytes=data.lengths, n_removed=n_removed, removed=spans_of(removed), kept=kept.to_binary())
