@@ -38,6 +38,7 @@ STUDIES = {
     "morning-crowding": crowding_studies.morning_crowding_study,
     "annex-load": crowding_studies.annex_load_study,
     "consolidation": audits.consolidation_audit,
+    "ping-usage": audits.ping_usage_audit,
 }
 MONITORS = {
     "stop-visits": monitors.stop_visits,
@@ -66,6 +67,8 @@ OPTIONS = {
     "--source": {"required": True, "help": "folder of the input files"},
     "--store": {"required": True, "help": "the ping store; where optional, pings.parquet in --tables stands in"},
     "--tables": {"required": True, "help": "folder of the route and stop tables, and of any other input tables"},
+    "--visits": {"help": "a table from build-visits to start from, instead of the pings"},
+    "--gather-only": {"action": "store_true", "help": "use the reports that are already published"},
     "--model": {"required": True, "help": "output folder of an earlier forecast"},
     "--output": {"required": True, "help": "folder to write to"},
     "--files-per-batch": {"type": int, "default": 10_000},
@@ -159,11 +162,32 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     )
 
 
-@_command("report", "--year", "--month", "--tables", "--store?", "--output")
+@_command("report", "--year", "--month", "--tables", "--store?", "--visits", "--output")
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write a month's service report for every route."""
     month = Month.parse(options.year, options.month)
-    report.publish_report(*_telemetry(spark, options, [month]), month, options.output)
+    if options.visits:
+        visits = visit_table.read_visits(spark, options.visits, [month])
+        report.publish_from_visits(visits, _network(spark, options), [month], options.output)
+    else:
+        report.publish_report(*_telemetry(spark, options, [month]), month, options.output)
+
+
+@_command("dashboard", "--year", "--tables", "--store?", "--gather-only", "--output")
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Write a year's monthly reports, and gather them into a dashboard for every route."""
+    if options.gather_only:
+        report.gather_dashboards(spark, full_year(options.year), options.output)
+    elif options.store:
+        report.yearly_dashboard(spark, options.year, options.store, _network(spark, options), options.output)
+    else:
+        report.publish_year(*_telemetry(spark, options), full_year(options.year), options.output)
+
+
+@_command("audit-store", "--year", "--source", "--store", "--output")
+def _audit_store(spark: SparkSession, options: Namespace) -> None:
+    """Check file by file that the store holds every uploaded record, and name the months to ingest again."""
+    audits.archive_store_audit(spark, full_year(options.year), options.source, options.store, options.output)
 
 
 @_command("close-month", "--year", "--month", "--source", "--store", "--tables", "--output", "--overlap-days")

@@ -77,6 +77,10 @@ class Month:
         return months
 
 
+def months_of(year: int) -> list[Month]:
+    return Month(year, 1).through(Month(year, 12))
+
+
 def full_year(year: str) -> int:
     """The year of this century that two digits name."""
     return 2000 + _two_digits("year", year)

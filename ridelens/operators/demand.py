@@ -6,7 +6,7 @@ few rows that a route has per hour, half hour, stop or date.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import dates_seen, passenger_totals, peak, percentiles, total
@@ -14,7 +14,7 @@ from ridelens.functions.clock import weekday_name
 from ridelens.functions.literals import text_array
 from ridelens.operators.network import has_role
 from ridelens.operators.shaping import PER_ROUTE, PER_ROUTE_MONTH, fill_grid, with_service_days
-from ridelens.operators.visits import with_bucket, with_year_month
+from ridelens.operators.visits import with_bucket, with_day_kind, with_year_month
 from ridelens.standards import ANNEX_OPENING_HOUR, ANNEX_ROLES, INBOUND, STOP_ROLES
 
 
@@ -177,6 +177,25 @@ def ridership_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def service_day_ridership(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per route and month of ``daily_ridership``: the figures of the service days, and the boardings of all others."""
+
+    def boardings_on(kind: str) -> Column:
+        return F.when(F.col("day_kind") == kind, F.col("boardings"))
+
+    return (
+        with_year_month(with_day_kind(daily, holidays))
+        .groupBy(*PER_ROUTE_MONTH)
+        .agg(
+            total(boardings_on("service")).alias("service_boardings"),
+            F.count(boardings_on("service")).alias("service_days"),
+            F.avg(boardings_on("service")).alias("daily_mean"),
+            *(total(boardings_on(kind)).alias(f"{kind}_boardings") for kind in ("weekend", "holiday")),
+            total("boardings").alias("total_boardings"),
+        )
+    )
+
+
 def ridership_trends(daily: DataFrame) -> DataFrame:
     """Each day of ``daily_ridership`` beside the summary of its month."""
     return with_year_month(daily).join(ridership_summary(daily), list(PER_ROUTE_MONTH)).drop("year_month")

@@ -1,33 +1,25 @@
-"""Find the days of a bus or a run that are too large to be put in order by one task.
+"""Find the days of a bus that are too large to be put in order by one task.
 
 Such a day is normally a few thousand pings. A stuck device, a file stored over and over, or a default
-bus or run number shared by much of the fleet can blow one up without limit.
+bus number shared by much of the fleet can blow one up without limit.
 """
 
-from typing import Literal
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from ridelens.operators.broadcasts import broadcast_if_small
+from ridelens.scratch import materialize
 
 # A healthy device writes at most one record a second, or 86,400 a day. One task easily takes a few times that.
 MAX_PINGS_SETTING = "spark.ridelens.maxPingsPerDay"
 DEFAULT_MAX_PINGS = 250_000
 
-# With more oversized days than a filter can name, all days are treated as oversized.
-_MAX_NAMED_DAYS = 1_000
 
+def oversized_days(pings: DataFrame) -> DataFrame | None:
+    """The ``bus_id`` and ``event_date`` of each oversized day, however many there are; None if there are none.
 
-def oversized_days(pings: DataFrame, of: Literal["bus_id", "run_id"]) -> Column | None:
-    """A condition that holds for all rows of the oversized days, and maybe others; None if there are none.
-
-    Runs one job that reads two columns and combines its counts before the shuffle.
+    Counting them reads two columns and combines its counts before the shuffle.
     """
     limit = int(pings.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
-    sizes = pings.groupBy(of, "event_date").count()
-    oversized = sizes.where(f"{of} IS NOT NULL AND count > {limit}").take(_MAX_NAMED_DAYS + 1)
-    if not oversized:
-        return None
-    if len(oversized) > _MAX_NAMED_DAYS:
-        return F.lit(True)
-    numbers, dates, _ = map(set, zip(*oversized))
-    return F.col(of).isin(numbers) & F.col("event_date").isin(dates)
+    sizes = pings.groupBy("bus_id", "event_date").count()
+    oversized = sizes.where(f"bus_id IS NOT NULL AND count > {limit}").drop("count")
+    return None if oversized.isEmpty() else broadcast_if_small(materialize(oversized))

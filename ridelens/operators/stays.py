@@ -21,7 +21,7 @@ _SLICE_BITS = 15
 
 
 def number_stays(
-    at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC, keep_repeats: bool = True
+    at_stops: DataFrame, oversized: DataFrame | None, gap_sec: int = VISIT_GAP_SEC, keep_repeats: bool = True
 ) -> list[DataFrame]:
     """Add ``visit_seq``: from 1 per route, bus and date, rising at a new stop or after a silent ``gap_sec``.
 
@@ -31,11 +31,11 @@ def number_stays(
     """
     if oversized is None:
         return [_number_within(at_stops, BUS_DAY, gap_sec)]
-    large = at_stops.where(oversized)
+    usual, large = (at_stops.join(oversized, oversized.columns, how) for how in ("left_anti", "left_semi"))
     numbered = _number_in_slices(large.distinct(), gap_sec)
     if keep_repeats:
         numbered = large.join(numbered.select(*_RECORD, "visit_seq").distinct(), _RECORD)
-    return [_number_within(at_stops.where(~oversized), BUS_DAY, gap_sec), numbered]
+    return [_number_within(usual, BUS_DAY, gap_sec), numbered]
 
 
 def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> DataFrame:

@@ -1,35 +1,46 @@
 """Trips: one pass of a run over the stops of one direction."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import percentiles
-from ridelens.functions.clock import hour_of, timestamp_at
-from ridelens.operators.shaping import PER_ROUTE, union_all
+from ridelens.functions.clock import HOUR, hour_of, slot_of, timestamp_at
+from ridelens.functions.literals import text_array
+from ridelens.operators.shaping import PER_ROUTE
 from ridelens.schemas import RUN_DAY, VISIT_KEY
 from ridelens.scratch import materialize
-from ridelens.standards import COMFORT_LOAD, HUB_ROLES, INBOUND, INBOUND_ROLES
+from ridelens.standards import COMFORT_LOAD, HUB_ROLES, INBOUND, INBOUND_ROLES, STOP_ROLES
 
 RUN_DIRECTION = (*RUN_DAY, "direction")
 TRIP_KEY = (*RUN_DIRECTION, "trip_no")
 _VISIT_ORDER = ("arrival", "stop_id", "bus_id", "visit_seq")
 _VISIT_FIELDS = (*_VISIT_ORDER, "boardings", "alightings", "stop_role")
 
+_PIECE_SEC = 2 * HOUR
+_BLOCK_VISITS = 256
+_BLOCK = (*RUN_DIRECTION, "piece", "block")
 
-def cut_trips(visits: DataFrame, oversized: Column | None = None) -> DataFrame:
+# A *state* is one number: the current trip's number times this, plus a bit for each stop that the trip has served.
+_STOP_SETS = 2 ** len(INBOUND_ROLES)
+
+
+def cut_trips(visits: DataFrame) -> DataFrame:
     """One row per trip, with its ``visits`` in order as an array. Stops without a direction are left out.
 
-    A trip ends just before a stop that it has already served. Pass the runs' ``oversized_days`` to keep
-    such days from ending up in one task; the result is the same.
+    A trip ends just before a stop that it has already served, so where it starts depends on all trips before it. But
+    all that the past hands on is one of sixteen sets of stops. So a run's day is cut into short blocks, each is worked
+    through for every set, and only these outcomes are chained. A day of any size is spread over tasks.
     """
-    directed = visits.dropna(subset="direction").select(*RUN_DIRECTION, *_VISIT_FIELDS)
-    if oversized is None:
-        return _cut_in_order(directed)
-    usual, large = _cut_in_order(directed.where(~oversized)), _cut_thinned(directed.where(oversized))
-    # Written out because Spark 4.1 can fail when it prunes the fields of an array's elements through a union.
-    return materialize(usual.unionByName(large))
+    blocks = materialize(_blocks(visits.dropna(subset="direction")))
+    states = _scan(_stop_bits(), F.col("entry"), _serve)
+    return (
+        blocks.join(_entry_states(blocks), list(_BLOCK))
+        .select(*RUN_DIRECTION, F.inline(F.arrays_zip("visits", states.alias("state"))))
+        .groupBy(*RUN_DIRECTION, F.expr(f"state div {_STOP_SETS}").alias("trip_no"))
+        .agg(F.sort_array(F.collect_list("visits")).alias("visits"))
+    )
 
 
 def trip_visits(trips: DataFrame) -> DataFrame:
@@ -79,68 +90,52 @@ def trip_completeness(summary: DataFrame, by: Sequence[str] = PER_ROUTE) -> Data
     )
 
 
-def _cut_in_order(visits: DataFrame) -> DataFrame:
-    """Where a trip starts depends on where the last one did: a fold, which no window expresses.
-
-    But the same stop twice in a row opens a trip whatever came before, so a run's day is first cut there
-    into stretches that are folded on their own. A stretch holds each stop at most once per second of the
-    day, which bounds its array however many buses share a run number.
-    """
-    in_order = Window.partitionBy(*RUN_DIRECTION).orderBy(*_VISIT_ORDER)
-    same_stop_again = F.lag("stop_id").over(in_order) == F.col("stop_id")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    trips = (
-        visits.withColumn("stretch", F.count_if(same_stop_again).over(so_far))
-        .groupBy(*RUN_DIRECTION, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct(*_VISIT_FIELDS))).alias("all"))
-        .withColumn("span", F.explode(_trip_spans(F.col("all.stop_id"))))
-        .select(*RUN_DIRECTION, "stretch", "span.start", F.slice("all", "span.start", "span.length").alias("visits"))
+def _blocks(visits: DataFrame) -> DataFrame:
+    """Consecutive ``visits`` of a run and direction, with the state in which they end for each set of stops served."""
+    place = F.row_number().over(Window.partitionBy(*RUN_DIRECTION, "piece").orderBy(*_VISIT_ORDER))
+    stop_sets = F.sequence(F.lit(0), F.lit(_STOP_SETS - 1)).cast("array<bigint>")
+    return (
+        visits.withColumn("piece", slot_of(F.col("arrival"), _PIECE_SEC))
+        .withColumn("block", F.floor(place / _BLOCK_VISITS))
+        .groupBy(*_BLOCK)
+        .agg(F.sort_array(F.collect_list(F.struct(*_VISIT_FIELDS))).alias("visits"))
+        .withColumn("exits", F.aggregate(_stop_bits(), stop_sets, _serve_each))
     )
-    trip_no = F.row_number().over(Window.partitionBy(*RUN_DIRECTION).orderBy("stretch", "start")) - 1
-    return trips.select(*RUN_DIRECTION, trip_no.cast("bigint").alias("trip_no"), "visits")
 
 
-def _cut_thinned(visits: DataFrame) -> DataFrame:
-    """Cut days of any size, putting at most two visits per stop and second through the fold.
+def _entry_states(blocks: DataFrame) -> DataFrame:
+    """The state in which each block is truly entered."""
 
-    Of the visits that reach one stop in the same second, all but the first and the last have that stop on
-    both sides, and so are trips of their own. They are set aside, and the numbering leaves room for them.
-    """
-    moment = [*RUN_DIRECTION, "arrival", "stop_id"]
-    tie = Window.partitionBy(*moment)
-    place = F.row_number().over(tie.orderBy("bus_id", "visit_seq"))
-    placed = materialize(visits.withColumns({"earlier": place - 1, "later": F.count("*").over(tie) - place}))
-    gaps = placed.where("later = 0 AND earlier > 1").selectExpr(*RUN_DIRECTION, *_VISIT_ORDER, "earlier - 1 AS gap")
-
-    room = F.zeroifnull(F.sum("gap").over(Window.partitionBy(*RUN_DIRECTION).orderBy("trip_no")))
-    folded = materialize(
-        _cut_in_order(placed.where("earlier = 0 OR later = 0"))
-        .withColumns({name: F.col("visits")[0][name] for name in _VISIT_ORDER})
-        .join(gaps, [*RUN_DIRECTION, *_VISIT_ORDER], "left")
-        .withColumn("trip_no", F.col("trip_no") + room)
-    )
-    set_aside = (
-        placed.where("earlier > 0 AND later > 0")
-        .join(folded.dropna(subset="gap").select(*moment, "trip_no"), moment)
-        .withColumns({"trip_no": F.col("trip_no") - F.col("later"), "visits": F.array(F.struct(*_VISIT_FIELDS))})
-    )
-    return union_all(trips.select(*TRIP_KEY, "visits") for trips in (folded, set_aside))
+    def pass_block(state: Column, exits: Column) -> Column:
+        served = state % _STOP_SETS
+        return state - served + exits[served.cast("int")]
+
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "block", "exits"))).alias("blocks")
+    entries = F.array_prepend(_scan(F.col("blocks.exits"), F.lit(0).cast("bigint"), pass_block), 0)
+    entered = F.arrays_zip("blocks.piece", "blocks.block", entries.alias("entry"))
+    return blocks.groupBy(*RUN_DIRECTION).agg(in_order).select(*RUN_DIRECTION, F.inline(entered))
 
 
-def _trip_spans(stops: Column) -> Column:
-    """Cut a non-empty array of stops into trips, each given as its ``start`` (from 1) and ``length``."""
+def _stop_bits() -> Column:
+    bits = [1 << place for roles in (INBOUND_ROLES, HUB_ROLES) for place in range(len(roles))]
+    by_role = F.map_from_arrays(text_array(STOP_ROLES), F.lit(bits))
+    return F.transform("visits", lambda visit: by_role[visit["stop_role"]])
 
-    def progress(finished: Column, start: Column, served: Column) -> Column:
-        return F.struct(finished.alias("finished"), start.alias("start"), served.alias("served"))
 
-    def finish_trip(state: Column) -> Column:
-        span = F.struct(state["start"].alias("start"), F.size(state["served"]).alias("length"))
-        return F.array_append(state["finished"], span)
+def _serve(state: Column, stop: Column) -> Column:
+    next_trip = state.bitwiseOR(_STOP_SETS - 1) + 1
+    return F.when(state.bitwiseAND(stop) == 0, state).otherwise(next_trip) + stop
 
-    def serve(state: Column, stop: Column) -> Column:
-        next_trip = progress(finish_trip(state), state["start"] + F.size(state["served"]), F.array(stop))
-        same_trip = progress(state["finished"], state["start"], F.array_append(state["served"], stop))
-        return F.when(F.array_contains(state["served"], stop), next_trip).otherwise(same_trip)
 
-    no_trips = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(stops, progress(no_trips, F.lit(1), F.array().cast("array<bigint>")), serve, finish_trip)
+def _serve_each(states: Column, stop: Column) -> Column:
+    return F.transform(states, lambda state: _serve(state, stop))
+
+
+def _scan(steps: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """The state after each of the steps."""
+    return F.aggregate(
+        steps,
+        F.array(start),
+        lambda states, step: F.array_append(states, advance(F.element_at(states, -1), step)),
+        lambda states: F.slice(states, 2, F.size(states) - 1),
+    )

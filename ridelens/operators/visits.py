@@ -40,10 +40,10 @@ def sessionize_pings(
     Pings between stops are dropped first, so a bus that leaves a stop and returns within the gap,
     with no other stop between, has stayed once.
     """
-    return union_all(number_stays(pings_at_stops(pings, network, radius), oversized_days(pings, "bus_id"), gap_sec))
+    return union_all(number_stays(pings_at_stops(pings, network, radius), oversized_days(pings), gap_sec))
 
 
-def consolidate(at_stops: DataFrame, oversized: Column | None, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
+def consolidate(at_stops: DataFrame, oversized: DataFrame | None, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
     """Reduce ``pings_at_stops`` to one row per stay and run, given the buses' ``oversized_days``.
 
     Door counters keep running during a halt, so a visit's count is the largest reading and not the
@@ -71,7 +71,7 @@ def stop_visits(
     pings: DataFrame, network: Network, radius: float = STOP_RADIUS, gap_sec: int = VISIT_GAP_SEC
 ) -> DataFrame:
     """The visit table. Numbering and consolidating share a single shuffle on route, bus and date."""
-    return consolidate(pings_at_stops(pings, network, radius), oversized_days(pings, "bus_id"), gap_sec)
+    return consolidate(pings_at_stops(pings, network, radius), oversized_days(pings), gap_sec)
 
 
 def labelled_visits(pings: DataFrame, network: Network) -> DataFrame:
@@ -130,6 +130,14 @@ def weekdays_only(rows: DataFrame) -> DataFrame:
     return rows.where(clock.is_weekday(F.col("event_date")))
 
 
+def with_day_kind(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``day_kind``, the first that applies of ``weekend``, ``holiday`` and ``service``."""
+    days_off = broadcast_lookup(holidays.select("holiday_date").distinct(), made_from=[holidays])
+    kind = F.when(~clock.is_weekday(F.col("event_date")), "weekend").when(F.isnotnull("holiday_date"), "holiday")
+    dated = rows.join(days_off, F.col("event_date") == F.col("holiday_date"), "left")
+    return dated.withColumn("day_kind", kind.otherwise("service")).drop("holiday_date")
+
+
 def service_days_only(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Monday to Friday without holidays."""
     days_off = holidays.select(F.col("holiday_date").alias("event_date"))

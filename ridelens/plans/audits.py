@@ -1,15 +1,48 @@
-"""Audits of the two steps that reduce rows: consolidating pings, and fusing the hub stops."""
+"""Audits of the steps that can lose or reduce rows: storing uploads, matching and consolidating pings, fusing stops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelens.locations import AnyPath
-from ridelens.operators import quality, sheets
+from ridelens.locations import AnyPath, Location
+from ridelens.months import Month
+from ridelens.operators import accounting, quality, sheets
 from ridelens.operators.network import Network
 from ridelens.operators.visits import sessionize_pings
+from ridelens.plans.ingest import parsed_records, storable_pings
 from ridelens.scratch import materialize, scratch_scope
+from ridelens.sources import archives
+from ridelens.sources.dated_table import dates_in
+from ridelens.sources.ping_store import PingStore
 from ridelens.sources.results import Results, publish
 
 
+@scratch_scope()
+def archive_store_audit(spark: SparkSession, year: int, source: AnyPath, store: AnyPath, output: AnyPath) -> Results:
+    """Publish for each upload whether the store holds its records of the year, and the months to ingest again."""
+    folder = Location(spark, source)
+    files = materialize(archives.list_uploads(folder))
+    parsed = parsed_records(archives.open_uploads(files, folder))
+    uploaded = storable_pings(parsed, year)
+    stored = PingStore(spark, store).read(map(Month.of, dates_in(uploaded)))
+    missing = materialize(accounting.missing_records(uploaded, stored))
+    tables = {
+        "files": accounting.archive_statuses(files, archives.unreadable(parsed), uploaded, missing),
+        "months_to_ingest": missing.groupBy("year_month").agg(F.sum("missing").alias("missing")),
+    }
+    return publish(tables, output)
+
+
+@scratch_scope()
+def ping_usage_audit(pings: DataFrame, network: Network, output: AnyPath) -> Results:
+    """Publish for each date how many pings went into visits and why the others did not, and the runs of no route."""
+    runs = materialize(accounting.run_days(pings))
+    tables = {
+        "ping_usage_counts": accounting.ping_usage_counts(pings, runs, network),
+        "unrouted_runs": accounting.unrouted_runs(runs, network.profiles),
+    }
+    return publish(tables, output)
+
+
 @scratch_scope()
 def consolidation_audit(pings: DataFrame, network: Network, output: AnyPath) -> Results:
     """Publish how far adding a visit's pings would overstate ridership, and the worst visits with their pings."""

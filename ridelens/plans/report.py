@@ -1,24 +1,29 @@
-"""The monthly service report: headways, capacity, travel times and total boardings for every route."""
+"""The monthly service report: headways, capacity, travel times and total boardings for every route.
+
+A year's reports are gathered into one dashboard per route.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.locations import AnyPath
-from ridelens.months import Month
+from ridelens.functions.clock import in_months
+from ridelens.locations import AnyPath, Location
+from ridelens.months import MONTH_ABBREVIATIONS, Month, full_year, months_of
 from ridelens.operators.capacity import capacity_report
 from ridelens.operators.demand import total_boardings
 from ridelens.operators.headway import headway_report
-from ridelens.operators.network import Network
+from ridelens.operators.network import Network, with_stop_roles
 from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.shaping import union_all
 from ridelens.operators.travel_time import leg_run_times, travel_time_report
-from ridelens.operators.visits import between_dates, shared_visits
+from ridelens.operators.visits import between_dates, stop_visits
 from ridelens.plans.ingest import ingest_month
-from ridelens.scratch import materialize_all
+from ridelens.scratch import materialize, materialize_all, scratch_folder, scratch_scope
+from ridelens.sources import report_files
 from ridelens.sources.ping_store import PingStore
-from ridelens.sources.report_files import write_report
 from ridelens.sources.results import Results
 from ridelens.standards import OVERLAP_DAYS
 
@@ -50,27 +55,63 @@ def close_month(
 
 def publish_report(pings: DataFrame, network: Network, month: Month, report_folder: AnyPath) -> DataFrame:
     """Write the month's files for each route with a visit, and return the same figures, one per row."""
-    visits = shared_visits(between_dates(pings, month.first_day, month.last_day), network)
-    sections = materialize_all(report_sections(visits))
-    write_report(sections, month, report_folder)
-    log.info("published the report of %s in %s", month, report_folder)
-    return union_all(_one_per_row(name, section) for name, section in sections.items())
+    visits = stop_visits(between_dates(pings, month.first_day, month.last_day), network)
+    return publish_from_visits(visits, network, [month], report_folder).drop("year_month")
+
+
+def publish_from_visits(
+    visits: DataFrame, network: Network, months: Sequence[Month], report_folder: AnyPath
+) -> DataFrame:
+    """As ``publish_report``, for several months in one pass, from visits such as those of the stored visit table."""
+    kept = scratch_folder(visits.sparkSession)
+    with scratch_scope():
+        chosen = visits.where(in_months(F.col("event_date"), months)).drop("dest")
+        sections = materialize_all(report_sections(materialize(with_stop_roles(chosen, network.profiles))), kept)
+    report_files.write_report(sections, months, report_folder)
+    log.info("published the report of %s in %s", ", ".join(map(str, months)), report_folder)
+    return union_all(report_files.one_per_row(name, section, "year_month") for name, section in sections.items())
 
 
 def report_sections(visits: DataFrame) -> Results:
-    """The four tables of one month's report, each with ``route``, ``band``, ``band_order`` and its metrics."""
+    """The four tables of the report, each with ``route``, ``year_month``, ``band``, ``band_order`` and its metrics."""
     merged = merge_stop_pairs(visits)
-    sections = {
+    return {
         "headway": headway_report(visits).drop("headways"),
         "capacity": capacity_report(merged),
         "travel_time": travel_time_report(leg_run_times(merged)),
         "total": total_boardings(visits).withColumns({"band": F.lit("all"), "band_order": F.lit(1)}),
     }
-    return {name: section.drop("year_month") for name, section in sections.items()}
 
 
-def _one_per_row(name: str, section: DataFrame) -> DataFrame:
-    metrics = section.drop("route", "band", "band_order").columns
-    return section.unpivot(["route", "band"], metrics, "metric", "value").select(
-        "route", F.lit(name).alias("section"), "band", "metric", F.col("value").cast("double")
-    )
+def yearly_dashboard(
+    spark: SparkSession, year: str, store: AnyPath, network: Network, report_folder: AnyPath
+) -> DataFrame:
+    """Publish all months of a stored year, given as two digits, and then its dashboards."""
+    pings = PingStore(spark, store).read(months_of(full_year(year)))
+    return publish_year(pings, network, full_year(year), report_folder)
+
+
+def publish_year(pings: DataFrame, network: Network, year: int, report_folder: AnyPath) -> DataFrame:
+    """Publish the twelve monthly reports of a year, then ``gather_dashboards``."""
+    months = months_of(year)
+    with scratch_scope():
+        visits = stop_visits(between_dates(pings, months[0].first_day, months[-1].last_day), network)
+        publish_from_visits(visits, network, months, report_folder)
+    return gather_dashboards(pings.sparkSession, year, report_folder)
+
+
+def gather_dashboards(spark: SparkSession, year: int, report_folder: AnyPath) -> DataFrame:
+    """Write and return each route's published months side by side, with the ``year_total`` of what is a count.
+
+    Only report files are read, so after one month is published again this changes its column and no other.
+    """
+    figures = report_files.read_figures(Location(spark, report_folder), months_of(year))
+    counts = [f"{name} {metric}" for name, section in report_files.SECTIONS.items() for metric in section.counts]
+    is_count, value = F.concat_ws(" ", "section", "metric").isin(counts), F.col("value")
+    by_month = [
+        F.max(F.when(F.col("month") == month, value)).alias(f"value_{month.lower()}") for month in MONTH_ABBREVIATIONS
+    ]
+    rows = figures.groupBy("route", "section", "band", "metric")
+    dashboard = materialize(rows.agg(*by_month, F.sum(F.when(is_count, value)).alias("year_total")))
+    report_files.write_dashboards(dashboard, year, report_folder)
+    return dashboard

@@ -26,6 +26,14 @@ def build_visits(
     DatedTable(spark, table, VISITS).replace(stop_visits(pings.read(months), network), days)
 
 
+def read_visits(spark: SparkSession, table: AnyPath, months: Sequence[Month]) -> DataFrame:
+    """The stored visits of some months, from which reports can start without reading any ping."""
+    visits = DatedTable(spark, table, VISITS)
+    if not visits.root.exists():
+        raise FileNotFoundError(f"there is no visit table at {table}")
+    return visits.read(month.first_day for month in months)
+
+
 def refresh_visits(
     spark: SparkSession, late_pings: DataFrame, store: AnyPath, network: Network, table: AnyPath
 ) -> DataFrame:

@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import demand, headway, service_review
-from ridelens.operators.hot_days import oversized_days
 from ridelens.operators.network import with_stop_names
 from ridelens.operators.shaping import PER_ROUTE_MONTH
 from ridelens.operators.trips import cut_trips
-from ridelens.operators.visits import shared_visits, weekdays_only, with_year_month
+from ridelens.operators.visits import service_days_only, shared_visits, weekdays_only, with_year_month
 from ridelens.plans import demand_studies
 from ridelens.queries.inputs import all_visits, plain_visits, telemetry, weekday_visits
 from ridelens.scratch import scratch_folder
@@ -27,7 +26,7 @@ def ridership_headway_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Whether busier hours get more frequent buses: correlation and trend line per month."""
     pings, network = telemetry(spark, folder)
     visits = with_year_month(shared_visits(weekdays_only(pings), network))
-    trips = cut_trips(visits, oversized_days(pings, "run_id"))
+    trips = cut_trips(visits)
     review = service_review.hourly_review(visits, trips, headway.headway_vs_target(visits, PER_ROUTE_MONTH))
     return service_review.ridership_headway_trend(review)
 
@@ -55,8 +54,13 @@ def daily_ridership(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridership_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekday boardings, days with service and the mean per day, for each route and month."""
-    return demand.ridership_summary(weekdays_only(daily_ridership(spark, folder)))
+    """Boardings, service days and the mean per day for each route and month, without weekends and holidays."""
+    return demand.ridership_summary(service_days_only(daily_ridership(spark, folder), Tables(spark, folder).holidays))
+
+
+def service_day_ridership(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's boardings on service days, beside those on weekends and holidays that make up the report's total."""
+    return demand.service_day_ridership(daily_ridership(spark, folder), Tables(spark, folder).holidays)
 
 
 def demand_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,8 @@ def all_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_visits(spark: SparkSession, folder: str) -> DataFrame:
-    return weekdays_only(all_visits(spark, folder))
+    pings, network = telemetry(spark, folder)
+    return labelled_visits(weekdays_only(pings), network)
 
 
 def merged_visits(spark: SparkSession, folder: str) -> DataFrame:

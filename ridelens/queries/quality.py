@@ -11,6 +11,11 @@ from ridelens.scratch import scratch_folder
 from ridelens.sources.tables import Tables
 
 
+def ping_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each date, how many stored pings are used in a visit, and why the others are not."""
+    return audits.ping_usage_audit(*telemetry(spark, folder), scratch_folder(spark))["ping_usage_counts"]
+
+
 def coverage_profile(spark: SparkSession, folder: str) -> DataFrame:
     """What the visit table covers for each route: rows, dates and missing values."""
     return quality.coverage_profile(plain_visits(spark, folder))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import bunching, regression, roadworks, spread
 from ridelens.operators.roadworks import RoadChange
-from ridelens.operators.visits import shared_visits
+from ridelens.operators.visits import between_dates, labelled_visits, shared_visits
 from ridelens.plans import roadworks_study
-from ridelens.queries.inputs import all_visits, telemetry
+from ridelens.queries.inputs import telemetry
 from ridelens.scratch import scratch_folder
 
 LANE_CLOSURE = RoadChange(start=date(2026, 2, 25), change=date(2026, 3, 26), end=date(2026, 4, 24))
@@ -23,7 +23,7 @@ def roadworks_impact_study(spark: SparkSession, folder: str, study: RoadChange =
 
 def segment_run_times(spark: SparkSession, folder: str, study: RoadChange = LANE_CLOSURE) -> DataFrame:
     """Single drives towards and away from the hub, before and after the change."""
-    return roadworks.segment_run_times(all_visits(spark, folder), study)
+    return roadworks.segment_run_times(_study_visits(spark, folder, study), study)
 
 
 def run_time_histogram(spark: SparkSession, folder: str, study: RoadChange = LANE_CLOSURE) -> DataFrame:
@@ -73,4 +73,9 @@ def hourly_headway_spread(spark: SparkSession, folder: str, study: RoadChange =
 
 
 def _hub_headways(spark: SparkSession, folder: str, study: RoadChange) -> DataFrame:
-    return roadworks.hub_headways(all_visits(spark, folder), study)
+    return roadworks.hub_headways(_study_visits(spark, folder, study), study)
+
+
+def _study_visits(spark: SparkSession, folder: str, study: RoadChange) -> DataFrame:
+    pings, network = telemetry(spark, folder)
+    return labelled_visits(between_dates(pings, study.start, study.end), network)

@@ -17,6 +17,11 @@ def monthly_report(spark: SparkSession, folder: str, month: Month = REPORT_MONTH
     return report.publish_report(*telemetry(spark, folder), month, scratch_folder(spark))
 
 
+def yearly_dashboard(spark: SparkSession, folder: str, year: int = REPORT_MONTH.year) -> DataFrame:
+    """Publish a year's reports, and set each route's months side by side with yearly totals."""
+    return report.publish_year(*telemetry(spark, folder), year, scratch_folder(spark))
+
+
 def headways(spark: SparkSession, folder: str) -> DataFrame:
     """The time since the previous bus, at each of a route's four reported stops."""
     gaps = headway.headways(all_visits(spark, folder))

@@ -4,6 +4,8 @@ Intermediate tables that several steps read are written here and not cached on e
 an executor costs nothing and later plans start from a plain Parquet scan with known statistics.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,13 +23,14 @@ _to_discard: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_folders",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session may use a temporary one until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="ridelens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -48,10 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """``materialize`` several tables side by side."""
+def materialize_all(tables: Mapping[str, DataFrame], folder: Location | None = None) -> dict[str, DataFrame]:
+    """``materialize`` several tables side by side. In a ``scratch_folder`` from outside a scope they outlive it."""
     spark = next(iter(tables.values())).sparkSession
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     write_side_by_side(tables, folder)
     return {name: spark.read.schema(table.schema).parquet(str(folder / name)) for name, table in tables.items()}
 

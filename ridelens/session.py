@@ -10,9 +10,11 @@ SETTINGS = {
     # A study generates a few hundred classes, many of them alike. Keep them, and let equal stages share one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Spark removes a checkpoint's files once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def session_builder(app_name: str = "ridelens") -> SparkSession.Builder:
-    """A builder with settings that only save time. The library gives the same results in any session."""
+    """A builder with settings that only save time and space. The results are the same in any session."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)

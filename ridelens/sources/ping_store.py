@@ -1,7 +1,7 @@
 """The store of cleaned pings, by year and month and in time order."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +12,7 @@ from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.operators.copies import keep_last_copies, not_yet_stored
-from ridelens.schemas import PING_ORIGIN, PINGS
+from ridelens.schemas import LONG, PING_ORIGIN, PINGS, TEXT, schema
 from ridelens.sources.dated_table import DatedTable, dates_in
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,13 @@ class MergeCounts:
         return self.rows_before + self.rows_incoming - self.rows_saved
 
 
+def merge_report(spark: SparkSession, counts: Mapping[Month, MergeCounts]) -> DataFrame:
+    """The result of a merge as a table with a row per ``year_month``."""
+    names = ("rows_before", "rows_incoming", "duplicates_removed", "rows_saved", "rows_new")
+    rows = [(str(month), *(getattr(merged, name) for name in names)) for month, merged in counts.items()]
+    return spark.createDataFrame(rows, schema(year_month=TEXT, **dict.fromkeys(names, LONG)))
+
+
 # What each row of ``keep_last_copies`` adds to the counts.
 _COUNTED = {
     "rows_before": "earlier_copies",

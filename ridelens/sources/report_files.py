@@ -1,49 +1,139 @@
-"""The monthly report as small files for a spreadsheet: ``<folder>/2026/MAR/route=HX/1-Headway-MAR-2026.csv``."""
+"""Reports as small files for a spreadsheet, such as ``<folder>/2026/MAR/route=HX/1-Headway-MAR-2026.csv``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens import standards
+from ridelens.functions.bands import Band
+from ridelens.functions.literals import text_array
 from ridelens.locations import AnyPath, Location, OwnFolder
-from ridelens.months import Month
+from ridelens.months import MONTH_ABBREVIATIONS, Month
+from ridelens.operators.shaping import union_all
 from ridelens.sources import safe_folder
 
-TABLE_FILES = {"headway": "1-Headway", "capacity": "2-Capacity", "travel_time": "3-TravelTime"}
-TOTAL_FILE = "TotalBoardings"
 
+@dataclass(frozen=True)
+class Section:
+    """A part of the monthly report: the start of its file's name, its bands, its metrics and those that are counts."""
 
-def write_report(sections: Mapping[str, DataFrame], month: Month, folder: AnyPath) -> None:
-    """Write every route's four files, in place of all that the month had before.
+    file: str
+    bands: Sequence[Band]
+    metrics: Sequence[str]
+    counts: Sequence[str] = ()
 
-    Each section has ``route``, ``band``, ``band_order`` and its metrics. ``total`` has a row for every route.
+
+_LOADS = ("loops", *(band.label for band in standards.REPORT_LOAD_CLASSES))
+TABLES = {
+    "headway": Section("1-Headway", standards.HEADWAY_BANDS, ("met", "p50", "p75", "p90")),
+    "capacity": Section("2-Capacity", standards.CAPACITY_BANDS, _LOADS, _LOADS),
+    "travel_time": Section(
+        "3-TravelTime", standards.TRAVEL_TIME_BANDS, ("loops", "inbound_min", "outbound_min"), ["loops"]
+    ),
+}
+TOTAL = Section("TotalBoardings", [Band("all", None, None)], ["boardings"], ["boardings"])
+SECTIONS = {**TABLES, "total": TOTAL}
+
+# What Spark calls the folder of an empty route code.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_report(sections: Mapping[str, DataFrame], months: Iterable[Month], folder: AnyPath) -> None:
+    """Write the four files of every route and month, in place of all that the months had before.
+
+    Each section has ``route``, ``year_month``, ``band``, ``band_order`` and its metrics. ``total`` has a row for every
+    route and month.
     """
-    suffix = f"{month.abbreviation}-{month.year}"
+    year = F.substring_index("year_month", "-", 1)
+    month = F.element_at(text_array(MONTH_ABBREVIATIONS), F.substring_index("year_month", "-", -1).cast("int"))
+
+    def path(file: str, suffix: str) -> Column:
+        return F.format_string(f"%1$s %2$s {file}-%2$s-%1$s.{suffix}", year, month)
+
     totals = sections["total"]
-    sentence = F.format_string(f"Total boardings of {month.abbreviation} {month.year}: %d passengers", "boardings")
-    lines = _lines(totals, f"{TOTAL_FILE}-{suffix}.txt", F.lit(0), sentence)
-    for name, stem in TABLE_FILES.items():
-        file, columns = f"{stem}-{suffix}.csv", sections[name].drop("route", "band_order").columns
-        headers = _lines(totals, file, F.lit(0), F.lit(",".join(columns)))
-        records = _lines(sections[name], file, F.col("band_order"), F.to_csv(F.struct(*columns)))
-        lines = lines.union(headers).union(records)
+    sentence = F.format_string("Total boardings of %s %s: %d passengers", month, year, "boardings")
+    lines = [_lines(totals, path(TOTAL.file, "txt"), F.lit(0), sentence)]
+    for name, table in TABLES.items():
+        columns = ["band", *table.metrics]
+        lines.append(_csv_lines(totals, sections[name], path(table.file, "csv"), F.col("band_order"), columns))
+    _replace(union_all(lines), folder, [_month_folder(month) for month in months])
+
+
+def read_figures(folder: Location, months: Iterable[Month]) -> DataFrame:
+    """The published values of the months, one per ``route``, ``month``, ``section``, ``band`` and ``metric``."""
+    safe_folder.require_complete(folder)
+    published = [folder / _month_folder(month) for month in months]
+    paths = [f"{month}/route=*" for month in published if month.exists()]
+    tables = {
+        name: folder.spark.read.csv(
+            paths, _layout(table), header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter=f"{table.file}-*"
+        )
+        for name, table in TABLES.items()
+    }
+    sentences = folder.spark.read.text(paths, pathGlobFilter=f"{TOTAL.file}-*")
+    boardings = F.regexp_extract("value", ": (-?[0-9]+) passengers$", 1).cast("double")
+    tables["total"] = sentences.select(F.lit("all").alias("band"), boardings.alias("boardings"), "_metadata")
+    # A route is escaped once in its folder's name and once more in the file's URI. Neither writes a space as a plus.
+    escaped = F.regexp_extract(F.col("_metadata.file_path"), "/route=([^/]*)/[^/]*$", 1)
+    route = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
+    places = {
+        "route": F.replace(route, F.lit(_NO_NAME)),
+        "month": F.regexp_extract(F.col("_metadata.file_name"), "-([A-Z]{3})-", 1),
+    }
+    return union_all(one_per_row(name, table.withColumns(places), "month") for name, table in tables.items())
+
+
+def one_per_row(name: str, section: DataFrame, *keys: str) -> DataFrame:
+    """A section's figures as ``route``, any further keys, ``section``, ``band``, ``metric`` and ``value``."""
+    return section.unpivot(["route", *keys, "band"], list(SECTIONS[name].metrics), "metric", "value").select(
+        "route", *keys, F.lit(name).alias("section"), "band", "metric", F.col("value").cast("double")
+    )
+
+
+def write_dashboards(dashboard: DataFrame, year: int, folder: AnyPath) -> None:
+    """Write ``<year>/dashboard/route=HX/Dashboard-<year>.csv`` for every route, by section and in band order."""
+    rows = [
+        f"{name} {band.label} {metric}"
+        for name, section in SECTIONS.items()
+        for band in section.bands
+        for metric in section.metrics
+    ]
+    place = F.array_position(text_array(rows), F.concat_ws(" ", "section", "band", "metric"))
+    routes, path = dashboard.where("section = 'total'"), F.lit(f"{year} dashboard Dashboard-{year}.csv")
+    lines = _csv_lines(routes, dashboard, path, place, dashboard.drop("route").columns)
+    _replace(lines, folder, [f"{year}/dashboard"])
+
+
+def _month_folder(month: Month) -> str:
+    return f"{month.year}/{month.abbreviation}"
+
+
+def _layout(table: Section) -> str:
+    return ", ".join(["band string", *(f"{metric} double" for metric in table.metrics)])
+
 
-    change = safe_folder.begin_change(Location(totals.sparkSession, folder))
-    month_folder = f"{month.year}/{month.abbreviation}"
-    _write_named_files(lines, OwnFolder(change.folder), change.staged / month_folder)
-    change.commit([month_folder])
+def _csv_lines(files: DataFrame, rows: DataFrame, path: Column, place: Column, columns: Sequence[str]) -> DataFrame:
+    headers = _lines(files, path, F.lit(0), F.lit(",".join(columns)))
+    return headers.union(_lines(rows, path, place, F.to_csv(F.struct(*columns))))
 
 
-def _lines(rows: DataFrame, file: str, place: Column, text: Column) -> DataFrame:
-    return rows.select("route", F.lit(file).alias("file"), place.alias("place"), text.alias("text"))
+def _lines(rows: DataFrame, path: Column, place: Column, text: Column) -> DataFrame:
+    """``path`` names the folders above the route's and then the file, with spaces between them."""
+    return rows.select("route", path.alias("path"), place.alias("place"), text.alias("text"))
 
 
-def _write_named_files(lines: DataFrame, parts: OwnFolder, target: Location) -> None:
-    """Executors write a part file per route and file name; Spark cannot name them, so they are renamed."""
+def _replace(lines: DataFrame, folder: AnyPath, parts: list[str]) -> None:
+    """Executors write a part file per route and path; Spark cannot name them, so they are renamed."""
+    change = safe_folder.begin_change(Location(lines.sparkSession, folder))
+    unnamed = OwnFolder(change.folder)
     by_route = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "route")
-    in_order = by_route.sortWithinPartitions("route", "file", "place").drop("place")
-    in_order.write.partitionBy("route", "file").text(str(parts.location))
-    for part in parts.location.entries(depth=3):
-        route, file, _ = part.split("/")
-        (parts.location / part).move_to(target / route / file.removeprefix("file="))
-    parts.discard()
+    in_order = by_route.sortWithinPartitions("route", "path", "place").drop("place")
+    in_order.write.partitionBy("route", "path").text(str(unnamed.location))
+    for written in unnamed.location.entries(depth=3):
+        route, path, _ = written.split("/")
+        *above, file = path.removeprefix("path=").split()
+        (unnamed.location / written).move_to(change.staged / "/".join([*above, route, file]))
+    unnamed.discard()
+    change.commit(parts)

@@ -102,4 +102,4 @@ def _at_stops(pings: DataFrame, network: Network) -> DataFrame:
 
 
 def _visits(at_stops: DataFrame) -> DataFrame:
-    return consolidate(at_stops, oversized_days(at_stops, "bus_id"))
+    return consolidate(at_stops, oversized_days(at_stops))

@@ -1,5 +1,6 @@
 """The ways of splitting large groups must give what the plain, sequential way gives."""
 
+import itertools
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from ridelens import schemas
 from ridelens.operators import broadcasts, hot_days, trips
 from ridelens.operators.components import with_component
 from ridelens.operators.matching import match_stops
+from ridelens.operators.network import with_stop_roles
 from ridelens.operators.sequences import with_close_neighbours, with_neighbours
 from ridelens.operators.stop_upkeep import overlapping_stop_groups
 from ridelens.operators.visits import sessionize_pings, stop_visits
@@ -20,16 +22,31 @@ from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 
 @pytest.mark.parametrize("operator", [sessionize_pings, stop_visits])
-@pytest.mark.parametrize("named_days", [0, 1000], ids=["all days sliced", "some days sliced"])
-def test_sliced_bus_days_are_numbered_like_whole_ones(awkward_tables, setting, monkeypatch, operator, named_days):
+@pytest.mark.parametrize("limit", [0, 150], ids=["all days sliced", "some days sliced"])
+def test_sliced_bus_days_are_numbered_like_whole_ones(awkward_tables, setting, operator, limit):
     whole = operator(awkward_tables.pings, awkward_tables.network)
-    monkeypatch.setattr(hot_days, "_MAX_NAMED_DAYS", named_days)
-    setting(hot_days.MAX_PINGS_SETTING, 150)
+    setting(hot_days.MAX_PINGS_SETTING, limit)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert hot_days.oversized_days(awkward_tables.pings, "bus_id") is not None
+    assert hot_days.oversized_days(awkward_tables.pings) is not None
     assert_same_rows(operator(awkward_tables.pings, awkward_tables.network).select(*whole.columns), whole)
 
 
+def test_exactly_the_oversized_days_are_named_however_many(spark, setting):
+    setting(hot_days.MAX_PINGS_SETTING, 1)
+    days = spark.range(4000).selectExpr("id % 61 AS bus_id", "date_from_unix_date(int(id div 61)) AS event_date", "id")
+    doubled = days.where("id % 2 = 0")
+    assert_same_rows(hot_days.oversized_days(days.union(doubled)), doubled.drop("id"))
+
+
+def test_stays_are_numbered_across_the_end_of_a_full_slice(spark, network, setting):
+    setting(hot_days.MAX_PINGS_SETTING, 10)
+    setting("spark.sql.shuffle.partitions", 1)
+    lengths = [2**15 - 5, 10, 2**15 - 5, 7]
+    stays = [ping(stop, 500, boardings=n) for stop, last in zip([LOT, TERMINAL] * 2, lengths) for n in range(last)]
+    result = stop_visits(pings(spark, *stays), network)
+    assert values(result, "visit_seq", "boardings") == [(stay + 1, last - 1) for stay, last in enumerate(lengths)]
+
+
 def test_one_stay_may_span_many_slices(spark, network, setting):
     setting(hot_days.MAX_PINGS_SETTING, 10)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -73,29 +90,47 @@ def test_close_neighbours_are_true_and_missing_only_beyond_reach(sequence, piece
             assert reported == true or (reported is None and abs(true.at - row.at) > 5)
 
 
-@pytest.mark.parametrize("steps", [(0, 1, 2, 3), (1, 1, 1, 2)], ids=["many stretches", "one long stretch"])
-def test_trips_of_a_very_long_run_day(spark, steps):
-    chance, stops = random.Random(3), [1]
-    while len(stops) < 20_000:
-        stops.append((stops[-1] + chance.choice(steps) - 1) % 4 + 1)
-    expected, served, trip_no = [], set(), 0
+def plain_trip_numbers(stops):
+    served, trip_no = set(), 0
     for stop in stops:
         if stop in served:
             served, trip_no = set(), trip_no + 1
         served.add(stop)
-        expected.append(trip_no)
+        yield trip_no
+
+
+@pytest.mark.parametrize("steps", [(0, 1, 2, 3), (1, 1, 1, 2)], ids=["stops repeat", "no stop follows itself"])
+def test_trips_of_a_very_long_run_day(spark, steps):
+    chance, stops = random.Random(3), [1]
+    while len(stops) < 20_000:
+        stops.append((stops[-1] + chance.choice(steps) - 1) % 4 + 1)
     cut = trips.cut_trips(visits(spark, *(visit(stop, second) for second, stop in enumerate(stops))))
-    assert values(trips.trip_visits(cut), "trip_no", by=["arrival"]) == expected
+    assert values(trips.trip_visits(cut), "trip_no", by=["arrival"]) == list(plain_trip_numbers(stops))
+
+
+def test_a_run_that_serves_four_stops_every_second_all_day(spark, network):
+    """It starts at the second stop, so every trip straddles two seconds and some straddle two tasks."""
+    places = "id AS visit_seq", "id % 4 + 1 AS stop_id", "int(id div 4) AS arrival"
+    day = visits(spark, visit(LOT, 0)).select(*schemas.VISITS.names).drop("visit_seq", "stop_id", "arrival")
+    cycling = with_stop_roles(spark.range(1, 340_001).selectExpr(*places).crossJoin(day), network.profiles)
+    cut = trips.trip_visits(trips.cut_trips(cycling)).select("visit_seq", "stop_id", "trip_no").toArrow()
+    in_order = cut.sort_by("visit_seq").to_pydict()
+    assert len(cut) == 340_000
+    assert in_order["trip_no"] == list(plain_trip_numbers(in_order["stop_id"]))
 
 
-def test_thinned_run_days_are_cut_like_whole_ones(spark):
+def test_buses_that_share_a_run_and_a_second(spark, monkeypatch):
+    monkeypatch.setattr(trips, "_BLOCK_VISITS", 3)
     chance = random.Random(5)
     crowd = [
-        visit(chance.randint(1, 6), chance.randrange(60), bus_id=chance.randrange(9), run_id=chance.choice((101, 102)))
-        for _ in range(1500)
+        visit(chance.randint(1, 6), 7170 + chance.randrange(60), bus_id=chance.randrange(9), run_id=101 + number % 2)
+        for number in range(1500)
     ]
-    shared_runs = visits(spark, *crowd)
-    assert_same_rows(trips.cut_trips(shared_runs, oversized=F.col("run_id") == 101), trips.cut_trips(shared_runs))
+    cut = trips.trip_visits(trips.cut_trips(visits(spark, *crowd)))
+    rows = cut.orderBy("run_id", "direction", "arrival", "stop_id", "bus_id", "visit_seq").collect()
+    runs = [list(run) for _, run in itertools.groupby(rows, lambda row: (row.run_id, row.direction))]
+    assert len(rows) == len(crowd)
+    assert [row.trip_no for row in rows] == [n for run in runs for n in plain_trip_numbers(row.stop_id for row in run)]
 
 
 @pytest.mark.parametrize("name", ["trip_pair_loads", "travel_time_report", "worst_consolidations"])

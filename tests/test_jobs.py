@@ -4,14 +4,20 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens import cli
 from ridelens.functions.clock import at
+from ridelens.locations import Location
 from ridelens.months import Month
+from ridelens.operators.network import Network
 from ridelens.plans import demand_studies, report
 from ridelens.queries.definitions import definition
+from ridelens.schemas import VISITS
+from ridelens.scratch import shared_folder
+from ridelens.sources.dated_table import DatedTable
 from ridelens.sources.ping_store import PingStore
-from tests.builders import HUB_A, LOT, TERMINAL, device_archive, ping, pings, raw_record, values
+from tests.builders import HUB_A, LOT, TERMINAL, device_archive, ping, pings, raw_record, table, values, visit
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 APRIL = date(2026, 4, 6)
@@ -59,6 +65,54 @@ def test_a_rerun_replaces_only_its_own_month(spark, network, tmp_path):
     assert (march / "3-TravelTime-MAR-2026.csv").read_text().splitlines()[1:] == ["7-10a,1,5.0,4.0", "10a-4p,1,6.0,7.0"]
 
 
+def test_a_month_published_again_changes_only_its_column_of_the_dashboard(spark, network, tmp_path):
+    odd_code = F.lit("R+1 %41/é")
+    routes = (rows.withColumn("route", odd_code) for rows in (network.profiles, network.patterns))
+    renamed = Network(*routes, network.inventory)
+    PingStore(spark, tmp_path / "store").merge(
+        pings(spark, ping(LOT, at(8), boardings=5), ping(LOT, at(8), boardings=7, event_date=APRIL))
+    )
+    columns = "route", "value_feb", "value_mar", "value_apr", "year_total"
+    dashboard = report.yearly_dashboard(spark, "26", tmp_path / "store", renamed, tmp_path)
+    assert values(dashboard.where("section = 'total'"), *columns) == [("R+1 %41/é", None, 5, 7, 12)]
+    pytest.raises(ValueError, report.yearly_dashboard, spark, "2026", tmp_path / "store", renamed, tmp_path)
+
+    report.publish_report(pings(spark, ping(LOT, at(8), boardings=6)), renamed, Month(2026, 3), tmp_path)
+    cli.main(f"dashboard --year 26 --gather-only --tables {tmp_path} --output {tmp_path}".split())
+    (file,) = tmp_path.glob("2026/dashboard/route=*/Dashboard-2026.csv")
+    lines = file.read_text().splitlines()
+    assert [line.rstrip(",") for line in lines[1:6:4]] == ["headway,5-6a,met", "headway,6-7a,met"]
+    assert lines[-1] == "total,all,boardings,,,6.0,7.0,,,,,,,,,13.0"
+    assert report.gather_dashboards(spark, 2025, tmp_path).isEmpty()
+
+
+def test_a_report_can_start_from_the_stored_visits_and_keeps_only_its_figures(spark, run, network, tmp_path):
+    stored = table(spark, VISITS, [visit(LOT, at(8), visit_seq=1, boardings=4)])
+    DatedTable(spark, tmp_path / "visits", VISITS).append(stored)
+    run(f"report --year 26 --month 03 --visits {tmp_path}/visits")
+    assert (tmp_path / "2026/MAR/route=R/TotalBoardings-MAR-2026.txt").read_text().endswith(": 4 passengers\n")
+
+    scratch = Location(spark, shared_folder(spark))
+    before = set(scratch.entries())
+    report.publish_from_visits(stored, network, [Month(2026, 3)], tmp_path)
+    (kept,) = set(scratch.entries()) - before
+    assert (scratch / kept).entries() == ["capacity", "headway", "total", "travel_time"]
+
+
+def test_the_store_audit_names_what_each_upload_still_lacks(spark, tmp_path):
+    stored, lost = raw_record("260430235900"), raw_record("260501000100")
+    (tmp_path / "stored260430.txt.zip").write_bytes(device_archive(stored))
+    cli.main(f"ingest --year 26 --month 04 --source {tmp_path} --store {tmp_path}/store".split())
+    for status, records in {"partial": [stored, lost, lost], "absent": [lost], "no_rows": [raw_record("x")]}.items():
+        (tmp_path / f"{status}260430.txt.zip").write_bytes(device_archive(*records))
+    (tmp_path / "unreadable260430.txt.zip").touch()
+    cli.main(f"audit-store --year 26 --source {tmp_path} --store {tmp_path}/store --output {tmp_path}/audit".split())
+    counts = {"stored": (1, 0), "partial": (3, 2), "absent": (1, 1), "no_rows": (0, 0), "unreadable": (None, None)}
+    expected = [(f"{status}260430.txt.zip", date(2026, 4, 30), *counts[status], status) for status in counts]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/audit/files"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/audit/months_to_ingest"), [("2026-05", 3)])
+
+
 @pytest.mark.parametrize(
     ("line", "defined", "others"),
     [
@@ -68,6 +122,7 @@ def test_a_rerun_replaces_only_its_own_month(spark, network, tmp_path):
         ("study morning-crowding", ["lot_boardings"], []),
         ("study annex-load", ["top_runs", "top_run_breakdown", "top_loads"], []),
         ("study consolidation", ["worst_consolidations"], []),
+        ("study ping-usage", ["ping_usage_counts"], ["unrouted_runs"]),
         ("peak-hours --start 2026-03-02 --end 2026-04-17", [], ["sample"]),
         ("ridership", [], ["monthly"]),
         (

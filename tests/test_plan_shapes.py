@@ -1,8 +1,10 @@
 """Properties of the physical plans that the library's behaviour at scale rests on."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridelens.operators.cleaning import clean_pings, dated_in
 from ridelens.queries.catalog import QUERIES
@@ -10,8 +12,16 @@ from ridelens.queries.catalog import QUERIES
 
 @pytest.fixture
 def plan_of(spark, sample_folder, setting):
+    """A function that gives a query's plan, followed by those of the tables that it wrote on the way."""
     setting("spark.sql.maxMetadataStringLength", 10_000)
-    return lambda name: QUERIES[name](spark, str(sample_folder))._jdf.queryExecution().executedPlan().toString()
+
+    def plans(name: str) -> str:
+        with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+            result = QUERIES[name](spark, str(sample_folder))
+        steps = [result, *(call.args[0]._df for call in write.call_args_list)]
+        return "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+
+    return plans
 
 
 def ping_scans(plan: str) -> list[str]:
@@ -44,7 +54,10 @@ def test_pings_are_scanned_once_and_work_stays_parallel_in_the_jvm(plan_of, name
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas|Arrow", plan)
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("match_stops", 0), ("stop_visits", 1)])
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("match_stops", 0), ("stop_visits", 1), ("headway_report", 5), ("capacity_report", 4), ("travel_time_report", 5)],
+)
 def test_shuffles_of_pings(plan_of, name, shuffles):
     above_scan = plan_of(name).partition("/pings.parquet")[0]
     assert above_scan.count("Exchange hashpartitioning") == shuffles
