@@ -52,13 +52,20 @@ def fit(
     labels: np.ndarray,
     allowed: np.ndarray,
     feature_count: int,
-    epochs: int = 60,
+    epochs: int = 50,
     learning_rate: float = 0.6,
     l2: float = 0.02,
+    min_count: int = 3,
 ) -> Crf:
-    """Maximise the penalised conditional likelihood with AdaGrad. ``allowed`` marks the possible transitions."""
+    """Maximise the penalised conditional likelihood with AdaGrad. ``allowed`` marks the possible transitions.
+
+    Features seen fewer than ``min_count`` times stay unknown: they would only let the model learn examples by heart.
+    """
     order, steps = _step_layout(offsets)
-    known, numbers = np.unique(features[order], return_inverse=True)
+    known = np.flatnonzero(np.bincount(features.ravel()) >= min_count)
+    rows = np.full(feature_count, len(known), np.int32)
+    rows[known] = np.arange(len(known))
+    numbers = rows[features[order]].astype(np.int64)
     previous = np.roll(labels, 1)
     previous[offsets[:-1][np.diff(offsets) > 0]] = len(allowed) - 1
     seen_transitions = np.zeros(allowed.shape)
@@ -72,13 +79,11 @@ def fit(
         expected_labels, expected_transitions = _marginals(_summed_rows(weights, numbers), transitions + barred, steps)
         errors = (np.repeat(error, numbers.shape[1]) for error in (seen_labels - expected_labels).T)
         by_feature = np.transpose([np.bincount(numbers.ravel(), error, len(weights)) for error in errors])
+        by_feature[-1] = 0
         gradients = [by_feature - l2 * weights, seen_transitions - expected_transitions - l2 * transitions]
         for parameters, square, gradient in zip([weights, transitions], squares, gradients):
             square += gradient**2
             parameters += learning_rate * gradient / np.sqrt(square)
-
-    rows = np.full(feature_count, len(known), np.int32)
-    rows[known] = np.arange(len(known))
     return Crf(rows, weights.astype(np.float32), (transitions + barred).astype(np.float32))
 
 

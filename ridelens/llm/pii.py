@@ -5,6 +5,7 @@ reveal: names, addresses, secrets, identity numbers and the like. E-mail and IP
 international phone numbers can be checked, so patterns find them, and their spans always stand.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm import crf
 from ridelens.llm.arrays import Ragged, ranges, struct_array
-from ridelens.llm.batches import text_udf
+from ridelens.llm.batches import CHUNK_BYTES, text_udf
 from ridelens.llm.corpus import with_fields
 from ridelens.llm.pii_patterns import pattern_spans
 from ridelens.llm.word_shapes import FEATURE_COUNT, features, tokenize
@@ -23,6 +24,9 @@ from ridelens.llm.word_shapes import FEATURE_COUNT, features, tokenize
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _FOUND = "struct<spans: array<struct<kind: string, start: long, end: long, by_pattern: boolean>>, redacted: string>"
 
+# No chunk of several texts is larger, so only a very long text is decoded in several stretches.
+_STRETCH_BYTES = CHUNK_BYTES
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -34,18 +38,21 @@ class Tagger:
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """For each text, the kind, start and end of its tagged spans, in code points."""
         data = Ragged.of_bytes(texts)
-        tokens = tokenize(data)
-        labels = self.model.decode(features(data.values, tokens), tokens.lines)
-        first = np.flatnonzero(labels % 2 == 1)
-        continued = np.append(labels[1:], 0)
-        last = np.flatnonzero((labels > 0) & ((continued == 0) | (continued % 2 == 1)))
-        rows = data.row_at(tokens.starts[first])
-        starts, ends = (_code_points(data, rows, at).tolist() for at in (tokens.starts[first], tokens.ends[last]))
-        spans = [[] for _ in range(len(data))]
-        for row, label, start, end in zip(rows, labels[first], starts, ends):
-            spans[row].append((self.kinds[label // 2], start, end))
+        labels, starts, ends = np.hstack([self._decode(data, low, high) for low, high in _stretches(data)])
+        rows, spans = data.row_at(starts), [[] for _ in range(len(data))]
+        for row, label, start, end in zip(rows, labels, *(_code_points(data, rows, at) for at in (starts, ends))):
+            spans[row].append((self.kinds[label // 2], int(start), int(end)))
         return spans
 
+    def _decode(self, texts: Ragged, low: int, high: int) -> np.ndarray:
+        """The first label, the start and the end in bytes of each span within a stretch of the texts."""
+        stretch = Ragged(texts.values[low:high], texts.offsets.clip(low, high) - low)
+        tokens = tokenize(stretch)
+        labels = self.model.decode(features(stretch.values, tokens), tokens.lines)
+        begins, following = labels % 2 == 1, np.append(labels, 0)[1:]
+        ends = (labels > 0) & ((following == 0) | (following % 2 == 1))
+        return np.array([labels[begins], low + tokens.starts[begins], low + tokens.ends[ends]])
+
 
 def train(labelled: DataFrame, max_examples: int = 20_000) -> Tagger:
     """Fit a tagger to short texts with their ``spans`` (``kind``, ``start``, ``end``, in code points).
@@ -97,6 +104,17 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return with_fields(docs, text_udf(find, _FOUND)(F.col("text").cast("string")))
 
 
+def _stretches(texts: Ragged) -> Iterator[tuple[int, int]]:
+    """Bounded stretches of the bytes. They end at line breaks, and only within an endless line at a space."""
+    low = 0
+    while len(texts.values) - low > _STRETCH_BYTES:
+        ahead = texts.values[low : low + _STRETCH_BYTES].tobytes()
+        high = low + (ahead.rfind(b"\n") + 1 or ahead.rfind(b" ") + 1 or len(ahead))
+        yield low, high
+        low = high
+    yield low, len(texts.values)
+
+
 def _allowed(kinds: int) -> np.ndarray:
     """A span can only be continued after it has begun."""
     allowed = np.ones((2 * kinds + 2, 2 * kinds + 1), bool)

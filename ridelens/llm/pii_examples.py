@@ -68,7 +68,15 @@ OTHER_FORMS = (
     "+# ### ###",
     "https://{word}.example.org/{word}/{key}",
     "{word} {hex}",
+    "{word} {key}",
+    '{word} = "{key}"',
     "{word} = {number}",
+    "{word} = {code}",
+    "{code} {code}",
+    "{code} {number} {code}",
+    '{word}.{word}("{word}", "{number}{word}")',
+    '"{word}": "{code}"',
+    "- {Word} {number}",
     '{word} = "{word}"',
     "{Word} {Word}",
     "{Word} {Word} {Word}, {Word} #.#.",
@@ -78,6 +86,9 @@ OTHER_FORMS = (
     "{number} {word} {street}",
     "{copula} {Word} {Word}",
     "{copula} {Word}",
+    "{word} {copula} ####-##-##",
+    "{word} {copula} ##/##/####",
+    "{word} {copula} ##.##.####",
     "{word} at {word} {word}",
     "{cue} {word}",
     "{cue} {copula} {word}",
@@ -88,7 +99,7 @@ OTHER_FORMS = (
 _BETWEEN_WORDS = [" "] * 12 + [" | ", "!! ", "*** ", "%%% ", ", ", "  "]
 
 
-def labelled_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
     """Lines of nonsense with a few forms in each: ``text``, and its ``spans`` in code points."""
     draw = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_example(draw) for _ in range(count)]), LABELLED)
@@ -105,7 +116,7 @@ def _example(draw: random.Random) -> dict:
 
     parts = prose()
     for _ in range(draw.choice([1, 1, 2])):
-        form = draw.choice(PERSONAL_FORMS if draw.random() < 0.5 else OTHER_FORMS)
+        form = draw.choice(PERSONAL_FORMS if draw.random() < 0.4 else OTHER_FORMS)
         parts += [_filled(form, draw) + draw.choice(["", "", "", ".", ","]), *prose()]
     text, spans = "", []
     for plain, kind, value in re.findall("([^«]*)(?:«([a-z_]+) ([^»]*)»)?", between.join(parts)):
@@ -129,6 +140,9 @@ def _filled(form: str, draw: random.Random) -> str:
 def _random_value(name: str, draw: random.Random) -> str:
     if name == "word":
         return filler.word(draw)
+    if name == "code":
+        parts = (draw.choice([str, str.capitalize])(filler.word(draw)) for _ in range(draw.randint(1, 7)))
+        return "".join(part + draw.choice(["", ".", "_", "(", '("', '").', "[0]", "`", "/", "-"]) for part in parts)
     if name == "number":
         return str(draw.randrange(1, 10 ** draw.randint(1, 4)))
     if name == "hex" or (name == "key" and draw.random() < 0.5):

@@ -37,6 +37,7 @@ _LENGTH_BANDS = [1, 2, 3, 4, 5, 6, 8, 12, 16, 20, 28]
 
 # Each feature joins attributes of the tokens at the given distances.
 _TEMPLATES = (
+    (("cue", -1), ("cue", 1)),
     (("shape", 0),),
     (("outline", 0),),
     (("makeup", 0),),
@@ -50,6 +51,7 @@ _TEMPLATES = (
     (("cue", -1), ("outline", 0)),
     (("cue", -1), ("edges", -1), ("makeup", 0)),
     (("cue", -2), ("cue", -1), ("outline", -1), ("classes", 0)),
+    (("cue", -2), ("cue", -1), ("makeup", 0)),
     (("cue", 1), ("edges", 1), ("outline", 1), ("classes", 0)),
     (("cue", 2), ("outline", 2), ("outline", 1), ("outline", 0)),
 )
