@@ -8,6 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
+# A tree's splits are searched on a random draw of the rows not yet predicted this well. All rows set its leaves.
+_SETTLED = 0.005
+_SEARCHED_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class BoostedTrees:
 def fit(
     rows: np.ndarray,
     labels: np.ndarray,
-    trees: int = 80,
+    trees: int = 120,
     depth: int = 6,
     learning_rate: float = 0.25,
     feature_share: float = 0.4,
@@ -41,16 +44,19 @@ def fit(
     """Minimise the logistic loss. Each tree sees a random share of the features, so that no one cue carries all."""
     draw = np.random.default_rng(seed)
     edges = np.array([_bin_edges(column) for column in rows.T])
-    bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
+    bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)], np.uint8)
     features, thresholds = np.zeros((trees, 2**depth - 1), np.int64), np.zeros((trees, 2**depth - 1), rows.dtype)
     leaves, log_odds, row_numbers = np.zeros((trees, 2**depth)), np.zeros(len(rows)), np.arange(len(rows))
     for tree in range(trees):
         probability = 1 / (1 + np.exp(-log_odds))
         gradient, curvature = labels - probability, probability * (1 - probability)
         offered = draw.choice(len(bins), max(1, round(feature_share * len(bins))), replace=False)
-        node = np.zeros(len(rows), np.int64)
+        unsettled = draw.permutation(np.flatnonzero(np.abs(gradient) > _SETTLED))[:_SEARCHED_ROWS]
+        searched = bins[np.ix_(offered, unsettled)]
+        slopes, node = (gradient[unsettled], curvature[unsettled]), np.zeros(len(rows), np.int64)
         for level in range(depth):
-            gains = [_gains(node * _BINS + bins[feature], 2**level, gradient, curvature, l2) for feature in offered]
+            first_cells = node[unsettled] * _BINS
+            gains = [_gains(first_cells + feature_bins, 2**level, *slopes, l2) for feature_bins in searched]
             choice, last_bin = np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
             nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
             features[tree, nodes], thresholds[tree, nodes] = offered[choice], edges[offered[choice], last_bin]

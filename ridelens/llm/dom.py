@@ -1,7 +1,7 @@
 """The block structure of an HTML page. Like a browser, the reader makes sense of unclosed and stray tags."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -62,21 +62,21 @@ class _Reader(HTMLParser):
         self.nodes = [Node("body", parent=-1)]
         self._path = [0]
         self._depths_of: dict[str, list[int]] = defaultdict(list)
-        self._unseen: list[str] = []
+        self._unseen: str | None = None
+        self._open_unseen: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = self._after_break = False
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen and tag != "body":
-            if tag == self._unseen[0]:
-                self._unseen.append(tag)
+            self._open_unseen[tag] += 1
             return
-        self._unseen.clear()
+        self._unseen = None
         if tag in ("input", "button", "select", "textarea"):
             self.nodes[self._path[-1]].controls += 1
         if tag in _UNSEEN or (tag == "span" and _is_hidden(dict(attrs))):
-            self._unseen.append(tag)
+            self._unseen, self._open_unseen = tag, Counter([tag])
         elif tag == "br":
             self._line_break()
         elif tag == "a":
@@ -87,14 +87,17 @@ class _Reader(HTMLParser):
                 self._open(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen and tag == self._unseen[0]:
-            self._unseen.pop()
+        if self._unseen and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            self._unseen = self._unseen if self._open_unseen[self._unseen] else None
         elif tag == "a":
             self._in_link = False
+        elif self._depths_of[tag]:
+            self._unseen = None
+            self.end_text()
+            self._close_from(self._innermost(tag))
         elif not self._unseen and tag not in _INLINE:
             self.end_text()
-            if self._depths_of[tag]:
-                self._close_from(self._depths_of[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:

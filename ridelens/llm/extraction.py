@@ -23,7 +23,7 @@ BLOCK_BREAK = "\n\n"
 _CHUNK_BYTES = 1 << 19
 
 
-def train(labelled: DataFrame, max_pages: int = 2000, trees: int = 80) -> boosting.BoostedTrees:
+def train(labelled: DataFrame, max_pages: int = 2000, trees: int = 120) -> boosting.BoostedTrees:
     """Fit the trees to pages with their ``html`` and their main ``text``, whose blocks an empty line separates.
 
     At most ``max_pages`` distinct pages are used, drawn by hash, and only their nodes' features leave the executors.

@@ -25,7 +25,7 @@ _SEMANTIC_TAGS = {
 _NEUTRAL_NAMES = "wrapper container row col inner box block grid page layout clearfix section panel item".split()
 
 
-def labelled_pages(spark: SparkSession, count: int = 700, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
     """Pages of nonsense words: their ``html`` and their main ``text``."""
     draw = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_Page(draw).labelled() for _ in range(count)]))
@@ -89,10 +89,14 @@ class _Page:
                 blocks.append(self.listed("table", "tr", lambda: self.cell() + self.cell()))
             elif kind < 0.92:
                 blocks.append(self.listed(self.draw.choice(["section", "div"]), "p", self.prose))
-            elif self.chance(self.busy):
-                blocks.append(self.draw.choice([self.advert, self.advert, self.share_links, self.form, self.hidden])())
+            if self.chance(0.3 * self.busy**2):
+                blocks.append(self.intruder())
         return "".join(blocks)
 
+    def intruder(self) -> str:
+        aside = f"<aside>{self.maybe(self.heading)}{self.blurb()}</aside>"
+        return self.draw.choice([self.advert, self.share_links, self.form, self.hidden, lambda: aside])()
+
     def prose(self) -> str:
         text = filler.sentences(self.draw, 1, self.draw.choice([1, 2, 3, 5, 8, 30]))
         words = self.kept(self.draw.choices([text, text[:-1], self.phrase(6)], [5, 1, 1])[0]).split()
@@ -124,18 +128,20 @@ class _Page:
         tag = "article" if self.chance(0.3 * self.semantic) else "div"
         names = self.names("comments") if self.chance(0.7) else ""
         text_names = ' class="content"' if self.chance(0.3 * self.named) else ""
+        longest = self.draw.choice([3, 6, 15])
         signed = self.chance(0.8) or not self.named
 
         def comment() -> str:
             author = f"<div>{self.link() if self.chance(0.5) else self.phrase(3)}</div>" if signed else ""
-            text = f"<div{text_names}><p>{filler.sentences(self.draw, 1, 5)}</p></div>"
+            text = f"<div{text_names}><p>{filler.sentences(self.draw, 1, longest)}</p></div>"
             return f"<{tag}{names}>{author}{text}{self.maybe(self.link)}</{tag}>"
 
         thread = "".join(comment() for _ in range(self.draw.randint(1, 5)))
         return self.part("comments", self.maybe(self.heading, 1.5) + thread + self.maybe(self.form))
 
     def form(self) -> str:
-        fields = f"<form>{self.maybe(self.blurb)}<label>{self.phrase(4)}</label><input><button>Go</button></form>"
+        label = self.draw.choice(["", f"<label>{self.phrase(4)}</label>"])
+        fields = f"<form>{self.maybe(self.blurb, 1.5)}{label}{'<input>' * self.draw.randint(1, 3)}</form>"
         return self.part("form", self.maybe(self.heading) + fields) if self.chance(0.5) else fields
 
     def notice(self) -> str:
@@ -153,7 +159,8 @@ class _Page:
         return self.part("extras", self.maybe(lambda: self.phrase(2)) + " ".join(self.link() for _ in range(3)))
 
     def hidden(self) -> str:
-        return self.draw.choice(['<div style="display:none">{}</div>', "<p hidden>{}</p>"]).format(self.phrase(30))
+        text = filler.sentences(self.draw, 1, 6)
+        return self.draw.choice(['<div style="display:none">{}</div>', "<p hidden>{}</p>"]).format(text)
 
     def footer(self) -> str:
         rights = self.draw.choice(["&copy; {}", "<p>&copy; {}</p>", "<p>{}</p>", "{}"])
@@ -182,7 +189,8 @@ class _Page:
         return "<h{0}>{1}</h{0}>".format(self.draw.randint(2, 4), self.phrase(3))
 
     def blurb(self) -> str:
-        return self.draw.choice(["<p>{}</p>", "<p>{}</p>", "{} "]).format(filler.sentences(self.draw, 1, 3))
+        text = filler.sentences(self.draw, 1, self.draw.choice([2, 3, 8]))
+        return self.draw.choice(["<p>{}</p>", "<p>{}</p>", "{} "]).format(text)
 
     def link(self, most_words: int = 2) -> str:
         return f'<a href="/x">{filler.words(self.draw, 1, most_words)}</a>'
