@@ -32,6 +32,11 @@ def variant() -> Column:
     return F.hash(text_or_empty())
 
 
+def document_key() -> Column:
+    """A row's ``doc_id`` and ``variant`` as one value. In a join, keys with a null id can be equal."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant().alias("variant"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``variant`` and ``text``, which is never null."""
     return docs.select(F.col("doc_id").cast("long"), variant().alias("variant"), text_or_empty().alias("text"))

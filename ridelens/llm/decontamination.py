@@ -9,7 +9,7 @@ throughout, and different names have stayed different. Everything here is DataFr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.corpus import DOCUMENT, keyed_texts, spare_name, stored, text_or_empty, variant
+from ridelens.llm.corpus import DOCUMENT, document_key, keyed_texts, spare_name, stored, text_or_empty, variant
 
 # Units of money, length, mass, volume, time and data, in lower case.
 UNITS = """
@@ -96,15 +96,15 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         F.max("item_share").alias("item_share"),
         F.count_if("reparameterised").alias("n_reparameterised"),
     )
-    rows = keyed_texts(docs).select(F.struct(*DOCUMENT).alias("document")).join(summary, "document", "left").fillna(0)
+    rows = docs.select(document_key().alias("document")).join(summary, "document", "left").fillna(0)
     return rows.select("document.doc_id", (F.col("n_items") > 0).alias("contaminated"), *summary.columns[1:])
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, that have no row of ``find_leaks``."""
     key = spare_name(docs)
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant().alias("variant")))
-    return keyed.join(leaks.select(F.struct(*DOCUMENT).alias(key)).distinct(), key, "left_anti").drop(key)
+    leaked = leaks.select(F.struct(*DOCUMENT).alias(key)).distinct()
+    return docs.withColumn(key, document_key()).join(leaked, key, "left_anti").drop(key)
 
 
 def _templates(texts: DataFrame) -> DataFrame:

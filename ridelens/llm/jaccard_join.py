@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import Ragged, bounded_slices, ranges
 from ridelens.llm.batches import CHUNK_BYTES, text_chunks, whole_groups
-from ridelens.llm.corpus import DOCUMENT, keyed_texts, spare_name, stored, variant
+from ridelens.llm.corpus import DOCUMENT, document_key, keyed_texts, spare_name, stored
 from ridelens.llm.hashing import mix
 from ridelens.llm.minhash import Similarity, jaccard, promising
 from ridelens.operators.components import with_component
@@ -62,11 +62,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, one row of each class's first document. Rows without an id all stay."""
-    firsts = _classes(docs, similarity).where(F.col("component") == F.struct(*DOCUMENT))
-    key = ["doc_id", spare_name(docs)]
-    identified = docs.dropna(subset="doc_id").withColumn(key[1], variant()).dropDuplicates(key)
-    kept = identified.join(firsts.select(DOCUMENT).toDF(*key), key, "left_semi").select(docs.columns)
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    key = spare_name(docs)
+    firsts = _classes(docs, similarity).where(F.col("component") == F.struct(*DOCUMENT)).select("component").toDF(key)
+    identified = docs.dropna(subset="doc_id").withColumn(key, document_key()).dropDuplicates([key])
+    return identified.join(firsts, key, "left_semi").drop(key).union(docs.where(F.col("doc_id").isNull()))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

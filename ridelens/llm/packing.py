@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,25 +48,35 @@ class Capacity:
         return np.minimum([length, 1, length**2], self.limits())
 
 
-def pack(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces: int = 32_768) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces: int = 32_768, expected_pieces: int | None = None
+) -> DataFrame:
     """Add to the result of ``token_pieces`` each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
+    A task holds about ``shard_pieces`` rows, and never much more than twice that. To know the number of shards the
+    pieces are written down and counted, unless a rough number of ``expected_pieces`` is given.
+
     Only ``doc_id``, ``piece`` and ``length`` are needed; other columns are carried along, and the two added ones
     replace any with their names. Repeated rows and rows without an id are packed like all others. Among equally
     long pieces the least id goes first, and among equally good sequences the oldest is taken, so the result does not
-    depend on the input's partitions. A task holds about ``shard_pieces`` rows, and never much more than twice that.
+    depend on the input's partitions. No rows give no rows.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(pieces.count() / shard_pieces))
+    pieces = pieces.drop("sequence_id", "offset")
+    if expected_pieces is None:
+        pieces = stored(pieces)
+        expected_pieces = pieces.count()
+    shards = max(1, math.ceil(expected_pieces / shard_pieces))
     shard, columns = spare_name(pieces), pieces.columns
 
     def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = 0
         for held in gathered(batches, 2 * shard_pieces):
-            rows = pa.concat_batches(held).select(columns).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-            sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
+            rows = pa.Table.from_batches(held).select(columns)
+            by_id = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+            sequence, offset = np.empty((2, len(rows)), np.int64)
+            sequence[by_id], offset[by_id] = best_fit(rows["length"].to_numpy()[by_id], capacity)
             sequence_id = (opened + sequence) * shards + key[0].as_py()
-            yield rows.append_column("sequence_id", pa.array(sequence_id)).append_column("offset", pa.array(offset))
+            yield from rows.append_column("sequence_id", [sequence_id]).append_column("offset", [offset]).to_batches()
             opened += sequence.max() + 1
 
     packed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import Ragged, offsets_of, ranges
 from ridelens.llm.batches import text_chunks
@@ -22,6 +23,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # The larger a chunk, the smaller the share of its words that are new and must be merged.
 _CHUNK_BYTES = 6 << 20
+_BYTES_PER_TOKEN = 3
 
 
 class BytePairEncoder:
@@ -95,6 +97,12 @@ def token_pieces(docs: DataFrame, encoder: BytePairEncoder, max_tokens: int = 10
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
+def estimated_pieces(docs: DataFrame, max_tokens: int = 1024) -> int:
+    """Roughly how many rows ``token_pieces`` gives, without encoding anything."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return rows + (size or 0) // (_BYTES_PER_TOKEN * max_tokens)
+
+
 def _word_cuts(texts: Ragged) -> np.ndarray:
     """Places where the split pattern is sure to split: at a space or line feed that follows no white space.
 
