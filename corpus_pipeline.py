@@ -20,6 +20,9 @@ from ridelens.llm.queries import BYTE_BPE
 from ridelens.scratch import scratch_scope
 from ridelens.session import session_builder
 
+# The pieces carry their ids, up to 4 KB each, so a shard takes fewer of them than usual.
+_SHARD_PIECES = 8192
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letters or are far from every language that the documents are labelled with."""
@@ -48,7 +51,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each piece of each document, with its place in a sequence of 1024 tokens."""
-    return packing.pack(tokens.token_pieces(docs, tokens.BytePairEncoder(tokenizer_file(BYTE_BPE))))
+    pieces = tokens.token_pieces(docs, tokens.BytePairEncoder(tokenizer_file(BYTE_BPE)))
+    return packing.pack(pieces, shard_pieces=_SHARD_PIECES, expected_pieces=tokens.estimated_pieces(docs))
 
 
 STAGES = [
