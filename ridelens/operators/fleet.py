@@ -44,12 +44,17 @@ def volume_fleet_size(
     )
 
 
+def with_window_start(pings: DataFrame) -> DataFrame:
+    """Add ``window_start``, the moment at which the ping's half hour begins."""
+    start = timestamp_at(F.col("event_date"), slot_of(F.col("event_time"), HALF_HOUR) * HALF_HOUR)
+    return pings.withColumn("window_start", start)
+
+
 def fleet_activity(route_pings: DataFrame) -> DataFrame:
     """Per route and half hour of the calendar: distinct records, buses and runs, and the highest load."""
-    start = timestamp_at(F.col("event_date"), slot_of(F.col("event_time"), HALF_HOUR) * HALF_HOUR)
     window = ("route", "event_date", "window_start")
     return (
-        route_pings.withColumn("window_start", start)
+        with_window_start(route_pings)
         .groupBy(*window, "bus_id", "run_id")
         .agg(F.count_distinct(*PING_ORIGIN).alias("pings"), F.max("passenger_load").alias("max_load"))
         .groupBy(*window)

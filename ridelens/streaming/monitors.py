@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens import schemas
-from ridelens.functions.clock import HALF_HOUR, slot_of
 from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators import compliance
 from ridelens.operators.capacity import overloaded_loops
-from ridelens.operators.fleet import fleet_activity
+from ridelens.operators.fleet import fleet_activity, with_window_start
 from ridelens.operators.hot_days import oversized_days
 from ridelens.operators.matching import assign_routes, pings_at_stops
 from ridelens.operators.network import Network, with_stop_roles
@@ -53,9 +52,8 @@ def stop_visits(pings: DataFrame, network: Network, output: AnyPath, every: str
 def activity(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
     """How many buses report on each route, and how full they get, per half hour. A batch recomputes only its own."""
     table = DatedTable(pings.sparkSession, output, schemas.FLEET_ACTIVITY, BY_DAY)
-    half_hour = slot_of(pings.event_time, HALF_HOUR).alias("half_hour")
-    on_routes = assign_routes(pings, network.profiles).select(*_ACTIVITY_INPUTS, half_hour)
-    return _start(on_routes, LiveTable(table, (*_ROUTE_DAY, "half_hour"), fleet_activity).update, table, every)
+    on_routes = with_window_start(assign_routes(pings, network.profiles).select(*_ACTIVITY_INPUTS))
+    return _start(on_routes, LiveTable(table, (*_ROUTE_DAY, "window_start"), fleet_activity).update, table, every)
 
 
 def overload_alerts(pings: DataFrame, network: Network, output: AnyPath, every: str | None = None) -> Monitor:
