@@ -68,8 +68,8 @@ def import_csv(
 ) -> list[Month]:
     """Move all CSV files of a folder, or those named for some months, into the store, and return the months written.
 
-    Every row is kept, repeats too. Each file replaces what it gave before, so importing again changes nothing. A file
-    that lacks the date, time or type is refused whole and reported in the store.
+    Every row with a date is kept, repeats too. Each file replaces what it gave before, so importing again changes
+    nothing. A file without a column for the date, time or type is refused whole and reported in the store.
     """
     files = ping_csv.CsvFiles(spark, source, months)
     report_unreadable(files.refused(), Location(spark, store) / UNREADABLE_FOLDER, REFUSED_CSV_REPORT)
