@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 20
 digest goes into one cell of each of three rows, and a cell keeps a count, the XOR of its digests and the XOR of their
 checksums. Subtracting two tables cancels what the versions share (Eppstein et al., "What's the Difference?", 2011).
 A cell that is left with one digest gives it away; taking that out of its other cells frees more, and so on. If this
-peeling gets stuck, both tables are built again twice as wide.
+peeling gets stuck, the tables are built again three times as wide.
 
 All of it is column expressions on one row: nothing is shuffled, and the work is near linear in the paragraphs.
 """
@@ -23,11 +23,12 @@ PARAGRAPH = r"\S[^\r\n]{0,255}+[^\r\n.!?]*+[.!?]*+"
 DEFAULT_WIDTH = 8
 
 _ROWS = 3
-_MAX_DOUBLINGS = 24
-# A table that can be peeled at all needs few passes. One that needs more is treated as stuck.
-_MAX_PASSES = 24
+_GROWTH = 3
 _FIELDS = ("count", "digests", "checksums")
+_PEELED = "struct<only_first: array<bigint>, only_second: array<bigint>, width: int, is_complete: boolean>"
 _INDEX_BITS = 32
+# Loops end after the square of this many turns. A table that can be peeled at all needs far fewer passes.
+_TURNS = 5
 
 
 def paragraph_digests(text: Column | str, paragraph: str = PARAGRAPH) -> Column:
@@ -36,13 +37,23 @@ def paragraph_digests(text: Column | str, paragraph: str = PARAGRAPH) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda one: F.shiftrightunsigned(F.xxhash64(F.rtrim(one)), 1)))
 
 
-def fingerprint(digests: Column, width: int = DEFAULT_WIDTH) -> Column:
-    """The table of the digests as a string, with ``width`` cells in each row. Their order does not matter."""
+def sketch(text: Column | str, width: int = DEFAULT_WIDTH, paragraph: str = PARAGRAPH) -> Column:
+    """A struct of a text's table, with ``width`` ``cells`` in each row, and the ``digests`` for building wider ones."""
+
+    def of_digests(digests: Column) -> Column:
+        cells = _let(_items(digests, 1), lambda items: _table(items, F.lit(width)))
+        return F.struct(cells.alias("cells"), digests.alias("digests"))
+
+    return _let(paragraph_digests(text, paragraph), of_digests)
+
+
+def fingerprint(of_text: Column) -> Column:
+    """The table of a ``sketch`` as a string, whose length does not grow with the text."""
 
     def spelled(cell: Column) -> Column:
         return F.concat_ws(":", *(F.hex(cell[name]) for name in _FIELDS))
 
-    return F.array_join(F.transform(_table(digests, F.lit(width)), spelled), ",")
+    return F.array_join(F.transform(of_text["cells"], spelled), ",")
 
 
 def subtract(first: Column, second: Column) -> Column:
@@ -50,44 +61,35 @@ def subtract(first: Column, second: Column) -> Column:
 
     The struct has the digests ``only_first`` and ``only_second``, which are all there are if it ``is_complete``.
     """
-    return _peel(_minus(_parse(first), _parse(second)))
+    return _peel(F.zip_with(_parse(first), _parse(second), _minus))
 
 
 def difference(first: Column, second: Column) -> Column:
-    """Compare two results of ``sketch``, with wider tables of their digests if their fingerprints do not suffice.
+    """Compare two results of ``sketch``, with wider tables of their digests if their own do not suffice.
 
     The struct has the sorted digests ``only_first`` and ``only_second``, the ``width`` that was needed, and the
     ``likeness``: the Jaccard similarity of the sets of paragraphs, which is 1 if both are empty.
     """
 
-    def retry(attempt: Column, _: Column) -> Column:
-        wider = 2 * attempt["width"]
-        tables = (_table(version["digests"], wider) for version in (first, second))
-        return F.when(attempt["is_complete"], attempt).otherwise(_peel(_minus(*tables)))
+    def attempt(before: Column) -> Column:
+        both = F.concat(_items(first["digests"], 1), _items(second["digests"], -1))
+        wider = _let(both, lambda items: _table(items, _GROWTH * before["width"]))
+        return _peel(F.when(before.isNull(), F.zip_with(first["cells"], second["cells"], _minus)).otherwise(wider))
 
     def conclude(found: Column) -> Column:
         shared = F.size(first["digests"]) - F.size(found["only_first"])
         likeness = F.try_divide(shared, F.size(first["digests"]) + F.size(found["only_second"]))
-        result = found.dropFields("is_complete").withField("likeness", F.coalesce(likeness, F.lit(1.0)))
-        return F.when(found["is_complete"], result).otherwise(F.raise_error("no table was wide enough to be peeled"))
-
-    return F.aggregate(_times(_MAX_DOUBLINGS), subtract(first["fingerprint"], second["fingerprint"]), retry, conclude)
+        return found.dropFields("is_complete").withField("likeness", F.coalesce(likeness, F.lit(1.0)))
 
-
-def sketch(text: Column | str, width: int = DEFAULT_WIDTH, paragraph: str = PARAGRAPH) -> Column:
-    """A struct of a text's ``fingerprint`` and the ``digests`` from which wider tables can be built."""
-    return _let(
-        paragraph_digests(text, paragraph),
-        lambda digests: F.struct(fingerprint(digests, width).alias("fingerprint"), digests.alias("digests")),
-    )
+    return _let(_repeat(F.lit(None).cast(_PEELED), attempt, lambda found: found["is_complete"]), conclude)
 
 
 def with_fingerprints(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add each whole text's ``fingerprint`` and ``digests``, in place of any columns with those names.
+    """Add each whole text's ``fingerprint``, in place of any column with that name.
 
     Texts with the same paragraphs have the same fingerprint, and a null text has that of an empty one. Every row stays.
     """
-    return with_fields(docs, sketch("text", width))
+    return docs.withColumn("fingerprint", fingerprint(sketch("text", width)))
 
 
 def compare_versions(versions: DataFrame, first: str, second: str, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -95,106 +97,131 @@ def compare_versions(versions: DataFrame, first: str, second: str, width: int =
 
     A null text is empty, and a paragraph that a text repeats counts once. Every row stays, repeated or not.
     """
-    sketches = F.array(sketch(first, width), sketch(second, width))
+    sketches = F.transform(F.array(first, second), lambda text: sketch(text, width))
     return with_fields(versions, _let(sketches, lambda both: difference(both[0], both[1])))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda Spark would compute it at every mention."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
-def _times(count: int) -> Column:
-    return F.sequence(F.lit(1), F.lit(count))
+def _repeat(start: Column, step: Callable[[Column], Column], is_done: Callable[[Column], Column]) -> Column:
+    """Take steps until done. A fold cannot stop early, so two nested ones keep the idle turns few."""
+
+    def turns(state: Column, turn: Callable[[Column], Column]) -> Column:
+        count = F.sequence(F.lit(1), F.lit(_TURNS))
+        return F.aggregate(count, state, lambda now, _: F.when(is_done(now), now).otherwise(turn(now)))
+
+    return turns(start, lambda state: turns(state, step))
 
 
 def _cell(count: Column, digests: Column, checksums: Column) -> Column:
-    return F.struct(*(value.cast("long").alias(name) for name, value in zip(_FIELDS, (count, digests, checksums))))
+    return F.struct(*(value.alias(name) for name, value in zip(_FIELDS, (count, digests, checksums))))
+
+
+def _plus(cell: Column, other: Column) -> Column:
+    return _cell(cell["count"] + other["count"], *(cell[name].bitwiseXOR(other[name]) for name in _FIELDS[1:]))
+
+
+def _minus(cell: Column, other: Column) -> Column:
+    return _cell(cell["count"] - other["count"], *(cell[name].bitwiseXOR(other[name]) for name in _FIELDS[1:]))
 
 
 def _checksum(digest: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(digest), 1)
 
 
-def _table(digests: Column, width: Column) -> Column:
-    """The cells, row after row. Both arguments must be cheap to mention.
+def _items(digests: Column, count: int) -> Column:
+    """An *item* is the cell that a digest makes by itself."""
+    return F.transform(digests, lambda digest: _cell(F.lit(count), digest, _checksum(digest)))
 
-    Each entry is a cell's number above a digest's index, and index 0 marks the cell's start. After sorting, a cell's
-    digests lie between two marks.
-    """
 
-    def entry(cell: Column, index: Column | int) -> Column:
-        return F.shiftleft(cell.cast("long"), _INDEX_BITS) + index
+def _places(item: Column, width: Column) -> list[Column]:
+    """The item's cell in each row. Its digest and checksum are hashes already, and give the bits."""
+    hashes = item["digests"], item["checksums"], F.shiftright(item["digests"].bitwiseXOR(item["checksums"]), 31)
+    return [row * width + value % width for row, value in enumerate(hashes)]
 
-    def index_of(code: Column) -> Column:
-        return code.bitwiseAND((1 << _INDEX_BITS) - 1).cast("int")
 
-    def row_entries(row: int) -> Column:
-        places = F.transform(digests, lambda digest: F.pmod(F.xxhash64(F.lit(row), digest), width))
-        return F.transform(places, lambda place, at: entry(row * width + place, at + 1))
+def _table(items: Column, width: Column) -> Column:
+    zero = F.lit(0).cast("long")
+    return _combined(F.array_repeat(_cell(F.lit(0), zero, zero), _ROWS * width), items, width, _plus)
 
-    def add(cell: Column, code: Column) -> Column:
-        digest = F.element_at(digests, index_of(code))
-        checksums = cell["checksums"].bitwiseXOR(_checksum(digest))
-        return _cell(cell["count"] + 1, cell["digests"].bitwiseXOR(digest), checksums)
 
-    def cells(entries: Column, marks: Column) -> Column:
-        empty = _cell(F.lit(0), F.lit(0), F.lit(0))
-        return F.transform(
-            F.slice(marks, 1, _ROWS * width),
-            lambda mark, cell: F.aggregate(F.slice(entries, mark + 1, marks[cell + 1] - mark - 1), empty, add),
-        )
+def _combined(cells: Column, items: Column, width: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each item with its three cells. ``items`` and ``width`` must be cheap to mention.
 
-    def between_marks(entries: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(entries))
-        marks = F.filter(places, lambda place: index_of(F.element_at(entries, place)) == 0)
-        return _let(marks, lambda bound: cells(entries, bound))
+    An entry is a cell's number above an item's index, and index 0 marks the cell's start. After sorting, a cell's
+    items lie between two marks.
+    """
+    step = F.lit(1 << _INDEX_BITS)
+
+    def row_entries(row: int) -> Column:
+        return F.transform(items, lambda item, at: _places(item, width)[row] * step + at + 1)
 
-    starts = F.transform(F.sequence(F.lit(0), _ROWS * width), lambda cell: entry(cell, 0))
-    return _let(F.sort_array(F.concat(starts, *map(row_entries, range(_ROWS)))), between_marks)
+    def updated(indices: Column, marks: Column) -> Column:
+        def update(cell: Column, number: Column) -> Column:
+            count = marks[number + 1] - marks[number] - 1
+            own = F.slice(indices, marks[number] + 2, count)
+            merged = F.aggregate(own, cell, lambda so_far, index: combine(so_far, F.element_at(items, index)))
+            return F.when(count == 0, cell).otherwise(merged)
 
+        return F.transform(cells, update)
 
-def _parse(fingerprint_text: Column) -> Column:
-    cells = F.transform(F.split(fingerprint_text, ","), lambda cell: F.split(cell, ":"))
-    return F.transform(cells, lambda fields: _cell(*(F.conv(fields[at], 16, 10) for at in range(len(_FIELDS)))))
+    def with_marks(indices: Column) -> Column:
+        marks = F.filter(F.sequence(F.lit(0), F.size(indices) - 1), lambda place: indices[place] == 0)
+        return _let(marks, lambda bound: updated(indices, bound))
 
+    starts = F.sequence(F.lit(0).cast("long"), _ROWS * width * step, step)
+    entries = F.sort_array(F.concat(starts, *map(row_entries, range(_ROWS))))
+    return _let(F.transform(entries, lambda entry: (entry % step).cast("int")), with_marks)
 
-def _minus(first: Column, second: Column, sign: int = 1) -> Column:
-    def cell(a: Column, b: Column) -> Column:
-        return _cell(a["count"] - sign * b["count"], *(a[name].bitwiseXOR(b[name]) for name in _FIELDS[1:]))
 
-    return F.zip_with(first, second, cell)
+def _parse(fingerprint_text: Column) -> Column:
+    def cell(fields: Column) -> Column:
+        return _cell(*(F.conv(fields[at], 16, 10).cast(kind) for at, kind in enumerate(("int", "long", "long"))))
+
+    return F.transform(F.transform(F.split(fingerprint_text, ","), lambda text: F.split(text, ":")), cell)
 
 
 def _peel(table: Column) -> Column:
     """Take out all digests that are alone in a cell, again and again, until none is."""
 
-    def state(cells: Column, only_first: Column, only_second: Column, is_stuck: bool) -> Column:
-        fields = {"cells": cells, "only_first": only_first, "only_second": only_second, "is_stuck": F.lit(is_stuck)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def alone(cells: Column, count: int) -> Column:
-        single = F.filter(cells, lambda cell: cell["count"] == count)
-        pure = F.filter(single, lambda cell: cell["checksums"] == _checksum(cell["digests"]))
-        return F.array_distinct(pure["digests"])
-
-    def take_out(before: Column, found: Column) -> Column:
-        width = (F.size(before["cells"]) / _ROWS).cast("int")
-        cells = _minus(_minus(before["cells"], _table(found[0], width)), _table(found[1], width), sign=-1)
-        after = state(cells, F.concat(before["only_first"], found[0]), F.concat(before["only_second"], found[1]), False)
-        return F.when(F.size(F.flatten(found)) > 0, after).otherwise(before.withField("is_stuck", F.lit(True)))
-
-    def one_pass(before: Column, _: Column) -> Column:
-        found = F.array(alone(before["cells"], 1), alone(before["cells"], -1))
-        return F.when(before["is_stuck"], before).otherwise(_let(found, lambda bound: take_out(before, bound)))
-
-    def conclude(last: Column) -> Column:
-        return F.struct(
-            F.sort_array(last["only_first"]).alias("only_first"),
-            F.sort_array(last["only_second"]).alias("only_second"),
-            (F.size(last["cells"]) / _ROWS).cast("int").alias("width"),
-            F.forall(last["cells"], lambda cell: (cell["count"] == 0) & (cell["checksums"] == 0)).alias("is_complete"),
-        )
-
-    nothing = F.array().cast("array<bigint>")
-    return F.aggregate(_times(_MAX_PASSES), state(table, nothing, nothing, False), one_pass, conclude)
+    def state(cells: Column, found: Column, is_complete: Column) -> Column:
+        return F.struct(cells.alias("cells"), found.alias("found"), is_complete.alias("is_complete"))
+
+    def alone(cells: Column, width: Column) -> Column:
+        """A digest may be alone in several rows, and is taken from the first."""
+
+        def is_taken(cell: Column, number: Column) -> Column:
+            first, second, _ = (place.cast("int") for place in _places(cell, width))
+            is_pure = (F.abs(cell["count"]) == 1) & (cell["checksums"] == _checksum(cell["digests"]))
+            is_second = (cells[first] != cell) & ((number == second) | (cells[second] != cell))
+            return is_pure & ((number == first) | is_second)
+
+        return F.filter(cells, is_taken)
+
+    def one_pass(before: Column, width: Column) -> Column:
+        def take_out(items: Column) -> Column:
+            rest = _combined(before["cells"], items, width, _minus)
+            going_on = state(rest, F.concat(before["found"], items), F.lit(False))
+            ended = state(F.lit(None), before["found"], F.array_max(before["cells"]["checksums"]) == 0)
+            return F.when(F.size(items) > 0, going_on).otherwise(ended)
+
+        return _let(alone(before["cells"], width), take_out)
+
+    def conclude(last: Column, width: Column) -> Column:
+        def side(count: int) -> Column:
+            return F.sort_array(F.filter(last["found"], lambda item: item["count"] == count)["digests"])
+
+        return F.struct(side(1), side(-1), width, last["is_complete"]).cast(_PEELED)
+
+    def peeled(cells: Column) -> Column:
+        def of_width(width: Column) -> Column:
+            start = state(cells, F.slice(cells, 1, 0), F.lit(False))
+            last = _repeat(start, lambda now: one_pass(now, width), lambda now: now["cells"].isNull())
+            return _let(last, lambda bound: conclude(bound, width))
+
+        return _let((F.size(cells) / _ROWS).cast("int"), of_width)
+
+    return _let(table, peeled)
