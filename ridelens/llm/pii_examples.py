@@ -32,6 +32,7 @@ PERSONAL_FORMS = (
     "{Secret}: «secret {Word}##{word}»",
     "{secret} {copula} «secret {key}»",
     "{Secret} «secret {key}»",
+    "«secret {access_key}»",
     "(«telephone ###) ###-####»",
     "«telephone ###-###-####»",
     "«telephone ###.###.####»",
@@ -108,7 +109,8 @@ def labelled_examples(spark: SparkSession, count: int = 5000, seed: int = 0) ->
 def _example(draw: random.Random) -> dict:
     between, spelling = draw.choice(_BETWEEN_WORDS), str.upper if draw.random() < 0.08 else str
     if draw.random() < 0.1:
-        headline = draw.choice([" ", " ", ", ", ". "]).join(filler.words(draw, 2, 30).title().split())
+        slots = draw.choices(["{Word}", "{Copula}", "{At}"], [draw.choice([0.1, 30]), 3, 1], k=draw.randint(2, 30))
+        headline = _filled(draw.choice([" ", " ", " ", ", ", ". "]).join(slots), draw)
         return {"text": f"{filler.words(draw, 0, 2)} {headline} {filler.words(draw, 0, 2)}", "spans": []}
 
     def prose() -> list[str]:
@@ -117,7 +119,8 @@ def _example(draw: random.Random) -> dict:
     parts = prose()
     for _ in range(draw.choice([1, 1, 2])):
         form = draw.choice(PERSONAL_FORMS if draw.random() < 0.4 else OTHER_FORMS)
-        parts += [_filled(form, draw) + draw.choice(["", "", "", ".", ","]), *prose()]
+        lead = "{copula} " if draw.random() < 0.2 else ""
+        parts += [_filled(lead + form, draw) + draw.choice(["", "", "", ".", ","]), *prose()]
     text, spans = "", []
     for plain, kind, value in re.findall("([^«]*)(?:«([a-z_]+) ([^»]*)»)?", between.join(parts)):
         text += plain + value
@@ -147,6 +150,8 @@ def _random_value(name: str, draw: random.Random) -> str:
         return str(draw.randrange(1, 10 ** draw.randint(1, 4)))
     if name == "hex" or (name == "key" and draw.random() < 0.5):
         return "".join(draw.choices("0123456789abcdef", k=draw.choice([24, 32, 40, 64])))
+    if name == "access_key":
+        return "".join(draw.sample(draw.choices(string.ascii_uppercase, k=17) + draw.choices(string.digits, k=3), 20))
     if name == "key":
         letters = draw.choices(string.ascii_letters + 2 * string.digits, k=draw.randint(16, 48))
         return draw.choice(["", "", "key_", "tok-"]) + "".join(letters)
