@@ -6,25 +6,26 @@ that grows with the corpus is a word count and a join.
 """
 
 import math
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.arrays import Ragged
 from ridelens.llm.batches import text_chunks, text_udf
 from ridelens.llm.corpus import stored, text_or_empty
 from ridelens.llm.lattice import SubwordModel
 
 _ROW = ["doc_id", "digest", "is_training"]
-_WORD = r"[^\x20\x09-\x0D]+"
-_END = ""
+_TERMS = ["n_known", "base_score", "score"]
 _SMOOTHING = 0.5
-_CHUNK_BYTES = 1 << 16
+_TEXT_CHUNK_BYTES = 1 << 23
+_WORD_CHUNK_BYTES = 1 << 16
 
-# The words that are broadcast: so many at most, of so many bytes at most. All hot words are among them.
+# The words that every task gets a copy of: so many at most, of so many bytes at most.
 _COMMON_WORDS = 1 << 18
 _COMMON_WORD_BYTES = 64
 
@@ -43,37 +44,45 @@ def score_documents(
     A null text is empty and has only the end. Repeated rows and rows without an id count and are scored like all
     others. A null ``is_training`` is false. Other columns are ignored, and no rows give no rows.
     """
-    tokens = _tokens(docs, is_training)
-    counts = [F.count("*").alias("seen"), F.count_if("is_training").alias("trained")]
-    words = stored(tokens.groupBy("word").agg(*counts))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), is_training.eqNullSafe(True), text_or_empty())
+    texts = texts.toDF(*_ROW, "text")
+    words = stored(_word_counts(texts))
     train_tokens, train_words = words.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).fillna(0).first()
     model = vocabulary
     for _ in range(em_steps):
         model = vocabulary.refitted(_expected_counts(words, model), prior_weight)
 
-    log_likelihood = text_udf(lambda chunk: pa.array(model.log_likelihoods(chunk)), "double", _CHUNK_BYTES)
-    scored = stored(words.withColumn("log_likelihood", log_likelihood("word")))
+    log_likelihood = text_udf(lambda chunk: pa.array(model.log_likelihoods(chunk)), "double", _WORD_CHUNK_BYTES)
     terms = {
-        "n_known": (F.col("trained") > 0).cast("long"),
+        "n_known": (F.col("trained") > 0).cast("double"),
         "base_score": F.log10((F.col("trained") + _SMOOTHING) / (train_tokens + _SMOOTHING * (train_words + 1))),
-        "score": F.col("log_likelihood") / math.log(10),
+        "score": log_likelihood("word") / math.log(10),
     }
-    totals = _sum_per_row(tokens, scored, terms).withColumn("train_tokens", F.lit(train_tokens))
+    totals = _sum_per_row(texts, stored(words.withColumns(terms))).withColumn("train_tokens", F.lit(train_tokens))
     whole_numbers = (F.col(name).cast("long") for name in ("n_tokens", "n_known", "train_tokens"))
     return totals.select("doc_id", "is_training", *whole_numbers, "base_score", "score")
 
 
-def _tokens(docs: DataFrame, is_training: Column) -> DataFrame:
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), is_training.eqNullSafe(True), text_or_empty())
-    words = F.array_append(F.regexp_extract_all("text", F.lit(_WORD), 0), _END)
-    tokens = rows.toDF(*_ROW, "text").select(*_ROW, F.explode(words).alias("word"))
-    # Translating is slow, and most words have nothing but ASCII or nothing to lower.
-    lowered = (
-        F.when(F.length("word") == F.octet_length("word"), F.lower("word"))
-        .when(F.col("word").rlike("[A-Z]"), F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
-        .otherwise(F.col("word"))
-    )
-    return tokens.withColumn("word", lowered)
+def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct words, and each text as their numbers. A trailing space gives each text its end, the empty word."""
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), " ", ""))
+    tokens = pc.ascii_split_whitespace(spaced)
+    numbered = tokens.values.dictionary_encode()
+    return numbered.dictionary, Ragged(numbered.indices.to_numpy(), tokens.offsets.to_numpy())
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``word`` is ``seen`` in all texts, and how often in those that are ``trained`` on."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _TEXT_CHUNK_BYTES):
+            words, tokens = _tokens(chunk["text"])
+            trains = np.repeat(chunk["is_training"].to_numpy(zero_copy_only=False), tokens.lengths)
+            trained = np.bincount(tokens.values[trains], minlength=len(words))
+            yield pa.record_batch({"word": words, "seen": np.bincount(tokens.values), "trained": trained})
+
+    counted = texts.select("text", "is_training").mapInArrow(count, "word string, seen long, trained long")
+    return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
 
 
 def _expected_counts(words: DataFrame, model: SubwordModel) -> np.ndarray:
@@ -81,7 +90,7 @@ def _expected_counts(words: DataFrame, model: SubwordModel) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use = np.zeros(len(model.log_probs))
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, _WORD_CHUNK_BYTES):
             use += model.expected_counts(chunk["text"], chunk["trained"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(use), "use": use[use > 0]})
 
@@ -90,25 +99,34 @@ def _expected_counts(words: DataFrame, model: SubwordModel) -> np.ndarray:
     return np.bincount(used["piece"].to_numpy(), used["use"].to_numpy(), len(model.log_probs))
 
 
-def _sum_per_row(tokens: DataFrame, words: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    """For each row of the corpus, its ``n_tokens`` and their sums of terms that depend on the columns of ``words``.
+def _sum_per_row(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """For each row of the corpus, its ``n_tokens`` and the sums of the terms that ``words`` has for them.
 
-    Common words are looked up where the text lies and summed at once. Only rare ones are shuffled to meet their row.
+    Common words are looked up where the text lies and summed at once. Only rare ones are shuffled to meet their terms.
     """
-    common = words.where(F.octet_length("word") <= _COMMON_WORD_BYTES).orderBy(F.desc("seen"), "word")
-    parts = stored(
-        tokens.join(F.broadcast(common.limit(_COMMON_WORDS)), "word", "left")
-        .groupBy(*_ROW, F.when(F.col("seen").isNull(), F.col("word")).alias("rare_word"))
-        .agg(
-            F.count("*").alias("n_tokens"),
-            F.count_if(F.col("word") == _END).alias("ends"),
-            *(F.sum(term).alias(name) for name, term in terms.items()),
-        )
-    )
-    rare = parts.join(words, F.col("rare_word") == F.col("word"))
-    rare = rare.withColumns({name: term * F.col("n_tokens") for name, term in terms.items()})
-    parts = parts.where(F.col("rare_word").isNull()).union(rare.select(parts.columns))
-    # Repeated rows have been summed together, and each of them brought one end.
-    per_copy = [(F.sum(name) / F.sum("ends")).alias(name) for name in ("n_tokens", *terms)]
-    totals = parts.groupBy(_ROW).agg(F.sum("ends").alias("copies"), *per_copy)
+    short = words.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    common = short.orderBy(F.desc("seen"), "word").limit(_COMMON_WORDS).select("word", *_TERMS).toArrow()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _TEXT_CHUNK_BYTES):
+            distinct, tokens = _tokens(chunk["text"])
+            known = common.take(pc.index_in(distinct, common["word"]))
+            sums = {"copies": np.ones(len(chunk), np.int64), "n_tokens": tokens.lengths.astype(np.int64)}
+            for name in _TERMS:
+                sums[name] = Ragged(known[name].fill_null(0).to_numpy()[tokens.values], tokens.offsets).sums()
+            rare = np.flatnonzero(known["word"].is_null().to_numpy()[tokens.values])
+            rare_rows = chunk.select(_ROW).take(tokens.row_at(rare))
+            parts = [
+                pa.table({name: chunk[name] for name in _ROW} | sums),
+                pa.table({name: rare_rows[name] for name in _ROW} | {"word": distinct.take(tokens.values[rare])}),
+            ]
+            yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+    measures = ", ".join(["copies long", "n_tokens long", *(f"{name} double" for name in _TERMS)])
+    parts = stored(texts.mapInArrow(look_up, f"doc_id long, digest long, is_training boolean, {measures}, word string"))
+    rare = parts.select(*_ROW, "word").join(words.select("word", *_TERMS), "word")
+    parts = parts.where(F.col("word").isNull()).unionByName(rare, allowMissingColumns=True)
+    # Repeated rows are summed together, and then given their equal shares.
+    per_copy = [(F.sum(name) / F.sum("copies")).alias(name) for name in ("n_tokens", *_TERMS)]
+    totals = parts.groupBy(_ROW).agg(F.sum("copies").alias("copies"), *per_copy)
     return totals.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))

@@ -71,7 +71,7 @@ def test_a_very_long_word_does_not_underflow():
 @pytest.mark.parametrize("common_words", [1 << 18, 3], ids=["all words broadcast", "most words shuffled"])
 def test_odd_rows_and_clashing_columns(spark, monkeypatch, common_words):
     monkeypatch.setattr(lm_scoring, "_COMMON_WORDS", common_words)
-    rows, model = [*odd_rows(), (7, "KAto ÉA éA İ\xa0x " + "z" * 99)], SubwordModel.of_pieces(PIECES)
+    rows, model = [*odd_rows(), (7, "KAto ÉA éA İ\xa0x\x1cy\x0b" + "z" * 99)], SubwordModel.of_pieces(PIECES)
     scores = score_documents(with_clashing_columns(documents(spark, rows)), model, F.col("doc_id") < 5, em_steps=0)
     counted = expected_counts_and_base(rows, lambda doc_id: doc_id is not None and doc_id < 5)
     lattice = [math.fsum(model.log_likelihoods(pa.array(tokens(text)))) / math.log(10) for _, text in rows]
