@@ -60,10 +60,10 @@ def find_leaks(
     items = stored(_item_windows(benchmark, window, shortest_item))
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
     windows = _windows(_templates(keyed_texts(docs)), [F.lit(width) for width in widths], DOCUMENT)
-    shared = _maybe_among(windows.drop("template", "width"), items).join(items, "window_hash")
-    verbatim = F.col("words") == F.col("item_values")
-    shared = shared.where(verbatim | F.col("is_telling")).withColumn("shift", F.col("at") - F.col("item_at"))
+    keyed = _maybe_among(windows, items, "template_hash").select(*DOCUMENT, "at", "words", _join_key().alias("key"))
+    shared = _maybe_among(keyed, items, "key").join(items, "key").withColumn("shift", F.col("at") - F.col("item_at"))
 
+    verbatim = F.col("words") == F.col("item_values")
     place = F.posexplode(F.arrays_zip("template", "item_values", "words")).alias("offset", "place")
     places = shared.select(*_ALIGNMENT, "item_at", verbatim.alias("verbatim"), place)
     item_position = F.col("item_at") + F.col("offset")
@@ -135,7 +135,13 @@ def _windows(templates: DataFrame, widths: list[Column], keep: list[str]) -> Dat
     starts = F.when(F.size("words") >= F.col("width"), F.sequence(F.lit(1), F.size("words") - F.col("width") + 1))
     sliced = (F.slice(name, "at", "width").alias(name) for name in ("words", "template"))
     windows = sized.withColumn("at", F.explode(starts)).select(*keep, "at", "width", *sliced)
-    return windows.withColumn("window_hash", F.xxhash64("template"))
+    return windows.withColumn("template_hash", F.xxhash64("template"))
+
+
+def _join_key() -> Column:
+    """A window that is mostly slots, as in a table or a headline, would meet all its like. It is keyed by its words."""
+    is_telling = 4 * F.size(F.filter("template", _is_slot)) < 3 * F.col("width")
+    return F.when(is_telling, F.col("template_hash")).otherwise(F.xxhash64("words"))
 
 
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
@@ -145,15 +151,14 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     items = _templates(benchmark.select("item_id", variant().alias("item_variant"), spellings))
     items = items.withColumn("item_words", F.size("words")).where(F.col("item_words") >= shortest_item)
     windows = _windows(items, [F.least("item_words", F.lit(window))], ["item_id", "item_variant", "item_words"])
-    is_telling = 4 * F.size(F.filter("template", _is_slot)) < 3 * F.col("width")
-    windows = windows.withColumn("is_telling", is_telling)
-    return windows.withColumnsRenamed({"at": "item_at", "words": "item_values"}).distinct()
+    keyed = windows.withColumn("key", _join_key())
+    return keyed.withColumnsRenamed({"at": "item_at", "words": "item_values"}).distinct()
 
 
-def _maybe_among(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows that pass a Bloom filter of the items' windows. Its size has a bound, whatever the benchmark's."""
-    word = F.pmod("window_hash", F.lit(_FILTER_WORDS)).alias("filter_word")
-    first, second, third = (F.expr(f"shiftleft(1L, int(window_hash >> {low} & 63))") for low in (40, 46, 52))
+def _maybe_among(windows: DataFrame, items: DataFrame, hashes: str) -> DataFrame:
+    """The windows that pass a Bloom filter of the items' hashes. Its size has a bound, whatever the benchmark's."""
+    word = F.pmod(hashes, F.lit(_FILTER_WORDS)).alias("filter_word")
+    first, second, third = (F.expr(f"shiftleft(1L, int({hashes} >> {low} & 63))") for low in (40, 46, 52))
     bits = first.bitwiseOR(second).bitwiseOR(third)
     bloom = items.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (word == bloom.filter_word) & (bits.bitwiseAND(bloom.filter_bits) == bits)
