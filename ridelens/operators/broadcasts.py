@@ -36,6 +36,14 @@ def broadcast_lookup(table: DataFrame, made_from: Sequence[DataFrame] = (), grow
     return broadcast_if_small(table)
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """An aggregate that is to be joined back to the rows of its keys, dealt anew so that a hot key can be split.
+
+    Adaptive execution splits a key only if both sides of the join come straight from a shuffle.
+    """
+    return summary.hint("rebalance")
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate: the size of the files for a scan, huge when it is unknown."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,6 +7,7 @@ number of passes that grows with the logarithm of a chain's length, and never ad
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.broadcasts import splittable
 from ridelens.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def _stars(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least neighbour."""
     least = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
-    handed_over = links.join(least, F.col("low") == F.col("via"), "left")
+    handed_over = links.join(splittable(least), F.col("low") == F.col("via"), "left")
     return handed_over.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -39,7 +40,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return links.join(splittable(least), "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
