@@ -9,6 +9,7 @@ throughout, and different names have stayed different. Everything here is DataFr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.bloom import maybe_among
 from ridelens.llm.corpus import DOCUMENT, document_key, keyed_texts, spare_name, stored, text_or_empty, variant
 
 # Units of money, length, mass, volume, time and data, in lower case.
@@ -38,8 +39,6 @@ SENTENCE_OPENERS = """
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[\p{Sc}%]"
 # In a template every other word is its 64-bit hash.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
-# The Bloom filter of the benchmark's windows has at most this many 64-bit words.
-_FILTER_WORDS = 1 << 21
 
 _ALIGNMENT = [*DOCUMENT, "item_id", "item_variant", "item_words", "shift"]
 
@@ -60,8 +59,8 @@ def find_leaks(
     items = stored(_item_windows(benchmark, window, shortest_item))
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
     windows = _windows(_templates(keyed_texts(docs)), [F.lit(width) for width in widths], DOCUMENT)
-    keyed = _maybe_among(windows, items, "template_hash").select(*DOCUMENT, "at", "words", _join_key().alias("key"))
-    shared = _maybe_among(keyed, items, "key").join(items, "key").withColumn("shift", F.col("at") - F.col("item_at"))
+    keyed = maybe_among(windows, items, "template_hash").select(*DOCUMENT, "at", "words", _join_key().alias("key"))
+    shared = maybe_among(keyed, items, "key").join(items, "key").withColumn("shift", F.col("at") - F.col("item_at"))
 
     verbatim = F.col("words") == F.col("item_values")
     place = F.posexplode(F.arrays_zip("template", "item_values", "words")).alias("offset", "place")
@@ -155,16 +154,6 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     return keyed.withColumnsRenamed({"at": "item_at", "words": "item_values"}).distinct()
 
 
-def _maybe_among(windows: DataFrame, items: DataFrame, hashes: str) -> DataFrame:
-    """The windows that pass a Bloom filter of the items' hashes. Its size has a bound, whatever the benchmark's."""
-    word = F.pmod(hashes, F.lit(_FILTER_WORDS)).alias("filter_word")
-    first, second, third = (F.expr(f"shiftleft(1L, int({hashes} >> {low} & 63))") for low in (40, 46, 52))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = items.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
-    passes = (word == bloom.filter_word) & (bits.bitwiseAND(bloom.filter_bits) == bits)
-    return windows.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def _is_slot(code: Column) -> Column:
     return code.between(_NUMBER, _UNIT)
 

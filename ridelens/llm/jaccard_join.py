@@ -5,20 +5,26 @@ bucket. A large bucket is cut into blocks, and each pair of blocks is a *tile*,
 Candidate pairs exist only inside a tile's task, which compares their signatures step by step and drops the hopeless
 ones. A pair counts only in the first band that it shares. Texts are then sent just to the tiles that need them, and
 the surviving pairs are verified on their whole shingle sets.
+
+A flood of near copies would make a quadratic number of tiles. So each node of a crowded bucket is first compared with
+one central node, and those that are close to it form a *core*. Jaccard distance is a metric, so that settles all pairs
+within the core, and only the pairs that reach outside it need tiles.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import Ragged, bounded_slices, ranges
 from ridelens.llm.batches import CHUNK_BYTES, text_chunks, whole_groups
+from ridelens.llm.bloom import maybe_among
 from ridelens.llm.corpus import DOCUMENT, document_key, keyed_texts, spare_name, stored
 from ridelens.llm.hashing import mix
 from ridelens.llm.minhash import Similarity, jaccard, promising
+from ridelens.operators.broadcasts import splittable
 from ridelens.operators.components import with_component
 
 # A block holds about this many nodes, or fewer if their texts would exceed this size.
@@ -28,6 +34,8 @@ _PAIRS_AT_ONCE = 1 << 15
 
 _TILE = ["bucket", "tile"]
 _SIGNED = "doc_id long, variant int, size long, digest binary, signature binary"
+_CORES = "doc_id long, variant int, core long"
+_LINKED = "doc_id long, variant int, links long, root struct<doc_id: long, variant: int>"
 
 # Turns the members of some tiles, the pairs of them that are linked and their similarities into result rows.
 Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
@@ -42,7 +50,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     A null text is empty, and texts without words are copies of each other. Repeated rows are one document; different
     texts under one id are several. Rows without an id are left out. Other columns are ignored, and no rows give none.
     """
-    return _classes(docs, similarity).select("doc_id", F.col("component.doc_id").alias("class_id"), "n_links")
+    # Two nodes within half the allowed distance of a third are linked to each other.
+    classes = _classes(docs, similarity, core_similarity=(1 + similarity.threshold) / 2)
+    return classes.select("doc_id", F.col("component.doc_id").alias("class_id"), "n_links")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -57,23 +67,29 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     texts = keyed_texts(docs).dropna(subset="doc_id")
     nodes = _nodes(_signed(texts, similarity))
-    return _verified(texts, nodes, similarity, pairs_of_ids, "doc_id long, other_id long, jaccard double")
+    tiles = _tiles(_bucket_members(nodes, similarity), docs.sparkSession.createDataFrame([], _CORES))
+    return _verified(texts, nodes, tiles, similarity, pairs_of_ids, "doc_id long, other_id long, jaccard double")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, one row of each class's first document. Rows without an id all stay."""
     key = spare_name(docs)
-    firsts = _classes(docs, similarity).where(F.col("component") == F.struct(*DOCUMENT)).select("component").toDF(key)
+    # Two nodes that are linked to a third are in one class, which is all that matters here.
+    classes = _classes(docs, similarity, core_similarity=similarity.threshold)
+    firsts = classes.where(F.col("component") == F.struct(*DOCUMENT)).select("component").toDF(key)
     identified = docs.dropna(subset="doc_id").withColumn(key, document_key()).dropDuplicates([key])
     return identified.join(firsts, key, "left_semi").drop(key).union(docs.where(F.col("doc_id").isNull()))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
+    """Each document's ``component``, and its ``n_links`` if all nodes of a core are taken as linked."""
     texts = keyed_texts(docs).dropna(subset="doc_id")
     signed = _signed(texts, similarity)
     nodes = _nodes(signed)
-    linked = "doc_id long, variant int, links long, root struct<doc_id: long, variant: int>"
-    linked = stored(_verified(texts, nodes, similarity, _spanning_forest, linked))
+    members = _bucket_members(nodes, similarity)
+    cores = _cores(texts, _centres(members), similarity, core_similarity)
+    linked = _verified(texts, nodes, _tiles(members, cores), similarity, _spanning_forest, _LINKED)
+    linked = stored(linked.unionByName(_links_within(cores, nodes)))
     link_counts = linked.groupBy(DOCUMENT).agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     node = F.struct(*DOCUMENT).alias("node")
@@ -108,8 +124,8 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return stored(nodes.select("digest", "copies", "first.*"))
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the tiles. In a tile of two blocks, those of the second are on the ``far_side``."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each node and ``band`` whose ``bucket`` it shares, with the ``nodes`` in there and their ``bytes``."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,17 +136,85 @@ def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = nodes.select(*DOCUMENT, "size", "signature")
     members = members.mapInArrow(bands, "doc_id long, variant int, size long, band int, bucket long")
-    by_size = F.least(F.count("*"), F.sum("size") / _BLOCK_BYTES)
-    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_NODES, by_size)).alias("blocks")
-    shared = members.groupBy("bucket").agg(blocks, F.count("*").alias("nodes")).where(F.col("nodes") > 1)
-    own, other = F.pmod(F.xxhash64(*DOCUMENT), "blocks"), F.col("other")
-    tiled = members.join(shared, "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.least(own, other) * F.col("blocks") + F.greatest(own, other)
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("nodes"), F.sum("size").alias("bytes"))
+    return stored(members.join(splittable(buckets.where(F.col("nodes") > 1)), "bucket"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each node of a crowded bucket with its ``centre``: of the nodes that it meets there, the one that meets most."""
+    company = F.sum("nodes").over(Window.partitionBy(DOCUMENT))
+    crowd = members.where(F.col("nodes") > _BLOCK_NODES)
+    best = crowd.select("bucket", F.struct(company.alias("company"), *DOCUMENT).alias("best"))
+    best = best.groupBy("bucket").agg(F.max("best").alias("best"))
+    centre = F.max("best").dropFields("company").alias("centre")
+    return stored(crowd.join(splittable(best), "bucket").groupBy(*DOCUMENT, "size").agg(centre))
+
+
+def _cores(texts: DataFrame, centres: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
+    """The nodes that are at least so similar to their centre, whose hash names their ``core``.
+
+    The nodes around a centre are dealt into blocks, and each block makes a tile with a copy of the centre.
+    """
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members, tiles in _tile_chunks(batches):
+            pairs = np.column_stack([np.repeat(tiles[:-1], np.diff(tiles)), np.arange(len(members))])
+            is_close = jaccard(similarity.shingles(members["text"]), pairs) >= core_similarity
+            is_close[tiles[:-1]] = False
+            yield members.select([*DOCUMENT, "bucket"]).rename_columns({"bucket": "core"}).filter(is_close)
+
+    layout = splittable(centres.groupBy("centre").agg(_block_count(F.count("*"), F.sum("size")).alias("blocks")))
+    core, blocks = F.xxhash64("centre"), F.col("blocks")
+    around = centres.join(layout, "centre").select(*DOCUMENT, core, _block_among(blocks), F.lit(True))
+    copies = layout.select("centre.*", core, F.explode(F.sequence(F.lit(0), blocks - 1)), F.lit(False))
+    members = around.union(copies).toDF(*DOCUMENT, *_TILE, "far_side").join(_texts_of(centres, texts), DOCUMENT)
+    return stored(_by_tile(members).mapInArrow(keep_close, _CORES))
+
+
+def _links_within(cores: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each node of a core, how many documents the core's other nodes stand for, and its first node as ``root``."""
+    members = cores.join(nodes.select(*DOCUMENT, "copies"), DOCUMENT)
+    whole = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min(F.struct(*DOCUMENT)).alias("root"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return members.join(splittable(whole), "core").select(*DOCUMENT, links, "root")
+
+
+def _tiles(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """The members of the tiles. In a tile of two blocks, those of the second are on the ``far_side``.
+
+    A bucket's largest core fills its *inner* blocks, which make tiles only with the outer ones.
+    """
+    parts = members.join(cores, DOCUMENT).groupBy("bucket", "core")
+    parts = parts.agg(F.count("*").alias("nodes"), F.sum("size").alias("bytes"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("nodes", "bytes", "core")).alias("largest"))
+    inner_nodes, inner_bytes = F.zeroifnull("largest.nodes"), F.zeroifnull("largest.bytes")
+    layout = {
+        "inner_blocks": _block_count(inner_nodes, inner_bytes),
+        "outer_blocks": _block_count(F.col("nodes") - inner_nodes, F.col("bytes") - inner_bytes),
+    }
+    placed = members.join(cores, DOCUMENT, "left").join(splittable(largest), "bucket", "left").withColumns(layout)
+
+    inner, outer, other = F.col("inner_blocks"), F.col("outer_blocks"), F.col("other")
+    is_inner = F.col("core") == F.col("largest.core")
+    own = F.when(is_inner, outer + _block_among(inner)).otherwise(_block_among(outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    tiled = placed.where(outer > 0).withColumn("other", F.explode(partners))
+    tile = F.least(own, other) * (outer + inner) + F.greatest(own, other)
     far_side = F.when(own != other, own > other).alias("far_side")
-    return tiled.select(*DOCUMENT, "bucket", tile.alias("tile"), "band", far_side)
+    return tiled.select(*DOCUMENT, "bucket", tile.alias("tile"), "band", "core", far_side)
+
+
+def _block_count(nodes: Column, size: Column) -> Column:
+    return F.ceil(F.greatest(nodes / _BLOCK_NODES, F.least(nodes, size / _BLOCK_BYTES)))
+
 
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(*DOCUMENT), blocks)
 
-def _verified(texts: DataFrame, nodes: DataFrame, similarity: Similarity, report: Report, schema: str) -> DataFrame:
+
+def _verified(
+    texts: DataFrame, nodes: DataFrame, tiled: DataFrame, similarity: Similarity, report: Report, schema: str
+) -> DataFrame:
     fewest_agreements = similarity.fewest_agreements()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,23 +225,33 @@ def _verified(texts: DataFrame, nodes: DataFrame, similarity: Similarity, report
             yield members.filter(needed)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, offsets in whole_groups(batches, *_TILE):
-            for part in bounded_slices(Ragged(Ragged.of_bytes(batch["text"]).lengths, offsets).sums(), CHUNK_BYTES):
-                tiles = offsets[part.start : part.stop + 1]
-                members = batch[tiles[0] : tiles[-1]]
-                pairs = np.concatenate(list(_candidates(members, tiles - tiles[0], similarity, fewest_agreements)))
-                exact = jaccard(similarity.shingles(members["text"]), pairs)
-                yield report(members, pairs[exact >= similarity.threshold], exact[exact >= similarity.threshold])
-
-    members = _tiles(nodes, similarity).join(nodes.select(*DOCUMENT, "copies", "signature"), DOCUMENT)
+        for members, tiles in _tile_chunks(batches):
+            pairs = np.concatenate(list(_candidates(members, tiles, similarity, fewest_agreements)))
+            exact = jaccard(similarity.shingles(members["text"]), pairs)
+            yield report(members, pairs[exact >= similarity.threshold], exact[exact >= similarity.threshold])
+
+    members = tiled.join(nodes.select(*DOCUMENT, "copies", "signature"), DOCUMENT)
     needed = stored(_by_tile(members).mapInArrow(prune, members.schema))
-    return _by_tile(needed.join(texts.dropDuplicates(DOCUMENT), DOCUMENT)).mapInArrow(verify, schema)
+    return _by_tile(needed.join(_texts_of(needed, texts), DOCUMENT)).mapInArrow(verify, schema)
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's text once, and few other texts."""
+    return maybe_among(texts, members, "xxhash64(doc_id)").dropDuplicates(DOCUMENT)
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
     return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "far_side")
 
 
+def _tile_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The members of whole tiles with the tiles' offsets, about a chunk of text at a time."""
+    for batch, offsets in whole_groups(batches, *_TILE):
+        for part in bounded_slices(Ragged(Ragged.of_bytes(batch["text"]).lengths, offsets).sums(), CHUNK_BYTES):
+            tiles = offsets[part.start : part.stop + 1]
+            yield batch[tiles[0] : tiles[-1]], tiles - tiles[0]
+
+
 def _signatures(batch: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
     return Ragged.of_records(batch["signature"], np.dtype(np.uint16)).values.reshape(-1, similarity.signature_size)
 
@@ -170,12 +264,14 @@ def _candidates(
     keys, rows, sizes = similarity.band_keys(signatures), np.arange(len(members)), np.diff(tiles)
     far_side = members["far_side"].fill_null(False).to_numpy(zero_copy_only=False)
     one_block = members["far_side"].is_null().to_numpy(zero_copy_only=False)
+    core = members["core"].fill_null(0).to_numpy()
     # A row's partners end its tile: all later rows of a single block, or the whole far side.
     tile_end = np.repeat(tiles[1:], sizes)
     partners = np.where(one_block, tile_end - rows - 1, np.repeat(Ragged(far_side, tiles).sums(), sizes) * ~far_side)
     for part in bounded_slices(partners, _PAIRS_AT_ONCE):
         first, second = np.repeat(rows[part], partners[part]), ranges((tile_end - partners)[part], partners[part])
         meet_here = (keys[first] == keys[second]).argmax(axis=1) == band[first]
+        meet_here &= (core[first] != core[second]) | (core[first] == 0)
         yield promising(signatures, np.column_stack([first, second])[meet_here], fewest_agreements)
 
 

@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,23 @@ def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, setting,
     assert_same_rows(similarity_classes(documents(spark, family)), expected_classes(family))
 
 
+def test_the_first_of_each_class_stays_when_buckets_are_crowded(spark, monkeypatch, family):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_NODES", 7)
+    firsts = {(class_id,) for _, class_id, _ in expected_classes(family)}
+    assert_same_rows(drop_near_duplicates(documents(spark, family)).select("doc_id"), sorted(firsts))
+
+
+def test_a_flood_of_near_copies_is_counted_without_pairing_them(spark):
+    """Two stragglers are linked to all of the flood, but are too far from its centre and from each other."""
+    words, flood = [f"w{at}" for at in range(104)], 30_000
+    copies = spark.range(flood).selectExpr("id AS doc_id", f"concat('{' '.join(words)} ', id) AS text")
+    stragglers = documents(spark, [(flood, " ".join(words[:88])), (flood + 1, " ".join(words[16:]))])
+    with mock.patch.object(jaccard_join, "_verified", wraps=jaccard_join._verified) as verified:
+        classes = similarity_classes(copies.union(stragglers)).groupBy("class_id", "n_links").count()
+    assert_same_rows(classes, [(0, flood + 1, flood), (0, flood, 2)])
+    assert verified.call_args.args[2].count() < 2 * Similarity().bands * flood
+
+
 def test_each_pair_of_different_texts_is_listed_once(spark, family):
     first = {shingles(text): doc_id for doc_id, text in sorted(family, reverse=True)}
     ids = list(first.values())
