@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ridelens.operators.shaping import union_all
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -19,21 +21,28 @@ def with_neighbours(
     piece: Column,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    fine_piece: Column | None = None,
 ) -> DataFrame:
-    """Find neighbours at any distance, in two shuffles.
+    """Find neighbours at any distance, in one shuffle of the rows and one of the pieces' edges.
 
     ``piece`` names the stretch of the order that a row is in, such as its hour, and is never null.
-    The first window works inside the pieces. The second brings together only the first and last row
-    of each piece, which are each other's missing neighbours; all other rows stay spread out.
+    The first window works inside the pieces. Only the first and last row of each, which are each other's
+    missing neighbours, are shuffled again; they and the settled rows are read from the same shuffle files.
+    Where one piece may be too large for a task, ``fine_piece`` names stretches of it that are settled first.
     """
-    inside = Window.partitionBy("_piece", *group).orderBy(*order)
-    near = _neighbours(inside, previous, following)
-    at_edge = (F.row_number().over(inside) == 1) | F.lead("_piece").over(inside).isNull()
-    pieces = rows.withColumn("_piece", piece).withColumns({**near, "_lane": F.when(~at_edge, F.col("_piece"))})
 
-    across = _neighbours(Window.partitionBy("_lane", *group).orderBy(*order), previous, following)
-    found = {side: F.coalesce(F.col(side), neighbour) for side, neighbour in across.items()}
-    return pieces.withColumns(found).drop("_piece", "_lane")
+    def filled(edges: DataFrame, window: WindowSpec) -> dict[str, Column]:
+        near = _neighbours(window, previous, following)
+        return {side: F.coalesce(side, found) if side in edges.columns else found for side, found in near.items()}
+
+    edges, settled = rows.drop("previous", "following"), []
+    for stretch in [piece] if fine_piece is None else [fine_piece, piece]:
+        inside = Window.partitionBy("_piece", *group).orderBy(*order)
+        at_edge = (F.row_number().over(inside) == 1) | F.lead("_piece").over(inside).isNull()
+        pieces = edges.withColumn("_piece", stretch).withColumns({**filled(edges, inside), "_at_edge": at_edge})
+        edges = pieces.where("_at_edge").drop("_piece", "_at_edge")
+        settled.append(pieces.where("NOT _at_edge").drop("_piece", "_at_edge"))
+    return union_all([edges.withColumns(filled(edges, Window.partitionBy(*group).orderBy(*order))), *settled])
 
 
 def with_close_neighbours(

@@ -11,6 +11,9 @@ from ridelens.operators.sequences import with_neighbours
 from ridelens.schemas import RUN_DAY
 from ridelens.standards import COMBINED_HUB_STOP, HUB_ROLES, SHEET_PAIR_GAP_SEC
 
+# A row may have been pasted any number of times, so even the rows of one second are split by their ids.
+_PASTED_ROWS_PER_TASK = 2**16
+
 
 def parse_sheet_times(sheets: DataFrame) -> DataFrame:
     """Add clocks, timestamps and the dwell. A halt across midnight has a negative dwell."""
@@ -39,6 +42,7 @@ def fuse_sheet(sheets: DataFrame, profiles: DataFrame, max_gap_sec: int = SHEET_
         piece=hour_of(F.col("arrival")),
         previous=PAIRING_COLUMNS,
         following=(*PAIRING_COLUMNS, "boardings", "alightings", "departure_ts"),
+        fine_piece=F.struct("arrival", F.floor(F.col("row_id") / _PASTED_ROWS_PER_TASK)),
     )
     fused = F.col("fused")
     return fuse_pairs(in_sequence, max_gap_sec).select(

@@ -80,6 +80,15 @@ def test_neighbours_are_found_across_pieces(sequence, piece_length):
     assert_same_rows(found.select("id", "previous", "following"), sequence.select("id", "before", "after"))
 
 
+def test_neighbours_are_found_when_a_frozen_clock_is_split(spark):
+    rows = spark.range(600).selectExpr("id", "id % 2 AS group", "if(id % 5 < 3, 40, id % 97) AS at")
+    plain = Window.partitionBy("group").orderBy("at", "id")
+    expected = rows.select("id", F.lag(F.struct("id")).over(plain), F.lead(F.struct("id")).over(plain))
+    piece, fine_piece = F.floor(F.col("at") / 25), F.struct("at", F.floor(F.col("id") / 32))
+    found = with_neighbours(rows, ["group"], ["at", "id"], piece, ["id"], ["id"], fine_piece)
+    assert_same_rows(found.select("id", "previous", "following"), expected)
+
+
 @pytest.mark.parametrize("piece_length", [3, 25])
 def test_close_neighbours_are_true_and_missing_only_beyond_reach(sequence, piece_length):
     wanted = ["id", "at"]

@@ -4,7 +4,7 @@ import re
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ridelens.operators.cleaning import clean_pings, dated_in
 from ridelens.queries.catalog import QUERIES
@@ -19,11 +19,17 @@ def plan_of(spark, sample_folder, setting):
         with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
             result = QUERIES[name](spark, str(sample_folder))
         steps = [result, *(call.args[0]._df for call in write.call_args_list)]
-        return "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+        return "".join(map(final_plan, steps))
 
     return plans
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The plan as it ran. Only then is it known which shuffles are reused."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def ping_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "/pings.parquet" in line]
 
@@ -63,6 +69,12 @@ def test_shuffles_of_pings(plan_of, name, shuffles):
     assert above_scan.count("Exchange hashpartitioning") == shuffles
 
 
+def test_only_the_edges_of_pieces_are_shuffled_again(plan_of):
+    edges, settled = plan_of("leg_run_times").split("/pings.parquet")
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter.*= 1\) OR", edges)
+    assert "ReusedExchange" in settled.rpartition("Window")[2]
+
+
 def test_dates_and_columns_are_pruned_at_the_scan(plan_of):
     (scan,) = ping_scans(plan_of("bunching_cv"))
     assert "GreaterThanOrEqual(event_date,2026-02-25)" in scan
