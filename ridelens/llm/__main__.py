@@ -21,7 +21,7 @@ def main(arguments: list[str] | None = None) -> None:
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("ridelens.llm", description=__doc__, epilog=listing, formatter_class=layout)
     parser.add_argument("query", choices=QUERIES, metavar="query", help="one of those listed below")
-    parser.add_argument("--tables", required=True, help="folder with documents, pages and benchmark as Parquet")
+    parser.add_argument("--tables", required=True, help="folder with the query's tables as Parquet")
     parser.add_argument("--output", required=True, help="folder in which the result is written under the query's name")
     options = parser.parse_args(arguments)
     spark = session_builder(f"ridelens {options.query}").getOrCreate()

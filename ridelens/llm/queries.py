@@ -1,9 +1,14 @@
-"""Ready-made corpus queries. Each takes a session and a folder of tables and runs one operator on a whole table."""
+"""Ready-made corpus queries. Each takes a session and a folder of tables and runs one operator on a whole table.
+
+Where plain SQL can say what a query returns, ``sql/<name>.sql`` does, and the tests hold the query to it.
+"""
+
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import decontamination, extraction, language, packing, pii, tokens
+from ridelens.llm import decontamination, extraction, filter_audit, infilling, language, packing, pii, tokens
 from ridelens.llm.corpus import read_table, tokenizer_file
 from ridelens.llm.jaccard_join import similarity_classes
 from ridelens.llm.lattice import SubwordModel
@@ -13,6 +18,9 @@ from ridelens.llm.pii_examples import labelled_examples
 from ridelens.llm.pii_patterns import PATTERN_KINDS
 from ridelens.llm.substring_dedup import remove_repeated_words
 from ridelens.llm.suffix_dedup import remove_repeated_bytes
+from ridelens.llm.vector_search import PivotIndex, quantised
+
+SQL_FOLDER = Path(__file__).parent / "sql"
 
 BYTE_BPE = "byte_bpe_50k.json"
 SUBWORD_VOCABULARY = "piece_bpe_32k.model"
@@ -85,6 +93,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, at every step of all their 120 orders."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(docs, labels, filter_audit.quality_filters())
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut to fill in its middle, with digests of the example and of the text rebuilt from it."""
+    examples = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    rebuilt = infilling.restored(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100, the ten others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantised("embedding").alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of a document's id puts it in the fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -10,7 +10,8 @@ SYLLABLES = "ka to mi ra sun vel dor an is em pul ner gat ob li wen".split()
 
 # Names that the operators use for their own columns.
 CLASHING = """variant result size bucket key findings positions score rejected spans redacted piece start length offset
-sequence_id class_id n_links word words count item_id fingerprint paragraphs draw vector node copies ids _ __""".split()
+sequence_id class_id n_links word words count item_id fingerprint paragraphs draw vector node copies ids _ __
+part failed rows lane lanes text_hash good n form output prefix_chars pivot shard floor rank query_id""".split()
 
 
 def prose(words: int, seed: object, syllables: list[str] = SYLLABLES) -> str:
@@ -23,7 +24,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("clash") for name in CLASHING})
+    return rows.withColumns({name: F.lit("clash") for name in CLASHING if name not in rows.columns})
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
