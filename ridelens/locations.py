@@ -3,11 +3,21 @@
 import copy
 import os
 import uuid
-from typing import Union
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from typing import TypeVar, Union
 
+import pyarrow as pa
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 AnyPath = Union[str, os.PathLike, "Location"]
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
+PARALLEL_CALLS = 16
+
+_ENTRIES_PER_PAGE = 10_000
 
 
 class Location:
@@ -44,15 +54,35 @@ class Location:
         modified = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
         return modified, summary.getFileCount(), summary.getLength()
 
+    def pages(self) -> Iterator[pa.RecordBatch]:
+        """All that the folder holds now, in pages of ``name``, ``size``, ``modified`` and ``is_folder``."""
+        getters = _getters(self.spark._jvm)
+        statuses = getters.as_list(self._file_system.listStatus(self._hadoop_path))
+
+        def page(some: JavaObject) -> pa.RecordBatch:
+            return pa.record_batch(
+                {
+                    "name": getters.texts(some, "getPath", "getName"),
+                    "size": getters.texts(some, "getLen").cast(pa.int64()),
+                    "modified": getters.texts(some, "getModificationTime").cast(pa.int64()),
+                    "is_folder": getters.texts(some, "isDirectory").cast(pa.bool_()),
+                }
+            )
+
+        starts = range(0, len(statuses), _ENTRIES_PER_PAGE)
+        return (page(statuses.subList(start, min(start + starts.step, starts.stop))) for start in starts)
+
     def entries(self, depth: int = 1) -> list[str]:
         """The sorted relative paths of what lies ``depth`` levels down, without the names that Spark hides."""
         if not self._file_system.isDirectory(self._hadoop_path):
             return []
-        listed = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        names = sorted(name for name in listed if not name.startswith(("_", ".")))
-        if depth == 1:
-            return names
-        return [f"{name}/{rest}" for name in names for rest in (self / name).entries(depth - 1)]
+        getters = _getters(self.spark._jvm)
+        listed = getters.texts(getters.as_list(self._file_system.listStatus(self._hadoop_path)), "getPath", "getName")
+        paths = sorted(name for name in listed.to_pylist() if not name.startswith(("_", ".")))
+        for _ in range(1, depth):
+            below = in_parallel(lambda path: (self / path).entries(), paths)
+            paths = [f"{path}/{name}" for path, names in zip(paths, below) for name in names]
+        return paths
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet, making its parent folders."""
@@ -86,3 +116,40 @@ class OwnFolder:
     def discard(self, part: str | None = None) -> None:
         target = self.location if part is None else self.location / part
         target._file_system.delete(target._hadoop_path, True)
+
+
+def in_parallel(call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Make a call to the file system for each item, many at once, since each mostly waits. Results keep the order."""
+    if len(items) < 2:
+        return list(map(call, items))
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
+class _Getters:
+    """Reads a property of many file statuses at once. One by one, each would cost several round trips to the JVM."""
+
+    def __init__(self, jvm: JVMView) -> None:
+        collections, handles, hadoop = jvm.org.apache.commons.collections4, jvm.java.lang.invoke, jvm.org.apache.hadoop
+        self._iterate, self._to_list = collections.IteratorUtils.getIterator, collections.IteratorUtils.toList
+        self._map, self._join = collections.CollectionUtils.collect, jvm.org.apache.commons.lang3.StringUtils.join
+
+        def function(owner: JavaClass, getter: str) -> JavaObject:
+            handle = handles.MethodHandles.publicLookup().unreflect(owner._java_lang_class.getMethod(getter, None))
+            return handles.MethodHandleProxies.asInterfaceInstance(collections.Transformer._java_lang_class, handle)
+
+        of_status = "getPath", "getLen", "getModificationTime", "isDirectory"
+        self._functions = {getter: function(hadoop.fs.FileStatus, getter) for getter in of_status}
+        self._functions["getName"] = function(hadoop.fs.Path, "getName")
+
+    def as_list(self, array: JavaObject) -> JavaObject:
+        return self._to_list(self._iterate(array))
+
+    def texts(self, objects: JavaObject, *getters: str) -> pa.Array:
+        """What a chain of getters gives for each object, as text, which must not be empty or hold a slash."""
+        for getter in getters:
+            objects = self._map(objects, self._functions[getter])
+        return pa.array(filter(None, self._join(objects, "/").split("/")), pa.string())
+
+
+_getters = cache(_Getters)

@@ -16,17 +16,26 @@ def keep_last_copies(*deliveries: DataFrame) -> DataFrame:
     The copy kept is from the latest delivery, then the greatest file name, then the greatest row.
     It is picked by an aggregate, so any number of copies collapses in each task before the shuffle.
     ``latest_copies`` counts its copies in the last delivery, and ``earlier_copies`` those in the others.
+    It ``is_unchanged`` if those others had it just once, and from the very file and row that is kept.
     """
     pings = union_all(delivery.withColumn("delivery", F.lit(number)) for number, delivery in enumerate(deliveries))
     is_latest = F.col("delivery") == len(deliveries) - 1
+    same_origin = " AND ".join(f"kept.{name} <=> oldest.{name}" for name in PING_ORIGIN)
     return (
         pings.groupBy(*PING_DATA)
         .agg(
             F.max(F.struct("delivery", *PING_ORIGIN)).alias("kept"),
+            F.min(F.struct("delivery", *PING_ORIGIN)).alias("oldest"),
             F.count_if(~is_latest).alias("earlier_copies"),
             F.count_if(is_latest).alias("latest_copies"),
         )
-        .select(*(f"kept.{name}" for name in PING_ORIGIN), *PING_DATA, "earlier_copies", "latest_copies")
+        .selectExpr(
+            *(f"kept.{name}" for name in PING_ORIGIN),
+            *PING_DATA,
+            "earlier_copies",
+            "latest_copies",
+            f"earlier_copies = 1 AND {same_origin} AS is_unchanged",
+        )
     )
 
 

@@ -4,6 +4,8 @@ Such a day is normally a few thousand pings. A stuck device, a file stored over
 bus number shared by much of the fleet can blow one up without limit.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from ridelens.operators.broadcasts import broadcast_if_small
@@ -13,13 +15,25 @@ from ridelens.scratch import materialize
 MAX_PINGS_SETTING = "spark.ridelens.maxPingsPerDay"
 DEFAULT_MAX_PINGS = 250_000
 
+_KNOWN_BOUND = "most_pings_per_day"
+
+
+def with_known_bound(pings: DataFrame, most_pings_per_day: int) -> DataFrame:
+    """Note on ``bus_id`` that no bus has more pings on one date, which saves counting them.
+
+    The note stays through filters and projections. One that is too low, as after a union, costs only time.
+    """
+    return pings.withMetadata("bus_id", {_KNOWN_BOUND: most_pings_per_day})
+
 
 def oversized_days(pings: DataFrame) -> DataFrame | None:
     """The ``bus_id`` and ``event_date`` of each oversized day, however many there are; None if there are none.
 
-    Counting them reads two columns and combines its counts before the shuffle.
+    Unless a known bound rules them out, they are counted. That reads two columns and combines before the shuffle.
     """
     limit = int(pings.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
+    if pings.schema["bus_id"].metadata.get(_KNOWN_BOUND, math.inf) <= limit:
+        return None
     sizes = pings.groupBy("bus_id", "event_date").count()
     oversized = sizes.where(f"bus_id IS NOT NULL AND count > {limit}").drop("count")
     return None if oversized.isEmpty() else broadcast_if_small(materialize(oversized))

@@ -1,15 +1,15 @@
-"""Load the ping store from device archives (select, unpack, clean, merge) or from a history of CSV files."""
+"""Load the ping store from device archives: select, unpack, clean and merge."""
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.operators.cleaning import dated_in, describes_service, parse_records
 from ridelens.scratch import materialize, scratch_scope
-from ridelens.sources import archives, ping_csv
+from ridelens.sources import archives
 from ridelens.sources.ping_store import MergeCounts, PingStore
 from ridelens.sources.results import publish
 from ridelens.standards import OVERLAP_DAYS
@@ -19,7 +19,6 @@ log = logging.getLogger(__name__)
 # Kept inside the store; readers skip names that start with an underscore.
 UNREADABLE_FOLDER = "_unreadable"
 BACKFILL_FOLDER = "_backfill"
-REFUSED_CSV_REPORT = "csv-import"
 
 _PROBLEMS_IN_LOG = 20
 
@@ -51,31 +50,23 @@ def backfill(
     """Ingest the months from ``first`` to ``last`` that are not yet marked complete, and return them.
 
     A month is marked only after its merge, and merging twice is harmless, so a stopped backfill is simply
-    started again. ``redo`` ignores the marks, for when more files have been uploaded since.
+    started again. A month with an archive that could not be opened gets an empty mark and stays open; a damaged
+    archive is only reported. ``redo`` ignores the marks, for when more files have been uploaded since.
     """
-    marks = Location(spark, store) / BACKFILL_FOLDER
-    complete = [] if redo else marks.entries()
+    root = Location(spark, store)
+    marks = root / BACKFILL_FOLDER
+    complete = [] if redo else [name for name in marks.entries() if (marks / name).read_text()]
     unfinished = [month for month in first.through(last) if str(month) not in complete]
     for month in unfinished:
         ingest_month(spark, *month.two_digit, source, store, overlap_days)
-        (marks / str(month)).write_text(f"ingested from {source} with {overlap_days} days of overlap\n")
+        if unopened(spark.read.parquet(f"{root}/{UNREADABLE_FOLDER}/{month}")).isEmpty():
+            (marks / str(month)).write_text(f"ingested from {source} with {overlap_days} days of overlap\n")
+        else:
+            (marks / str(month)).write_text("")
+            log.warning("%s stays open, because some of its archives could not be opened", month)
     return unfinished
 
 
-@scratch_scope()
-def import_csv(
-    spark: SparkSession, source: AnyPath, store: AnyPath, months: Iterable[Month] | None = None
-) -> list[Month]:
-    """Move all CSV files of a folder, or those named for some months, into the store, and return the months written.
-
-    Every row with a date is kept, repeats too. Each file replaces what it gave before, so importing again changes
-    nothing. A file without a column for the date, time or type is refused whole and reported in the store.
-    """
-    files = ping_csv.CsvFiles(spark, source, months)
-    report_unreadable(files.refused(), Location(spark, store) / UNREADABLE_FOLDER, REFUSED_CSV_REPORT)
-    return PingStore(spark, store).replace_files(materialize(files.pings()))
-
-
 def parsed_records(selected: DataFrame) -> DataFrame:
     """Archives unpacked and parsed once, into a scratch table that also has the rows of the unreadable ones."""
     return materialize(parse_records(archives.unpack(selected)))
@@ -86,6 +77,11 @@ def storable_pings(parsed: DataFrame, year: int) -> DataFrame:
     return archives.records(parsed).where(describes_service() & dated_in(year))
 
 
+def unopened(unreadable: DataFrame) -> DataFrame:
+    """Those of the unreadable archives that may well be sound, and must be tried again."""
+    return unreadable.where(F.col("problem") == archives.CANNOT_OPEN)
+
+
 def report_unreadable(unreadable: DataFrame, folder: AnyPath, name: str) -> None:
     """Publish each ``file_name`` with its ``problem`` as the table ``name``, and log the first of them."""
     listed = publish({name: unreadable.hint("rebalance")}, folder)[name].take(_PROBLEMS_IN_LOG + 1)

@@ -7,7 +7,7 @@ an executor costs nothing and later plans start from a plain Parquet scan with k
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -46,9 +46,16 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into a scratch table, and return a scan of it."""
-    folder = str(scratch_folder(rows.sparkSession))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return materialize_parts([rows])
+
+
+def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """``materialize`` the union of one or more like tables, one by one, so that no plan has to hold them all."""
+    folders = []
+    for rows in parts:
+        folders.append(str(scratch_folder(rows.sparkSession)))
+        rows.write.parquet(folders[-1])
+    return rows.sparkSession.read.schema(rows.schema).parquet(*folders)
 
 
 def materialize_all(tables: Mapping[str, DataFrame], folder: Location | None = None) -> dict[str, DataFrame]:

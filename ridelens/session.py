@@ -10,6 +10,9 @@ SETTINGS = {
     # A study generates a few hundred classes, many of them alike. Keep them, and let equal stages share one.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Jobs name the files that they read. Spark would start a task for each, only to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # Spark removes a checkpoint's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

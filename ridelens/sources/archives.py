@@ -15,18 +15,19 @@ from ridelens.functions.parsing import short_date
 from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.schemas import DEVICE_COLUMNS, RAW_PINGS, TEXT
-from ridelens.scratch import materialize
-from ridelens.sources import task_files, zip_records
-from ridelens.sources.listing import list_files, spread_by_size
+from ridelens.sources import file_scans, zip_records
+from ridelens.sources.listing import list_files
 from ridelens.standards import OVERLAP_DAYS
 
+# The one problem that may pass, so that a later job must try the file again.
+CANNOT_OPEN = "cannot be opened"
+
 _DATED_NAME = r"[0-9]{6}\.txt\.zip\z"
-_OPENED = "file_name string, zip_bytes binary, problem string"
 _BLOCKS = "file_name string, problem string, first_row bigint, places array<int>, text binary"
 _UNPACKED = StructType([*RAW_PINGS, StructField("problem", TEXT)])
 
-# Zipped text grows about tenfold, so this gives a task some 150 MB to inflate.
-_ZIPPED_BYTES_PER_TASK = 16 * 1024 * 1024
+# A binary value is one Java array.
+_LARGEST_ARCHIVE = 2_000_000_000
 _BLOCK_BYTES = 4 * 1024 * 1024
 
 
@@ -50,14 +51,24 @@ def select_archives(archives: DataFrame, month: Month, overlap_days: int = OVERL
 
 
 def list_uploads(folder: Location) -> DataFrame:
-    """The files of ``list_files`` that have a valid name, whatever precedes its date, with their ``file_date``."""
-    return list_files(folder).withColumn("file_date", file_date()).dropna(subset="file_date")
+    """The ``validly_named`` files of ``list_files``."""
+    return validly_named(list_files(folder))
+
+
+def validly_named(files: DataFrame) -> DataFrame:
+    """The files that have an archive's name, whatever precedes its date, with their ``file_date``."""
+    return files.withColumn("file_date", file_date()).dropna(subset="file_date")
 
 
 def open_uploads(uploads: DataFrame, folder: Location) -> DataFrame:
-    """Some of a folder's ``list_uploads`` as archives. One that cannot be opened has a ``problem`` and no bytes."""
-    spread = spread_by_size(materialize(uploads.select("path", "size")), _ZIPPED_BYTES_PER_TASK)
-    return spread.mapInArrow(partial(task_files.read_archives, root=folder.qualified()), _OPENED)
+    """Some of a folder's ``list_uploads``, read now, as archives. One that cannot be opened has only a ``problem``."""
+    size = F.col("size")
+    fetched = file_scans.fetch(folder, uploads.where(size.between(1, _LARGEST_ARCHIVE)))
+    problem = F.when(size > _LARGEST_ARCHIVE, "too large").when(size > 0, CANNOT_OPEN).alias("problem")
+    others = uploads.join(fetched.select("path"), "path", "left_anti").select("path", problem)
+    return fetched.unionByName(others, allowMissingColumns=True).select(
+        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("zip_bytes"), "problem"
+    )
 
 
 def read_folder(spark: SparkSession, folder: AnyPath, month: Month, overlap_days: int = OVERLAP_DAYS) -> DataFrame:

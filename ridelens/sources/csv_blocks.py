@@ -1,4 +1,4 @@
-"""Executor side of CSV reading: cut a stream into blocks of whole records, and a block into columns.
+"""The text inside an archive: cut a stream into blocks of whole records, and a block into columns.
 
 A record ends at a line feed outside quotes, less one carriage return before it, and empty lines are skipped. A quote
 opens only at the start of a field. Nothing is done per record in Python: fields are slices of the block.
@@ -65,9 +65,9 @@ class Block:
         return fields.view(pa.string())
 
 
-def chunks(stream: BinaryIO, size: int, errors: str = "strict", at_start: bool = True) -> Iterator[bytes]:
-    """A stream as valid UTF-8, about ``size`` bytes at a time. A byte order mark ``at_start`` of a text is dropped."""
-    texts = codecs.iterdecode(iter(lambda: stream.read(size), b""), "utf-8-sig" if at_start else "utf-8", errors)
+def chunks(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    """A stream as valid UTF-8, about ``size`` bytes at a time. A byte order mark at its start is dropped."""
+    texts = codecs.iterdecode(iter(lambda: stream.read(size), b""), "utf-8-sig")
     return map(str.encode, texts)
 
 

@@ -1,10 +1,10 @@
 """Parquet tables partitioned by the year and month, and optionally the day, of their ``event_date``."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,21 +21,14 @@ class DatedTable:
     """An ordinary ``year=2026/month=5`` layout that any engine can read, changed through ``safe_folder``.
 
     Partitions are named by dates: any day of a month stands for that month in a monthly table.
-    With ``order``, each write is sorted by those columns, within and across its files.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: AnyPath,
-        schema: StructType,
-        levels: Sequence[str] = BY_MONTH,
-        order: Sequence[str] = (),
+        self, spark: SparkSession, path: AnyPath, schema: StructType, levels: Sequence[str] = BY_MONTH
     ) -> None:
         self.root = Location(spark, path)
         self.schema = schema
         self.levels = levels
-        self.order = order
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or the partitions that hold the days; only those are listed and scanned."""
@@ -44,24 +37,24 @@ class DatedTable:
         folders = (self.root / partition for partition in partitions)
         return self.root.spark.read.schema(self.schema).parquet(*(str(folder) for folder in folders if folder.exists()))
 
-    def replace(self, rows: DataFrame, days: Iterable[date], figures: Sequence[Column] = ()) -> dict[str, object]:
+    def replace(self, rows: DataFrame, days: Iterable[date], beside: Mapping[str, DataFrame] | None = None) -> None:
         """Make ``rows`` the whole content of the days' partitions. They may be computed from this table.
 
-        ``figures`` are named aggregates over the rows. They are gathered during the write, and returned.
+        ``beside`` has rows for tables in subfolders of this one. The partitions that they fill change in the same step.
         """
-        observation = Observation()
-        change = self._stage(rows, lambda placed: placed.observe(observation, *figures) if figures else placed)
-        partitions = self._partitions(days)
+        change, partitions = self._stage(rows), self._partitions(days)
         if stray := set(change.staged.entries(len(self.levels))) - set(partitions):
             raise ValueError(f"rows for {self.root} fall outside the partitions being replaced: {sorted(stray)}")
+        for name, companions in (beside or {}).items():
+            self._write(companions, change.staged / name)
+            partitions += [f"{name}/{partition}" for partition in (change.staged / name).entries(len(self.levels))]
         change.commit(partitions)
-        return observation.get if figures else {}
 
     def append(self, rows: DataFrame) -> list[date]:
         """Add the rows as new files, and return the first day of each partition that received some."""
         change = self._stage(rows)
         files = change.staged.entries(len(self.levels) + 1)
-        change.commit_files(files)
+        change.commit_files({file: file for file in files})
         return sorted({_first_day(file.rpartition("/")[0]) for file in files})
 
     def compact(self, days: Iterable[date]) -> None:
@@ -77,20 +70,15 @@ class DatedTable:
     def recover(self) -> None:
         safe_folder.recover(self.root)
 
-    def _stage(
-        self, rows: DataFrame, observed: Callable[[DataFrame], DataFrame] = lambda placed: placed
-    ) -> safe_folder.Change:
-        placed = rows.withColumns({level: F.date_part(F.lit(level), "event_date") for level in self.levels})
-        if self.order:
-            # Below the range shuffle, rows would be observed twice: they are sampled first.
-            placed = observed(placed.repartitionByRange(*self.order)).sortWithinPartitions(*self.levels, *self.order)
-        else:
-            placed = observed(placed.hint("rebalance", *self.levels))
-        placed = placed.select(*self.schema.names, *self.levels)
+    def _stage(self, rows: DataFrame) -> safe_folder.Change:
         change = safe_folder.begin_change(self.root)
-        placed.write.partitionBy(*self.levels).parquet(str(change.staged))
+        self._write(rows.select(*self.schema.names), change.staged)
         return change
 
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        placed = rows.withColumns({level: F.date_part(F.lit(level), "event_date") for level in self.levels})
+        placed.hint("rebalance", *self.levels).write.partitionBy(*self.levels).parquet(str(folder))
+
     def _partitions(self, days: Iterable[date]) -> list[str]:
         return sorted({"/".join(f"{level}={getattr(day, level)}" for level in self.levels) for day in days})
 

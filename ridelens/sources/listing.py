@@ -1,36 +1,90 @@
-"""The files of a folder as a table, listed by executors and without hiding any name."""
+"""The files of a folder as a table, through the session's file system and without hiding any name.
 
-from functools import partial
+Folders are walked side by side, and their entries are handed on in pages. A long listing goes to a scratch table page
+by page, so neither a task nor the Python process ever holds it whole.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import hashlib
+import itertools
+from collections.abc import Iterable, Iterator
 
-from ridelens.locations import Location
-from ridelens.sources import task_files
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelens.locations import PARALLEL_CALLS, Location, in_parallel
+from ridelens.scratch import materialize_parts
 
 # What tells one version of a file from another.
 FILE_VERSION = ["path", "size", "modified"]
 
+_FILES = pa.schema({"path": pa.string(), "file_name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+_FILES_PER_WRITE = 200_000
+
 
 def list_files(folder: Location) -> DataFrame:
-    """The ``path`` below the folder, ``file_name``, ``size`` and ``modified`` time in nanoseconds of every file.
+    """The ``path`` below the folder, ``file_name``, ``size`` and ``modified`` time in milliseconds of every file."""
+    return _as_table(folder.spark, _walk(folder))
+
+
+class FolderWatch:
+    """Lists a folder again and again, and leaves out the pages that are as they were when it was last settled.
 
-    One task lists the folder itself. Its subfolders are then dealt out, so a long history is best kept in many.
+    It remembers one digest per page. While nothing is uploaded, a look therefore starts no Spark job.
     """
+
+    def __init__(self, folder: Location) -> None:
+        self._folder = folder
+        self._settled: set[bytes] = set()
+        self._seen: set[bytes] = set()
+
+    def look(self) -> DataFrame | None:
+        """Some of ``list_files``, among them all that are new or changed; None if there are none."""
+        self._seen = set()
+        changed = filter(self._is_changed, _walk(self._folder))
+        first = next(changed, None)
+        return None if first is None else _as_table(self._folder.spark, itertools.chain([first], changed))
+
+    def settle(self) -> None:
+        """Note that all files of the last look have been dealt with."""
+        self._settled = self._seen
+
+    def _is_changed(self, page: pa.RecordBatch) -> bool:
+        digest = hashlib.sha256(page.serialize()).digest()
+        self._seen.add(digest)
+        return digest not in self._settled
+
+
+def _walk(folder: Location) -> Iterator[pa.RecordBatch]:
     if not folder.exists():
         raise FileNotFoundError(f"there is no folder {folder}")
-    top = folder.spark.sql("SELECT '' AS path, '' AS file_name, 0L AS size, 0L AS modified, true AS is_folder")
-    list_folders = partial(task_files.list_folders, root=folder.qualified())
-    return (
-        top.mapInArrow(partial(list_folders, recursive=False), top.schema)
-        .repartition(folder.spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(list_folders, recursive=True), top.schema)
-        .where("NOT is_folder")
-        .drop("is_folder")
-    )
-
-
-def spread_by_size(files: DataFrame, bytes_per_task: int, size: str = "size") -> DataFrame:
-    """Deal a written table of files or ranges out to enough tasks for their bytes, and for every core."""
-    total = files.agg(F.expr(f"zeroifnull(sum({size}))")).first()[0]
-    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, total // bytes_per_task))
+    waiting = [""]
+    while waiting:
+        prefixes, waiting = waiting[-PARALLEL_CALLS:], waiting[:-PARALLEL_CALLS]
+        for prefix, pages in zip(prefixes, in_parallel(lambda below: (folder / below).pages(), prefixes)):
+            for page in pages:
+                paths = pc.binary_join_element_wise(prefix, page["name"], "")
+                waiting += [f"{path}/" for path in paths.filter(page["is_folder"]).to_pylist()]
+                files = pa.record_batch([paths, page["name"], page["size"], page["modified"]], schema=_FILES)
+                if page["is_folder"].false_count:
+                    yield files.filter(pc.invert(page["is_folder"]))
+
+
+def _as_table(spark: SparkSession, pages: Iterable[pa.RecordBatch]) -> DataFrame:
+    parts = _gathered(pages)
+    first = next(parts)
+    if len(first) < _FILES_PER_WRITE:
+        return spark.createDataFrame(first)
+    return materialize_parts(map(spark.createDataFrame, itertools.chain([first], parts)))
+
+
+def _gathered(pages: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Full tables of pages, and last one that is not full."""
+    held, rows = [], 0
+    for page in pages:
+        held.append(page)
+        rows += len(page)
+        if rows >= _FILES_PER_WRITE:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, rows = [], 0
+    yield pa.Table.from_batches(held, _FILES).combine_chunks()

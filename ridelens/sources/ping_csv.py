@@ -1,35 +1,30 @@
 """Monthly CSV outputs of pings, for exchange with tools that do not read Parquet.
 
-A month is a file, or a folder of part files, whose name starts with its label: ``2026-MAR``. Each file has a
+A month is a file, or a folder of part files, whose name starts with ``2026-MAR`` or ``2026-03``. Each file has a
 header, dates as ``yyyy-MM-dd`` and clocks as ``HH:mm:ss``. Columns are found by name: either those of the store, as
 written here, or the same in capitals with ``DATE`` for the date.
 """
 
 from collections.abc import Iterable
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions import parsing
 from ridelens.functions.clock import format_clock, month_label
-from ridelens.functions.literals import text_array
 from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
-from ridelens.schemas import CLOCK, LONG, PING_CLOCKS, PING_DATA, PING_ORIGIN, PINGS, TEXT, schema
-from ridelens.scratch import materialize
-from ridelens.sources import csv_dialect, csv_ranges, safe_folder
-from ridelens.sources.listing import list_files, spread_by_size
+from ridelens.schemas import CLOCK, LONG, PING_CLOCKS, PING_DATA, PING_ORIGIN, PINGS, TEXT
+from ridelens.sources import csv_dialect, safe_folder
+from ridelens.sources.csv_files import CsvFiles
+from ridelens.sources.listing import list_files
 
 CAPITAL_NAMES = {name: "DATE" if name == "event_date" else name.upper() for name in PING_DATA}
 REQUIRED = ("event_date", "event_time", "event_type")
 
 # Whole numbers have a parser because tools without nullable integers write them as "1501.0".
 _PARSERS = {LONG: parsing.whole_number, CLOCK: parsing.iso_clock}
-_AS_WRITTEN = schema(source_file=TEXT, source_row=LONG, **dict.fromkeys(PING_DATA, TEXT))
-_RANGE_BYTES = 64 * 1024 * 1024
-_HIDDEN = r"(^|/)[_.]"
-_COMPRESSED = r"\.(gz|bz2|zst|lz4)$"
+_LEADING_MONTH = "^[_.]*([0-9]+-(?:[A-Z]{3}|[0-9]{2}))"
 
 
 def write_months(pings: DataFrame, folder: AnyPath) -> list[Month]:
@@ -59,65 +54,30 @@ def write_months(pings: DataFrame, folder: AnyPath) -> list[Month]:
 
 def read_months(spark: SparkSession, folder: AnyPath, months: Iterable[Month]) -> DataFrame:
     """The typed pings of the months that the folder has. No other month is opened, and a refused file is an error."""
-    files = CsvFiles(spark, folder, months)
-    if refused := files.refused().first():
-        raise ValueError(f"cannot read {refused.file_name} in {folder}: {refused.problem}")
-    return files.pings()
-
-
-class CsvFiles:
-    """All files of a folder, or those of some months, each with its own layout. Markers and checksums are left out."""
-
-    def __init__(self, spark: SparkSession, folder: AnyPath, months: Iterable[Month] | None = None) -> None:
-        location = Location(spark, folder)
-        safe_folder.require_complete(location)
-        self._root = location.qualified()
-        files = list_files(location).where(~F.col("path").rlike(_HIDDEN) & (F.col("size") > 0)).select("path", "size")
-        if months is not None:
-            files = files.where(F.regexp_substr("path", F.lit("^[0-9]+-[A-Z]{3}")).isin([one.label for one in months]))
-        read_headers = partial(csv_ranges.read_headers, root=self._root)
-        is_own = F.array_contains("header", "event_date")
-        names = F.when(is_own, text_array(PING_DATA)).otherwise(text_array(CAPITAL_NAMES.values()))
-        places = F.transform(names, lambda name: F.nullif(F.array_position("header", name), F.lit(0)) - 1)
-        missing = F.array_except(F.array(*(names[PING_DATA.index(name)] for name in REQUIRED)), "header")
-        headers = files.mapInArrow(read_headers, "path string, size bigint, header array<string>")
-        self._layouts = materialize(headers.select("path", "size", places.alias("places"), missing.alias("missing")))
-
-    def refused(self) -> DataFrame:
-        """The ``file_name`` of each file that lacks a required column, and these columns as its ``problem``."""
-        problem = F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")).alias("problem")
-        return self._layouts.where(F.size("missing") > 0).select(F.col("path").alias("file_name"), problem)
-
-    def pings(self, range_bytes: int = _RANGE_BYTES) -> DataFrame:
-        """The typed pings of all other files. Unknown columns are ignored and missing ones are null.
-
-        CSV does not keep the device file, so ``source_file`` is the CSV file and ``source_row`` rises through it.
-        """
-        ranges = spread_by_size(materialize(self._ranges(range_bytes)), range_bytes, size="end - start")
-        records = ranges.mapInArrow(partial(csv_ranges.read_ranges, root=self._root, columns=PING_DATA), _AS_WRITTEN)
-        return records.select(*PING_ORIGIN, *(_typed(name).alias(name) for name in PING_DATA))
-
-    def _ranges(self, range_bytes: int) -> DataFrame:
-        """Cut the files at record ends, so that many tasks share a large one.
-
-        A line break is inside quotes if an odd number of quotes precedes it. So each stretch counts its own quotes and
-        offers a cut for either case, and the counts of the stretches before it decide which holds.
-        """
-        step = F.when(F.col("path").rlike(_COMPRESSED), F.col("size")).otherwise(range_bytes)
-        stretches = (
-            self._layouts.where(F.size("missing") == 0)
-            .select("path", "size", "places", F.explode(F.sequence(F.lit(0), F.col("size") - 1, step)).alias("start"))
-            .withColumn("end", F.least(F.col("start") + step, "size"))
-        )
-        surveyed = spread_by_size(stretches, range_bytes, size="end - start").mapInArrow(
-            partial(csv_ranges.survey_quotes, root=self._root),
-            f"{stretches.schema.toDDL()}, quotes bigint, line_starts array<bigint>",
-        )
-        in_file = Window.partitionBy("path").orderBy("start")
-        parity = ((F.sum("quotes").over(in_file) - F.col("quotes")) % 2).cast("int")
-        cuts = surveyed.withColumn("cut", F.when(F.col("start") == 0, 0).otherwise(F.get("line_starts", parity)))
-        end = F.coalesce(F.lead("cut").over(in_file), "size").alias("end")
-        return cuts.dropna(subset="cut").select("path", "size", "places", end, F.col("cut").alias("start"))
+    location = Location(spark, folder)
+    files = open_files(location, list_outputs(location, months))
+    if refused := files.statuses().dropna(subset="problem").first():
+        raise ValueError(f"cannot read {refused.path} in {folder}: {refused.problem}")
+    return typed_records(files).withColumnRenamed("path", "source_file")
+
+
+def list_outputs(folder: Location, months: Iterable[Month] | None = None) -> DataFrame:
+    """All of the folder's ``list_files``, or those whose path starts with one of the months."""
+    safe_folder.require_complete(folder)
+    files = list_files(folder).where(~F.col("path").rlike(safe_folder.SUPERSEDED_PATH))
+    if months is None:
+        return files
+    names = [name for month in months for name in (month.label, str(month))]
+    return files.where(F.regexp_extract("path", _LEADING_MONTH, 1).isin(names))
+
+
+def open_files(folder: Location, files: DataFrame) -> CsvFiles:
+    return CsvFiles(folder, files, [PING_DATA, list(CAPITAL_NAMES.values())], REQUIRED)
+
+
+def typed_records(files: CsvFiles) -> DataFrame:
+    """The pings of the readable files. CSV does not keep the device file, so they tell their ``path`` instead."""
+    return files.records({name: _typed for name in PING_DATA if PINGS[name].dataType != TEXT})
 
 
 def _typed(name: str) -> Column:

@@ -1,19 +1,28 @@
-"""The store of cleaned pings, by year and month and in time order."""
+"""The store of cleaned pings, by year and month and in time order.
+
+Equal pings have the same date, and so have the pings of one file (see ``ping_files``). A write therefore reads and
+replaces only the files of the dates that it concerns.
+"""
 
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.locations import AnyPath
+from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.operators.copies import keep_last_copies, not_yet_stored
-from ridelens.schemas import LONG, PING_ORIGIN, PINGS, TEXT, schema
+from ridelens.operators.hot_days import with_known_bound
+from ridelens.schemas import LONG, PINGS, TEXT, schema
+from ridelens.scratch import materialize, scratch_scope
+from ridelens.sources import file_scans, safe_folder
 from ridelens.sources.dated_table import DatedTable, dates_in
+from ridelens.sources.listing import list_files
+from ridelens.sources.ping_files import Selection, StoreIndex, write_files
 
 log = logging.getLogger(__name__)
 
@@ -39,67 +48,122 @@ def merge_report(spark: SparkSession, counts: Mapping[Month, MergeCounts]) -> Da
     return spark.createDataFrame(rows, schema(year_month=TEXT, **dict.fromkeys(names, LONG)))
 
 
-# What each row of ``keep_last_copies`` adds to the counts.
-_COUNTED = {
-    "rows_before": "earlier_copies",
-    "rows_incoming": "latest_copies",
-    "rows_saved": "1",
-    "rows_new": "int(earlier_copies = 0)",
-}
-
-
 class PingStore:
-    """Every way of adding pings can be repeated with the same rows, or after a stop, to no further effect."""
+    """A store is changed whole or not at all. Apart from ``append``, repeating a change has no further effect."""
 
     def __init__(self, spark: SparkSession, path: AnyPath) -> None:
-        self.table = DatedTable(spark, path, PINGS, order=("event_date", "event_time", *PING_ORIGIN))
+        self.table = DatedTable(spark, path, PINGS)
+        self.root = self.table.root
 
-    def read(self, months: Iterable[Month] | None = None) -> DataFrame:
-        """All stored pings, or those of some months. Fails if a merge stopped halfway."""
-        if not self.table.root.exists():
-            raise FileNotFoundError(f"there is no ping store at {self.table.root}")
-        return self.table.read(None if months is None else [month.first_day for month in months])
+    def months(self) -> list[Month]:
+        return list(map(Month.of, self.table.partition_days()))
 
+    def read(self, months: Iterable[Month] | None = None) -> DataFrame:
+        """All stored pings, or those of some months. Fails if a write stopped halfway."""
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no ping store at {self.root}")
+        months = self.months() if months is None else list(months)
+        pings = self.table.read(month.first_day for month in months)
+        bound = StoreIndex(self.root, months).most_pings_per_day()
+        return pings if bound is None else with_known_bound(pings, bound)
+
+    def read_all_copies(self) -> DataFrame:
+        """The stored pings, and those in the files that writes have superseded or left unfinished."""
+
+        def read(reader: DataFrameReader, targets: list[str]) -> DataFrame:
+            return reader.schema(PINGS).option("ignoreCorruptFiles", True).parquet(*targets)
+
+        changes = self.root / safe_folder.CHANGES_FOLDER
+        if not changes.exists():
+            return self.read()
+        left = list_files(changes).where(F.col("path").endswith(".parquet")).toLocalIterator()
+        return self.read().union(file_scans.scan(changes, [file.path for file in left], read).select(*PINGS.names))
+
+    @scratch_scope()
     def merge(self, incoming: DataFrame) -> dict[Month, MergeCounts]:
-        """Rewrite the months that receive rows, keeping the last copy of equal pings, and account for each of them."""
+        """Leave the last copy of equal pings in each month that receives rows, and account for these months.
+
+        Only the incoming dates are compared, and any others of these months that may hold repeats. A date is
+        rewritten only if that changes it, so loading a growing month every night replaces little.
+        """
         incoming, days = self._accept(incoming)
         if not days:
             return {}
-        months = sorted(set(map(Month.of, days)))
-        sums = [
-            F.expr(f"sum(if(trunc(event_date, 'month') = '{month.first_day}', {value}, 0)) AS `{name} {month}`")
-            for month in months
-            for name, value in _COUNTED.items()
-        ]
-        found = self.table.replace(keep_last_copies(self.table.read(days), incoming), days, sums)
-        counts = {month: MergeCounts(**{name: found[f"{name} {month}"] for name in _COUNTED}) for month in months}
-        for month, merged in counts.items():
-            figures = merged.rows_saved, merged.rows_new, merged.duplicates_removed
+        index = StoreIndex(self.root, map(Month.of, days))
+        compared = index.select(index.unclean_days().union(days))
+        merged = materialize(keep_last_copies(self._scan(compared), incoming))
+        daily = _daily_counts(merged)
+        changed = index.select(index.unclean_days().union(day.event_date for day in daily if not day.is_unchanged))
+        if changed.days:
+            self._write(merged.where(merged.event_date.isin(changed.days)), changed.paths, is_distinct=True)
+
+        counts, untouched = {}, index.rows_outside(compared.days)
+        for month in sorted(set(map(Month.of, days))):
+            of_month = (day.counts for day in daily if Month.of(day.event_date) == month)
+            before, arrived, saved, new = map(sum, zip(*of_month))
+            counts[month] = MergeCounts(before + untouched[month], arrived, saved + untouched[month], new)
+            figures = counts[month].rows_saved, new, counts[month].duplicates_removed
             log.info("merged %s: %d rows saved, %d of them new, %d duplicates removed", month, *figures)
         return counts
 
-    def replace_files(self, incoming: DataFrame) -> list[Month]:
-        """Store the pings as they are, in place of those that their months have from the same source files."""
+    def replace_files(self, incoming: DataFrame, files: DataFrame, prefix: str = "") -> None:
+        """Store the pings as they are, in place of all that came from the ``source_file`` of a row of ``files``.
+
+        A ``prefix`` of all these names lets the search for the old pings skip most of the store.
+        """
         incoming, days = self._accept(incoming)
+        files = broadcast_if_small(files.select("source_file"))
+        alike = self.table.read().where(F.col("source_file").startswith(prefix))
+        days += dates_in(alike.join(files, "source_file", "left_semi"))
         if days:
-            files = broadcast_if_small(incoming.select("source_file").distinct())
-            others = self.table.read(days).join(files, "source_file", "left_anti")
-            self.table.replace(others.unionByName(incoming), days)
-        return sorted(set(map(Month.of, days)))
+            replaced = StoreIndex(self.root, map(Month.of, days)).select(days)
+            others = self._scan(replaced).join(files, "source_file", "left_anti")
+            self._write(others.unionByName(incoming), replaced.paths)
 
+    @scratch_scope()
     def add_new(self, incoming: DataFrame) -> None:
         """Add only the pings that the store lacks, as new files.
 
-        This reads just the incoming dates and rewrites nothing, which suits frequent small loads. A month
-        is then no longer in time order across its files, until a ``merge`` rewrites it.
+        This rewrites nothing, which suits frequent small loads. A date is then no longer in time order across its
+        files, until a ``merge`` or ``compact`` rewrites it.
         """
         incoming, days = self._accept(incoming)
         if days:
-            stored = self.table.read(days)
-            self.table.append(not_yet_stored(keep_last_copies(incoming), stored.where(stored.event_date.isin(days))))
+            stored = self._scan(StoreIndex(self.root, map(Month.of, days)).select(days))
+            new = not_yet_stored(keep_last_copies(incoming), stored.where(stored.event_date.isin(days)))
+            self._write(materialize(new), is_distinct=True)
+
+    def append(self, pings: DataFrame) -> None:
+        """Add the pings that have a date, repeats included, such as a whole table that a new store starts from."""
+        self._write(pings.dropna(subset="event_date"))
+
+    def compact(self) -> list[Location]:
+        """Bring every date into indexed files in time order, changing no row, and clear what this run superseded.
+
+        Returns the folders that hold superseded files of other runs. See ``safe_folder.clear_leftovers``.
+        """
+        self.table.recover()
+        index = StoreIndex(self.root, self.months())
+        unordered = index.select(index.unordered_days())
+        if unordered.paths:
+            self._write(self._scan(unordered), unordered.paths)
+        return safe_folder.clear_leftovers(self.root)
 
     def _accept(self, incoming: DataFrame) -> tuple[DataFrame, list[date]]:
         """Finish any stopped write, and give the incoming rows that have a date, with those dates."""
         self.table.recover()
         dated = incoming.select(*PINGS.names).dropna(subset="event_date")
         return dated, dates_in(dated)
+
+    def _scan(self, selection: Selection) -> DataFrame:
+        return self.root.spark.read.schema(PINGS).parquet(*(f"{self.root}/{path}" for path in selection.paths))
+
+    def _write(self, pings: DataFrame, replaced: Iterable[str] = (), is_distinct: bool = False) -> None:
+        change = safe_folder.begin_change(self.root)
+        change.commit_files(write_files(pings, change.staged, is_distinct), replaced)
+
+
+def _daily_counts(merged: DataFrame) -> list[Row]:
+    """For each date of ``keep_last_copies``, whether it ``is_unchanged``, and its ``counts`` for ``MergeCounts``."""
+    counts = "struct(sum(earlier_copies), sum(latest_copies), count(*), count_if(earlier_copies = 0)) AS counts"
+    return merged.groupBy("event_date").agg(F.bool_and("is_unchanged").alias("is_unchanged"), F.expr(counts)).collect()

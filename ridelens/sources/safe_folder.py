@@ -1,27 +1,35 @@
 """Replace parts of an output folder so that a job stopped at any point loses nothing.
 
-Spark's partition overwrite deletes the old files before the new ones are in place. Here the new parts
-are written beside the folder's content first, a note names them, and only then are they swapped in by
+Spark's partition overwrite deletes the old files before the new ones are in place. Here the new parts, which are files
+or folders, are written beside the folder's content first, a note names them, and only then are they swapped in by
 renaming. The next writer finishes whatever a note still names::
 
-    <folder>/_changes/<id>/new/<part>   written by Spark, then moved to <folder>/<part>
+    <folder>/_changes/<id>/new/...      written by Spark, then moved to <folder>/<part>
     <folder>/_changes/<id>/old/<part>   what stood there before
     <folder>/_pending/<id>              the note, present only while the swap is under way
 
 A replaced part that this same run of the program wrote is removed after the swap, so a stream or a backfill keeps
 one copy of its table however often it rewrites it. Any other stays under ``old``: the library never deletes what it
-did not make. This needs a file system that renames folders atomically, and one writer per folder at a time.
+did not make. This needs a file system that renames atomically, and one writer per folder at a time.
 """
 
 import json
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
+from itertools import compress
 
-from ridelens.locations import Location, OwnFolder
+from ridelens.locations import Location, OwnFolder, in_parallel
 
-# The stamps of the folders whose whole content this run wrote, by path.
-_own_parts: dict[str, tuple] = {}
+CHANGES_FOLDER = "_changes"
+# Matches the relative path of all that lies in the folder of a change, and so is not current.
+SUPERSEDED_PATH = f"(^|/){CHANGES_FOLDER}/[0-9T]+-[0-9a-f]{{32}}/"
+
+# What this run wrote: single files, and the stamps of folders whose whole content it is.
+_own_files: set[str] = set()
+_own_folders: dict[str, tuple] = {}
+# The changes that this run began and has not cleared up.
+_open_changes: list["Change"] = []
 
 
 class HalfWrittenError(RuntimeError):
@@ -33,44 +41,61 @@ class Change:
 
     def __init__(self, root: Location) -> None:
         self.root = root
-        self._own = OwnFolder(root / "_changes", prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
+        self._own = OwnFolder(root / CHANGES_FOLDER, prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
         self.folder = self._own.location
         self.staged = self.folder / "new"
+        # Each part that the change takes out, and whether this run wrote it.
+        self._replaced: dict[str, bool] = {}
+        _open_changes.append(self)
 
     def commit(self, parts: Iterable[str]) -> None:
-        """Swap in the parts, given as relative paths. A part that was not staged is taken out of the folder."""
-        is_staged = {part: (self.staged / part).exists() for part in parts}
-        own = [part for part in is_staged if self._release(part)]
-        self._swap(is_staged)
-        self._claim(part for part in is_staged if is_staged[part])
-        if len(own) == len(is_staged):
+        """Swap in folders, given as relative paths. One that was not staged is only taken out."""
+        parts = list(parts)
+        staged = _existing(self.staged, parts)
+        self._note(parts, {part: part for part in staged})
+        self._complete(staged)
+
+    def commit_files(self, files: Mapping[str, str], replaced: Iterable[str] = ()) -> None:
+        """Take out the ``replaced`` parts and add files. Each new path maps to where its file was staged."""
+        replaced, folders = list(replaced), sorted(set(map(posixpath.dirname, files)))
+        stay_own = in_parallel(lambda folder: folder in replaced or self._is_own(folder), folders)
+        self._note(replaced, files)
+        _own_files.update(f"{self.root}/{file}" for file in files)
+        self._complete(list(compress(folders, stay_own)))
+
+    def clear(self) -> None:
+        """Remove what is left of the change, except replaced parts that this run did not write."""
+        if all(self._replaced.values()):
             self._own.discard()
         else:
-            for part in own:
-                self._own.discard(f"old/{part}")
-
-    def commit_files(self, files: list[str]) -> None:
-        """Add staged files, whose names must be new, to the parts that they lie in."""
-        own = [part for part in set(map(posixpath.dirname, files)) if self._release(part)]
-        self._swap(dict.fromkeys(files, True))
-        self._claim(own)
-        self._own.discard()
-
-    def _swap(self, is_staged: dict[str, bool]) -> None:
-        if is_staged:
-            (self.folder / "parts.json").write_text(json.dumps(is_staged, indent=1))
+            own = (f"old/{part}" for part, is_own in self._replaced.items() if is_own)
+            in_parallel(self._own.discard, ["new", *own])
+        _open_changes.remove(self)
+
+    def _note(self, replaced: list[str], added: Mapping[str, str]) -> None:
+        """Once the note is in place, the change will happen."""
+        replaced = _existing(self.root, replaced)
+        self._replaced = dict(zip(replaced, in_parallel(self._is_own, replaced)))
+        if replaced or added:
+            (self.folder / "parts.json").write_text(json.dumps({"replaced": replaced, "added": dict(added)}, indent=1))
             (self.folder / "parts.json").move_to(self.root / f"_pending/{self._own.name}")
-            _finish(self.root, self._own.name)
+        gone = {f"{self.root}/{part}" for part in replaced}
+        _own_files.difference_update(gone, [file for file in _own_files.copy() if posixpath.dirname(file) in gone])
+        for path in gone:
+            _own_folders.pop(path, None)
 
-    def _release(self, part: str) -> bool:
-        """Forget a part that is about to change, and tell whether it holds nothing but what this run wrote."""
+    def _is_own(self, part: str) -> bool:
+        """Whether a part holds nothing but what this run wrote."""
         live = self.root / part
-        stamp = _own_parts.pop(str(live), None)
-        return not live.exists() or (stamp is not None and stamp == live.stamp())
+        if str(live) in _own_files or not live.exists():
+            return True
+        return str(live) in _own_folders and _own_folders[str(live)] == live.stamp()
 
-    def _claim(self, parts: Iterable[str]) -> None:
-        for live in (self.root / part for part in parts):
-            _own_parts[str(live)] = live.stamp()
+    def _complete(self, own_folders: list[str]) -> None:
+        recover(self.root)
+        live = [self.root / folder for folder in own_folders]
+        _own_folders.update(zip(map(str, live), in_parallel(Location.stamp, live)))
+        self.clear()
 
 
 def begin_change(root: Location) -> Change:
@@ -85,21 +110,40 @@ def recover(root: Location) -> None:
         _finish(root, change_id)
 
 
+def clear_leftovers(root: Location) -> list[Location]:
+    """Clear up after this run's failed changes, and return the folders of all changes that still hold something.
+
+    Nothing in those is current or needed for recovery, so whoever runs the jobs may delete them.
+    """
+    recover(root)
+    for change in [change for change in _open_changes if str(change.root) == str(root)]:
+        change.clear()
+    return [root / f"{CHANGES_FOLDER}/{name}" for name in (root / CHANGES_FOLDER).entries()]
+
+
 def require_complete(root: Location) -> None:
     """Refuse to go on while a change is half done. Readers call this, and never repair anything."""
     if (root / "_pending").entries():
         raise HalfWrittenError(f"a change to {root} is unfinished; wait for the job that writes it, or run it again")
 
 
+def _existing(folder: Location, parts: list[str]) -> list[str]:
+    return list(compress(parts, in_parallel(lambda part: (folder / part).exists(), parts)))
+
+
 def _finish(root: Location, change_id: str) -> None:
-    """Do the moves of a committed change that are still to do."""
-    folder, note = root / f"_changes/{change_id}", root / f"_pending/{change_id}"
-    for part, was_staged in json.loads(note.read_text()).items():
-        new, live = folder / f"new/{part}", root / part
-        if was_staged and not new.exists():
-            continue
-        if live.exists():
-            live.move_to(folder / f"old/{part}")
-        if was_staged:
-            new.move_to(live)
+    """Do the moves of a committed change that are still to do: first all that take out, then all that add."""
+    folder, note = root / f"{CHANGES_FOLDER}/{change_id}", root / f"_pending/{change_id}"
+    plan = json.loads(note.read_text())
+
+    def take_out(part: str) -> None:
+        if not (folder / f"old/{part}").exists():
+            (root / part).move_to(folder / f"old/{part}")
+
+    def add(part: str) -> None:
+        if (staged := folder / f"new/{plan['added'][part]}").exists():
+            staged.move_to(root / part)
+
+    in_parallel(take_out, plan["replaced"])
+    in_parallel(add, list(plan["added"]))
     note.move_to(folder / "parts.json")

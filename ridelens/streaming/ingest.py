@@ -1,7 +1,7 @@
 """Ingest device archives continuously, as buses upload them.
 
-Spark's file source takes each name once and hides some, so it would miss a repaired upload. Here every trigger has the
-executors list the folder and join it against a ledger of the file versions that were already taken.
+Spark's file source takes each name once and hides some, so it would miss a repaired upload. Here every trigger lists
+the folder, and joins the pages that have changed against a ledger of the file versions that were already taken.
 """
 
 from datetime import UTC, datetime
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.locations import AnyPath, Location
-from ridelens.plans.ingest import UNREADABLE_FOLDER, parsed_records, report_unreadable, storable_pings
+from ridelens.plans.ingest import UNREADABLE_FOLDER, parsed_records, report_unreadable, storable_pings, unopened
 from ridelens.schemas import DATE, LONG, TEXT, schema
 from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources import archives
 from ridelens.sources.dated_table import DatedTable
-from ridelens.sources.listing import FILE_VERSION
+from ridelens.sources.listing import FILE_VERSION, FolderWatch
 from ridelens.sources.ping_store import PingStore
-from ridelens.sources.task_files import CANNOT_OPEN
 from ridelens.streaming import batches
 
 LEDGER_FOLDER = "_uploads"
@@ -41,28 +40,33 @@ def ingest_archives(
     batch enters the ledger only after the store, and taking it twice is harmless.
     """
     uploads, pings = Location(spark, source), PingStore(spark, store)
-    root = pings.table.root
+    root, watch = pings.root, FolderWatch(uploads)
     ledger = DatedTable(spark, root / LEDGER_FOLDER, _LEDGER)
 
     @scratch_scope()
-    def take(files: DataFrame) -> None:
+    def take(files: DataFrame) -> bool:
+        """Ingest the files, and tell whether all could be opened."""
         parsed = parsed_records(archives.open_uploads(files, uploads))
         unreadable = archives.unreadable(parsed)
         if not unreadable.isEmpty():
             report_unreadable(unreadable, root / UNREADABLE_FOLDER, f"batch-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
         pings.add_new(storable_pings(parsed, year))
-        unopened = unreadable.where(F.col("problem").startswith(CANNOT_OPEN))
-        ledger.compact(ledger.append(files.join(unopened, "file_name", "left_anti")))
+        ledger.compact(ledger.append(files.join(unopened(unreadable), "file_name", "left_anti")))
+        return unopened(unreadable).isEmpty()
 
     def on_trigger(*_: object) -> None:
+        if (changed := watch.look()) is None:
+            return
         ledger.recover()
-        listed = archives.list_uploads(uploads).withColumnRenamed("file_date", "event_date")
+        listed = archives.validly_named(changed).withColumnRenamed("file_date", "event_date")
         waiting = materialize(listed.join(ledger.read(), FILE_VERSION, "left_anti"))
-        order, is_next = F.struct("event_date", "path"), F.lit(True)
+        order, is_next, all_opened = F.struct("event_date", "path"), F.lit(True), True
         for _ in range(0, waiting.count(), files_per_batch):
             files = materialize(waiting.where(is_next).orderBy(order).limit(files_per_batch))
-            take(files)
+            all_opened &= take(files)
             last = files.agg(F.max(order)).first()[0]
             is_next = order > F.struct(F.lit(last.event_date).alias("event_date"), F.lit(last.path).alias("path"))
+        if all_opened:
+            watch.settle()
 
     return batches.start(batches.ticks(spark), on_trigger, root, every)

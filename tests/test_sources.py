@@ -123,8 +123,9 @@ def test_an_upload_that_cannot_be_opened_is_reported(spark, tmp_path):
     for name in ("gone260501.txt.zip", "here260501.txt.zip"):
         (tmp_path / name).write_bytes(device_archive(RECORD))
     folder = Location(spark, tmp_path)
-    opened = archives.open_uploads(archives.list_uploads(folder), folder)
+    listed = archives.list_uploads(folder)
     (tmp_path / "gone260501.txt.zip").unlink()
+    opened = archives.open_uploads(listed, folder)
     assert values(archives.records(archives.unpack(opened)), "source_file") == ["here260501.txt.zip"]
     assert [problem.split(":")[0] for problem in values(archives.problems(opened), "problem")] == ["cannot be opened"]
     pytest.raises(FileNotFoundError, archives.list_uploads, folder / "mistyped")
@@ -174,14 +175,15 @@ def test_csv_columns_go_by_their_header(spark, tmp_path):
         ping_csv.read_months(spark, tmp_path, [Month(2026, 4)])
 
 
-def test_one_large_csv_file_is_shared_among_tasks_with_its_line_breaks_intact(spark, tmp_path):
+def test_a_csv_file_larger_than_a_split_keeps_its_line_breaks_intact(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 2000)
     signs = [*LINE_BREAKS, *QUOTES, "line\n" * 60, "\ufeffé"] * 20
     with open(tmp_path / "2026-MAR.csv", "w", newline="", encoding="utf-8") as file:
         header = ["DEST_SIGN_ROUTE_TEXT", "DATE", "EVENT_TIME", "EVENT_TYPE"]
         csv.writer(file).writerows([header, *([sign, "2026-03-02", "08:00:00", 3] for sign in signs)])
-    read = ping_csv.CsvFiles(spark, tmp_path).pings(range_bytes=97)
+    read = ping_csv.read_months(spark, tmp_path, [Month(2026, 3)])
     assert values(read, "dest_sign_route_text", by=["source_row"]) == signs
-    assert read.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert values(read, "source_row") == list(range(1, len(signs) + 1))
 
 
 def test_route_profiles_go_by_their_header(spark, tmp_path):

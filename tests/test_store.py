@@ -11,6 +11,7 @@ from ridelens.locations import OwnFolder
 from ridelens.months import Month
 from ridelens.operators.visits import stop_visits
 from ridelens.plans import ingest, report, visit_table
+from ridelens.plans.csv_import import import_csv
 from ridelens.schemas import VISITS
 from ridelens.sources.dated_table import DatedTable
 from ridelens.sources.ping_store import MergeCounts, PingStore
@@ -138,7 +139,7 @@ def test_a_csv_history_is_imported_with_its_repeats_and_only_once(spark, store,
     (tmp_path / "csv/march.csv").write_text("EVENT_TYPE,EVENT_TIME,DATE\n" + "3,00:00:07,2026-03-02\n" * 2)
     (tmp_path / "csv/undated.csv").write_text("EVENT_TYPE,EVENT_TIME\n3,00:00:08\n")
     for _ in range(2):
-        assert ingest.import_csv(spark, tmp_path / "csv", tmp_path / "store") == [Month(2026, 3)]
+        assert import_csv(spark, tmp_path / "csv", tmp_path / "store") == [Month(2026, 3)]
         assert values(store.read([Month(2026, 3)]), "event_time") == [7, 7, 10, 10]
     refused = spark.read.parquet(str(tmp_path / "store/_unreadable/csv-import"))
     assert_same_rows(refused, [("undated.csv", "missing columns: DATE")])
