@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridelens import standards
 from ridelens.functions.bands import Band
 from ridelens.functions.literals import text_array
-from ridelens.locations import AnyPath, Location, OwnFolder
+from ridelens.locations import AnyPath, Location, OwnFolder, in_parallel
 from ridelens.months import MONTH_ABBREVIATIONS, Month
 from ridelens.operators.shaping import union_all
 from ridelens.sources import safe_folder
@@ -125,15 +125,18 @@ def _lines(rows: DataFrame, path: Column, place: Column, text: Column) -> DataFr
 
 
 def _replace(lines: DataFrame, folder: AnyPath, parts: list[str]) -> None:
-    """Executors write a part file per route and path; Spark cannot name them, so they are renamed."""
+    """Executors write a part file per route and path; Spark cannot name them, so they are renamed, many at once."""
     change = safe_folder.begin_change(Location(lines.sparkSession, folder))
     unnamed = OwnFolder(change.folder)
     by_route = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "route")
     in_order = by_route.sortWithinPartitions("route", "path", "place").drop("place")
     in_order.write.partitionBy("route", "path").text(str(unnamed.location))
-    for written in unnamed.location.entries(depth=3):
+
+    def name(written: str) -> None:
         route, path, _ = written.split("/")
         *above, file = path.removeprefix("path=").split()
         (unnamed.location / written).move_to(change.staged / "/".join([*above, route, file]))
+
+    in_parallel(name, unnamed.location.entries(depth=3))
     unnamed.discard()
     change.commit(parts)
