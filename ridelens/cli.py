@@ -16,6 +16,8 @@ from ridelens.operators.network import Network
 from ridelens.operators.roadworks import RoadChange
 from ridelens.operators.visits import between_dates
 from ridelens.plans import audits, crowding_studies, demand_studies, fleet_forecast, ingest, report, visit_table
+from ridelens.plans.compaction import compact_store
+from ridelens.plans.csv_import import import_csv
 from ridelens.plans.roadworks_study import roadworks_impact_study
 from ridelens.queries.catalog import QUERIES
 from ridelens.scratch import scratch_scope
@@ -63,7 +65,7 @@ OPTIONS = {
     "--score-from": _DAY,
     "--trees": {"type": int, "default": Boosting.trees, "help": "boosting steps; each takes a few Spark jobs"},
     "--overlap-days": {"type": int, "default": OVERLAP_DAYS, "help": "file dates taken on both sides of a month"},
-    "--redo": {"action": "store_true", "help": "also ingest the months that are marked complete"},
+    "--redo": {"action": "store_true", "help": "also take the months or files that are noted as done"},
     "--source": {"required": True, "help": "folder of the input files"},
     "--store": {"required": True, "help": "the ping store; where optional, pings.parquet in --tables stands in"},
     "--tables": {"required": True, "help": "folder of the route and stop tables, and of any other input tables"},
@@ -197,10 +199,16 @@ def _close_month(spark: SparkSession, options: Namespace) -> None:
     report.close_month(spark, options.year, options.month, *folders, options.overlap_days)
 
 
-@_command("import-csv", "--months?", "--source", "--store")
+@_command("import-csv", "--months?", "--source", "--store", "--redo")
 def _import_csv(spark: SparkSession, options: Namespace) -> None:
     """Move a history of monthly CSV files into the ping store, each read by its own header."""
-    ingest.import_csv(spark, options.source, options.store, options.months)
+    import_csv(spark, options.source, options.store, options.months, options.redo)
+
+
+@_command("compact", "--store")
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Put every date of the store into time order, and report each month's current rows beside those on disk."""
+    publish({"disk_use": compact_store(spark, options.store)}, f"{options.store}/_reports")
 
 
 @_command("export-csv", "--months?", "--store", "--output")
@@ -224,6 +232,13 @@ def _refresh_visits(spark: SparkSession, options: Namespace) -> None:
     publish({"last_refresh": changes}, f"{options.output}/_reports")
 
 
+@_command("rebuild-visits", "--store", "--tables", "--output")
+def _rebuild_visits(spark: SparkSession, options: Namespace) -> None:
+    """Bring the visit table in line with edited stops or routes, and list the stops whose figures changed."""
+    changes = visit_table.rebuild_visits(spark, options.store, _network(spark, options), options.output)
+    publish({"last_rebuild": changes}, f"{options.output}/_reports")
+
+
 @_command("study", "study", "--start?", "--end?", "--tables", "--store?", "--output")
 def _study(spark: SparkSession, options: Namespace) -> None:
     """Run a study of peaks, crowding or counting."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.geometry import has_position
 from ridelens.functions.literals import quoted
 from ridelens.operators.broadcasts import broadcast_lookup
 from ridelens.standards import HUB_ROLES, INBOUND, INBOUND_ROLES, OUTBOUND, STOP_ROLES
@@ -34,6 +35,15 @@ def route_stops(patterns: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
+def route_digests(network: Network) -> DataFrame:
+    """Each profiled ``route`` with a ``digest`` of all that decides its visits: runs, dummies, and stops in order."""
+    located = route_stops(network.patterns, network.inventory).where(has_position())
+    in_order = F.sort_array(F.collect_list(F.struct("priority", "stop_id", "latitude", "longitude")))
+    stops = located.groupBy("route").agg(F.transform(in_order, lambda stop: stop.dropFields("priority")).alias("stops"))
+    settings = F.to_json(F.struct("run_low", "run_high", "dummy_in", "dummy_out", "stops"))
+    return network.profiles.join(stops, "route", "left").select("route", F.sha2(settings, 256).alias("digest"))
+
+
 def check_pattern_stops(patterns: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every line of the pattern file beside the inventory's entry for its stop, if it is ``in_inventory``."""
     listed = inventory.select("stop_id", F.lit(True).alias("in_inventory"), "stop_name", "longitude", "latitude")

@@ -1,6 +1,11 @@
-"""Keep a stored visit table, by year and month, in step with the ping store."""
+"""Keep a stored visit table, by year and month, in step with the ping store and the stop list.
+
+Beside each month the table notes a digest of every route as it was when the month was built. Both change in one step,
+so after any edit of the network, and after any stop, the digests tell which routes of which months are outdated.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +13,23 @@ from pyspark.sql import functions as F
 from ridelens.functions.aggregates import total
 from ridelens.locations import AnyPath
 from ridelens.months import Month
-from ridelens.operators.network import Network
-from ridelens.operators.visits import stop_visits
-from ridelens.schemas import VISITS
-from ridelens.scratch import materialize, scratch_scope
-from ridelens.sources.dated_table import DatedTable
+from ridelens.operators.broadcasts import broadcast_if_small
+from ridelens.operators.hot_days import oversized_days
+from ridelens.operators.matching import pings_at_stops
+from ridelens.operators.network import Network, route_digests
+from ridelens.operators.shaping import PER_ROUTE_MONTH
+from ridelens.operators.visits import consolidate, stop_visits, with_year_month
+from ridelens.schemas import DATE, TEXT, VISITS, schema
+from ridelens.scratch import materialize, materialize_all, scratch_folder, scratch_scope
+from ridelens.sources.dated_table import DatedTable, dates_in
 from ridelens.sources.ping_store import PingStore
 
+DIGESTS_FOLDER = "_routes"
+
+_DIGESTS = schema(route=TEXT, digest=TEXT, event_date=DATE)
+_PER_DAY = ["route", "event_date"]
+_PER_STOP_MONTH = [*PER_ROUTE_MONTH, "stop_id"]
+
 
 @scratch_scope()
 def build_visits(
@@ -22,8 +37,9 @@ def build_visits(
 ) -> None:
     """Write the visits of some or all stored months, in place of what the table had for them."""
     pings = PingStore(spark, store)
-    days = pings.table.partition_days() if months is None else [month.first_day for month in months]
-    DatedTable(spark, table, VISITS).replace(stop_visits(pings.read(months), network), days)
+    days = [month.first_day for month in (pings.months() if months is None else months)]
+    digests = {DIGESTS_FOLDER: _digests(network, days)}
+    DatedTable(spark, table, VISITS).replace(stop_visits(pings.read(months), network), days, digests)
 
 
 def read_visits(spark: SparkSession, table: AnyPath, months: Sequence[Month]) -> DataFrame:
@@ -46,18 +62,60 @@ def refresh_visits(
     days = [month.first_day for month in months]
     visits = DatedTable(spark, table, VISITS)
     visits.recover()
-    before = materialize(_daily_figures(visits.read(days), "before"))
+    before = materialize(_figures(visits.read(days), _PER_DAY, "before"))
     build_visits(spark, store, network, table, months)
-    after = _daily_figures(visits.read(days), "after")
+    return _differing(before, _figures(visits.read(days), _PER_DAY, "after"), _PER_DAY)
+
+
+def rebuild_visits(spark: SparkSession, store: AnyPath, network: Network, table: AnyPath) -> DataFrame:
+    """Bring the whole visit history in line with an edited ``network``, and list the routes' stops that changed.
+
+    The result has visits and boardings before and after, per route, month and stop. Only the pings of outdated routes
+    are consolidated again, and only the months in which a visit differs are rewritten. The store is just read.
+    """
+    pings, visits, kept = PingStore(spark, store), DatedTable(spark, table, VISITS), scratch_folder(spark)
+    visits.recover()
+    with scratch_scope():
+        wanted = materialize(_digests(network, sorted({*pings.table.partition_days(), *visits.partition_days()})))
+        noted = DatedTable(spark, visits.root / DIGESTS_FOLDER, _DIGESTS).read()
+        days = dates_in(_not_in_both(wanted, noted))
+        current = broadcast_if_small(materialize(with_year_month(wanted.intersect(noted)).select(*PER_ROUTE_MONTH)))
+
+        def of_routes(rows: DataFrame, how: str) -> DataFrame:
+            return with_year_month(rows).join(current, list(PER_ROUTE_MONTH), how).select(*rows.columns)
+
+        stored = pings.read(map(Month.of, days))
+        at_stops = of_routes(pings_at_stops(stored, network), "left_anti")
+        after = materialize(consolidate(at_stops, oversized_days(stored)))
+        before = of_routes(visits.read(days), "left_anti")
+        sides = {"before": before, "after": after}
+        figures = (_figures(with_year_month(rows), _PER_STOP_MONTH, side) for side, rows in sides.items())
+        changes = materialize_all({"changes": _differing(*figures, _PER_STOP_MONTH)}, kept)["changes"]
+        if days:
+            changed = {day.replace(day=1) for day in dates_in(_not_in_both(before, after))}
+            rebuilt = after.where(F.trunc("event_date", "month").isin(changed))
+            rows = of_routes(visits.read(changed), "left_semi").unionByName(rebuilt)
+            visits.replace(rows, changed, {DIGESTS_FOLDER: wanted.where(wanted.event_date.isin(days))})
+    return changes
+
+
+def _digests(network: Network, days: Sequence[date]) -> DataFrame:
+    return route_digests(network).withColumn("event_date", F.explode(F.lit(list(days)).cast("array<date>")))
+
+
+def _not_in_both(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that only one of two tables without repeats has."""
+    return rows.unionByName(others).groupBy(rows.columns).count().where("count = 1")
+
+
+def _figures(visits: DataFrame, by: list[str], side: str) -> DataFrame:
+    return visits.groupBy(by).agg(F.count("*").alias(f"visits_{side}"), total("boardings").alias(f"boardings_{side}"))
+
+
+def _differing(before: DataFrame, after: DataFrame, by: list[str]) -> DataFrame:
     return (
-        before.join(after, ["route", "event_date"], "full")
+        before.join(after, by, "full")
         .fillna(0)
         .where("visits_before != visits_after OR boardings_before != boardings_after")
-        .select("route", "event_date", "visits_before", "visits_after", "boardings_before", "boardings_after")
-    )
-
-
-def _daily_figures(visits: DataFrame, side: str) -> DataFrame:
-    return visits.groupBy("route", "event_date").agg(
-        F.count("*").alias(f"visits_{side}"), total("boardings").alias(f"boardings_{side}")
+        .select(*by, "visits_before", "visits_after", "boardings_before", "boardings_after")
     )

@@ -174,6 +174,8 @@ def test_every_way_of_loading_leads_to_the_same_visits(spark, awkward_folder, tm
         f"backfill --first 2026-05 --last 2026-05 {source} --store {tmp_path}/batch",
         f"build-visits --store {tmp_path}/batch {tables} --output {tmp_path}/built",
         f"refresh-visits --year 26 --store {tmp_path}/batch {tables} --output {tmp_path}/built",
+        f"compact --store {tmp_path}/batch",
+        f"rebuild-visits --store {tmp_path}/batch {tables} --output {tmp_path}/built",
         f"stream-ingest --year 26 {source} --store {tmp_path}/live",
         f"monitor stop-visits --source {tmp_path}/live/year=2026/month=5 {tables} --output {tmp_path}/kept",
     ):
@@ -181,6 +183,9 @@ def test_every_way_of_loading_leads_to_the_same_visits(spark, awkward_folder, tm
     built, kept = (spark.read.parquet(str(tmp_path / name)).where("month = 5") for name in ("built", "kept"))
     assert values(built, "hour") == values(kept, "hour") == [8, 10]
     assert not spark.read.parquet(str(tmp_path / "built/_reports/last_refresh")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "built/_reports/last_rebuild")).isEmpty()
+    disk_use = spark.read.parquet(str(tmp_path / "batch/_reports/disk_use"))
+    assert values(disk_use, "rows_on_disk") == values(disk_use, "pings") != []
 
 
 def test_a_saved_model_scores_a_month(run, tmp_path):
