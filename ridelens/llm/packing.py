@@ -27,13 +27,14 @@ class Capacity:
     """What a sequence may hold, and how much each residual counts in the choice of a sequence.
 
     ``attention`` is a share of the cost of one document that fills the sequence. A piece that exceeds it alone gets
-    a sequence to itself.
+    a sequence to itself. The defaults aim at the fewest sequences: all three residuals steer the choice alike, but the
+    limits on documents and attention are loose.
     """
 
     tokens: int = 1024
     documents: int = 256
     attention: float = 1.0
-    weights: tuple[float, float, float] = (1.0, 1e-4, 1e-4)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
     def __post_init__(self) -> None:
         if min(self.limits()) < 1 or min(self.weights) < 0:

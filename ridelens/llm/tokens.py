@@ -16,8 +16,11 @@ from ridelens.llm.arrays import Ragged, offsets_of, ranges
 from ridelens.llm.batches import text_chunks
 from ridelens.llm.corpus import keyed_texts
 
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before merging. They also part the last character from white space that
+# a word follows. A pattern would backtrack for that, and overflow on a long run, so ``_word_cuts`` does it instead.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+
+_WIDE_SPACES = [sign.encode() for sign in map(chr, range(0x80, 0x3001)) if sign.isspace()]
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -48,7 +51,7 @@ class BytePairEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. The spelling of a special token gives that token."""
         data = Ragged.of_bytes(texts)
-        cuts = _word_cuts(data)
+        cuts = _word_cuts(data, [token.encode() for token in self._specials])
         words = Ragged(data.values, cuts).to_binary().dictionary_encode()
         ids = self._merge(words.dictionary).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, data.offsets)])
@@ -103,17 +106,30 @@ def estimated_pieces(docs: DataFrame, max_tokens: int = 1024) -> int:
     return rows + (size or 0) // (_BYTES_PER_TOKEN * max_tokens)
 
 
-def _word_cuts(texts: Ragged) -> np.ndarray:
-    """Places where the split pattern is sure to split: at a space or line feed that follows no white space.
+def _word_cuts(texts: Ragged, specials: list[bytes]) -> np.ndarray:
+    """The ends of the texts, and the place of each last character of white space that is followed by ordinary text."""
+    data = np.append(texts.values, np.uint8(0))
 
-    Printable ASCII and the two-byte characters from U+00C0 on are known not to be white space.
-    """
-    data = texts.values
-    solid = (data > 0x20) & (data < 0x7F)
-    solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    def spelling(word: bytes, places: np.ndarray) -> np.ndarray:
+        """The numbers of those places at which a text has the word."""
+        found = np.flatnonzero(data[places] == word[0])
+        for step, byte in enumerate(word[1:], 1):
+            found = found[data[places[found] + step] == byte]
+        return found[texts.row_at(places[found]) == texts.row_at(places[found] + len(word) - 1)]
+
+    space_bytes = ((data == 0x20) | (data - np.uint8(0x09) <= 4)).view(np.uint8)
+    leads = np.flatnonzero((data == 0xC2) | (data - np.uint8(0xE1) <= 2))
+    for space in _WIDE_SPACES:
+        space_bytes[leads[spelling(space, leads)]] = len(space)
+    starts = np.flatnonzero(space_bytes > 0)
+    ends = starts + space_bytes[starts]
+
+    cuts = np.zeros(len(data), bool)
     cuts[texts.offsets] = True
+    is_last = (space_bytes[ends] == 0) & ~cuts[ends]
+    for special in specials:
+        is_last[spelling(special, ends)] = False
+    cuts[starts[is_last]] = True
     return np.flatnonzero(cuts)
 
 

@@ -66,6 +66,12 @@ def test_every_character_is_split_as_the_library_splits_it(encoder, library_ids)
     assert encoded(encoder, texts) == library_ids(texts)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000"])
+def test_a_million_white_spaces_give_the_ids_of_the_library(encoder, library_ids, space):
+    texts = [f"a{space * 1_000_001}b", f"{space * 3}<|endof", "text|>"]
+    assert encoded(encoder, texts) == library_ids(texts)
+
+
 def test_another_kind_of_vocabulary_is_refused(tmp_path):
     spec = json.loads(tokenizer_file(queries.BYTE_BPE).read_text())
     (tmp_path / "lowering.json").write_text(json.dumps({**spec, "normalizer": {"type": "Lowercase"}}))
@@ -105,6 +111,11 @@ def test_each_capacity_can_bind():
     pytest.raises(ValueError, best_fit, lengths, Capacity(4))
 
 
+def test_by_default_attention_can_outweigh_a_tighter_fit():
+    lengths = np.array([800, 410, 410, 100])
+    assert [best_fit(lengths, capacity)[0][-1] for capacity in (Capacity(), Capacity(weights=(1, 0, 0)))] == [0, 1]
+
+
 def test_odd_rows_and_clashing_columns_survive_the_round_trip(spark, encoder, library_ids):
     pieces = token_pieces(with_clashing_columns(documents(spark, odd_rows())), encoder)
     packed = pack(pieces.withColumns({"offset": pieces.start, "_": pieces.piece}))

@@ -22,7 +22,7 @@ PLANTED = {
     61: f"{CLEAN[31]} kato",
     70: f"{prose(50, 70)} {ITEM}",
     80: f"{prose(50, 80)} jo@example.org",
-    90: prose(60_000, 90),
+    90: prose(60_000, 90) + " " * 1_000_001 + "kato",
     None: prose(40, None),
 }
 
