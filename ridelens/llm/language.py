@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import Ragged, run_offsets, struct_array
 from ridelens.llm.batches import text_udf
-from ridelens.llm.corpus import text_or_empty, with_fields
+from ridelens.llm.corpus import stored, text_or_empty, with_fields
 
 UNDETERMINED = "und"
 
@@ -55,15 +55,14 @@ class LanguageModel:
         )
 
 
-def train(
-    labelled: DataFrame, centroids_per_language: int = 4, max_examples: int = 4000, max_languages: int = 200
-) -> LanguageModel:
+def train(labelled: DataFrame, centroids_per_language: int = 4, max_examples: int = 4000) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``. Rows without a label or without letters teach nothing.
 
-    The fit takes at most ``max_examples`` whole texts, drawn by hash in equal numbers from the ``max_languages`` most
-    frequent languages. Copies of a text count once. Only their n-gram vectors leave the executors.
+    The fit takes at most ``max_examples`` whole texts, drawn by hash with an equal share for each language. Every
+    language is learned, so there must not be more languages than that. Copies of a text count once. Only their n-gram
+    vectors leave the executors.
     """
-    examples = _examples(labelled, max_examples, max_languages)
+    examples = _examples(labelled, max_examples)
     if not len(examples):
         return LanguageModel(np.ones(_FEATURES, np.float32), np.empty((0, _FEATURES)), [], np.zeros(1), np.zeros(1))
     frequencies = Ragged.of_records(examples["vector"].combine_chunks(), _ENTRY)
@@ -81,27 +80,29 @@ def identify(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> D
     A text is rejected if its score is below ``tolerance`` times what is usual for its size; it still gets the nearest
     language, the first in the alphabet on a tie. A text that is null or has no letter is ``und``, scores 0 and is
     rejected. A model that saw no labels calls every text ``und`` and rejects only those. Every row stays, repeated
-    or not, and the added columns replace any with their names.
+    or not, the added columns replace any with their names, and no rows give no rows.
     """
     returns = "struct<lang_pred: string, score: double, rejected: boolean>"
     classify = text_udf(lambda texts: model.classify(texts, tolerance), returns, _CHUNK_BYTES)
     return with_fields(docs, classify(text_or_empty()))
 
 
-def _examples(labelled: DataFrame, max_examples: int, max_languages: int) -> pa.Table:
-    labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    # Copies share a draw, so counting draws keeps a much copied text from crowding out the rest of its language.
-    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
-    sizes = sizes.orderBy(F.desc("texts"), "lang").take(max_languages)
-    if not sizes:
+def _examples(labelled: DataFrame, max_examples: int) -> pa.Table:
+    """The texts with the least hashes in each language. Hashes are ranked first, so only these texts are shuffled."""
+    labelled = labelled.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    draws = stored(labelled.select("lang", "draw").distinct())
+    languages = draws.select("lang").distinct().count()
+    if not languages:
         return pa.table({})
-    texts = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col("lang")]
-    drawn = labelled.withColumn("draw", F.col("draw") * texts).where(F.col("draw") < max_examples / len(sizes))
+    if languages > max_examples:
+        raise ValueError(f"{languages} languages cannot be learned from {max_examples} examples")
+    ranked = draws.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    last = ranked.where(F.col("rank") <= max_examples // languages).groupBy("lang").agg(F.max("draw").alias("last"))
+    drawn = labelled.join(F.broadcast(last), "lang").where(F.col("draw") <= F.col("last")).distinct()
     vector = text_udf(lambda chunk: _term_frequencies(chunk).to_binary(), "binary", _CHUNK_BYTES)
-    drawn = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
-    vectors = drawn.select("lang", "draw", vector("text").alias("vector"))
-    return vectors.orderBy("draw", "lang").limit(max_examples).toArrow()
+    vectors = drawn.select("lang", "draw", vector("text").alias("vector")).toArrow()
+    return vectors.sort_by([("draw", "ascending"), ("lang", "ascending")])
 
 
 def _term_frequencies(texts: pa.Array) -> Ragged:

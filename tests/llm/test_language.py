@@ -1,9 +1,11 @@
 """The languages here are made up from syllables."""
 
+import itertools
 import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -82,6 +84,45 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert judged(spark, model, ["same"]) == [("yy", False)]
 
 
+def test_every_labelled_language_is_learned(spark):
+    alphabets = {f"l{at:03}": [chr(0x4E00 + 6 * at + letter) for letter in range(6)] for at in range(205)}
+    rows = [(at, prose(30, at, alphabets["l000"]), "l000") for at in range(500)]
+    labelled = documents(spark, rows + [(0, prose(30, 0, own), lang) for lang, own in alphabets.items()], LABELLED)
+    fitted = language.train(labelled, max_examples=410)
+    verdicts = fitted.classify(pa.array([prose(30, "new", own) for own in alphabets.values()]), 0.5).to_pylist()
+    assert [(one["lang_pred"], one["rejected"]) for one in verdicts] == [(lang, False) for lang in alphabets]
+    pytest.raises(ValueError, language.train, labelled, max_examples=204)
+
+
+def test_scores_equal_plain_cosines_to_the_mean_of_each_language(spark):
+    """The syllables are so few that no two of their n-grams share a hash."""
+
+    def ngrams(text):
+        padded = [f" {word} " for word in text.split()]
+        found = (word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
+        return Counter(gram for gram in found if gram != " ")
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    def tf_idf(text):
+        counts = ngrams(text)
+        return unit(np.array([1 + math.log(counts[gram]) if counts[gram] else 0 for gram in grams]) * idf)
+
+    sources = {"aa": ["ma", "re", "l"], "bb": ["em", "la"], "cc": ["le", "r"]}
+    rows = [(at, prose(3 + at, at, syllables), lang) for lang, syllables in sources.items() for at in range(9)]
+    texts = [prose(2 + at, "new", list(pair)) for at, pair in enumerate(itertools.product(*sources.values()))]
+    holders = Counter(gram for _, text, _ in rows for gram in ngrams(text))
+    grams = list(holders | ngrams(" ".join(texts)))
+    idf = np.array([1 + math.log((1 + len(rows)) / (1 + holders[gram])) for gram in grams])
+    means = [unit(sum(tf_idf(text) for _, text, label in rows if label == lang)) for lang in sources]
+    cosines = np.array(list(map(tf_idf, texts))) @ np.transpose(means)
+
+    found = language.train(documents(spark, rows, LABELLED), centroids_per_language=1).classify(pa.array(texts), 0.5)
+    assert found.field("lang_pred").to_pylist() == [list(sources)[nearest] for nearest in cosines.argmax(axis=1)]
+    assert found.field("score").to_pylist() == pytest.approx(cosines.max(axis=1), rel=1e-5)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_folder, sample_documents):
     labels = {doc["doc_id"]: doc["lang"] for doc in sample_documents}
     rows = queries.document_languages(spark, sample_folder).collect()
