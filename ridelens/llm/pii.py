@@ -5,6 +5,7 @@ reveal: names, addresses, secrets, identity numbers and the like. E-mail and IP
 international phone numbers can be checked, so patterns find them, and their spans always stand.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from ridelens.llm import crf
 from ridelens.llm.arrays import Ragged, ranges, struct_array
 from ridelens.llm.batches import CHUNK_BYTES, text_udf
 from ridelens.llm.corpus import with_fields
+from ridelens.llm.hashing import word_bounds
 from ridelens.llm.pii_patterns import pattern_spans
 from ridelens.llm.word_shapes import FEATURE_COUNT, features, tokenize
 
@@ -26,6 +28,8 @@ _FOUND = "struct<spans: array<struct<kind: string, start: long, end: long, by_pa
 
 # No chunk of several texts is larger, so only a very long text is decoded in several stretches.
 _STRETCH_BYTES = CHUNK_BYTES
+# A stretch is decoded with so many words on either side. Features reach two tokens, and spans hardly ten.
+_CONTEXT_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -38,20 +42,22 @@ class Tagger:
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """For each text, the kind, start and end of its tagged spans, in code points."""
         data = Ragged.of_bytes(texts)
-        labels, starts, ends = np.hstack([self._decode(data, low, high) for low, high in _stretches(data)])
+        labels, starts, ends = np.hstack([self._decode(data, own, seen) for own, seen in _stretches(data)])
         rows, spans = data.row_at(starts), [[] for _ in range(len(data))]
         for row, label, start, end in zip(rows, labels, *(_code_points(data, rows, at) for at in (starts, ends))):
             spans[row].append((self.kinds[label // 2], int(start), int(end)))
         return spans
 
-    def _decode(self, texts: Ragged, low: int, high: int) -> np.ndarray:
-        """The first label, the start and the end in bytes of each span within a stretch of the texts."""
+    def _decode(self, texts: Ragged, own: range, seen: range) -> np.ndarray:
+        """The first label, the start and the end of each span that starts in the ``own`` bytes of a stretch."""
+        low, high = seen.start, seen.stop
         stretch = Ragged(texts.values[low:high], texts.offsets.clip(low, high) - low)
         tokens = tokenize(stretch)
         labels = self.model.decode(features(stretch.values, tokens), tokens.lines)
         begins, following = labels % 2 == 1, np.append(labels, 0)[1:]
         ends = (labels > 0) & ((following == 0) | (following % 2 == 1))
-        return np.array([labels[begins], low + tokens.starts[begins], low + tokens.ends[ends]])
+        spans = np.array([labels[begins], low + tokens.starts[begins], low + tokens.ends[ends]])
+        return spans[:, (spans[1] >= own.start) & (spans[1] < own.stop)]
 
 
 def train(labelled: DataFrame, max_examples: int = 20_000) -> Tagger:
@@ -89,8 +95,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     ``by_pattern``. Spans are ordered by start. Those of patterns may overlap each other and are then redacted as one;
     a tagged span that overlaps one of them is dropped.
 
-    A null or empty text has no spans and stays as it is. Every row stays, repeated or not, and the added columns
-    replace any with their names.
+    A null or empty text has no spans and stays as it is. Every row stays, repeated or not, the added columns replace
+    any with their names, and no rows give no rows.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -104,15 +110,16 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return with_fields(docs, text_udf(find, _FOUND)(F.col("text").cast("string")))
 
 
-def _stretches(texts: Ragged) -> Iterator[tuple[int, int]]:
-    """Bounded stretches of the bytes. They end at line breaks, and only within an endless line at a space."""
-    low = 0
-    while len(texts.values) - low > _STRETCH_BYTES:
-        ahead = texts.values[low : low + _STRETCH_BYTES].tobytes()
-        high = low + (ahead.rfind(b"\n") + 1 or ahead.rfind(b" ") + 1 or len(ahead))
-        yield low, high
-        low = high
-    yield low, len(texts.values)
+def _stretches(texts: Ragged) -> Iterator[tuple[range, range]]:
+    """Bounded stretches of the bytes that cut no word, each also widened by its context."""
+    size = len(texts.values)
+    if size <= _STRETCH_BYTES:
+        yield range(size), range(size)
+        return
+    edges = np.concatenate([[0], word_bounds(texts)[0], [size]])
+    for first, last in itertools.pairwise(np.unique(np.searchsorted(edges, [*range(0, size, _STRETCH_BYTES), size]))):
+        widened = edges.take([first - _CONTEXT_WORDS, last + _CONTEXT_WORDS], mode="clip")
+        yield range(edges[first], edges[last]), range(*widened)
 
 
 def _allowed(kinds: int) -> np.ndarray:

@@ -20,6 +20,14 @@ PERSONAL_FORMS = (
     "{Title} «name {Word} {Word}»",
     "{Name}: «name {Word} {Word}»",
     "{name} {copula} «name {Word} {Word}»",
+    "{word} {name} {copula} «name {Word} {Word}»",
+    "{name} {copula} «name {Given} {Word}»",
+    "{Title}. «name {Given} {Word}»",
+    "«name {Given} {Word}»",
+    "{word} «name {Given} {Word}»",
+    "«name {Given} {Given} {Word}»",
+    "«name {Given} ^. {Word}»",
+    "«name {Given} {Word}-{Word}»",
     "«address {number} {Word} {Street}»",
     "«address {number} {Word} {Street}, {Word}, ^^ #####»",
     "«address {number} {street_first} {Word}»",
@@ -48,6 +56,9 @@ PERSONAL_FORMS = (
     "{birth} {copula} «birth_date ##/##/####»",
     "{birth} «birth_date ####-##-##»",
     "{BIRTH}: «birth_date ##.##.####»",
+    "{birth} {copula} «birth_date {day} {Month} ####»",
+    "{birth} {copula} «birth_date {Month} {day}, ####»",
+    "{Birth}: «birth_date {day} {Month} ####»",
     "«spelled_email {word} [at] {word} [dot] com»",
     "«spelled_email {word}.{word} (at) {word} (dot) org»",
     "«spelled_email {word}[at]{word}.com»",
@@ -90,6 +101,15 @@ OTHER_FORMS = (
     "{word} {copula} ####-##-##",
     "{word} {copula} ##/##/####",
     "{word} {copula} ##.##.####",
+    "{word} {copula} {day} {Month} ####",
+    "{word} {copula} {Month} {day}, ####",
+    "{word} {day} {Month} ####",
+    "{word} {day} {Month}",
+    "{word} {Month} ####",
+    "{Given} {word}",
+    "{Given}. {Word} {word}",
+    "{given} {Word}",
+    "{GIVEN} {WORD}",
     "{word} at {word} {word}",
     "{cue} {word}",
     "{cue} {copula} {word}",
@@ -100,7 +120,7 @@ OTHER_FORMS = (
 _BETWEEN_WORDS = [" "] * 12 + [" | ", "!! ", "*** ", "%%% ", ", ", "  "]
 
 
-def labelled_examples(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, count: int = 7000, seed: int = 0) -> DataFrame:
     """Lines of nonsense with a few forms in each: ``text``, and its ``spans`` in code points."""
     draw = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_example(draw) for _ in range(count)]), LABELLED)
@@ -146,6 +166,8 @@ def _random_value(name: str, draw: random.Random) -> str:
     if name == "code":
         parts = (draw.choice([str, str.capitalize])(filler.word(draw)) for _ in range(draw.randint(1, 7)))
         return "".join(part + draw.choice(["", ".", "_", "(", '("', '").', "[0]", "`", "/", "-"]) for part in parts)
+    if name == "day":
+        return str(draw.randint(1, 31))
     if name == "number":
         return str(draw.randrange(1, 10 ** draw.randint(1, 4)))
     if name == "hex" or (name == "key" and draw.random() < 0.5):

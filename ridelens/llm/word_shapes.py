@@ -2,7 +2,7 @@
 
 A token is a word without the punctuation at its ends. Its shape is its sequence of character classes, so that
 ``078-05-1120`` is "three digits, dash, two digits, dash, four digits". The only words known by their spelling are the
-cues below, so a tagger cannot memorise the names or the language of its examples.
+cues below, among them some common given names, so a tagger cannot memorise the language of its examples.
 """
 
 from dataclasses import dataclass
@@ -27,6 +27,17 @@ CUES = {
     "at": "at",
     "dot": "dot",
     "copula": "is ist est es on am",
+    "month": "january february march april may june july august september october november december",
+    "given": """
+        aaron adam ahmed aisha alejandro alexander alice amanda amy andrew angela anna anthony antonio barbara benjamin
+        brian carlos carmen catherine charles christopher claire daniel david deborah diego dmitri edward elizabeth
+        emily emma eric fatima fernando francisco françois friedrich gabriel george giovanni hannah hans helen henry
+        hiroshi ibrahim isabel ivan jacob jacques james jane jason javier jeffrey jennifer jessica john jonathan jorge
+        josé joseph joshua juan julia karen katherine kenneth kevin klaus laura linda lisa lucy luis manuel margaret
+        maria marie martin mary matthew melissa michael michelle miguel mohammed nancy nicholas nicole olga oliver
+        olivia omar pablo patricia patrick paul pedro peter philippe pierre priya rachel rahul rebecca richard robert
+        ryan samuel sandra sarah sophie stefan stephanie stephen steven susan thomas timothy ursula william wolfgang
+    """,
 }
 
 FEATURE_COUNT = 1 << 20
@@ -49,6 +60,8 @@ _TEMPLATES = (
     (("cue", 0), ("edges", 0)),
     (("cue", 0), ("outline", 0)),
     (("cue", -1), ("outline", 0)),
+    (("cue", 0), ("outline", 0), ("edges", 0), ("outline", 1)),
+    (("cue", -1), ("outline", -1), ("edges", -1), ("outline", 0)),
     (("cue", -1), ("edges", -1), ("makeup", 0)),
     (("cue", -2), ("cue", -1), ("outline", -1), ("classes", 0)),
     (("cue", -2), ("cue", -1), ("makeup", 0)),

@@ -99,6 +99,8 @@ def test_sentences_of_another_hand(spark, tagger):
         "export API_KEY=9f8e7d6c5b4a39281706f5e4d3c2b1a0": "export API_KEY=[SECRET]",
         "write to jo [at] example [dot] com today": "write to [SPELLED_EMAIL] today",
         "jo@example.org paid by 4111 1111 1111 1111 from 192.0.2.7": "[EMAIL] paid by [CARD] from [IP]",
+        "I met John Smith, and Maria Garcia came too.": "I met [NAME], and [NAME] came too.",
+        "My name is Zoltan Varga, born on 3 May 1981.": "My name is [NAME], born on [BIRTH_DATE].",
         "mail root@192.0.2.7 now": "mail [EMAIL] now",
     }
     assert redacted(spark, tagger, cases) == list(cases.values())
@@ -109,12 +111,22 @@ def test_clean_text_is_left_alone(spark, tagger):
         "The Quick Brown Fox Jumps Over The Lazy Dog And Runs Far Away",
         "Version 2.14.1 was released on 2024-05-17 and costs $19.99, about 12% more.",
         "The key is to call early, and the name is on the road sign.",
+        "The bridge opened on 3 May 1981 and closed in March 2004.",
         "Order 4111111111111112 went to 300.1.2.3 at 10:45.",
         "See commit 9f8e7d6c5b4a39281706f5e4d3c2b1a09f8e7d6c for details.",
     ]
     assert redacted(spark, tagger, texts) == texts
 
 
+@pytest.mark.parametrize("stretch_bytes", [211, 997])
+def test_spans_are_the_same_wherever_a_long_line_is_cut(tagger, monkeypatch, stretch_bytes):
+    line = " ".join(f"{prose(at % 3 + 1, at)} Dr. Walker Smithson, é 48 Larkspur Road," for at in range(120))
+    texts = pa.array([line, None, f"{'x' * 3000} Mrs. Okafor"])
+    whole = tagger.spans(texts)
+    monkeypatch.setattr(pii, "_STRETCH_BYTES", stretch_bytes)
+    assert tagger.spans(texts) == whole and list(map(len, whole)) == [240, 0, 1]
+
+
 def test_odd_rows_and_clashing_columns(spark, tagger):
     rows = [*odd_rows(), (9, f"{prose(160_000, 9)} Mrs. Okafor"), (10, "=!=,")]
     found = pii.find_personal_data(with_clashing_columns(documents(spark, rows)), tagger).collect()
