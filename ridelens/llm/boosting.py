@@ -10,7 +10,6 @@ import numpy as np
 _BINS = 32
 # A tree's splits are searched on a random draw of the rows not yet predicted this well. All rows set its leaves.
 _SETTLED = 0.005
-_SEARCHED_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,9 +38,13 @@ def fit(
     learning_rate: float = 0.25,
     feature_share: float = 0.4,
     l2: float = 1.0,
+    searched_rows: int = 10_000,
     seed: int = 0,
 ) -> BoostedTrees:
-    """Minimise the logistic loss. Each tree sees a random share of the features, so that no one cue carries all."""
+    """Minimise the logistic loss. Each tree sees a random share of the features, so that no one cue carries all.
+
+    Its splits are searched on at most ``searched_rows`` of the rows.
+    """
     draw = np.random.default_rng(seed)
     edges = np.array([_bin_edges(column) for column in rows.T])
     bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)], np.uint8)
@@ -51,7 +54,7 @@ def fit(
         probability = 1 / (1 + np.exp(-log_odds))
         gradient, curvature = labels - probability, probability * (1 - probability)
         offered = draw.choice(len(bins), max(1, round(feature_share * len(bins))), replace=False)
-        unsettled = draw.permutation(np.flatnonzero(np.abs(gradient) > _SETTLED))[:_SEARCHED_ROWS]
+        unsettled = draw.permutation(np.flatnonzero(np.abs(gradient) > _SETTLED))[:searched_rows]
         searched = bins[np.ix_(offered, unsettled)]
         slopes, node = (gradient[unsettled], curvature[unsettled]), np.zeros(len(rows), np.int64)
         for level in range(depth):

@@ -7,16 +7,18 @@ from html.parser import HTMLParser
 
 TEXT = "#text"
 
-# Elements that lie within a block of text. Any other element starts a new one.
-_INLINE = frozenset(
-    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s
-    samp small source span strike strong sub sup time tt u var wbr""".split()
-)
 # Elements that have no content, or that add nothing to the structure.
 _EMPTY = frozenset("area base body col embed frame head hr html input link meta param track".split())
+# Elements that start a new block of text. Any other element lies within one.
+_BLOCKS = _EMPTY.union(
+    """address article aside blockquote caption center colgroup dd details dialog dir div dl dt fieldset figcaption
+    figure footer form frameset h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary
+    table tbody td tfoot th thead tr ul""".split()
+)
 # Elements whose content is never prose.
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """annotation annotation-xml audio button canvas iframe noscript object script select style svg template textarea
+    title video""".split()
 )
 # For each element, those that it ends if they are still open, and the containers at which that stops.
 _ENDS = {
@@ -28,7 +30,7 @@ _ENDS = {
     "tr": (("tr",), ("table",)),
 }
 _TEXT_ONLY = frozenset("p h1 h2 h3 h4 h5 h6".split())
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop", "aria-label")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The parser rejects marked sections that it does not know, and numbers of thousands of digits.
 _UNREADABLE = re.compile(r"(?<=<!)\[|(?<=&#)0+(?=[0-9])|(?<=&#[1-9][0-9]{7})[0-9]+")
@@ -36,11 +38,12 @@ _UNREADABLE = re.compile(r"(?<=<!)\[|(?<=&#)0+(?=[0-9])|(?<=&#[1-9][0-9]{7})[0-9
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or a run of text with the tag ``#text``. ``names`` joins its class, id, role and label."""
+    """A block element, or a run of text with the tag ``#text``. ``names`` joins its class, role and label."""
 
     tag: str
     parent: int
     names: str = ""
+    id: str = ""
     is_hidden: bool = False
     text: str = ""
     link_chars: int = 0
@@ -64,6 +67,8 @@ class _Reader(HTMLParser):
         self._depths_of: dict[str, list[int]] = defaultdict(list)
         self._unseen: str | None = None
         self._open_unseen: Counter[str] = Counter()
+        # Open custom elements. They become nodes only if a block starts inside them.
+        self._custom: list[tuple[str, dict[str, str | None]]] = []
         self._pieces: list[str] = []
         self._in_link = self._after_break = False
         self._link_chars = 0
@@ -81,10 +86,14 @@ class _Reader(HTMLParser):
             self._line_break()
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag not in _INLINE:
+        elif tag in _BLOCKS:
             self.end_text()
             if tag not in _EMPTY:
-                self._open(tag, dict(attrs))
+                for element in [*self._custom, (tag, dict(attrs))]:
+                    self._open(*element)
+                self._custom = []
+        elif "-" in tag:
+            self._custom.append((tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen and self._open_unseen[tag]:
@@ -92,11 +101,13 @@ class _Reader(HTMLParser):
             self._unseen = self._unseen if self._open_unseen[self._unseen] else None
         elif tag == "a":
             self._in_link = False
+        elif self._custom and self._custom[-1][0] == tag:
+            self._custom.pop()
         elif self._depths_of[tag]:
-            self._unseen = None
+            self._unseen, self._custom = None, []
             self.end_text()
             self._close_from(self._innermost(tag))
-        elif not self._unseen and tag not in _INLINE:
+        elif not self._unseen and tag in _BLOCKS:
             self.end_text()
 
     def handle_data(self, data: str) -> None:
@@ -125,7 +136,7 @@ class _Reader(HTMLParser):
             if ended > container:
                 self._close_from(ended)
         names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES) if attributes else ""
-        self.nodes.append(Node(tag, self._path[-1], names, _is_hidden(attributes)))
+        self.nodes.append(Node(tag, self._path[-1], names, attributes.get("id") or "", _is_hidden(attributes)))
         self._depths_of[tag].append(len(self._path))
         self._path.append(len(self.nodes) - 1)
 

@@ -1,6 +1,7 @@
 """What the trees know about a node of a page: its subtree's density, its attribute tokens, its depth and siblings."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ TAG_GROUPS = {
     "main": "article main",
     "header": "header",
     "periphery": "nav aside footer dialog menu",
-    "form": "form label fieldset",
+    "form": "form search fieldset",
 }
 
 # Tokens of class names, ids and roles, by the part of a page that they usually name.
@@ -35,6 +36,11 @@ NAME_GROUPS = {
     "extras": "share sharing social tags byline meta author bio",
 }
 
+# The id of a heading or a titled section is often made from the title, as in "related-work". There, only these tokens
+# still name a part of the page.
+JARGON = """comment comments respond replies sidebar widget footer nav navbar toc ad ads advert adslot adbox sponsored
+    promo newsletter subscribe signup paywall popup""".split()
+
 _TAG_GROUP = {tag: group for group, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
 _NAME_GROUP = {token: group for group, tokens in enumerate(NAME_GROUPS.values()) for token in tokens.split()}
 _NAME_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -84,9 +90,8 @@ def node_features(forest: Forest) -> np.ndarray:
     """A row of numbers per node."""
     nodes, parent, root = forest.nodes, forest.parent, forest.root_of()
     tags = np.array([_TAG_GROUP.get(node.tag, -1) for node in nodes])[:, None] == np.arange(len(TAG_GROUPS))
-    group_bits = {names: _name_groups(names) for names in {node.names for node in nodes}}
-    names = np.array([group_bits[node.names] for node in nodes], np.int64)[:, None] >> np.arange(len(NAME_GROUPS)) & 1
-    tag, name = dict(zip(TAG_GROUPS, tags.T)), dict(zip(NAME_GROUPS, names.T > 0))
+    tag = dict(zip(TAG_GROUPS, tags.T))
+    names, is_doubtful = _name_marks(forest, tag)
     is_hidden = np.array([node.is_hidden for node in nodes], bool)
 
     own = np.array([(len(node.text), node.link_chars, node.controls, *_signs(node.text)) for node in nodes], float)
@@ -101,17 +106,40 @@ def node_features(forest: Forest) -> np.ndarray:
     # A mark on a wrapper of the whole page says little, so each counts by how small the marked ancestor is.
     is_other = names[:, 1:].any(axis=1) | tag["periphery"] | tag["form"] | tag["header"]
     is_aside = is_other & (titles + mains == 0)
-    marks = np.column_stack([tags[:, 2:], names, is_hidden, is_other, is_aside, titles, controls])
+    marks = np.column_stack([tags[:, 2:], names, is_doubtful, is_hidden, is_other, is_aside, titles, controls])
     marked_share = forest.over_paths(np.where(marks > 0, page_share[:, None], 2.0), np.minimum)
 
     prose = (own_chars - own_link_chars) * np.where(forest.over_paths(is_aside, np.logical_or), 0.01, 1)
-    columns = [tags, tags[parent], names, marked_share, subtree, subtree[parent], subtree[parent[parent], :4]]
+    columns = [tags, tags[parent], names, _is_titled(forest, tag), marked_share]
+    columns += [subtree, subtree[parent], subtree[parent[parent], :4]]
     columns += [_ratio(sentence_ends, texts), footer_signs, mains, mains[root], titles[root], forest.depth]
     columns += [_ratio(_before(own_chars, root), chars[root]), _before(tag["title"], root)]
     columns += [*_sibling_statistics(forest, chars, link_density), *_nearness_to_prose(forest, prose, texts)]
     return np.column_stack(columns).astype(np.float32)
 
 
+def _is_titled(forest: Forest, tag: dict[str, np.ndarray]) -> np.ndarray:
+    """Whether a node's first child is a heading."""
+    is_first_child = forest.parent == np.arange(len(forest.nodes)) - 1
+    return np.roll(tag["heading"] & is_first_child, -1)
+
+
+def _name_marks(forest: Forest, tag: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A column per group of names that a node's attributes point to, and whether its id may point to yet another."""
+    is_section = np.array([node.tag == "section" for node in forest.nodes])
+    in_article = forest.over_paths(np.array([node.tag == "article" for node in forest.nodes]), np.logical_or)
+    may_be_title = tag["heading"] | tag["title"] | _is_titled(forest, tag) & (is_section | in_article)
+
+    def groups(names: str, node_id: str) -> tuple[int, int, int]:
+        jargon = (token for token in _name_tokens(node_id) if token in JARGON)
+        return _name_groups(_name_tokens(names)), _name_groups(_name_tokens(node_id)), _name_groups(jargon)
+
+    known = {key: groups(*key) for key in {(node.names, node.id) for node in forest.nodes}}
+    by_names, by_id, by_jargon = np.array([known[node.names, node.id] for node in forest.nodes], np.int64).T
+    sure = by_names | np.where(may_be_title, by_jargon * _is_titled(forest, tag), by_id)
+    return sure[:, None] >> np.arange(len(NAME_GROUPS)) & 1, by_id & ~sure > 1
+
+
 def _sibling_statistics(forest: Forest, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
     """How many siblings a node has, how many look like it, its share among them, and its two neighbours' density."""
     parent = np.where(forest.depth > 0, forest.parent, -1 - np.arange(len(chars)))
@@ -142,8 +170,11 @@ def _nearness_to_prose(forest: Forest, prose: np.ndarray, texts: np.ndarray) ->
     return [weight[holder], has_core, _before(weight == 1, root), *below_meeting]
 
 
-def _name_groups(names: str) -> int:
-    tokens = [*map(str.lower, _NAME_TOKEN.findall(names)), *_LONG_TOKEN.findall(names.lower())]
+def _name_tokens(names: str) -> list[str]:
+    return [*map(str.lower, _NAME_TOKEN.findall(names)), *_LONG_TOKEN.findall(names.lower())]
+
+
+def _name_groups(tokens: Iterable[str]) -> int:
     return sum({1 << _NAME_GROUP[token] for token in tokens if token in _NAME_GROUP})
 
 

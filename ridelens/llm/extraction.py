@@ -50,7 +50,8 @@ def extract_main_text(pages: DataFrame, model: boosting.BoostedTrees) -> DataFra
     """Add the main ``text`` of each whole ``html``: its blocks in page order, with an empty line between them.
 
     Character references are decoded and white space within a block is one space. A page that is null or empty, or has
-    no main text, gives an empty text. Every row stays, repeated or not, and a column named ``text`` is replaced.
+    no main text, gives an empty text. Every row stays, repeated or not, a column named ``text`` is replaced, and no
+    rows give no rows.
     """
     extract = text_udf(lambda chunk: pa.array(main_texts(chunk.to_pylist(), model)), "string", _CHUNK_BYTES)
     return pages.withColumn("text", extract(text_or_empty("html")))
@@ -58,7 +59,8 @@ def extract_main_text(pages: DataFrame, model: boosting.BoostedTrees) -> DataFra
 
 def main_texts(pages: list[str], model: boosting.BoostedTrees) -> list[str]:
     forest = Forest.of_pages([dom.parse(html) for html in pages])
-    kept = np.flatnonzero(decode(forest, model.log_odds(node_features(forest))))
+    log_odds = np.where(_is_unseen(forest), -np.inf, model.log_odds(node_features(forest)))
+    kept = np.flatnonzero(decode(forest, log_odds))
     per_page = np.split(kept, np.searchsorted(kept, forest.roots[1:]))
     return [BLOCK_BREAK.join(filter(None, (forest.nodes[node].text for node in page))) for page in per_page]
 
@@ -85,6 +87,12 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return forest.over_paths(chosen, np.logical_and)
 
 
+def _is_unseen(forest: Forest) -> np.ndarray:
+    """The hidden elements, except those around most of a page, which a script is likely to reveal."""
+    chars = forest.over_subtrees(np.array([len(node.text) for node in forest.nodes]))
+    return np.array([node.is_hidden for node in forest.nodes]) & (2 * chars < chars[forest.root_of()])
+
+
 def _main_blocks(page: list[dom.Node], text: str) -> np.ndarray:
     """Which nodes spell the blocks of the text. Where more of them do than it has, those with the fewest links."""
     wanted, is_main = Counter(text.split(BLOCK_BREAK)), np.zeros(len(page), bool)

@@ -4,13 +4,13 @@ The pages vary as sites do: some use semantic tags, some telling class names, so
 """
 
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.llm import filler
-from ridelens.llm.dom_features import NAME_GROUPS
+from ridelens.llm.dom_features import JARGON, NAME_GROUPS
 
 _SEMANTIC_TAGS = {
     "article": ["article", "article", "main"],
@@ -23,6 +23,7 @@ _SEMANTIC_TAGS = {
     "extras": ["div", "footer"],
 }
 _NEUTRAL_NAMES = "wrapper container row col inner box block grid page layout clearfix section panel item".split()
+_EVERYDAY_NAMES = [token for tokens in NAME_GROUPS.values() for token in tokens.split() if token not in JARGON]
 
 
 def labelled_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
@@ -67,14 +68,28 @@ class _Page:
             title = f"<h{level}>{self.kept(self.phrase(12))}</h{level}>"
             title += self.part("extras", self.phrase(3) + " " + self.link()) if self.chance(0.15 * self.named) else ""
             title = self.part("header", title) if self.chance(0.15) else title
-        body = self.article_body()
+        body = self.sections() if self.chance(0.25) else self.article_body()
         body = self.part("article", body, tag="div") if self.chance(0.3) else body
         ending = self.some(self.share_links, self.sidebar, self.comments, self.form) if self.chance(0.3) else ""
         return self.part("article", title + body + ending)
 
-    def article_body(self) -> str:
+    def sections(self) -> str:
+        """Titles may use any word, also one that elsewhere names a part of the page, and ids are made from them."""
+        tag = "section" if self.semantic else "div"
+        form = self.draw.choice(['<{0} id="{1}"><h2>'] * 3 * bool(self.semantic) + ['<{0}><h2 id="{1}">', "<{0}><h2>"])
+
+        def section() -> str:
+            topic = self.draw.choice(_EVERYDAY_NAMES) if self.chance(0.5) else filler.word(self.draw)
+            title = self.kept(f"{topic} {filler.words(self.draw, 0, 3)}".strip().capitalize())
+            opening = form.format(tag, title.lower().replace(" ", "-"))
+            return f"{opening}{title}</h2>{self.article_body([0, 0, 1, 2, 4])}</{tag}>"
+
+        lead = self.article_body([0, 1, 3]) if self.chance(0.6) else ""
+        return lead + "".join(section() for _ in range(self.draw.randint(1, 4)))
+
+    def article_body(self, lengths: Sequence[int] = (0, 1, 2, 3, 4, 6, 8, 12, 25)) -> str:
         blocks = [self.paragraph.format(self.prose())]
-        for _ in range(self.draw.choice([0, 1, 2, 3, 4, 6, 8, 12, 25])):
+        for _ in range(self.draw.choice(lengths)):
             kind = self.draw.random()
             if kind < 0.74:
                 blocks.append(self.paragraph.format(self.prose()))
@@ -89,7 +104,7 @@ class _Page:
                 blocks.append(self.listed("table", "tr", lambda: self.cell() + self.cell()))
             elif kind < 0.92:
                 blocks.append(self.listed(self.draw.choice(["section", "div"]), "p", self.prose))
-            if self.chance(0.3 * self.busy**2):
+            if self.chance(0.45 * self.busy**2):
                 blocks.append(self.intruder())
         return "".join(blocks)
 

@@ -57,6 +57,22 @@ def test_hand_written_layouts(model, layout):
     assert extraction.main_texts([LAYOUTS[layout]], model)[0].split("\n\n") == [TITLE, FIRST, SECOND, THIRD]
 
 
+@pytest.mark.parametrize(
+    "section",
+    [
+        '<section id="discussion"><h2>{}</h2><p>{}</p></section>',
+        '<section id="related-work"><h2>{}</h2><p>{}</p></section>',
+        '<h2 id="binary-search">{}</h2><p>{}</p>',
+        '<h3 id="comments">{}</h3><p>{}</p>',
+    ],
+)
+def test_a_section_is_not_judged_by_the_words_of_its_anchor(model, section):
+    thread = f"<div><div><a href='/kim'>Kim</a></div><div><p>{REMARK}</p></div></div>" * 3
+    others = f'<section id="related"><h2>More</h2><ul>{LINKS}</ul></section><section id="comments">{thread}</section>'
+    page = f"<nav>{LINKS}</nav><article>{STORY}{section.format('Findings', ASIDE)}{others}</article>"
+    assert extraction.main_texts([page], model)[0].split("\n\n") == [TITLE, FIRST, SECOND, THIRD, "Findings", ASIDE]
+
+
 def test_held_out_generated_pages(spark, model):
     pages = labelled_pages(spark, count=300, seed=1).collect()
     found = extraction.main_texts([page.html for page in pages], model)
@@ -74,6 +90,8 @@ def test_held_out_generated_pages(spark, model):
         ("<title>t</title><style>p{}</style><!-- <p>no --><script>'</p>'</script>yes", ["yes"]),
         ("<div>a<p>b<div>c</div>d</span></li></div>e", ["a", "b", "c", "d", "e"]),
         ('<p title="a>b">1 < 2<svg><svg/><text>no</text></svg><span hidden>no<span>no</span></span>', ["1 < 2"]),
+        ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> hold", ["Let x=2 hold"]),
+        ("<div><relative-time>Today</relative-time> it<x-box><p>rains</p></x-box></div>", ["Today it", "rains"]),
         ("<div>a<button><div>never</div>closed</div><p>b", ["a", "b"]),
         (f"<![odd]>a &#{'9' * 5000}; &#{'0' * 5000}65;", ["a � A"]),
     ],
