@@ -2,15 +2,23 @@
 
 Texts are reduced to *templates*: lower-case words, with a typed placeholder for each number, name and unit. Windows of
 the templates are joined by hash. The windows that a document shares with an item at one displacement form an
-alignment, which counts if its slots are filled consistently: each of the item's values has become one value
-throughout, and different names have stayed different. Everything here is DataFrame operations.
+alignment, which counts if its slots are filled consistently: each of the item's names and units has become one value
+throughout, and different names have stayed different. Numbers are free, since two may be equal by chance.
+
+Names are known by their capitals, so every text is also read as plain words, which finds copies in any case.
+Everything here is DataFrame operations.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.bloom import maybe_among
 from ridelens.llm.corpus import DOCUMENT, document_key, keyed_texts, spare_name, stored, text_or_empty, variant
+from ridelens.operators.broadcasts import splittable
+
+log = logging.getLogger(__name__)
 
 # Units of money, length, mass, volume, time and data, in lower case.
 UNITS = """
@@ -36,55 +44,53 @@ SENTENCE_OPENERS = """
     to and but or as is are was were do does did der die das ein eine und le la les un une et de el los las en
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[\p{Sc}%]"
+# Scripts that put no spaces between words. Each of their characters counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
+_LETTER = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
+_CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
+_NO_NAME = "|".join(filter(str.isalpha, [*UNITS, *NUMBER_WORDS, *SENTENCE_OPENERS]))
+_NAME_PART = rf"(?!(?i:{_NO_NAME})(?!{_LETTER})){_CAPITALISED}"
+# The first look ahead spares most words the search of that list.
+_FULL_NAME = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME_PART}(?:[ -]{_NAME_PART})++"
+_TOKEN = rf"{_FULL_NAME}|{_LETTER}++|[0-9]+(?:[.,][0-9]+)*+|[\p{{L}}\p{{Sc}}%]"
 # In a template every other word is its 64-bit hash.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
-_ALIGNMENT = [*DOCUMENT, "item_id", "item_variant", "item_words", "shift"]
+_ITEM = ["item", "has_slots"]
+_MATCH = ["document", *_ITEM, "item_words", "width"]
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, shortest_item: int = 5
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, shortest_passage: int = 5
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that has leaked into it.
 
     An item has leaked if shared windows cover ``min_words`` of its words, or all of a shorter item. Windows of an
-    inconsistent alignment count only where they are verbatim, and so do windows that are mostly placeholders. Case
-    and punctuation never matter. A row has ``doc_id``, ``variant``, ``item_id``, the ``matched_words`` and their
-    ``item_share``, and tells whether the item was ``reparameterised``.
+    inconsistent alignment count only where they are verbatim, and so do windows that are mostly placeholders. In a
+    template a name of several words is one. Case and punctuation never hide a copy. A row has ``doc_id``, ``variant``,
+    ``item_id``, the ``matched_words`` and their ``item_share``, and tells whether the item was ``reparameterised``.
 
-    Null and empty texts match nothing, nor do items under ``shortest_item`` words, which prove nothing. Repeated rows
-    count once, and a null id is an id like any other. Other columns are ignored, and an empty table gives no rows.
+    Fewer than ``shortest_passage`` words prove nothing inside a longer text, so such an item matches only documents
+    that have no other words. The log tells how many there are. Texts without words match nothing. Repeated rows count
+    once, and a null id is an id like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    items = stored(_item_windows(benchmark, window, shortest_item))
-    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
-    windows = _windows(_templates(keyed_texts(docs)), [F.lit(width) for width in widths], DOCUMENT)
-    keyed = maybe_among(windows, items, "template_hash").select(*DOCUMENT, "at", "words", _join_key().alias("key"))
-    shared = maybe_among(keyed, items, "key").join(items, "key").withColumn("shift", F.col("at") - F.col("item_at"))
-
-    verbatim = F.col("words") == F.col("item_values")
-    place = F.posexplode(F.arrays_zip("template", "item_values", "words")).alias("offset", "place")
-    places = shared.select(*_ALIGNMENT, "item_at", verbatim.alias("verbatim"), place)
-    item_position = F.col("item_at") + F.col("offset")
-    alignments = places.groupBy(_ALIGNMENT).agg(
-        F.collect_set(item_position).alias("covered"),
-        F.collect_set(F.when(F.col("verbatim"), item_position)).alias("verbatim"),
-        F.collect_set(F.when(_is_slot(F.col("place.template")), F.col("place"))).alias("slots"),
-    )
-    counted = F.when(_is_consistent(F.col("slots")), F.col("covered")).otherwise(F.col("verbatim"))
-    covered = alignments.select(*_ALIGNMENT, "verbatim", F.explode(counted).alias("position"))
-    is_verbatim = F.array_contains("verbatim", F.col("position"))
-    matched = covered.groupBy(_ALIGNMENT[:-1]).agg(
-        F.size(F.collect_set("position")).alias("matched_words"),
-        F.size(F.collect_set(F.when(is_verbatim, F.col("position")))).alias("verbatim_words"),
-    )
-    return matched.where(F.col("matched_words") >= F.least("item_words", F.lit(min_words))).select(
-        *DOCUMENT,
-        "item_id",
-        "matched_words",
-        (F.col("matched_words") / F.col("item_words")).alias("item_share"),
-        (F.col("verbatim_words") < F.col("matched_words")).alias("reparameterised"),
-    )
+    items = stored(_with_seeds(_item_windows(benchmark, window, shortest_passage), min_words))
+    widths = dict(items.where("item_at = 1").groupBy("width").count().collect())
+    if short := sum(widths.pop(width) for width in list(widths) if width < min(shortest_passage, window)):
+        log.warning("%d items have under %d words, and match only whole documents", short, shortest_passage)
+
+    whole = F.when(F.size("words") < shortest_passage, F.size("words"))
+    texts = keyed_texts(docs).select(F.struct(*DOCUMENT).alias("document"), "text")
+    windows = _windows(_readings(texts), [whole, *map(F.lit, sorted(widths))], ["document"])
+    keyed = maybe_among(windows, items, "template_hash").select("document", "at", "words", _join_key().alias("key"))
+    shared = _shared_windows(stored(maybe_among(keyed, items, "key")), items)
+
+    matched = _matched_words(shared).where(F.col("matched_words") >= F.least("item_words", F.lit(min_words)))
+    share = (F.col("matched_words") / F.col("item_words")).alias("item_share")
+    best = F.max(F.struct(share, "is_verbatim", "matched_words")).alias("best")
+    reparameterised = (~F.col("best.is_verbatim")).alias("reparameterised")
+    leaks = matched.groupBy("document", "item").agg(best)
+    return leaks.select("document.*", "item.item_id", "best.matched_words", "best.item_share", reparameterised)
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -106,8 +112,8 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.withColumn(key, document_key()).join(leaked, key, "left_anti").drop(key)
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """In place of ``text``, its lower-case ``words`` and its ``template``."""
+def _readings(texts: DataFrame) -> DataFrame:
+    """In place of ``text``, its lower-case ``words`` and its ``template``: one that ``has_slots``, and one without."""
 
     def code(token: Column, word: Column) -> Column:
         is_capitalised = (token != word) & (token != F.upper(token))
@@ -118,51 +124,98 @@ def _templates(texts: DataFrame) -> DataFrame:
             .otherwise(F.xxhash64(word))
         )
 
+    def reading(has_slots: bool, words: str, template: Column) -> Column:
+        return F.struct(F.lit(has_slots).alias("has_slots"), F.col(words).alias("words"), template.alias("template"))
+
     # Capitals have no sharp s, so it is spelled out for a text to equal its upper-case copy.
     tokens = F.regexp_extract_all(F.replace(F.col("text"), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
+    spaced = F.replace(F.array_join("lowered", " "), F.lit("-"), F.lit(" "))
+    with_slots = reading(True, "lowered", F.zip_with("tokens", "lowered", code))
+    without = reading(False, "plain", F.transform("plain", lambda word: F.xxhash64(word)))
     return (
         texts.withColumn("tokens", tokens)
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", code))
-        .drop("text", "tokens")
+        .withColumn("lowered", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("plain", F.when(F.size("lowered") > 0, F.split(spaced, " ")))
+        .select(*texts.drop("text").columns, F.inline(F.array(with_slots, without)))
     )
 
 
-def _windows(templates: DataFrame, widths: list[Column], keep: list[str]) -> DataFrame:
+def _windows(readings: DataFrame, widths: list[Column], keep: list[str]) -> DataFrame:
     """For each width and each position ``at`` which a window fits, its hash, ``words`` and ``template``."""
-    sized = templates.withColumn("width", F.explode(F.array(*widths)))
-    starts = F.when(F.size("words") >= F.col("width"), F.sequence(F.lit(1), F.size("words") - F.col("width") + 1))
+    sized, width = readings.withColumn("width", F.explode(F.array(*widths))), F.col("width")
+    starts = F.when(width.between(1, F.size("words")), F.sequence(F.lit(1), F.size("words") - width + 1))
     sliced = (F.slice(name, "at", "width").alias(name) for name in ("words", "template"))
-    windows = sized.withColumn("at", F.explode(starts)).select(*keep, "at", "width", *sliced)
-    return windows.withColumn("template_hash", F.xxhash64("template"))
+    windows = sized.withColumn("at", F.explode(starts)).select(*keep, "has_slots", "at", "width", *sliced)
+    return windows.withColumn("template_hash", F.xxhash64("has_slots", "template"))
 
 
 def _join_key() -> Column:
     """A window that is mostly slots, as in a table or a headline, would meet all its like. It is keyed by its words."""
-    is_telling = 4 * F.size(F.filter("template", _is_slot)) < 3 * F.col("width")
+    is_telling = 4 * F.size(F.filter("template", lambda code: code.between(_NUMBER, _UNIT))) < 3 * F.col("width")
     return F.when(is_telling, F.col("template_hash")).otherwise(F.xxhash64("words"))
 
 
-def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """The windows of each item as it is written, and as it reads without capitals or with one on every word."""
-    text = text_or_empty()
-    spellings = F.explode(F.array(text, F.lower(text), F.initcap(text))).alias("text")
-    items = _templates(benchmark.select("item_id", variant().alias("item_variant"), spellings))
-    items = items.withColumn("item_words", F.size("words")).where(F.col("item_words") >= shortest_item)
-    windows = _windows(items, [F.least("item_words", F.lit(window))], ["item_id", "item_variant", "item_words"])
+def _item_windows(benchmark: DataFrame, window: int, shortest_passage: int) -> DataFrame:
+    """The windows of each ``item``. One that is too short to be a passage is only read as plain words."""
+    items = _readings(benchmark.select(F.struct("item_id", variant()).alias("item"), text_or_empty().alias("text")))
+    items = items.withColumn("item_words", F.size("words"))
+    telling = items.where(~F.col("has_slots") | (F.col("item_words") >= shortest_passage))
+    windows = _windows(telling, [F.least("item_words", F.lit(window))], ["item", "item_words"])
     keyed = windows.withColumn("key", _join_key())
-    return keyed.withColumnsRenamed({"at": "item_at", "words": "item_values"}).distinct()
+    return stored(keyed.withColumnsRenamed({"at": "item_at", "words": "item_values"}).distinct())
 
 
-def _is_slot(code: Column) -> Column:
-    return code.between(_NUMBER, _UNIT)
+def _with_seeds(windows: DataFrame, min_words: int) -> DataFrame:
+    """Tell whether a window ``is_seed``. All are, except an item's most widely shared one and shared ones right after it.
+
+    Those together cover less than a leak needs, so every leak has a seed.
+    """
+    shared_by = windows.groupBy("key").agg(F.count("*").alias("shared_by"))
+    at, is_shared, of_item = F.col("item_at"), F.col("shared_by") > 1, Window.partitionBy(_ITEM)
+    spare = F.least("item_words", F.lit(min_words)) - F.col("width") - 1
+    stock = F.max_by(at, F.struct("shared_by", -at)).over(of_item)
+    is_stock = is_shared & (at - stock).between(0, spare)
+    return windows.join(splittable(shared_by), "key").withColumn("is_seed", ~is_stock).drop("shared_by")
+
+
+def _shared_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Join the documents' windows to the items'. A stock phrase is looked up only for pairs that share a seed."""
+    seeded = stored(windows.join(items.where("is_seed"), "key"))
+    wanted = seeded.select("document", *_ITEM).distinct().join(items.where("NOT is_seed"), _ITEM)
+    return seeded.unionByName(wanted.join(windows, ["document", "key"]))
+
+
+def _matched_words(shared: DataFrame) -> DataFrame:
+    """For each document and reading of an item, the ``matched_words``, and whether the match ``is_verbatim``."""
+
+    def cover(starts: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + width - 1)))))
+
+    def united(sets: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(sets)))
+
+    width, places = F.col("width"), F.arrays_zip("template", "item_values", "words")
+    alignments = shared.groupBy(*_MATCH, F.col("at") - F.col("item_at")).agg(
+        F.collect_set("item_at").alias("all"),
+        F.collect_set(F.when(F.col("words") == F.col("item_values"), F.col("item_at"))).alias("verbatim"),
+        united(F.filter(places, lambda place: place["template"].isin(_NAME, _UNIT))).alias("slots"),
+    )
+    counted = F.when(_is_consistent(F.col("slots")), F.col("all")).otherwise(F.col("verbatim"))
+    starts = united(counted).alias("counted"), united(F.col("verbatim")).alias("verbatim")
+    matches = alignments.groupBy(_MATCH).agg(*starts).withColumn("matched_words", cover("counted"))
+    return matches.withColumn("is_verbatim", cover("verbatim") == F.col("matched_words"))
 
 
 def _is_consistent(slots: Column) -> Column:
-    """Whether distinct triples of type, item's value and document's value map values one way, and names both ways."""
+    """Whether triples of type, item's value and document's value map values one way, and names both ways.
+
+    A name may have picked up a capitalised word before it, so what a value maps to is judged by its last word.
+    """
 
-    def is_key(triples: Column, value: str) -> Column:
-        keys = F.transform(triples, lambda triple: F.xxhash64(triple["template"], triple[value]))
-        return F.size(F.array_distinct(keys)) == F.size(triples)
+    def is_function(triples: Column, source: str, target: str) -> Column:
+        sources = F.transform(triples, lambda triple: F.xxhash64(triple["template"], triple[source]))
+        pairs = F.zip_with(sources, triples[target], lambda one, to: F.xxhash64(one, F.substring_index(to, " ", -1)))
+        return F.size(F.array_distinct(sources)) == F.size(F.array_distinct(pairs))
 
-    return is_key(slots, "item_values") & is_key(F.filter(slots, lambda triple: triple["template"] == _NAME), "words")
+    names = F.filter(slots, lambda triple: triple["template"] == _NAME)
+    return is_function(slots, "item_values", "words") & is_function(names, "words", "item_values")

@@ -1,12 +1,17 @@
 """The benchmark questions here are made up."""
 
+import itertools
+import random
 import re
+from collections import defaultdict
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from ridelens.llm import queries
+from ridelens.llm import decontamination, queries
 from ridelens.llm.decontamination import contamination, drop_contaminated, find_leaks
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -17,7 +22,10 @@ QUESTION = (
 ORIGINAL = QUESTION.format(a="Mara", b="Tobin", x=3, y="4.5", unit="miles")
 SHORT = "Which gas do green plants give off?"
 NUMBERS = "3 1 4 1 5 9 2 6 5 3 5 8 9 7 9"
+CHINESE = "小明有三个苹果，他又买了五个苹果，现在一共有几个苹果？"
+PENS = "A shop sells {} red pens in one box and {} blue folders in another, so how many things are sold?"
 BENCHMARK = [(1, ORIGINAL), (2, SHORT), (3, NUMBERS), (4, "too short"), (5, None), (6, ""), (1, ORIGINAL)]
+BENCHMARK += [(7, CHINESE), (8, PENS.format(2, 2))]
 
 CASES = {
     "verbatim": (ORIGINAL, (1, False)),
@@ -26,6 +34,10 @@ CASES = {
     "title case": (ORIGINAL.title(), (1, False)),
     "other values": (QUESTION.format(a="Ines", b="Ödön", x="twelve", y="1,250", unit="km"), (1, True)),
     "swapped names": (QUESTION.format(a="Tobin", b="Mara", x=3, y="4.5", unit="miles"), (1, True)),
+    "longer names": (QUESTION.format(a="Mary Ann", b="Jean-Luc", x=3, y="4.5", unit="miles"), (1, True)),
+    "a name after a capital": ("Exercise " + QUESTION.format(a="Ines", b="Jo", x=1, y=2, unit="km"), (1, True)),
+    "equal numbers made different": (PENS.format(4, 7), (8, True)),
+    "a script without spaces": (f"题目{CHINESE}答案", (7, False)),
     "one name for two people": (QUESTION.format(a="Ines", b="Ines", x=8, y=9, unit="km"), None),
     "two names for one person": (QUESTION.replace("{a}", "Kai", 1).format(a="Ines", b="Jo", x=8, y=9, unit="km"), None),
     "a name for a number": (QUESTION.format(a="Ines", b=7, x="Kai", y="Jo", unit="steps"), None),
@@ -61,6 +73,77 @@ def test_the_share_of_the_item_that_leaked(found):
     assert shares["thirteen words"] == (13, 13 / words)
 
 
+def test_a_very_short_item_matches_only_a_whole_document(spark, caplog):
+    docs = documents(spark, [(1, "Too Short!"), (2, "far too short"), (3, "too long")])
+    assert_same_rows(find_leaks(docs, documents(spark, BENCHMARK, ITEMS)).select("doc_id", "item_id"), [(1, 4)])
+    assert "1 items have under 5 words" in caplog.text
+
+
+SLOTS = {"name": ["Mara", "Tobin", "Mary Ann", "Jo"], "number": ["3", "4.5", "twelve"], "unit": ["km", "miles"]}
+KINDS = {value: kind for kind, choices in SLOTS.items() for value in choices}
+
+
+def plain_match(item: list[str], doc: list[str], kinds: dict[str, str]) -> tuple[float, bool, int] | None:
+    """The share of the item that has leaked, whether verbatim, and in how many words. Every two windows are tried."""
+    width, aligned = min(len(item), 8), defaultdict(list)
+    for at, other in itertools.product(range(len(item) - width + 1), range(len(doc) - width + 1)):
+        pairs = list(zip(item[at : at + width], doc[other:]))
+        is_telling = 4 * sum(word in kinds for word, _ in pairs) < 3 * width
+        if all(a == b or is_telling and kinds.get(a, a) == kinds.get(b, b) for a, b in pairs):
+            aligned[other - at].append((set(range(at, at + width)), pairs))
+    counted, verbatim = set(), set()
+    for windows in aligned.values():
+        slots = {(a, b) for _, pairs in windows for a, b in pairs if kinds.get(a) in ("name", "unit")}
+        new_names = [b for a, b in slots if kinds[a] == "name"]
+        verbatim.update(*(places for places, pairs in windows if all(a == b for a, b in pairs)))
+        if len(dict(slots)) == len(slots) and len(set(new_names)) == len(new_names):
+            counted.update(*(places for places, _ in windows))
+    words = len(counted | verbatim)
+    return (words / len(item), words == len(verbatim), words) if words >= min(len(item), 13) else None
+
+
+def test_random_rewrites_equal_a_plain_template_matcher(spark):
+    def phrase(length: int) -> list[str]:
+        return draw.choices([*KINDS, *"xa xb xc xd xe xf".split() * 3], k=length)
+
+    def rewritten(item: list[str]) -> list[str]:
+        renamed = {old: new for choices in SLOTS.values() for old, new in zip(choices, draw.sample(choices, 2))}
+        words = [renamed.get(word, word) for word in item] if draw.random() < 0.7 else list(item)
+        words[draw.randrange(len(words))] = phrase(1)[0]
+        return phrase(3) + words[draw.choice([0, 0, 5]) :] + draw.choice([*stems, *items])
+
+    draw = random.Random(4)
+    stems = [phrase(length) for length in (8, 10, 12)]
+    items = [draw.choice([*stems, []]) + phrase(draw.randint(5, 14)) for _ in range(16)]
+    docs = [rewritten(item) for item in items for _ in range(8)]
+    expected = []
+    for (doc_id, doc), (item_id, item) in itertools.product(enumerate(docs), enumerate(items)):
+        readings = plain_match(item, doc, KINDS), plain_match(" ".join(item).split(), " ".join(doc).split(), {})
+        if any(readings):
+            share, is_verbatim, words = max(filter(None, readings))
+            expected.append((doc_id, item_id, words, share, not is_verbatim))
+    texts, questions = (enumerate(map(", ".join, table)) for table in (docs, items))
+    assert_same_rows(find_leaks(documents(spark, texts), documents(spark, questions, ITEMS)).drop("variant"), expected)
+    assert 10 < sum(row[-1] for row in expected) < len(expected) - 10
+
+
+def test_a_stock_phrase_pairs_no_document_with_every_item(spark):
+    def table(ids, name):
+        own = "translate(concat_ws(' ', id, id + 1, id + 2, id + 3, id + 4, id + 5), '0123456789', 'qxzvwjbcfp')"
+        return ids.selectExpr(f"id AS {name}", f"'which of the following statements is the most ' || {own} AS text")
+
+    def counting(*tables):
+        shared = join(*tables)
+        sizes.append(shared.count())
+        return shared
+
+    join, sizes = decontamination._shared_windows, []
+    with mock.patch.object(decontamination, "_shared_windows", counting):
+        leaks = find_leaks(table(spark.range(2998, 23_000), "doc_id"), table(spark.range(3000), "item_id"))
+    assert_same_rows(leaks.select("doc_id", "item_id", "item_share"), [(2998, 2998, 1.0), (2999, 2999, 1.0)])
+    assert sizes == [2 * 2 * 7]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (9, f"{prose(100_000, 9)} {ORIGINAL}")]
     docs = with_clashing_columns(documents(spark, rows))
