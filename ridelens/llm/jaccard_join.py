@@ -8,7 +8,8 @@ the surviving pairs are verified on their whole shingle sets.
 
 A flood of near copies would make a quadratic number of tiles. So each node of a crowded bucket is first compared with
 one central node, and those that are close to it form a *core*. Jaccard distance is a metric, so that settles all pairs
-within the core, and only the pairs that reach outside it need tiles.
+within the core, and only the pairs that reach outside it need tiles. Buckets that are crowded even then, as by
+the pages of one template, are split by an exact filter on their texts' rarest shingles (see ``prefix_filter``).
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +25,7 @@ from ridelens.llm.bloom import maybe_among
 from ridelens.llm.corpus import DOCUMENT, document_key, keyed_texts, spare_name, stored
 from ridelens.llm.hashing import mix
 from ridelens.llm.minhash import Similarity, jaccard, promising
+from ridelens.llm.prefix_filter import families
 from ridelens.operators.broadcasts import splittable
 from ridelens.operators.components import with_component
 
@@ -31,6 +33,11 @@ from ridelens.operators.components import with_component
 _BLOCK_NODES = 256
 _BLOCK_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 1 << 15
+# Beside a few outer nodes, inner blocks are so many times smaller, which deals them out more evenly.
+_INNER_SPLIT = 8
+
+# Stands for a core among nodes that lead nowhere. Their pairs are settled too: none is a link.
+_UNLINKED = 1
 
 _TILE = ["bucket", "tile"]
 _SIGNED = "doc_id long, variant int, size long, digest binary, signature binary"
@@ -88,7 +95,8 @@ def _classes(docs: DataFrame, similarity: Similarity, core_similarity: float) ->
     nodes = _nodes(signed)
     members = _bucket_members(nodes, similarity)
     cores = _cores(texts, _centres(members), similarity, core_similarity)
-    linked = _verified(texts, nodes, _tiles(members, cores), similarity, _spanning_forest, _LINKED)
+    tiles = _tiles(*_split_loose_buckets(texts, members, cores, similarity))
+    linked = _verified(texts, nodes, tiles, similarity, _spanning_forest, _LINKED)
     linked = stored(linked.unionByName(_links_within(cores, nodes)))
     link_counts = linked.groupBy(DOCUMENT).agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
@@ -135,7 +143,10 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             yield members.append_column("band", pa.array(band)).append_column("bucket", pa.array(keys.ravel()))
 
     members = nodes.select(*DOCUMENT, "size", "signature")
-    members = members.mapInArrow(bands, "doc_id long, variant int, size long, band int, bucket long")
+    return _in_company(members.mapInArrow(bands, "doc_id long, variant int, size long, band int, bucket long"))
+
+
+def _in_company(members: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(F.count("*").alias("nodes"), F.sum("size").alias("bytes"))
     return stored(members.join(splittable(buckets.where(F.col("nodes") > 1)), "bucket"))
 
@@ -179,18 +190,41 @@ def _links_within(cores: DataFrame, nodes: DataFrame) -> DataFrame:
     return members.join(splittable(whole), "core").select(*DOCUMENT, links, "root")
 
 
+def _split_loose_buckets(
+    texts: DataFrame, members: DataFrame, cores: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The members and cores, once each bucket with more than a block outside its largest core is split by family."""
+    crowded = members.where(F.col("nodes") > _BLOCK_NODES)
+    buckets = crowded.select("bucket", "nodes").distinct().join(_largest_cores(crowded, cores), "bucket", "left")
+    loose = stored(buckets.where(F.col("nodes") - F.zeroifnull("largest.nodes") > _BLOCK_NODES).select("bucket"))
+    if loose.isEmpty():
+        return members, cores
+    crowd = stored(crowded.join(loose, "bucket", "left_semi"))
+    kin = stored(families(_texts_of(crowd, texts).join(crowd, DOCUMENT, "left_semi"), similarity))
+    split = crowd.join(kin, DOCUMENT).select(*DOCUMENT, "size", "band", F.xxhash64("bucket", "family").alias("bucket"))
+    unlinked = kin.where(~F.col("leads")).join(cores, DOCUMENT, "left_anti").select(*DOCUMENT, F.lit(_UNLINKED))
+    return members.join(loose, "bucket", "left_anti").unionByName(_in_company(split)), cores.union(unlinked)
+
+
+def _largest_cores(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """For each bucket that has one, its ``largest`` part of a core: the ``nodes``, their ``bytes`` and the ``core``."""
+    parts = members.join(cores, DOCUMENT).groupBy("bucket", "core")
+    parts = parts.agg(F.count("*").alias("nodes"), F.sum("size").alias("bytes"))
+    return parts.groupBy("bucket").agg(F.max(F.struct("nodes", "bytes", "core")).alias("largest"))
+
+
 def _tiles(members: DataFrame, cores: DataFrame) -> DataFrame:
     """The members of the tiles. In a tile of two blocks, those of the second are on the ``far_side``.
 
     A bucket's largest core fills its *inner* blocks, which make tiles only with the outer ones.
     """
-    parts = members.join(cores, DOCUMENT).groupBy("bucket", "core")
-    parts = parts.agg(F.count("*").alias("nodes"), F.sum("size").alias("bytes"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("nodes", "bytes", "core")).alias("largest"))
+    largest = _largest_cores(members, cores)
     inner_nodes, inner_bytes = F.zeroifnull("largest.nodes"), F.zeroifnull("largest.bytes")
+    outer_nodes = F.col("nodes") - inner_nodes
+    split = F.when(outer_nodes * _INNER_SPLIT <= _BLOCK_NODES, _INNER_SPLIT).otherwise(1)
     layout = {
-        "inner_blocks": _block_count(inner_nodes, inner_bytes),
-        "outer_blocks": _block_count(F.col("nodes") - inner_nodes, F.col("bytes") - inner_bytes),
+        "inner_blocks": _block_count(inner_nodes * split, inner_bytes),
+        "outer_blocks": _block_count(outer_nodes, F.col("bytes") - inner_bytes),
     }
     placed = members.join(cores, DOCUMENT, "left").join(splittable(largest), "bucket", "left").withColumns(layout)
 

@@ -75,6 +75,19 @@ def test_a_flood_of_near_copies_is_counted_without_pairing_them(spark):
     assert verified.call_args.args[2].count() < 2 * Similarity().bands * flood
 
 
+def test_pages_of_one_template_are_not_paired(spark):
+    """The pages share two thirds of their shingles. Every tenth has a twin, and one page is the bare template."""
+    template, pages = " ".join(f"w{at}" for at in range(84)), 6000
+    own_words = "array_join(transform(sequence(1, 21), at -> concat(id % 6000, '-', at)), ' ')"
+    texts = spark.range(2 * pages).where(f"id < {pages} OR id % 10 = 0")
+    texts = texts.selectExpr("id AS doc_id", f"concat_ws(' ', '{template}', {own_words}, id) AS text")
+    with mock.patch.object(jaccard_join, "_verified", wraps=jaccard_join._verified) as verified:
+        classes = similarity_classes(texts.union(documents(spark, [(-1, template)])))
+    ids = [*range(pages), *range(pages, 2 * pages, 10)]
+    assert_same_rows(classes, [(-1, -1, 0), *((at, at % pages, int(at % 10 == 0)) for at in ids)])
+    assert verified.call_args.args[2].count() <= Similarity().bands * 2 * pages / 10
+
+
 def test_each_pair_of_different_texts_is_listed_once(spark, family):
     first = {shingles(text): doc_id for doc_id, text in sorted(family, reverse=True)}
     ids = list(first.values())
