@@ -2,7 +2,9 @@
 
 import math
 import os
+import threading
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ DOCUMENT = ["doc_id", "variant"]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, what that setting was before, once for each call of ``stored`` that is under way.
+_setting_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_setting_lock = threading.Lock()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -55,14 +61,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize`` the rows and free the shuffle files behind them, so that the steps' disk use does not add up."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    """``materialize`` the rows and free the shuffle files behind them, so that the steps' disk use does not add up.
+
+    Spark has only a session-wide setting for that. Of several calls at once, the last to end puts it back.
+    """
+    spark = rows.sparkSession
+    with _setting_lock:
+        _setting_before.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        with _setting_lock:
+            spark.conf.set(_FREE_SHUFFLES, _setting_before[spark].pop())
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -87,7 +87,8 @@ def difference(first: Column, second: Column) -> Column:
 def with_fingerprints(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add each whole text's ``fingerprint``, in place of any column with that name.
 
-    Texts with the same paragraphs have the same fingerprint, and a null text has that of an empty one. Every row stays.
+    Texts with the same paragraphs have the same fingerprint, and a null text has that of an empty one.
+    Every row stays, repeated or not, and no rows give no rows.
     """
     return docs.withColumn("fingerprint", fingerprint(sketch("text", width)))
 
@@ -95,7 +96,8 @@ def with_fingerprints(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 def compare_versions(versions: DataFrame, first: str, second: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add the fields of the ``difference`` of two text columns, in place of any columns with their names.
 
-    A null text is empty, and a paragraph that a text repeats counts once. Every row stays, repeated or not.
+    A null text is empty, and a paragraph that a text repeats counts once. Every row stays, repeated or not, and no
+    rows give no rows.
     """
     sketches = F.transform(F.array(first, second), lambda text: sketch(text, width))
     return with_fields(versions, _let(sketches, lambda both: difference(both[0], both[1])))

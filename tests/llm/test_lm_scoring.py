@@ -85,6 +85,23 @@ def test_no_rows_and_no_training_rows(spark):
     assert_same_rows(scores, [(1, False, 1, 0, 0, 0.0, math.log10(PROBABILITIES[END]))])
 
 
+def test_fitted_scores_equal_plain_expectation_maximisation(spark):
+    def paths_of(word):
+        return [(path, math.prod(map(weights.get, path))) for path, _ in weighted_segmentations(word)]
+
+    rows, weights = [(1, "kato KAto éa"), (2, "katokato a"), (3, None), (9, "ato 東 kato")], PROBABILITIES
+    for _ in range(2):
+        use = Counter({piece: 3 * weight for piece, weight in PROBABILITIES.items()})
+        for paths in (paths_of(word) for _, text in rows[:3] for word in tokens(text)):
+            for path, weight in paths:
+                for piece in path:
+                    use[piece] += weight / sum(weight for _, weight in paths)
+        weights = {piece: count / use.total() for piece, count in use.items()}
+    likelihoods = [[sum(weight for _, weight in paths_of(word)) for word in tokens(text)] for _, text in rows]
+    scores = score_documents(documents(spark, rows), SubwordModel.of_pieces(PIECES), F.col("doc_id") < 9, 2, 3)
+    assert values(scores, "score", by=["doc_id"]) == pytest.approx([sum(map(math.log10, one)) for one in likelihoods])
+
+
 def test_fitting_helps_held_out_prose_and_not_noise(spark):
     rows = [*((at, prose(80, at)) for at in range(40)), (40, prose(80, 40)), (41, prose(80, 40)[::-1])]
     vocabulary = SubwordModel.of_sentencepiece(tokenizer_file(queries.SUBWORD_VOCABULARY))
