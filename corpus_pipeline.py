@@ -22,6 +22,8 @@ from ridelens.session import session_builder
 
 # The pieces carry their ids, up to 4 KB each, so a shard takes fewer of them than usual.
 _SHARD_PIECES = 8192
+# Training steps take more even times if no sequence mixes very many documents, or adds to one that is costly already.
+_CAPACITY = packing.Capacity(documents=16, attention=0.9)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +52,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its place in a sequence of 1024 tokens."""
+    """The token ids of each piece of each document, with its place in a sequence of 1024 tokens and 16 pieces."""
     pieces = tokens.token_pieces(docs, tokens.BytePairEncoder(tokenizer_file(BYTE_BPE)))
-    return packing.pack(pieces, shard_pieces=_SHARD_PIECES, expected_pieces=tokens.estimated_pieces(docs))
+    return packing.pack(pieces, _CAPACITY, _SHARD_PIECES, expected_pieces=tokens.estimated_pieces(docs))
 
 
 STAGES = [
