@@ -19,8 +19,6 @@ from ridelens.llm.bloom import maybe_among
 from ridelens.llm.corpus import shuffle_partitions, stored, text_or_empty
 from ridelens.operators.broadcasts import splittable
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # The report has k * k! rows per part for k filters.
 MOST_FILTERS = 7
 
@@ -73,7 +71,7 @@ def failures(docs: DataFrame, conditions: Sequence[Column], part: str = "lang")
     bits = (F.when(condition, 1 << place).otherwise(0) for place, condition in enumerate(conditions))
     failed = reduce(Column.bitwiseOR, bits, F.lit(0)).alias("failed")
     size = (F.octet_length("text") + _ROW_BYTES).alias("size")
-    judged = stored(texts.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0)).select(*_ROW, failed, size))
+    judged = stored(texts.withColumn("words", _words(F.col("text"))).select(*_ROW, failed, size))
 
     own_failures = judged.select(*_ROW, "failed", F.lit(1).alias("rows"))
     copies = _later_copies(texts, judged).select(*_ROW, F.lit(1 << len(conditions)), F.lit(0))
@@ -123,6 +121,13 @@ def order_report(counts: DataFrame, letters: Sequence[str]) -> DataFrame:
     )
 
 
+def _words(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting at one plain character is much quicker than matching a pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _later_copies(texts: DataFrame, judged: DataFrame) -> DataFrame:
     """The rows for which a row with the same text and a smaller id exists.
 

@@ -17,7 +17,7 @@ DOCUMENTS, LABELS = "doc_id long, text string, lang string", "doc_id long, quali
 
 
 def failed_filters(doc_id, text, rows) -> set[str]:
-    words = re.findall(filter_audit.WORD, text)
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
     same_text = [other for other, its_text, _ in rows if (its_text or "") == text and other is not None]
     fails = (
         len(words) < 200,
