@@ -10,7 +10,7 @@ from ridelens.functions.aggregates import percentiles
 from ridelens.functions.bands import Band, band_labels, band_of, band_order, target_at
 from ridelens.functions.clock import HOUR, MINUTE, lasts
 from ridelens.operators.network import has_role
-from ridelens.operators.sequences import with_neighbours
+from ridelens.operators.sequences import with_neighbouring_visits
 from ridelens.operators.shaping import PER_ROUTE, PER_ROUTE_MONTH, fill_grid
 from ridelens.operators.visits import with_year_month
 
@@ -29,7 +29,7 @@ def with_headways(visits: DataFrame, series: Sequence[str], roles: Sequence[str]
     """
     calendar_hour = F.unix_date("event_date") * 24 + F.col("hour")
     order = ("event_date", *ARRIVAL_ORDER)
-    in_sequence = with_neighbours(visits, ("stop_id", *series), order, calendar_hour, previous=["arrival"])
+    in_sequence = with_neighbouring_visits(visits, ("stop_id", *series), order, calendar_hour, previous=["arrival"])
     gap = F.col("arrival") - F.col("previous.arrival")
     counts = has_role(*roles) & lasts(gap, plausible)
     return in_sequence.withColumn("headway_sec", F.when(counts, gap)).drop("previous")

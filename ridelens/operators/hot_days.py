@@ -18,12 +18,22 @@ DEFAULT_MAX_PINGS = 250_000
 _KNOWN_BOUND = "most_pings_per_day"
 
 
-def with_known_bound(pings: DataFrame, most_pings_per_day: int) -> DataFrame:
-    """Note on ``bus_id`` that no bus has more pings on one date, which saves counting them.
+def max_pings(rows: DataFrame) -> int:
+    """The session's limit on the rows that one task should put in order."""
+    return int(rows.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
+
+
+def with_known_bound(rows: DataFrame, most_pings_per_day: int | None) -> DataFrame:
+    """Note on ``bus_id`` that no bus has more pings on one date, which saves counting them. None notes nothing.
 
     The note stays through filters and projections. One that is too low, as after a union, costs only time.
     """
-    return pings.withMetadata("bus_id", {_KNOWN_BOUND: most_pings_per_day})
+    return rows.withMetadata("bus_id", {} if most_pings_per_day is None else {_KNOWN_BOUND: most_pings_per_day})
+
+
+def are_usual_days(rows: DataFrame) -> bool:
+    """Whether a known bound rules out oversized days among pings, or among those that visits were made from."""
+    return rows.schema["bus_id"].metadata.get(_KNOWN_BOUND, math.inf) <= max_pings(rows)
 
 
 def oversized_days(pings: DataFrame) -> DataFrame | None:
@@ -31,9 +41,8 @@ def oversized_days(pings: DataFrame) -> DataFrame | None:
 
     Unless a known bound rules them out, they are counted. That reads two columns and combines before the shuffle.
     """
-    limit = int(pings.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
-    if pings.schema["bus_id"].metadata.get(_KNOWN_BOUND, math.inf) <= limit:
+    if are_usual_days(pings):
         return None
     sizes = pings.groupBy("bus_id", "event_date").count()
-    oversized = sizes.where(f"bus_id IS NOT NULL AND count > {limit}").drop("count")
+    oversized = sizes.where(f"bus_id IS NOT NULL AND count > {max_pings(pings)}").drop("count")
     return None if oversized.isEmpty() else broadcast_if_small(materialize(oversized))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.clock import hour_of
 from ridelens.operators.network import has_role
-from ridelens.operators.sequences import with_close_neighbours, with_neighbours
+from ridelens.operators.sequences import with_close_neighbours, with_neighbouring_visits
 from ridelens.schemas import RUN_DAY, VISIT_KEY
 from ridelens.standards import COMBINED_HUB_STOP, HUB_PAIR_GAP_SEC, HUB_ROLES
 
@@ -68,7 +68,7 @@ def fuse_pairs(in_sequence: DataFrame, max_gap_sec: int) -> DataFrame:
 
 def unpaired_visits(visits: DataFrame) -> DataFrame:
     """Hub visits whose partner stop is missing from the run's sequence, such as a bus leaving service."""
-    in_sequence = with_neighbours(
+    in_sequence = with_neighbouring_visits(
         visits.where(has_role(*HUB_ROLES)),
         RUN_DAY,
         RUN_ORDER,

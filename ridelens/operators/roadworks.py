@@ -13,7 +13,7 @@ from ridelens.operators import spread
 from ridelens.operators.headway import with_headways
 from ridelens.operators.network import has_role
 from ridelens.operators.pairing import RUN_ORDER, merge_stop_pairs
-from ridelens.operators.sequences import with_neighbours
+from ridelens.operators.sequences import with_neighbouring_visits
 from ridelens.operators.travel_time import leg_run_times, travel_time_report
 from ridelens.schemas import RUN_DAY, VISIT_KEY
 
@@ -60,7 +60,7 @@ SEGMENTS = (
 def segment_run_times(visits: DataFrame, study: RoadChange, segments: Sequence[Segment] = SEGMENTS) -> DataFrame:
     """Time single drives over each segment, keyed by the visit that ends them. All segments share one pass."""
     legs = F.array(*(F.when(has_role(segment.origin, segment.destination), segment.leg) for segment in segments))
-    ends = with_neighbours(
+    ends = with_neighbouring_visits(
         study.split(visits).withColumn("leg", F.explode(legs)).dropna(subset="leg"),
         (*RUN_DAY, "leg"),
         RUN_ORDER,

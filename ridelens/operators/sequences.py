@@ -1,6 +1,6 @@
 """Lag and lead that stay parallel when one route, stop, run or bus holds a large share of the rows.
 
-A plain window sends a whole group through one task. Both functions here cut each group into pieces
+A plain window sends a whole group through one task. The functions here cut each group into pieces
 and still find the true neighbours across the cuts. They add a struct ``previous`` and/or a struct
 ``following`` with the requested columns of the neighbouring row, null where there is no such row.
 ``order`` must be total within a group.
@@ -11,7 +11,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ridelens.operators.hot_days import are_usual_days, max_pings
 from ridelens.operators.shaping import union_all
+from ridelens.scratch import materialize
+
+# A slice holds at most 2**15 rows.
+_SLICE_BITS = 15
+
+
+def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the rows across the cluster, and number each ``slice`` of a bounded count of consecutive rows.
+
+    The ranges are sampled, and would differ if they were computed twice. So write the result out before it is reused.
+    """
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_ranges.withColumn("slice", F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS))
+
+
+def with_neighbouring_visits(
+    visits: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    piece: Column,
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
+) -> DataFrame:
+    """``with_neighbours``, but by slices of equal size if a piece of time is crowded, as by a frozen clock.
+
+    Pieces are counted unless the visits are known to come from buses with days of a usual size.
+    """
+    sizes = visits.groupBy(*group, piece).count()
+    if are_usual_days(visits) or sizes.where(F.col("count") > max_pings(visits)).isEmpty():
+        return with_neighbours(visits, group, order, piece, previous, following)
+    sliced = materialize(with_slices(visits, [*group, *order]))
+    return with_neighbours(sliced, group, order, F.col("slice"), previous, following).drop("slice")
 
 
 def with_neighbours(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.operators.sequences import with_slices
 from ridelens.schemas import BUS_DAY, PING_ORIGIN
 from ridelens.scratch import materialize
 from ridelens.standards import VISIT_GAP_SEC
@@ -16,9 +17,6 @@ from ridelens.standards import VISIT_GAP_SEC
 PING_ORDER = ("event_time", *PING_ORIGIN)
 _RECORD = [*BUS_DAY, *PING_ORDER, "stop_id"]
 
-# A slice holds at most 2**15 records.
-_SLICE_BITS = 15
-
 
 def number_stays(
     at_stops: DataFrame, oversized: DataFrame | None, gap_sec: int = VISIT_GAP_SEC, keep_repeats: bool = True
@@ -48,10 +46,7 @@ def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> Data
 def _number_in_slices(pings: DataFrame, gap_sec: int) -> DataFrame:
     """Number slices of consecutive records on their own, then shift each by the stays before it."""
     day_slice = [*BUS_DAY, "slice"]
-    in_ranges = pings.repartitionByRange(*_RECORD).sortWithinPartitions(*_RECORD)
-    sliced = in_ranges.withColumn("slice", F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS))
-    # Written out because the ranges are sampled, and would differ if they were computed twice.
-    local = materialize(_number_within(sliced, day_slice, gap_sec))
+    local = materialize(_number_within(with_slices(pings, _RECORD), day_slice, gap_sec))
 
     slices = local.groupBy(*day_slice).agg(
         F.max("visit_seq").alias("stays"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.bands import Band, band_of, band_order
 from ridelens.functions.clock import MINUTE, hour_of, lasts
 from ridelens.operators.network import has_role
-from ridelens.operators.sequences import with_neighbours
+from ridelens.operators.sequences import with_neighbouring_visits
 from ridelens.operators.shaping import PER_ROUTE_MONTH
 from ridelens.operators.visits import with_year_month
 from ridelens.schemas import BUS_DAY, VISIT_KEY
@@ -22,7 +22,7 @@ def leg_run_times(
 
     A bus's day is read run by run, and a leg may start on one run and end on the next.
     """
-    ends = with_neighbours(
+    ends = with_neighbouring_visits(
         merged.where(F.col("is_hub") | has_role("terminal")),
         BUS_DAY,
         ("run_id", "arrival", "visit_seq"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import clock
 from ridelens.operators.broadcasts import broadcast_lookup
-from ridelens.operators.hot_days import oversized_days
+from ridelens.operators.hot_days import max_pings, oversized_days, with_known_bound
 from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, with_stop_names, with_stop_roles
 from ridelens.operators.shaping import union_all
@@ -59,12 +59,13 @@ def consolidate(at_stops: DataFrame, oversized: DataFrame | None, gap_sec: int =
         "max(greatest(event_time, departure_time, exit_stop_window_time)) AS departure",
     )
     parts = number_stays(at_stops.selectExpr(*VISIT_INPUTS), oversized, gap_sec, keep_repeats=False)
-    return union_all(part.groupBy(*VISIT_KEY, "stop_id").agg(*map(F.expr, figures)) for part in parts).selectExpr(
+    visits = union_all(part.groupBy(*VISIT_KEY, "stop_id").agg(*map(F.expr, figures)) for part in parts).selectExpr(
         "*",
         "departure - arrival AS dwell_sec",
         f"int(arrival div {clock.HOUR}) AS hour",
         f"int(arrival % {clock.HOUR} div {clock.MINUTE}) AS minute",
     )
+    return with_known_bound(visits, max_pings(visits) if oversized is None else None)
 
 
 def stop_visits(

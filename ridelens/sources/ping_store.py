@@ -64,8 +64,7 @@ class PingStore:
             raise FileNotFoundError(f"there is no ping store at {self.root}")
         months = self.months() if months is None else list(months)
         pings = self.table.read(month.first_day for month in months)
-        bound = StoreIndex(self.root, months).most_pings_per_day()
-        return pings if bound is None else with_known_bound(pings, bound)
+        return with_known_bound(pings, StoreIndex(self.root, months).most_pings_per_day())
 
     def read_all_copies(self) -> DataFrame:
         """The stored pings, and those in the files that writes have superseded or left unfinished."""

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridelens import schemas
-from ridelens.operators import broadcasts, hot_days, trips
+from ridelens.operators import broadcasts, headway, hot_days, trips
 from ridelens.operators.components import with_component
 from ridelens.operators.matching import match_stops
 from ridelens.operators.network import with_stop_roles
@@ -89,6 +89,19 @@ def test_neighbours_are_found_when_a_frozen_clock_is_split(spark):
     assert_same_rows(found.select("id", "previous", "following"), expected)
 
 
+def test_headways_on_a_frozen_clock_are_found_in_slices(spark, network, setting):
+    """A third of the visits, by several buses, share one second at one stop."""
+    places = "id AS visit_seq", "id % 7 AS bus_id", "int(if(id % 3 = 0, 30000, id * 7 % 86400)) AS arrival"
+    day = visits(spark, visit(LOT, 0)).drop("visit_seq", "bus_id", "arrival")
+    frozen = spark.range(24_000).selectExpr(*places).crossJoin(day).withColumn("hour", F.expr("int(arrival div 3600)"))
+    by_hour = headway.headways(frozen)
+    setting(hot_days.MAX_PINGS_SETTING, 5000)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    by_slice = headway.headways(frozen)
+    assert_same_rows(by_slice, by_hour)
+    assert max(values(spark.read.parquet(*by_slice.inputFiles()).groupBy("slice").count(), "count")) < 5000
+
+
 @pytest.mark.parametrize("piece_length", [3, 25])
 def test_close_neighbours_are_true_and_missing_only_beyond_reach(sequence, piece_length):
     wanted = ["id", "at"]
