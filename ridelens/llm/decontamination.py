@@ -52,7 +52,9 @@ _NO_NAME = "|".join(filter(str.isalpha, [*UNITS, *NUMBER_WORDS, *SENTENCE_OPENER
 _NAME_PART = rf"(?!(?i:{_NO_NAME})(?!{_LETTER})){_CAPITALISED}"
 # The first look ahead spares most words the search of that list.
 _FULL_NAME = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME_PART}(?:[ -]{_NAME_PART})++"
-_TOKEN = rf"{_FULL_NAME}|{_LETTER}++|[0-9]+(?:[.,][0-9]+)*+|[\p{{L}}\p{{Sc}}%]"
+_OTHER_TOKEN = rf"{_FULL_NAME}|{_LETTER}++|[0-9]+(?:[.,][0-9]+)*+|[\p{{L}}\p{{Sc}}%]"
+# Plain lower-case words and spaces are most of a text, so they are settled before any Unicode class is consulted.
+_TOKEN = rf"[a-z]++(?= )|(?! )(?:{_OTHER_TOKEN})"
 # In a template every other word is its 64-bit hash.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
@@ -118,8 +120,8 @@ def _readings(texts: DataFrame) -> DataFrame:
     def code(token: Column, word: Column) -> Column:
         is_capitalised = (token != word) & (token != F.upper(token))
         return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), _NUMBER)
-            .when(word.isin(UNITS), _UNIT)
+            F.when((word >= "0") & (word < ":"), _NUMBER)
+            .when(word.isin(NUMBER_WORDS + UNITS), F.when(word.isin(UNITS), _UNIT).otherwise(_NUMBER))
             .when(is_capitalised & ~word.isin(SENTENCE_OPENERS), _NAME)
             .otherwise(F.xxhash64(word))
         )
@@ -130,11 +132,12 @@ def _readings(texts: DataFrame) -> DataFrame:
     # Capitals have no sharp s, so it is spelled out for a text to equal its upper-case copy.
     tokens = F.regexp_extract_all(F.replace(F.col("text"), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
     spaced = F.replace(F.array_join("lowered", " "), F.lit("-"), F.lit(" "))
-    with_slots = reading(True, "lowered", F.zip_with("tokens", "lowered", code))
+    with_slots = reading(True, "lowered", F.col("codes"))
     without = reading(False, "plain", F.transform("plain", lambda word: F.xxhash64(word)))
     return (
         texts.withColumn("tokens", tokens)
         .withColumn("lowered", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("codes", F.zip_with("tokens", "lowered", code))
         .withColumn("plain", F.when(F.size("lowered") > 0, F.split(spaced, " ")))
         .select(*texts.drop("text").columns, F.inline(F.array(with_slots, without)))
     )
@@ -166,7 +169,7 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_passage: int) -> D
 
 
 def _with_seeds(windows: DataFrame, min_words: int) -> DataFrame:
-    """Tell whether a window ``is_seed``. All are, except an item's most widely shared one and shared ones right after it.
+    """Tell whether a window ``is_seed``. All are, but for an item's most shared one and shared ones right after it.
 
     Those together cover less than a leak needs, so every leak has a seed.
     """
