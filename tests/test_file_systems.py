@@ -68,6 +68,7 @@ def test_an_unopened_archive_keeps_its_month_open_but_a_damaged_one_does_not(spa
 def test_a_long_listing_is_handed_on_in_pages(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(locations, "_ENTRIES_PER_PAGE", 7)
     monkeypatch.setattr(listing, "_FILES_PER_WRITE", 40)
+    assert listing.list_files(Location(spark, tmp_path)).isEmpty()
     paths = sorted(f"{folder}{number}" for number in range(30) for folder in ("f", f"_{number}/", f"d/.{number}/a:"))
     for path in paths:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
