@@ -35,6 +35,8 @@ _BLOCK_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 1 << 15
 # Beside a few outer nodes, inner blocks are so many times smaller, which deals them out more evenly.
 _INNER_SPLIT = 8
+# Up to so many outer blocks, copying a node to its tiles in every band costs less than shuffling its shingles.
+_LOOSE_BLOCKS = 8
 
 # Stands for a core among nodes that lead nowhere. Their pairs are settled too: none is a link.
 _UNLINKED = 1
@@ -193,10 +195,13 @@ def _links_within(cores: DataFrame, nodes: DataFrame) -> DataFrame:
 def _split_loose_buckets(
     texts: DataFrame, members: DataFrame, cores: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
-    """The members and cores, once each bucket with more than a block outside its largest core is split by family."""
-    crowded = members.where(F.col("nodes") > _BLOCK_NODES)
+    """The members and cores, once each bucket with many blocks outside its largest core is split by family."""
+    most_outside = _LOOSE_BLOCKS * _BLOCK_NODES
+    crowded = members.where(F.col("nodes") > most_outside)
+    if not crowded.count():
+        return members, cores
     buckets = crowded.select("bucket", "nodes").distinct().join(_largest_cores(crowded, cores), "bucket", "left")
-    loose = stored(buckets.where(F.col("nodes") - F.zeroifnull("largest.nodes") > _BLOCK_NODES).select("bucket"))
+    loose = stored(buckets.where(F.col("nodes") - F.zeroifnull("largest.nodes") > most_outside).select("bucket"))
     if loose.isEmpty():
         return members, cores
     crowd = stored(crowded.join(loose, "bucket", "left_semi"))

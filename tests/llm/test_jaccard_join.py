@@ -54,6 +54,7 @@ def family():
 @pytest.mark.parametrize("block_nodes", [256, 7])
 def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, setting, family, block_nodes):
     monkeypatch.setattr(jaccard_join, "_BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(jaccard_join, "_LOOSE_BLOCKS", 1)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10 * block_nodes)
     assert_same_rows(similarity_classes(documents(spark, family)), expected_classes(family))
 
@@ -75,8 +76,9 @@ def test_a_flood_of_near_copies_is_counted_without_pairing_them(spark):
     assert verified.call_args.args[2].count() < 2 * Similarity().bands * flood
 
 
-def test_pages_of_one_template_are_not_paired(spark):
+def test_pages_of_one_template_are_not_paired(spark, monkeypatch):
     """The pages share two thirds of their shingles. Every tenth has a twin, and one page is the bare template."""
+    monkeypatch.setattr(jaccard_join, "_BLOCK_NODES", 16)
     template, pages = " ".join(f"w{at}" for at in range(84)), 6000
     own_words = "array_join(transform(sequence(1, 21), at -> concat(id % 6000, '-', at)), ' ')"
     texts = spark.range(2 * pages).where(f"id < {pages} OR id % 10 = 0")
