@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import Ragged, run_offsets, struct_array
@@ -88,21 +88,22 @@ def identify(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> D
 
 
 def _examples(labelled: DataFrame, max_examples: int) -> pa.Table:
-    """The texts with the least hashes in each language. Hashes are ranked first, so only these texts are shuffled."""
+    """The texts with the least hashes in each language. Their ranks are estimated, so no language is sorted."""
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = stored(labelled.select("lang", "draw").distinct())
-    languages = draws.select("lang").distinct().count()
-    if not languages:
+    # Copies share a draw, so counting draws keeps a much copied text from crowding out the rest of its language.
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least"))
+    sizes = stored(sizes)
+    if not (languages := sizes.count()):
         return pa.table({})
     if languages > max_examples:
         raise ValueError(f"{languages} languages cannot be learned from {max_examples} examples")
-    ranked = draws.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    last = ranked.where(F.col("rank") <= max_examples // languages).groupBy("lang").agg(F.max("draw").alias("last"))
-    drawn = labelled.join(F.broadcast(last), "lang").where(F.col("draw") <= F.col("last")).distinct()
+    # Each language has one text of rank 0, so the limit leaves none out.
+    ranked = labelled.join(F.broadcast(sizes), "lang").selectExpr("lang", "text", "(draw - least) * texts AS rank")
+    drawn = ranked.where(F.col("rank") < max_examples / languages).distinct()
     vector = text_udf(lambda chunk: _term_frequencies(chunk).to_binary(), "binary", _CHUNK_BYTES)
-    vectors = drawn.select("lang", "draw", vector("text").alias("vector")).toArrow()
-    return vectors.sort_by([("draw", "ascending"), ("lang", "ascending")])
+    vectors = drawn.select("lang", "rank", vector("text").alias("vector"))
+    return vectors.orderBy("rank", "lang").limit(max_examples).toArrow()
 
 
 def _term_frequencies(texts: pa.Array) -> Ragged:
