@@ -55,9 +55,12 @@ class Location:
         return modified, summary.getFileCount(), summary.getLength()
 
     def pages(self) -> Iterator[pa.RecordBatch]:
-        """All that the folder holds now, in pages of ``name``, ``size``, ``modified`` and ``is_folder``."""
+        """All that the folder holds, in pages of ``name``, ``size``, ``modified`` and ``is_folder``.
+
+        The listing starts at once. A file system that lists in parts, as HDFS and object stores do, is asked for
+        more only as the pages are taken.
+        """
         getters = _getters(self.spark._jvm)
-        statuses = getters.as_list(self._file_system.listStatus(self._hadoop_path))
 
         def page(some: JavaObject) -> pa.RecordBatch:
             return pa.record_batch(
@@ -69,16 +72,16 @@ class Location:
                 }
             )
 
-        starts = range(0, len(statuses), _ENTRIES_PER_PAGE)
-        return (page(statuses.subList(start, min(start + starts.step, starts.stop))) for start in starts)
+        return map(page, getters.pages(self._file_system.listStatusIterator(self._hadoop_path)))
 
     def entries(self, depth: int = 1) -> list[str]:
         """The sorted relative paths of what lies ``depth`` levels down, without the names that Spark hides."""
         if not self._file_system.isDirectory(self._hadoop_path):
             return []
         getters = _getters(self.spark._jvm)
-        listed = getters.texts(getters.as_list(self._file_system.listStatus(self._hadoop_path)), "getPath", "getName")
-        paths = sorted(name for name in listed.to_pylist() if not name.startswith(("_", ".")))
+        pages = getters.pages(self._file_system.listStatusIterator(self._hadoop_path))
+        listed = (name for page in pages for name in getters.texts(page, "getPath", "getName").to_pylist())
+        paths = sorted(name for name in listed if not name.startswith(("_", ".")))
         for _ in range(1, depth):
             below = in_parallel(lambda path: (self / path).entries(), paths)
             paths = [f"{path}/{name}" for path, names in zip(paths, below) for name in names]
@@ -131,19 +134,31 @@ class _Getters:
 
     def __init__(self, jvm: JVMView) -> None:
         collections, handles, hadoop = jvm.org.apache.commons.collections4, jvm.java.lang.invoke, jvm.org.apache.hadoop
-        self._iterate, self._to_list = collections.IteratorUtils.getIterator, collections.IteratorUtils.toList
         self._map, self._join = collections.CollectionUtils.collect, jvm.org.apache.commons.lang3.StringUtils.join
+        self._repeat = jvm.java.util.Collections.nCopies
+
+        def method(owner: JavaClass, name: str) -> JavaObject:
+            return handles.MethodHandles.publicLookup().unreflect(owner._java_lang_class.getMethod(name, None))
 
-        def function(owner: JavaClass, getter: str) -> JavaObject:
-            handle = handles.MethodHandles.publicLookup().unreflect(owner._java_lang_class.getMethod(getter, None))
+        def function(handle: JavaObject) -> JavaObject:
             return handles.MethodHandleProxies.asInterfaceInstance(collections.Transformer._java_lang_class, handle)
 
         of_status = "getPath", "getLen", "getModificationTime", "isDirectory"
-        self._functions = {getter: function(hadoop.fs.FileStatus, getter) for getter in of_status}
-        self._functions["getName"] = function(hadoop.fs.Path, "getName")
-
-    def as_list(self, array: JavaObject) -> JavaObject:
-        return self._to_list(self._iterate(array))
+        self._functions = {getter: function(method(hadoop.fs.FileStatus, getter)) for getter in of_status}
+        self._functions["getName"] = function(method(hadoop.fs.Path, "getName"))
+        has_next, take = (method(hadoop.fs.RemoteIterator, name) for name in ("hasNext", "next"))
+        nothing = handles.MethodHandles.empty(take.type())
+        self._next_or_null = function(handles.MethodHandles.guardWithTest(has_next, take, nothing))
+
+    def pages(self, statuses: JavaObject) -> Iterator[JavaObject]:
+        """Drain one of Hadoop's remote iterators into lists, one list at a time. None is empty."""
+        while True:
+            page = self._map(self._repeat(_ENTRIES_PER_PAGE, statuses), self._next_or_null)
+            if (end := page.indexOf(None)) >= 0:
+                break
+            yield page
+        if end:
+            yield page.subList(0, end)
 
     def texts(self, objects: JavaObject, *getters: str) -> pa.Array:
         """What a chain of getters gives for each object, as text, which must not be empty or hold a slash."""
