@@ -1,4 +1,4 @@
-"""Find the days of a bus that are too large to be put in order by one task.
+"""Find the days of a bus or a run that are too large to be put in order by one task.
 
 Such a day is normally a few thousand pings. A stuck device, a file stored over and over, or a default
 bus number shared by much of the fleet can blow one up without limit.
@@ -7,6 +7,7 @@ bus number shared by much of the fleet can blow one up without limit.
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.scratch import materialize
@@ -31,9 +32,26 @@ def with_known_bound(rows: DataFrame, most_pings_per_day: int | None) -> DataFra
     return rows.withMetadata("bus_id", {} if most_pings_per_day is None else {_KNOWN_BOUND: most_pings_per_day})
 
 
-def are_usual_days(rows: DataFrame) -> bool:
+def with_counted_days(pings: DataFrame) -> DataFrame:
+    """Count the days of buses and of runs in one scan. If none is oversized, note that as a known bound of both."""
+    keys = "bus_id", "run_id"
+    sizes = pings.groupingSets([["event_date", key] for key in keys], "event_date", *keys).count()
+    if sizes.where(f"coalesce(bus_id, run_id) IS NOT NULL AND count > {max_pings(pings)}").isEmpty():
+        for key in keys:
+            pings = pings.withMetadata(key, {_KNOWN_BOUND: max_pings(pings)})
+    return pings
+
+
+def are_usual_days(rows: DataFrame, key: str = "bus_id") -> bool:
     """Whether a known bound rules out oversized days among pings, or among those that visits were made from."""
-    return rows.schema["bus_id"].metadata.get(_KNOWN_BOUND, math.inf) <= max_pings(rows)
+    return rows.schema[key].metadata.get(_KNOWN_BOUND, math.inf) <= max_pings(rows)
+
+
+def has_oversized_run(visits: DataFrame) -> bool:
+    """Whether any run has too many visits on one date. They are counted unless a known bound rules that out."""
+    if are_usual_days(visits, "run_id"):
+        return False
+    return not visits.groupBy("run_id", "event_date").count().where(F.col("count") > max_pings(visits)).isEmpty()
 
 
 def oversized_days(pings: DataFrame) -> DataFrame | None:

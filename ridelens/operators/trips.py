@@ -1,13 +1,16 @@
 """Trips: one pass of a run over the stops of one direction."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.aggregates import percentiles
-from ridelens.functions.clock import HOUR, hour_of, slot_of, timestamp_at
+from ridelens.functions.clock import hour_of, timestamp_at
 from ridelens.functions.literals import text_array
+from ridelens.operators.broadcasts import broadcast_if_small
+from ridelens.operators.hot_days import has_oversized_run
+from ridelens.operators.sequences import with_slices
 from ridelens.operators.shaping import PER_ROUTE
 from ridelens.schemas import RUN_DAY, VISIT_KEY
 from ridelens.scratch import materialize
@@ -17,29 +20,33 @@ RUN_DIRECTION = (*RUN_DAY, "direction")
 TRIP_KEY = (*RUN_DIRECTION, "trip_no")
 _VISIT_ORDER = ("arrival", "stop_id", "bus_id", "visit_seq")
 _VISIT_FIELDS = (*_VISIT_ORDER, "boardings", "alightings", "stop_role")
+_BLOCK = (*RUN_DIRECTION, "slice")
 
-_PIECE_SEC = 2 * HOUR
-_BLOCK_VISITS = 256
-_BLOCK = (*RUN_DIRECTION, "piece", "block")
+# The stops of a direction are spelled with these letters. A trip is then a longest run of different letters.
+_LETTERS = "abcd"
+_TRIP = r"(.)((?!\1).)?((?!\1|\2).)?((?!\1|\2|\3).)?"
+_LONGEST_TRIP = len(_LETTERS)
 
 # A *state* is one number: the current trip's number times this, plus a bit for each stop that the trip has served.
-_STOP_SETS = 2 ** len(INBOUND_ROLES)
+_STOP_SETS = 2 ** len(_LETTERS)
 
 
 def cut_trips(visits: DataFrame) -> DataFrame:
     """One row per trip, with its ``visits`` in order as an array. Stops without a direction are left out.
 
-    A trip ends just before a stop that it has already served, so where it starts depends on all trips before it. But
-    all that the past hands on is one of sixteen sets of stops. So a run's day is cut into short blocks, each is worked
-    through for every set, and only these outcomes are chained. A day of any size is spread over tasks.
+    A trip ends just before a stop that it has already served. Visits are gathered in blocks of a bounded size, and one
+    pass of a pattern over a block's stops finds its trips. A block is a run's whole day, unless that is too large.
     """
-    blocks = materialize(_blocks(visits.dropna(subset="direction")))
-    states = _scan(_stop_bits(), F.col("entry"), _serve)
+    visits = visits.dropna(subset="direction")
+    blocks = _sliced_days(visits) if has_oversized_run(visits) else _whole_days(visits)
+    spelled = _spelled()
+    marks = F.split(F.regexp_replace(spelled, _TRIP, "|$2$3$4"), "")
+    starts = F.array_compact(F.transform(marks, lambda mark, place: F.when(mark == "|", place + 1)))
+    trips = F.zip_with(starts, _trips_in(spelled), lambda start, trip: F.slice("visits", start, F.length(trip)))
     return (
-        blocks.join(_entry_states(blocks), list(_BLOCK))
-        .select(*RUN_DIRECTION, F.inline(F.arrays_zip("visits", states.alias("state"))))
-        .groupBy(*RUN_DIRECTION, F.expr(f"state div {_STOP_SETS}").alias("trip_no"))
-        .agg(F.sort_array(F.collect_list("visits")).alias("visits"))
+        blocks.select(*RUN_DIRECTION, "first_trip", "unfinished_trip", F.posexplode(trips).alias("place", "visits"))
+        .where("first_trip + place IS DISTINCT FROM unfinished_trip")
+        .selectExpr(*RUN_DIRECTION, "first_trip + place AS trip_no", "visits")
     )
 
 
@@ -90,52 +97,96 @@ def trip_completeness(summary: DataFrame, by: Sequence[str] = PER_ROUTE) -> Data
     )
 
 
-def _blocks(visits: DataFrame) -> DataFrame:
-    """Consecutive ``visits`` of a run and direction, with the state in which they end for each set of stops served."""
-    place = F.row_number().over(Window.partitionBy(*RUN_DIRECTION, "piece").orderBy(*_VISIT_ORDER))
-    stop_sets = F.sequence(F.lit(0), F.lit(_STOP_SETS - 1)).cast("array<bigint>")
+def _gathered(visits: DataFrame, block: Sequence[str]) -> DataFrame:
+    return visits.groupBy(*block).agg(F.expr(f"sort_array(collect_list(struct({', '.join(_VISIT_FIELDS)}))) AS visits"))
+
+
+def _whole_days(visits: DataFrame) -> DataFrame:
+    """Blocks that start with trip 0 and leave no trip unfinished."""
+    return _gathered(visits, RUN_DIRECTION).selectExpr("*", "0L AS first_trip", "bigint(NULL) AS unfinished_trip")
+
+
+def _sliced_days(visits: DataFrame) -> DataFrame:
+    """Blocks cut by row count, whatever the clocks say. Each is extended back to the start of its first trip.
+
+    Where a trip starts depends on all trips before it, but all that the past hands on is one of sixteen sets of stops.
+    So each block of a split day is worked through for every set, and only these outcomes meet in one task.
+    """
+    blocks = materialize(_gathered(with_slices(visits, [*RUN_DIRECTION, *_VISIT_ORDER]), _BLOCK))
+    split_days = blocks.groupBy(*RUN_DIRECTION).count().where("count > 1")
+    handovers = materialize(_handovers(blocks.join(split_days, list(RUN_DIRECTION), "left_semi")))
+    return blocks.join(broadcast_if_small(handovers), list(_BLOCK), "left").selectExpr(
+        *RUN_DIRECTION,
+        "coalesce(concat(under_way, visits), visits) AS visits",
+        "zeroifnull(first_trip) AS first_trip",
+        "unfinished_trip",
+    )
+
+
+def _handovers(blocks: DataFrame) -> DataFrame:
+    """What each block must know of the others.
+
+    That is the earlier visits of the trip that is ``under_way``, its number ``first_trip``, and the number of the
+    ``unfinished_trip`` that the block leaves to the next one, if there is a next one.
+    """
+    last_visits = F.expr(f"slice(visits, -least(size(visits), {_LONGEST_TRIP}), {_LONGEST_TRIP}) AS last_visits")
+    outline = F.struct("slice", _exits().alias("exits"), last_visits)
+    days = blocks.groupBy(*RUN_DIRECTION).agg(F.sort_array(F.collect_list(outline)).alias("outline"))
+    chained = days.select(*RUN_DIRECTION, F.inline(F.arrays_zip("outline", _chain("outline.exits").alias("exit"))))
+
+    in_order = f"OVER (PARTITION BY {', '.join(RUN_DIRECTION)} ORDER BY slice)"
+    earlier = (f"lag(last_visits, {back}, array()) {in_order}" for back in range(_LONGEST_TRIP, 0, -1))
+    served = f"bit_count(entry % {_STOP_SETS})"
     return (
-        visits.withColumn("piece", slot_of(F.col("arrival"), _PIECE_SEC))
-        .withColumn("block", F.floor(place / _BLOCK_VISITS))
-        .groupBy(*_BLOCK)
-        .agg(F.sort_array(F.collect_list(F.struct(*_VISIT_FIELDS))).alias("visits"))
-        .withColumn("exits", F.aggregate(_stop_bits(), stop_sets, _serve_each))
+        chained.select(*RUN_DIRECTION, "outline.*", "exit")
+        .selectExpr(
+            *_BLOCK,
+            f"lag(exit, 1, 0) {in_order} AS entry",
+            f"concat({', '.join(earlier)}) AS earlier",
+            f"if(lead(slice) {in_order} IS NULL, NULL, exit div {_STOP_SETS}) AS unfinished_trip",
+        )
+        .selectExpr(
+            *_BLOCK,
+            f"slice(earlier, size(earlier) - {served} + 1, {served}) AS under_way",
+            f"entry div {_STOP_SETS} AS first_trip",
+            "unfinished_trip",
+        )
     )
 
 
-def _entry_states(blocks: DataFrame) -> DataFrame:
-    """The state in which each block is truly entered."""
+def _spelled() -> Column:
+    """The stops of the ``visits`` as a string."""
+    letters = [letter for roles in (INBOUND_ROLES, HUB_ROLES) for letter in _LETTERS[: len(roles)]]
+    by_role = F.map_from_arrays(text_array(STOP_ROLES), text_array(letters))
+    return F.array_join(F.transform("visits.stop_role", lambda role: by_role[role]), "")
 
-    def pass_block(state: Column, exits: Column) -> Column:
-        served = state % _STOP_SETS
-        return state - served + exits[served.cast("int")]
 
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "block", "exits"))).alias("blocks")
-    entries = F.array_prepend(_scan(F.col("blocks.exits"), F.lit(0).cast("bigint"), pass_block), 0)
-    entered = F.arrays_zip("blocks.piece", "blocks.block", entries.alias("entry"))
-    return blocks.groupBy(*RUN_DIRECTION).agg(in_order).select(*RUN_DIRECTION, F.inline(entered))
+def _trips_in(spelled: Column) -> Column:
+    return F.regexp_extract_all(spelled, F.lit(_TRIP), 0)
 
 
-def _stop_bits() -> Column:
-    bits = [1 << place for roles in (INBOUND_ROLES, HUB_ROLES) for place in range(len(roles))]
-    by_role = F.map_from_arrays(text_array(STOP_ROLES), F.lit(bits))
-    return F.transform("visits", lambda visit: by_role[visit["stop_role"]])
+def _exits() -> Column:
+    """The state in which the ``visits`` end, for each set of stops that may have been served before them."""
 
+    def state(trips: Column) -> Column:
+        last = F.element_at(trips, -1)
+        served = sum(F.when(last.contains(letter), 1 << bit).otherwise(0) for bit, letter in enumerate(_LETTERS))
+        return (F.size(trips).cast("bigint") - 1) * _STOP_SETS + served
 
-def _serve(state: Column, stop: Column) -> Column:
-    next_trip = state.bitwiseOR(_STOP_SETS - 1) + 1
-    return F.when(state.bitwiseAND(stop) == 0, state).otherwise(next_trip) + stop
+    sets = ["".join(letter for bit, letter in enumerate(_LETTERS) if stops >> bit & 1) for stops in range(_STOP_SETS)]
+    spelled = F.array_repeat(_spelled(), _STOP_SETS)
+    return F.transform(F.zip_with(text_array(sets), spelled, lambda past, own: _trips_in(F.concat(past, own))), state)
 
 
-def _serve_each(states: Column, stop: Column) -> Column:
-    return F.transform(states, lambda state: _serve(state, stop))
+def _chain(exits: str) -> Column:
+    """The true state after each block, from the ``_exits`` of all: a prefix scan whose reach doubles in each pass."""
 
+    def through(earlier: Column, later: Column) -> Column:
+        return F.transform(earlier, lambda state: state - state % _STOP_SETS + later[(state % _STOP_SETS).cast("int")])
 
-def _scan(steps: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
-    """The state after each of the steps."""
-    return F.aggregate(
-        steps,
-        F.array(start),
-        lambda states, step: F.array_append(states, advance(F.element_at(states, -1), step)),
-        lambda states: F.slice(states, 2, F.size(states) - 1),
-    )
+    def widen(spans: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(spans, lambda span, at: F.when(at < reach, span).otherwise(through(spans[at - reach], span)))
+
+    powers = F.expr(f"sequence(0, int(log2(size({exits}))))")
+    return F.aggregate(powers, exits, widen, lambda spans: F.transform(spans, lambda span: span[0]))

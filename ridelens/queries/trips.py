@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import crowding, trips
-from ridelens.queries.inputs import weekday_visits
+from ridelens.operators.hot_days import with_counted_days
+from ridelens.operators.visits import labelled_visits, weekdays_only
+from ridelens.queries.inputs import telemetry
 
 
 def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +44,8 @@ def load_class_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.cut_trips(weekday_visits(spark, folder))
+    pings, network = telemetry(spark, folder)
+    return trips.cut_trips(labelled_visits(with_counted_days(weekdays_only(pings)), network))
 
 
 def _pair_loads(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridelens import schemas
-from ridelens.operators import broadcasts, headway, hot_days, trips
+from ridelens.operators import broadcasts, headway, hot_days, sequences, trips
 from ridelens.operators.components import with_component
 from ridelens.operators.matching import match_stops
 from ridelens.operators.network import with_stop_roles
 from ridelens.operators.sequences import with_close_neighbours, with_neighbours
 from ridelens.operators.stop_upkeep import overlapping_stop_groups
-from ridelens.operators.visits import sessionize_pings, stop_visits
+from ridelens.operators.visits import labelled_visits, sessionize_pings, stop_visits
 from ridelens.queries.catalog import QUERIES
 from ridelens.queries.definitions import definition
 from tests.builders import LOT, TERMINAL, ping, pings, table, values, visit, visits
@@ -112,6 +112,11 @@ def test_close_neighbours_are_true_and_missing_only_beyond_reach(sequence, piece
             assert reported == true or (reported is None and abs(true.at - row.at) > 5)
 
 
+@pytest.fixture(params=[1_000_000, 100], ids=["whole days", "sliced days"])
+def day_limit(request, setting):
+    setting(hot_days.MAX_PINGS_SETTING, request.param)
+
+
 def plain_trip_numbers(stops):
     served, trip_no = set(), 0
     for stop in stops:
@@ -122,7 +127,7 @@ def plain_trip_numbers(stops):
 
 
 @pytest.mark.parametrize("steps", [(0, 1, 2, 3), (1, 1, 1, 2)], ids=["stops repeat", "no stop follows itself"])
-def test_trips_of_a_very_long_run_day(spark, steps):
+def test_trips_of_a_very_long_run_day(spark, day_limit, steps):
     chance, stops = random.Random(3), [1]
     while len(stops) < 20_000:
         stops.append((stops[-1] + chance.choice(steps) - 1) % 4 + 1)
@@ -141,8 +146,33 @@ def test_a_run_that_serves_four_stops_every_second_all_day(spark, network):
     assert in_order["trip_no"] == list(plain_trip_numbers(in_order["stop_id"]))
 
 
-def test_buses_that_share_a_run_and_a_second(spark, monkeypatch):
-    monkeypatch.setattr(trips, "_BLOCK_VISITS", 3)
+def test_trips_on_a_frozen_clock_are_cut_in_bounded_blocks(spark, network, setting, monkeypatch):
+    """A third of the visits are on one run and in one second, each by another bus."""
+    clock = "int(if(id % 3 = 0, 30000, id)) AS arrival"
+    places = "id AS bus_id", "if(id % 3 = 0, 101, 102 + id % 50) AS run_id", "pmod(xxhash64(id), 6) + 1 AS stop_id"
+    day = visits(spark, visit(LOT, 0)).select(*schemas.VISITS.names).drop("bus_id", "run_id", "stop_id", "arrival")
+    frozen = with_stop_roles(spark.range(9000).selectExpr(*places, clock).crossJoin(day), network.profiles)
+    whole = trips.trip_visits(trips.cut_trips(frozen))
+    setting(hot_days.MAX_PINGS_SETTING, 1000)
+    monkeypatch.setattr(sequences, "_SLICE_BITS", 8)
+    sliced = trips.trip_visits(trips.cut_trips(frozen))
+    assert_same_rows(sliced, whole)
+    blocks = spark.read.parquet(*sliced.inputFiles(), mergeSchema=True)
+    assert blocks.agg(F.max(F.size("visits"))).first()[0] == 256
+
+
+def test_counted_days_are_noted_only_if_no_run_is_oversized(spark, network, setting):
+    shared_run = pings(spark, *(ping(LOT, 500, bus_id=bus) for bus in range(5)))
+    counted = labelled_visits(hot_days.with_counted_days(shared_run), network)
+    assert hot_days.are_usual_days(counted, "run_id") and not hot_days.has_oversized_run(counted)
+    setting(hot_days.MAX_PINGS_SETTING, 4)
+    assert hot_days.has_oversized_run(labelled_visits(hot_days.with_counted_days(shared_run), network))
+
+
+@pytest.mark.parametrize("slice_bits", [0, 2], ids=["blocks of one visit", "blocks of four"])
+def test_buses_that_share_a_run_and_a_second(spark, setting, monkeypatch, slice_bits):
+    setting(hot_days.MAX_PINGS_SETTING, 100)
+    monkeypatch.setattr(sequences, "_SLICE_BITS", slice_bits)
     chance = random.Random(5)
     crowd = [
         visit(chance.randint(1, 6), 7170 + chance.randrange(60), bus_id=chance.randrange(9), run_id=101 + number % 2)

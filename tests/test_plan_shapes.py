@@ -69,6 +69,12 @@ def test_shuffles_of_pings(plan_of, name, shuffles):
     assert above_scan.count("Exchange hashpartitioning") == shuffles
 
 
+def test_usual_trips_take_one_shuffle_of_the_visits_and_no_scratch_table(plan_of):
+    plan = plan_of("segment_trips")
+    assert plan.partition("/pings.parquet")[0].count("Exchange hashpartitioning") == 2
+    assert plan.count("AdaptiveSparkPlan") == 1
+
+
 def test_only_the_edges_of_pieces_are_shuffled_again(plan_of):
     edges, settled = plan_of("leg_run_times").split("/pings.parquet")
     assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter.*= 1\) OR", edges)
