@@ -10,19 +10,21 @@ spread evenly over many dimensions leave nearly all, as with any exact index.
 """
 
 import itertools
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.annuli import NO_SCORE, Outlines, Shard, distances, fit_pivots, matrix_of, norms, row_slices
 from ridelens.llm.arrays import Ragged, run_offsets
 from ridelens.llm.corpus import stored
+from ridelens.locations import AnyPath, Location
 
 # Shards grow rather than multiply beyond this, which bounds the directory: a row per shard, and one more per pivot.
 MOST_SHARDS = 1 << 20
@@ -77,18 +79,42 @@ class PivotIndex:
         Rows with a null id, vector or component take no part. Shorter vectors count as filled up with zeros. Repeated
         rows and ids are all indexed. Other columns are ignored, and no rows give an index in which nothing is found.
         """
-        vectors, context = _sound(vectors), vectors.sparkSession.sparkContext
-        extent = F.count("*"), F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
-        count, dimensions, least, greatest = (figure or 0 for figure in vectors.agg(*extent).first())
-        component, dimensions = np.min_scalar_type(min(least, ~greatest)), max(dimensions, 1)
-        pivots = context.broadcast(_pivots(vectors, count, dimensions, layout))
-
-        for_all_cores = min(context.defaultParallelism, math.ceil(count / layout.annulus_rows))
-        shards = min(max(math.ceil(count * dimensions / layout.block_components), for_all_cores, 1), MOST_SHARDS)
-        annuli = stored(_annuli(stored(_keyed(vectors, pivots, component)), shards, component, layout.annulus_rows))
-        outlines = F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("longest").alias("longest")
-        directory = annuli.groupBy("shard", "pivot").agg(*outlines).toArrow().sort_by("shard")
-        return cls(annuli, pivots, context.broadcast(directory), component, layout)
+        vectors = _sound(vectors)
+        count, dimensions, component = _extent(vectors)
+        pivots = vectors.sparkSession.sparkContext.broadcast(_pivots(vectors, count, dimensions, layout))
+        annuli = _indexed(vectors, count, pivots, component, layout, range(MOST_SHARDS))
+        return cls(annuli, pivots, _directory(annuli), component, layout)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: AnyPath) -> "PivotIndex":
+        """The index that ``save`` wrote to a folder. No vector is read until it is searched."""
+        description = Location(spark, folder) / "index.json"
+        if not description.exists():
+            raise FileNotFoundError(f"there is no complete index in {folder}")
+        saved = json.loads(description.read_text())
+        annuli = spark.read.schema(_ANNULI).parquet(f"{folder}/annuli")
+        pivots = spark.sparkContext.broadcast(np.array(saved["pivots"]))
+        return cls(annuli, pivots, _directory(annuli), np.dtype(saved["component"]), Layout(**saved["layout"]))
+
+    def save(self, folder: AnyPath) -> None:
+        """Write the index to a new folder. Its description comes last, so a half-written index cannot be loaded."""
+        self.annuli.write.parquet(f"{folder}/annuli")
+        saved = {"pivots": self.pivots.value.tolist(), "component": self.component.str, "layout": asdict(self.layout)}
+        (Location(self.annuli.sparkSession, folder) / "index.json").write_text(json.dumps(saved))
+
+    def extended(self, vectors: DataFrame) -> "PivotIndex":
+        """An index that also holds these rows, in new shards around the same pivots. Odd rows fare as in ``build``.
+
+        Searches stay exact wherever the vectors lie, but skip less if they are far from all pivots. Vectors with more
+        components, or larger ones, than the index can store are an error; ``build`` a new index for them.
+        """
+        vectors = _sound(vectors)
+        count, dimensions, component = _extent(vectors)
+        free = range(int(self.directory.value["shard"].to_numpy().max(initial=-1)) + 1, MOST_SHARDS)
+        if dimensions > self.pivots.value.shape[1] or not np.can_cast(component, self.component) or not free:
+            raise ValueError(f"the index has no room for vectors with {dimensions} components of type {component}")
+        annuli = self.annuli.union(_indexed(vectors, count, self.pivots, self.component, self.layout, free))
+        return replace(self, annuli=annuli, directory=_directory(annuli))
 
     def search(self, queries: DataFrame, k: int = 10, skip_own_id: bool = True) -> DataFrame:
         """Each query's ``k`` highest scores, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -159,6 +185,29 @@ def _sound(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
 
 
+def _extent(vectors: DataFrame) -> tuple[int, int, np.dtype]:
+    """The number of vectors, their dimensions, and the narrowest type that holds all their components."""
+    extent = F.count("*"), F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    count, dimensions, least, greatest = (figure or 0 for figure in vectors.agg(*extent).first())
+    return count, max(dimensions, 1), np.min_scalar_type(min(least, ~greatest))
+
+
+def _indexed(
+    vectors: DataFrame, count: int, pivots: Broadcast, component: np.dtype, layout: Layout, free: range
+) -> DataFrame:
+    """The written annuli of the vectors, in shards that take the first of the ``free`` numbers."""
+    for_all_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(count / layout.annulus_rows))
+    shards = min(max(math.ceil(count * pivots.value.shape[1] / layout.block_components), for_all_cores, 1), len(free))
+    annuli = _annuli(stored(_keyed(vectors, pivots, component)), shards, component, layout.annulus_rows)
+    return stored(annuli.withColumn("shard", F.col("shard") + free.start))
+
+
+def _directory(annuli: DataFrame) -> Broadcast:
+    outlines = F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("longest").alias("longest")
+    directory = annuli.groupBy("shard", "pivot").agg(*outlines).toArrow().sort_by("shard")
+    return annuli.sparkSession.sparkContext.broadcast(directory)
+
+
 def _pivots(vectors: DataFrame, count: int, dimensions: int, layout: Layout) -> np.ndarray:
     """The sample is drawn by a hash of the id. Filtering first keeps every task from offering a full sample."""
     wanted = max(1, min(layout.pivots, math.isqrt(count)))

@@ -81,6 +81,25 @@ def test_tiny_and_empty_tables(spark):
         assert_exact(spark, rows, asked, layout=Layout())
 
 
+def test_an_index_is_saved_loaded_and_extended_by_vectors_of_other_clusters(spark, tmp_path):
+    first, later = clustered(600, seed=3), [(id_ + 500, vector) for id_, vector in clustered(400, seed=4)]
+    PivotIndex.build(documents(spark, first, VECTORS), SMALL).save(tmp_path / "index")
+    loaded = PivotIndex.load(spark, tmp_path / "index")
+    grown, rows = loaded.extended(documents(spark, [*later, (7, None)], VECTORS)), first + later
+    assert loaded.layout == SMALL and set(loaded.annuli.inputFiles()) < set(grown.annuli.inputFiles())
+    assert_same_rows(grown.search(documents(spark, rows[::9], VECTORS)), brute_force(rows, rows[::9], 10))
+
+
+def test_an_empty_index_takes_only_vectors_that_it_can_store(spark, tmp_path):
+    empty = PivotIndex.build(documents(spark, [], VECTORS))
+    for vector in ([1, 1], [128]):
+        with pytest.raises(ValueError, match="no room"):
+            empty.extended(documents(spark, [(1, vector)], VECTORS))
+    assert empty.extended(documents(spark, [(1, [127])], VECTORS)).directory.value["shard"].to_pylist() == [0]
+    with pytest.raises(FileNotFoundError):
+        PivotIndex.load(spark, tmp_path)
+
+
 def test_quantising_rounds_down_and_refuses_unsound_vectors(spark):
     embeddings = [[0.5, -1e-9, 0.9999], [], None, [1.0, None], [math.nan], [math.inf], [0.0, -math.inf]]
     table = documents(spark, enumerate(embeddings), "vec_id long, embedding array<float>")
