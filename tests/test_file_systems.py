@@ -77,6 +77,14 @@ def test_a_long_listing_is_handed_on_in_pages(spark, monkeypatch, tmp_path):
     assert values(listed, "path", "size") == [(path, len(path)) for path in paths]
 
 
+@pytest.mark.parametrize(("files", "sizes"), [(0, []), (6, [3, 3]), (7, [3, 3, 1])])
+def test_pages_end_with_the_last_entry(spark, monkeypatch, tmp_path, files, sizes):
+    monkeypatch.setattr(locations, "_ENTRIES_PER_PAGE", 3)
+    for number in range(files):
+        (tmp_path / str(number)).touch()
+    assert list(map(len, Location(spark, tmp_path).pages())) == sizes
+
+
 def test_a_watch_reports_changed_folders_until_they_are_settled(spark, tmp_path):
     for name in ("april/a", "may/b"):
         upload(tmp_path, name, 1)
