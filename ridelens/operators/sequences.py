@@ -43,7 +43,14 @@ def with_neighbouring_visits(
     sizes = visits.groupBy(*group, piece).count()
     if are_usual_days(visits) or sizes.where(F.col("count") > max_pings(visits)).isEmpty():
         return with_neighbours(visits, group, order, piece, previous, following)
-    sliced = materialize(with_slices(visits, [*group, *order]))
+    return with_neighbours_in_slices(visits, group, order, previous, following)
+
+
+def with_neighbours_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], previous: Sequence[str], following: Sequence[str]
+) -> DataFrame:
+    """``with_neighbours`` in pieces that are cut by row count, at the price of a range sort and a scratch table."""
+    sliced = materialize(with_slices(rows, [*group, *order]))
     return with_neighbours(sliced, group, order, F.col("slice"), previous, following).drop("slice")
 
 

@@ -12,6 +12,7 @@ from ridelens.operators import broadcasts, headway, hot_days, sequences, trips
 from ridelens.operators.components import with_component
 from ridelens.operators.matching import match_stops
 from ridelens.operators.network import with_stop_roles
+from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.sequences import with_close_neighbours, with_neighbours
 from ridelens.operators.stop_upkeep import overlapping_stop_groups
 from ridelens.operators.visits import labelled_visits, sessionize_pings, stop_visits
@@ -102,6 +103,19 @@ def test_headways_on_a_frozen_clock_are_found_in_slices(spark, network, setting)
     assert max(values(spark.read.parquet(*by_slice.inputFiles()).groupBy("slice").count(), "count")) < 5000
 
 
+def test_hub_pairs_on_a_frozen_clock_are_fused_across_slices(spark, network, setting, monkeypatch):
+    day = visits(spark, visit(LOT, 30_000)).select(*schemas.VISITS.names).drop("visit_seq", "stop_id")
+    loops = spark.range(1, 1200).selectExpr("id AS visit_seq", "id % 6 + 1 AS stop_id").crossJoin(day)
+    frozen = with_stop_roles(loops, network.profiles)
+    by_clock = merge_stop_pairs(frozen).collect()
+    setting(hot_days.MAX_PINGS_SETTING, 500)
+    monkeypatch.setattr(sequences, "_SLICE_BITS", 4)
+    by_slice = merge_stop_pairs(frozen)
+    assert sum(row.fused for row in by_clock) == 200
+    assert_same_rows(by_slice, by_clock)
+    assert max(values(spark.read.parquet(*by_slice.inputFiles()).groupBy("slice").count(), "count")) == 16
+
+
 @pytest.mark.parametrize("piece_length", [3, 25])
 def test_close_neighbours_are_true_and_missing_only_beyond_reach(sequence, piece_length):
     wanted = ["id", "at"]
