@@ -79,9 +79,9 @@ class Location:
         if not self._file_system.isDirectory(self._hadoop_path):
             return []
         getters = _getters(self.spark._jvm)
-        pages = getters.pages(self._file_system.listStatusIterator(self._hadoop_path))
-        listed = (name for page in pages for name in getters.texts(page, "getPath", "getName").to_pylist())
-        paths = sorted(name for name in listed if not name.startswith(("_", ".")))
+        statuses = getters.as_list(self._file_system.listStatusIterator(self._hadoop_path))
+        listed = getters.texts(statuses, "getPath", "getName")
+        paths = sorted(name for name in listed.to_pylist() if not name.startswith(("_", ".")))
         for _ in range(1, depth):
             below = in_parallel(lambda path: (self / path).entries(), paths)
             paths = [f"{path}/{name}" for path, names in zip(paths, below) for name in names]
@@ -135,7 +135,7 @@ class _Getters:
     def __init__(self, jvm: JVMView) -> None:
         collections, handles, hadoop = jvm.org.apache.commons.collections4, jvm.java.lang.invoke, jvm.org.apache.hadoop
         self._map, self._join = collections.CollectionUtils.collect, jvm.org.apache.commons.lang3.StringUtils.join
-        self._repeat = jvm.java.util.Collections.nCopies
+        self._repeat, self.as_list = jvm.java.util.Collections.nCopies, hadoop.util.functional.RemoteIterators.toList
 
         def method(owner: JavaClass, name: str) -> JavaObject:
             return handles.MethodHandles.publicLookup().unreflect(owner._java_lang_class.getMethod(name, None))
