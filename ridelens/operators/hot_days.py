@@ -1,10 +1,11 @@
-"""Find the days of a bus or a run that are too large to be put in order by one task.
+"""Find the days of a bus, a run or a stop that are too large to be put in order by one task.
 
 Such a day is normally a few thousand pings. A stuck device, a file stored over and over, or a default
 bus number shared by much of the fleet can blow one up without limit.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +25,40 @@ def max_pings(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
 
 
-def with_known_bound(rows: DataFrame, most_pings_per_day: int | None) -> DataFrame:
-    """Note on ``bus_id`` that no bus has more pings on one date, which saves counting them. None notes nothing.
+def with_known_bound(rows: DataFrame, most_pings_per_day: int | None, key: str = "bus_id") -> DataFrame:
+    """Note on ``key`` that none of its values has more rows on one date, which saves counting. None notes nothing.
 
-    The note stays through filters and projections. One that is too low, as after a union, costs only time.
+    The note stays through filters, projections and the step from pings to visits. One that is too low, as after a
+    union, costs only time.
     """
-    return rows.withMetadata("bus_id", {} if most_pings_per_day is None else {_KNOWN_BOUND: most_pings_per_day})
+    return rows.withMetadata(key, {} if most_pings_per_day is None else {_KNOWN_BOUND: most_pings_per_day})
 
 
-def with_counted_days(pings: DataFrame) -> DataFrame:
-    """Count the days of buses and of runs in one scan. If none is oversized, note that as a known bound of both."""
-    keys = "bus_id", "run_id"
-    sizes = pings.groupingSets([["event_date", key] for key in keys], "event_date", *keys).count()
-    if sizes.where(f"coalesce(bus_id, run_id) IS NOT NULL AND count > {max_pings(pings)}").isEmpty():
-        for key in keys:
-            pings = pings.withMetadata(key, {_KNOWN_BOUND: max_pings(pings)})
-    return pings
+def with_counted_days(rows: DataFrame, keys: Sequence[str] = ("bus_id", "run_id")) -> DataFrame:
+    """Note the size of the largest date and, if that is too large, of the largest day of each key, in one more scan."""
+    if _KNOWN_BOUND not in rows.schema["event_date"].metadata:
+        busiest = rows.groupBy("event_date").count().orderBy(F.desc("count")).first()
+        rows = with_known_bound(rows, busiest["count"] if busiest else 0, "event_date")
+    if doubtful := [key for key in keys if not are_usual_days(rows, key)]:
+        sizes = rows.groupingSets([["event_date", key] for key in doubtful], "event_date", *doubtful).count()
+        largest = sizes.selectExpr(*(f"max(count) FILTER (WHERE {key} IS NOT NULL)" for key in doubtful)).first()
+        for key, size in zip(doubtful, largest):
+            rows = with_known_bound(rows, size or 0, key)
+    return rows
 
 
-def are_usual_days(rows: DataFrame, key: str = "bus_id") -> bool:
-    """Whether a known bound rules out oversized days among pings, or among those that visits were made from."""
-    return rows.schema[key].metadata.get(_KNOWN_BOUND, math.inf) <= max_pings(rows)
+def are_usual_days(rows: DataFrame, *keys: str) -> bool:
+    """Whether a known bound shows that rows with the same date and keys fit one task.
+
+    A bound on other keys shows nothing: any number of buses of a usual size may share a run or a stop.
+    """
+    bounds = (rows.schema[key].metadata.get(_KNOWN_BOUND, math.inf) for key in ("event_date", *keys))
+    return min(bounds) <= max_pings(rows)
+
+
+def ready_to_count(visits: DataFrame, *keys: str) -> DataFrame:
+    """The visits, as a scratch table if their days by these keys must be counted, so that they are made only once."""
+    return visits if are_usual_days(visits, *keys) else materialize(visits)
 
 
 def has_oversized_run(visits: DataFrame) -> bool:
@@ -59,7 +73,7 @@ def oversized_days(pings: DataFrame) -> DataFrame | None:
 
     Unless a known bound rules them out, they are counted. That reads two columns and combines before the shuffle.
     """
-    if are_usual_days(pings):
+    if are_usual_days(pings, "bus_id"):
         return None
     sizes = pings.groupBy("bus_id", "event_date").count()
     oversized = sizes.where(f"bus_id IS NOT NULL AND count > {max_pings(pings)}").drop("count")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import hour_of
-from ridelens.operators.hot_days import are_usual_days, has_oversized_run
+from ridelens.operators.hot_days import has_oversized_run, ready_to_count
 from ridelens.operators.network import has_role
 from ridelens.operators.sequences import with_close_neighbours, with_neighbouring_visits, with_neighbours_in_slices
 from ridelens.schemas import RUN_DAY, VISIT_KEY
@@ -28,14 +28,15 @@ def merge_stop_pairs(
     A ``fused`` row has the first visit's key and arrival, the second's departure, the sums of their
     counts and the larger load. All hub rows, paired or not, are ``is_hub`` and get the combined stop id.
 
-    A run's day is split by the clock, or by row count if a faulty device, whose clock may be frozen, has blown it up.
+    A run's day is split by the clock, or by row count if faulty devices, whose clocks may be frozen, have blown it up.
     """
     wanted = PAIRING_COLUMNS, (*PAIRING_COLUMNS, "boardings", "alightings", "max_load", "departure")
-    if are_usual_days(visits) or not has_oversized_run(visits):
+    visits = ready_to_count(visits.drop("dest"), "run_id")
+    if has_oversized_run(visits):
+        in_sequence = with_neighbours_in_slices(visits, RUN_DAY, RUN_ORDER, *wanted)
+    else:
         piece_sec = _GAPS_PER_PIECE * max(max_gap_sec, 1)
         in_sequence = with_close_neighbours(visits, RUN_DAY, RUN_ORDER, max_gap_sec, piece_sec, *wanted)
-    else:
-        in_sequence = with_neighbours_in_slices(visits, RUN_DAY, RUN_ORDER, *wanted)
     return (
         fuse_pairs(in_sequence, max_gap_sec)
         .withColumn("is_hub", has_role(*HUB_ROLES).eqNullSafe(True))

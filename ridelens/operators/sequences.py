@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelens.operators.hot_days import are_usual_days, max_pings
+from ridelens.operators.hot_days import are_usual_days, max_pings, ready_to_count
 from ridelens.operators.shaping import union_all
 from ridelens.scratch import materialize
 
@@ -38,10 +38,11 @@ def with_neighbouring_visits(
 ) -> DataFrame:
     """``with_neighbours``, but by slices of equal size if a piece of time is crowded, as by a frozen clock.
 
-    Pieces are counted unless the visits are known to come from buses with days of a usual size.
+    A piece lies within one date. Pieces are counted unless the group's days are known to be of a usual size.
     """
+    visits = ready_to_count(visits, *group)
     sizes = visits.groupBy(*group, piece).count()
-    if are_usual_days(visits) or sizes.where(F.col("count") > max_pings(visits)).isEmpty():
+    if are_usual_days(visits, *group) or sizes.where(F.col("count") > max_pings(visits)).isEmpty():
         return with_neighbours(visits, group, order, piece, previous, following)
     return with_neighbours_in_slices(visits, group, order, previous, following)
 

@@ -9,7 +9,7 @@ from ridelens.functions.aggregates import percentiles
 from ridelens.functions.clock import hour_of, timestamp_at
 from ridelens.functions.literals import text_array
 from ridelens.operators.broadcasts import broadcast_if_small
-from ridelens.operators.hot_days import has_oversized_run
+from ridelens.operators.hot_days import has_oversized_run, ready_to_count
 from ridelens.operators.sequences import with_slices
 from ridelens.operators.shaping import PER_ROUTE
 from ridelens.schemas import RUN_DAY, VISIT_KEY
@@ -37,7 +37,7 @@ def cut_trips(visits: DataFrame) -> DataFrame:
     A trip ends just before a stop that it has already served. Visits are gathered in blocks of a bounded size, and one
     pass of a pattern over a block's stops finds its trips. A block is a run's whole day, unless that is too large.
     """
-    visits = visits.dropna(subset="direction")
+    visits = ready_to_count(visits.dropna(subset="direction").select(*RUN_DIRECTION, *_VISIT_FIELDS), "run_id")
     blocks = _sliced_days(visits) if has_oversized_run(visits) else _whole_days(visits)
     spelled = _spelled()
     marks = F.split(F.regexp_replace(spelled, _TRIP, "|$2$3$4"), "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import clock
 from ridelens.operators.broadcasts import broadcast_lookup
-from ridelens.operators.hot_days import max_pings, oversized_days, with_known_bound
+from ridelens.operators.hot_days import are_usual_days, max_pings, oversized_days, with_counted_days, with_known_bound
 from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, with_stop_names, with_stop_roles
 from ridelens.operators.shaping import union_all
@@ -72,6 +72,7 @@ def stop_visits(
     pings: DataFrame, network: Network, radius: float = STOP_RADIUS, gap_sec: int = VISIT_GAP_SEC
 ) -> DataFrame:
     """The visit table. Numbering and consolidating share a single shuffle on route, bus and date."""
+    pings = pings if are_usual_days(pings, "bus_id") else with_counted_days(pings)
     return consolidate(pings_at_stops(pings, network, radius), oversized_days(pings), gap_sec)
 
 
@@ -81,11 +82,16 @@ def labelled_visits(pings: DataFrame, network: Network) -> DataFrame:
 
 
 def shared_visits(pings: DataFrame, network: Network) -> DataFrame:
-    """``labelled_visits`` as a scratch table, for work that reads them more than once.
+    """``labelled_visits`` as a scratch table, for work that reads them more than once."""
+    return shared(labelled_visits(pings, network))
+
+
+def shared(visits: DataFrame) -> DataFrame:
+    """The visits as a scratch table, with the days of their buses, runs and stops sized once for all that read it.
 
     No analysis uses the head sign, and without it visits are consolidated by hashing instead of sorting.
     """
-    return materialize(labelled_visits(pings, network).drop("dest"))
+    return with_counted_days(materialize(visits.drop("dest")), ["bus_id", "run_id", "stop_id"])
 
 
 def enrich_visits(visits: DataFrame, inventory: DataFrame) -> DataFrame:

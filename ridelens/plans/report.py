@@ -19,7 +19,7 @@ from ridelens.operators.network import Network, with_stop_roles
 from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.shaping import union_all
 from ridelens.operators.travel_time import leg_run_times, travel_time_report
-from ridelens.operators.visits import between_dates, stop_visits
+from ridelens.operators.visits import between_dates, shared, stop_visits
 from ridelens.plans.ingest import ingest_month
 from ridelens.scratch import materialize, materialize_all, scratch_folder, scratch_scope
 from ridelens.sources import report_files
@@ -65,8 +65,8 @@ def publish_from_visits(
     """As ``publish_report``, for several months in one pass, from visits such as those of the stored visit table."""
     kept = scratch_folder(visits.sparkSession)
     with scratch_scope():
-        chosen = visits.where(in_months(F.col("event_date"), months)).drop("dest")
-        sections = materialize_all(report_sections(materialize(with_stop_roles(chosen, network.profiles))), kept)
+        chosen = visits.where(in_months(F.col("event_date"), months))
+        sections = materialize_all(report_sections(shared(with_stop_roles(chosen, network.profiles))), kept)
     report_files.write_report(sections, months, report_folder)
     log.info("published the report of %s in %s", ", ".join(map(str, months)), report_folder)
     return union_all(report_files.one_per_row(name, section, "year_month") for name, section in sections.items())

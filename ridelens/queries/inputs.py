@@ -19,12 +19,13 @@ def plain_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_visits(spark: SparkSession, folder: str) -> DataFrame:
-    return labelled_visits(*telemetry(spark, folder))
+    """Visits with stop roles. No analysis uses the head sign, so it is kept out of their scratch tables."""
+    return labelled_visits(*telemetry(spark, folder)).drop("dest")
 
 
 def weekday_visits(spark: SparkSession, folder: str) -> DataFrame:
     pings, network = telemetry(spark, folder)
-    return labelled_visits(weekdays_only(pings), network)
+    return labelled_visits(weekdays_only(pings), network).drop("dest")
 
 
 def merged_visits(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,8 +63,8 @@ class PingStore:
         if not self.root.exists():
             raise FileNotFoundError(f"there is no ping store at {self.root}")
         months = self.months() if months is None else list(months)
-        pings = self.table.read(month.first_day for month in months)
-        return with_known_bound(pings, StoreIndex(self.root, months).most_pings_per_day())
+        pings, index = self.table.read(month.first_day for month in months), StoreIndex(self.root, months)
+        return with_known_bound(with_known_bound(pings, index.largest_date(), "event_date"), index.most_pings_per_day())
 
     def read_all_copies(self) -> DataFrame:
         """The stored pings, and those in the files that writes have superseded or left unfinished."""

@@ -15,7 +15,7 @@ from ridelens.months import Month
 from ridelens.operators import compliance
 from ridelens.operators.capacity import overloaded_loops
 from ridelens.operators.fleet import fleet_activity, with_window_start
-from ridelens.operators.hot_days import oversized_days
+from ridelens.operators.hot_days import oversized_days, with_counted_days
 from ridelens.operators.matching import assign_routes, pings_at_stops
 from ridelens.operators.network import Network, with_stop_roles
 from ridelens.operators.pairing import merge_stop_pairs
@@ -100,4 +100,5 @@ def _at_stops(pings: DataFrame, network: Network) -> DataFrame:
 
 
 def _visits(at_stops: DataFrame) -> DataFrame:
-    return consolidate(at_stops, oversized_days(at_stops))
+    counted = with_counted_days(at_stops)
+    return consolidate(counted, oversized_days(counted))

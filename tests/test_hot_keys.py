@@ -15,10 +15,11 @@ from ridelens.operators.network import with_stop_roles
 from ridelens.operators.pairing import merge_stop_pairs
 from ridelens.operators.sequences import with_close_neighbours, with_neighbours
 from ridelens.operators.stop_upkeep import overlapping_stop_groups
-from ridelens.operators.visits import labelled_visits, sessionize_pings, stop_visits
+from ridelens.operators.visits import labelled_visits, sessionize_pings, shared_visits, stop_visits
 from ridelens.queries.catalog import QUERIES
 from ridelens.queries.definitions import definition
-from tests.builders import LOT, TERMINAL, ping, pings, table, values, visit, visits
+from ridelens.sources.ping_store import PingStore
+from tests.builders import HUB_A, HUB_B, LOT, TERMINAL, ping, pings, table, values, visit, visits
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 
@@ -116,6 +117,45 @@ def test_hub_pairs_on_a_frozen_clock_are_fused_across_slices(spark, network, set
     assert max(values(spark.read.parquet(*by_slice.inputFiles()).groupBy("slice").count(), "count")) == 16
 
 
+@pytest.fixture
+def frozen_fleet(spark):
+    """Sixty buses with three pings each, all on one run and in one second."""
+    return pings(spark, *(ping(stop, 30_000, bus_id=bus) for bus in range(60) for stop in (LOT, HUB_A, HUB_B)))
+
+
+@pytest.mark.parametrize("is_stored", [False, True], ids=["plain table", "indexed store"])
+def test_many_small_buses_on_one_frozen_clock_are_sliced(
+    spark, network, frozen_fleet, setting, monkeypatch, tmp_path, is_stored
+):
+    if is_stored:
+        PingStore(spark, tmp_path / "store").append(frozen_fleet)
+        frozen_fleet = PingStore(spark, tmp_path / "store").read()
+    setting(hot_days.MAX_PINGS_SETTING, 20)
+    monkeypatch.setattr(sequences, "_SLICE_BITS", 3)
+    labelled = labelled_visits(frozen_fleet, network)
+    gaps, merged = headway.headways(labelled), merge_stop_pairs(labelled)
+
+    assert hot_days.are_usual_days(labelled, "bus_id")
+    followers = [(stop, bus, 0) for stop in (LOT, HUB_A, HUB_B) for bus in range(1, 60)]
+    assert values(gaps, "stop_id", "bus_id", "headway_sec") == followers
+    assert values(merged, "bus_id", "fused") == [(bus, fused) for bus in range(60) for fused in (False, True)]
+    for result in (gaps, merged):
+        assert max(values(spark.read.parquet(*result.inputFiles()).groupBy("slice").count(), "count")) == 8
+
+
+def test_shared_visits_of_busy_dates_are_sized_once(network, frozen_fleet, setting):
+    setting(hot_days.MAX_PINGS_SETTING, 100)
+    shared = shared_visits(frozen_fleet, network)
+    assert [hot_days.are_usual_days(shared, key) for key in ("bus_id", "stop_id", "run_id")] == [True, True, False]
+    assert set(headway.headways(shared).inputFiles()) == set(shared.inputFiles())
+
+
+def test_small_dates_of_a_store_bound_every_group(spark, network, frozen_fleet, tmp_path):
+    store = PingStore(spark, tmp_path / "store")
+    store.append(frozen_fleet)
+    assert hot_days.are_usual_days(labelled_visits(store.read(), network), "stop_id")
+
+
 @pytest.mark.parametrize("piece_length", [3, 25])
 def test_close_neighbours_are_true_and_missing_only_beyond_reach(sequence, piece_length):
     wanted = ["id", "at"]
@@ -199,7 +239,7 @@ def test_buses_that_share_a_run_and_a_second(spark, setting, monkeypatch, slice_
     assert [row.trip_no for row in rows] == [n for run in runs for n in plain_trip_numbers(row.stop_id for row in run)]
 
 
-@pytest.mark.parametrize("name", ["trip_pair_loads", "travel_time_report", "worst_consolidations"])
+@pytest.mark.parametrize("name", ["trip_pair_loads", "travel_time_report", "worst_consolidations", "headway_report"])
 def test_queries_keep_to_their_definitions_with_oversized_days(spark, awkward_folder, setting, name):
     setting(hot_days.MAX_PINGS_SETTING, 150)
     assert_matches_sql(QUERIES[name](spark, str(awkward_folder)), connect(awkward_folder), definition(name))
