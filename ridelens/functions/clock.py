@@ -67,8 +67,10 @@ def bucket_of(clock: Column, width: int = HALF_HOUR) -> Column:
 
 
 def format_clock(clock: Column) -> Column:
-    """The clock as ``HH:mm:ss``."""
-    return F.date_format(timestamp_at(F.lit("2000-01-01"), clock), "HH:mm:ss")
+    """The clock as ``HH:mm:ss``, by arithmetic, which is cheaper per row than formatting a timestamp."""
+    second = F.pmod(clock, F.lit(DAY))
+    parts = hour_of(second), slot_of(second % HOUR, MINUTE), second % MINUTE
+    return F.when(clock.isNotNull(), F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts)))
 
 
 def timestamp_at(day: Column, clock: Column) -> Column:

@@ -19,12 +19,26 @@ DEFAULT_MAX_PINGS = 250_000
 
 _KNOWN_BOUND = "most_pings_per_day"
 
+_FEWEST_ROWS_PER_TASK = 20_000
+# Up to this many partitions, Spark writes a shuffle as the rows come, without holding and sorting them first.
+_UNSORTED_SHUFFLE_PARTITIONS = 200
+
 
 def max_pings(rows: DataFrame) -> int:
     """The session's limit on the rows that one task should put in order."""
     return int(rows.sparkSession.conf.get(MAX_PINGS_SETTING, str(DEFAULT_MAX_PINGS)))
 
 
+def sorting_tasks(rows: DataFrame, count: int) -> int:
+    """The number of tasks to put ``count`` rows in order, whatever the session's shuffle partitions.
+
+    All cores get work. A task gets twice ``max_pings``, or up to eight times as long as that keeps the shuffle cheap.
+    """
+    needed = math.ceil(count / (2 * max_pings(rows)))
+    bounded = min(needed, max(_UNSORTED_SHUFFLE_PARTITIONS, math.ceil(needed / 4)))
+    return max(1, min(count // _FEWEST_ROWS_PER_TASK, max(bounded, rows.sparkSession.sparkContext.defaultParallelism)))
+
+
 def with_known_bound(rows: DataFrame, most_pings_per_day: int | None, key: str = "bus_id") -> DataFrame:
     """Note on ``key`` that none of its values has more rows on one date, which saves counting. None notes nothing.
 

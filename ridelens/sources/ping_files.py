@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from ridelens.locations import Location, in_parallel
 from ridelens.months import Month
-from ridelens.schemas import PING_ORIGIN, PINGS
-
-TIME_ORDER = ("event_date", "event_time", *PING_ORIGIN)
+from ridelens.operators.time_ranges import TIME_ORDER
+from ridelens.schemas import PINGS
 
 _NAME = re.compile(r"part-([0-9]{2})-[0-9]+-([0-9a-f]{32})-r([0-9]+)-b([0-9]+)-(distinct|repeats)\.parquet")
 
@@ -106,14 +105,10 @@ def month_folder(month: Month) -> str:
     return f"year={month.year}/month={month.first_day.month}"
 
 
-def write_files(pings: DataFrame, folder: Location, is_distinct: bool) -> dict[str, str]:
-    """Write dated pings in time order to a new folder. For each file, map its path in the store to that in the folder.
-
-    The salt lets a flood of exact repeats span several files.
-    """
-    salted = pings.select(*PINGS.names, F.spark_partition_id().alias("salt"))
-    in_ranges = salted.repartitionByRange(*TIME_ORDER, "salt").withColumn("day", F.unix_date("event_date"))
-    in_ranges.sortWithinPartitions("day", *TIME_ORDER).drop("salt").write.partitionBy("day").parquet(str(folder))
+def write_files(in_ranges: DataFrame, folder: Location, is_distinct: bool) -> dict[str, str]:
+    """Sort and write pings ``in_time_ranges`` to a new folder. Map each file's path in the store to that in there."""
+    by_day = in_ranges.select(*PINGS.names, F.unix_date("event_date").alias("day"))
+    by_day.sortWithinPartitions("day", *TIME_ORDER).write.partitionBy("day").parquet(str(folder))
 
     written = folder.spark.read.schema(PINGS).parquet(str(folder), recursiveFileLookup=True)
     path = F.substring_index("_metadata.file_path", "/", -2).alias("path")

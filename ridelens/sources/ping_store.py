@@ -17,6 +17,7 @@ from ridelens.months import Month
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.operators.copies import keep_last_copies, not_yet_stored
 from ridelens.operators.hot_days import with_known_bound
+from ridelens.operators.time_ranges import in_time_ranges
 from ridelens.schemas import LONG, PINGS, TEXT, schema
 from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources import file_scans, safe_folder
@@ -159,7 +160,8 @@ class PingStore:
 
     def _write(self, pings: DataFrame, replaced: Iterable[str] = (), is_distinct: bool = False) -> None:
         change = safe_folder.begin_change(self.root)
-        change.commit_files(write_files(pings, change.staged, is_distinct), replaced)
+        in_ranges = in_time_ranges(pings.select(*PINGS.names))
+        change.commit_files(write_files(in_ranges, change.staged, is_distinct), replaced)
 
 
 def _daily_counts(merged: DataFrame) -> list[Row]:
