@@ -73,10 +73,12 @@ def read_ledger(spark: SparkSession, store: AnyPath) -> DataFrame:
 
 
 def _entries(statuses: DataFrame, pings: DataFrame) -> DataFrame:
-    counts = pings.groupBy(F.col("source_file").alias("path")).agg(
-        F.count("*").alias("records"),
-        F.count("event_date").alias("pings"),
-        F.sort_array(F.collect_set("event_date")).alias("dates"),
+    """Dates are gathered from daily counts, since a list that every record visits keeps Spark from generating code."""
+    daily = pings.groupBy(F.col("source_file").alias("path"), "event_date").count()
+    counts = daily.groupBy("path").agg(
+        F.sum("count").alias("records"),
+        F.sum(F.when(F.isnotnull("event_date"), F.col("count"))).alias("pings"),
+        F.sort_array(F.collect_list("event_date")).alias("dates"),
     )
     entries = statuses.replace(csv_files.READABLE, STORED, "status").join(counts, "path", "left")
     return entries.fillna(0, ["records", "pings"])
