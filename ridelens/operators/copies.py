@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.operators.shaping import union_all
+from ridelens.operators.time_ranges import MOMENT, RANGE, in_counted_ranges, in_salted_ranges
 from ridelens.schemas import PING_DATA, PING_ORIGIN
+from ridelens.scratch import materialize
 
 
 def keep_last_copies(*deliveries: DataFrame) -> DataFrame:
@@ -39,6 +41,32 @@ def keep_last_copies(*deliveries: DataFrame) -> DataFrame:
     )
 
 
+def last_copies_in_time_ranges(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """``keep_last_copies`` of two deliveries of dated pings, ``in_time_ranges``.
+
+    Copies share their moment, so one shuffle does both, and one sort then brings them together. Only a flood of
+    pings is first collapsed by a shuffle of its own.
+    """
+    both = earlier.withColumn("is_latest", F.lit(False)).unionByName(latest.withColumn("is_latest", F.lit(True)))
+    in_ranges = in_counted_ranges(both)
+    if in_ranges is None:
+        return in_salted_ranges(materialize(keep_last_copies(earlier, latest)))
+    # A sort settles most comparisons by its first key alone, if that is a number with many values.
+    newest_first = Window.partitionBy("moment", RANGE, *PING_DATA).orderBy(*map(F.desc, ("is_latest", *PING_ORIGIN)))
+    all_copies = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = in_ranges.withColumn("moment", F.expr(MOMENT)).withColumns(
+        {
+            "place": F.row_number().over(newest_first),
+            "earlier_copies": F.count_if(~F.col("is_latest")).over(all_copies),
+            "latest_copies": F.count_if("is_latest").over(all_copies),
+            **{f"oldest_{name}": F.last(name).over(all_copies) for name in PING_ORIGIN},
+        }
+    )
+    same_origin = " AND ".join(f"{name} <=> oldest_{name}" for name in PING_ORIGIN)
+    figures = "earlier_copies", "latest_copies", f"earlier_copies = 1 AND {same_origin} AS is_unchanged"
+    return ranked.where("place = 1").selectExpr(*PING_ORIGIN, *PING_DATA, *figures)
+
+
 def not_yet_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming pings, repeats included, that have no equal among the stored ones.
 

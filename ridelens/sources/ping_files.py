@@ -105,6 +105,12 @@ def month_folder(month: Month) -> str:
     return f"year={month.year}/month={month.first_day.month}"
 
 
+def date_of(path: str) -> date:
+    """The date of the pings in a file with a telling name, by its path below the store."""
+    year, month, name = (step.rpartition("=")[2] for step in path.split("/"))
+    return date(int(year), int(month), int(_NAME.fullmatch(name)[1]))
+
+
 def write_files(in_ranges: DataFrame, folder: Location, is_distinct: bool) -> dict[str, str]:
     """Sort and write pings ``in_time_ranges`` to a new folder. Map each file's path in the store to that in there."""
     by_day = in_ranges.select(*PINGS.names, F.unix_date("event_date").alias("day"))

@@ -9,13 +9,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.operators.broadcasts import broadcast_if_small
-from ridelens.operators.copies import keep_last_copies, not_yet_stored
+from ridelens.operators.copies import keep_last_copies, last_copies_in_time_ranges, not_yet_stored
 from ridelens.operators.hot_days import with_known_bound
 from ridelens.operators.time_ranges import in_time_ranges
 from ridelens.schemas import LONG, PINGS, TEXT, schema
@@ -23,10 +23,18 @@ from ridelens.scratch import materialize, scratch_scope
 from ridelens.sources import file_scans, safe_folder
 from ridelens.sources.dated_table import DatedTable, dates_in
 from ridelens.sources.listing import list_files
-from ridelens.sources.ping_files import Selection, StoreIndex, write_files
+from ridelens.sources.ping_files import Selection, StoreIndex, date_of, write_files
 
 log = logging.getLogger(__name__)
 
+# What a row of ``keep_last_copies`` adds to each field of ``MergeCounts``.
+_COUNTED = {
+    "rows_before": "earlier_copies",
+    "rows_incoming": "latest_copies",
+    "rows_saved": "1",
+    "rows_new": "int(earlier_copies = 0)",
+}
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -84,23 +92,26 @@ class PingStore:
         """Leave the last copy of equal pings in each month that receives rows, and account for these months.
 
         Only the incoming dates are compared, and any others of these months that may hold repeats. A date is
-        rewritten only if that changes it, so loading a growing month every night replaces little.
+        replaced only if that changes it, so loading a growing month every night supersedes little. The pings are
+        compared, counted and written in one pass.
         """
         incoming, days = self._accept(incoming)
         if not days:
             return {}
-        index = StoreIndex(self.root, map(Month.of, days))
+        months = sorted(set(map(Month.of, days)))
+        index = StoreIndex(self.root, months)
         compared = index.select(index.unclean_days().union(days))
-        merged = materialize(keep_last_copies(self._scan(compared), incoming))
-        daily = _daily_counts(merged)
-        changed = index.select(index.unclean_days().union(day.event_date for day in daily if not day.is_unchanged))
-        if changed.days:
-            self._write(merged.where(merged.event_date.isin(changed.days)), changed.paths, is_distinct=True)
+        merged, observation = last_copies_in_time_ranges(self._scan(compared), incoming), Observation()
+        change = safe_folder.begin_change(self.root)
+        # No shuffle follows, so Spark counts each task's rows once even if it runs again.
+        files = write_files(merged.observe(observation, *_merge_metrics(months)), change.staged, is_distinct=True)
+        seen = observation.get
+        changed = index.select(index.unclean_days().union(map(date.fromisoformat, seen["changed"].split())))
+        change.commit_files({path: files[path] for path in files if date_of(path) in changed.days}, changed.paths)
 
         counts, untouched = {}, index.rows_outside(compared.days)
-        for month in sorted(set(map(Month.of, days))):
-            of_month = (day.counts for day in daily if Month.of(day.event_date) == month)
-            before, arrived, saved, new = map(sum, zip(*of_month))
+        for month in months:
+            before, arrived, saved, new = (seen[f"{name} {month}"] for name in _COUNTED)
             counts[month] = MergeCounts(before + untouched[month], arrived, saved + untouched[month], new)
             figures = counts[month].rows_saved, new, counts[month].duplicates_removed
             log.info("merged %s: %d rows saved, %d of them new, %d duplicates removed", month, *figures)
@@ -164,7 +175,10 @@ class PingStore:
         change.commit_files(write_files(in_ranges, change.staged, is_distinct), replaced)
 
 
-def _daily_counts(merged: DataFrame) -> list[Row]:
-    """For each date of ``keep_last_copies``, whether it ``is_unchanged``, and its ``counts`` for ``MergeCounts``."""
-    counts = "struct(sum(earlier_copies), sum(latest_copies), count(*), count_if(earlier_copies = 0)) AS counts"
-    return merged.groupBy("event_date").agg(F.bool_and("is_unchanged").alias("is_unchanged"), F.expr(counts)).collect()
+def _merge_metrics(months: Iterable[Month]) -> list[Column]:
+    """Aggregates over ``keep_last_copies``: the ``changed`` dates as words, and each month's ``MergeCounts``."""
+    metrics = ["array_join(CAST(collect_set(if(is_unchanged, NULL, event_date)) AS array<string>), ' ') AS changed"]
+    for month in months:
+        within = f"event_date >= DATE '{month.first_day}' AND event_date <= DATE '{month.last_day}'"
+        metrics += [f"sum(if({within}, {value}, 0)) AS `{name} {month}`" for name, value in _COUNTED.items()]
+    return list(map(F.expr, metrics))
