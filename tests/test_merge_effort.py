@@ -22,3 +22,13 @@ def test_a_merge_shuffles_and_writes_its_pings_once(spark, tmp_path):
     (plan,) = plans
     assert len(re.findall(r"\bExchange ", plan)) == 1
     assert values(store.read(), "event_time") == [10, 20]
+
+
+def test_a_refresh_writes_the_pings_once(spark, network, tmp_path):
+    folders = tmp_path / "store", network, tmp_path / "visits"
+    PingStore(spark, tmp_path / "store").table.append(pings(spark, ping(LOT, 10, boardings=2)))
+    visit_table.build_visits(spark, *folders)
+    with written_plans() as plans:
+        changes = visit_table.refresh_visits(spark, pings(spark, ping(TERMINAL, 20, boardings=1)), *folders)
+    assert_same_rows(changes, [("R", MONDAY, 1, 2, 2, 3)])
+    assert sum("odometer_distance" in plan for plan in plans) == 1
