@@ -32,3 +32,14 @@ def test_a_refresh_writes_the_pings_once(spark, network, tmp_path):
         changes = visit_table.refresh_visits(spark, pings(spark, ping(TERMINAL, 20, boardings=1)), *folders)
     assert_same_rows(changes, [("R", MONDAY, 1, 2, 2, 3)])
     assert sum("odometer_distance" in plan for plan in plans) == 1
+
+
+def test_a_merge_in_many_ranges_keeps_the_last_copies_in_time_order(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(time_ranges, "sorting_tasks", lambda rows, count: 5)
+    store, seconds = PingStore(spark, tmp_path), [None, *range(0, 86_400, 2_399)]
+    store.table.append(pings(spark, *(ping(LOT, second, source_file="z") for second in seconds * 2)))
+    store.merge(pings(spark, *(ping(LOT, second, source_file=name) for name in "ba" for second in seconds[::2])))
+    parts = sorted(tmp_path.glob("year=2026/month=3/part-*"))
+    rows = [(row.event_time, row.source_file) for part in parts for row in spark.read.parquet(str(part)).collect()]
+    assert len(parts) == 5
+    assert rows == [(second, "bz"[place % 2]) for place, second in enumerate(seconds)]
