@@ -43,3 +43,15 @@ def test_a_merge_in_many_ranges_keeps_the_last_copies_in_time_order(spark, monke
     rows = [(row.event_time, row.source_file) for part in parts for row in spark.read.parquet(str(part)).collect()]
     assert len(parts) == 5
     assert rows == [(second, "bz"[place % 2]) for place, second in enumerate(seconds)]
+
+
+@pytest.mark.parametrize(("limit", "writes"), [(100, 1), (2, 2)], ids=["usual", "flood"])
+def test_a_merge_counts_each_month_as_it_writes(spark, setting, tmp_path, limit, writes):
+    setting(hot_days.MAX_PINGS_SETTING, limit)
+    store, in_april = PingStore(spark, tmp_path), ping(LOT, 5, event_date=date(2026, 4, 30))
+    store.table.append(pings(spark, *[ping(LOT, 10)] * 3, ping(LOT, 30, event_date=date(2026, 3, 31))))
+    with written_plans() as plans:
+        counts = store.merge(pings(spark, ping(LOT, 10), ping(LOT, 20), in_april, in_april))
+    assert counts == {Month(2026, 3): MergeCounts(4, 2, 3, 1), Month(2026, 4): MergeCounts(0, 2, 1, 1)}
+    assert values(store.read(), "event_time") == [5, 10, 20, 30]
+    assert len(plans) == writes
