@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ridelens.locations import Location, in_parallel
 from ridelens.operators.shaping import union_all
 from ridelens.scratch import materialize
+from ridelens.settings import settings
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,9 @@ _VIEW_OPTIONS = {
 }
 _MOUNTS_PER_VIEW = 2_000
 _FILES_PER_FETCH = 100_000
+# By default Spark starts a task for each named file, only to look up its size, and then reads at most 32 in a task.
+_LOOKUP_TASKS_PER_CORE = 2
+_OPEN_COST_BYTES = 64 * 1024
 
 
 def scan(folder: Location, paths: Sequence[str], read: Read) -> DataFrame:
@@ -97,8 +101,14 @@ def batched(items: Iterable, size: int) -> Iterator[list]:
 
 def _copy_of_present(folder: Location, paths: list[str]) -> tuple[DataFrame, list[str]]:
     """A copy of the files that can be read now, and the paths of all that have not vanished."""
+    lookups = _LOOKUP_TASKS_PER_CORE * folder.spark.sparkContext.defaultParallelism
+    many_per_task = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": lookups,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
     try:
-        return materialize(_contents(folder, paths)), paths
+        with settings(folder.spark, many_per_task):
+            return materialize(_contents(folder, paths)), paths
     except AnalysisException:
         exists = in_parallel(lambda path: (folder / path).exists(), paths)
         if all(exists):
