@@ -18,6 +18,7 @@ MAX_PINGS_SETTING = "spark.ridelens.maxPingsPerDay"
 DEFAULT_MAX_PINGS = 250_000
 
 _KNOWN_BOUND = "most_pings_per_day"
+_KNOWN_TOTAL = "most_pings"
 
 _FEWEST_ROWS_PER_TASK = 20_000
 # Up to this many partitions, Spark writes a shuffle as the rows come, without holding and sorting them first.
@@ -48,11 +49,25 @@ def with_known_bound(rows: DataFrame, most_pings_per_day: int | None, key: str =
     return rows.withMetadata(key, {} if most_pings_per_day is None else {_KNOWN_BOUND: most_pings_per_day})
 
 
+def with_known_dates(rows: DataFrame, sizes: Sequence[int] | None) -> DataFrame:
+    """Note the largest of the dates' ``sizes`` as their bound, and the total beside it. None notes nothing."""
+    notes = {} if sizes is None else {_KNOWN_BOUND: max(sizes, default=0), _KNOWN_TOTAL: sum(sizes)}
+    return rows.withMetadata("event_date", notes)
+
+
+def in_sortable_partitions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows by their keys to ``sorting_tasks``, if their known total is more than the cores should sort at once.
+
+    Adaptive execution goes by compressed bytes, of which pings have few, and would give a task millions of rows.
+    """
+    tasks = sorting_tasks(rows, rows.schema["event_date"].metadata.get(_KNOWN_TOTAL, 0))
+    return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def with_counted_days(rows: DataFrame, keys: Sequence[str] = ("bus_id", "run_id")) -> DataFrame:
     """Note the size of the largest date and, if that is too large, of the largest day of each key, in one more scan."""
     if _KNOWN_BOUND not in rows.schema["event_date"].metadata:
-        busiest = rows.groupBy("event_date").count().orderBy(F.desc("count")).first()
-        rows = with_known_bound(rows, busiest["count"] if busiest else 0, "event_date")
+        rows = with_known_dates(rows, [day["count"] for day in rows.groupBy("event_date").count().collect()])
     if doubtful := [key for key in keys if not are_usual_days(rows, key)]:
         sizes = rows.groupingSets([["event_date", key] for key in doubtful], "event_date", *doubtful).count()
         largest = sizes.selectExpr(*(f"max(count) FILTER (WHERE {key} IS NOT NULL)" for key in doubtful)).first()
@@ -61,6 +76,11 @@ def with_counted_days(rows: DataFrame, keys: Sequence[str] = ("bus_id", "run_id"
     return rows
 
 
+def with_sized_days(pings: DataFrame) -> DataFrame:
+    """``with_counted_days``, unless the days of all buses are already known to be usual."""
+    return pings if are_usual_days(pings, "bus_id") else with_counted_days(pings)
+
+
 def are_usual_days(rows: DataFrame, *keys: str) -> bool:
     """Whether a known bound shows that rows with the same date and keys fit one task.
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.operators.hot_days import in_sortable_partitions
 from ridelens.operators.sequences import with_slices
 from ridelens.schemas import BUS_DAY, PING_ORIGIN
 from ridelens.scratch import materialize
@@ -28,12 +29,12 @@ def number_stays(
     difference saves a join by not asking to keep them.
     """
     if oversized is None:
-        return [_number_within(at_stops, BUS_DAY, gap_sec)]
+        return [_number_within(in_sortable_partitions(at_stops, BUS_DAY), BUS_DAY, gap_sec)]
     usual, large = (at_stops.join(oversized, oversized.columns, how) for how in ("left_anti", "left_semi"))
     numbered = _number_in_slices(large.distinct(), gap_sec)
     if keep_repeats:
         numbered = large.join(numbered.select(*_RECORD, "visit_seq").distinct(), _RECORD)
-    return [_number_within(usual, BUS_DAY, gap_sec), numbered]
+    return [_number_within(in_sortable_partitions(usual, BUS_DAY), BUS_DAY, gap_sec), numbered]
 
 
 def _number_within(pings: DataFrame, group: Sequence[str], gap_sec: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import clock
 from ridelens.operators.broadcasts import broadcast_lookup
-from ridelens.operators.hot_days import are_usual_days, max_pings, oversized_days, with_counted_days, with_known_bound
+from ridelens.operators.hot_days import max_pings, oversized_days, with_counted_days, with_known_bound, with_sized_days
 from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, with_stop_names, with_stop_roles
 from ridelens.operators.shaping import union_all
@@ -40,6 +40,7 @@ def sessionize_pings(
     Pings between stops are dropped first, so a bus that leaves a stop and returns within the gap,
     with no other stop between, has stayed once.
     """
+    pings = with_sized_days(pings)
     return union_all(number_stays(pings_at_stops(pings, network, radius), oversized_days(pings), gap_sec))
 
 
@@ -72,7 +73,7 @@ def stop_visits(
     pings: DataFrame, network: Network, radius: float = STOP_RADIUS, gap_sec: int = VISIT_GAP_SEC
 ) -> DataFrame:
     """The visit table. Numbering and consolidating share a single shuffle on route, bus and date."""
-    pings = pings if are_usual_days(pings, "bus_id") else with_counted_days(pings)
+    pings = with_sized_days(pings)
     return consolidate(pings_at_stops(pings, network, radius), oversized_days(pings), gap_sec)
 
 

@@ -14,7 +14,7 @@ from ridelens.functions.aggregates import total
 from ridelens.locations import AnyPath
 from ridelens.months import Month
 from ridelens.operators.broadcasts import broadcast_if_small
-from ridelens.operators.hot_days import oversized_days
+from ridelens.operators.hot_days import oversized_days, with_sized_days
 from ridelens.operators.matching import pings_at_stops
 from ridelens.operators.network import Network, route_digests
 from ridelens.operators.shaping import PER_ROUTE_MONTH
@@ -84,7 +84,7 @@ def rebuild_visits(spark: SparkSession, store: AnyPath, network: Network, table:
         def of_routes(rows: DataFrame, how: str) -> DataFrame:
             return with_year_month(rows).join(current, list(PER_ROUTE_MONTH), how).select(*rows.columns)
 
-        stored = pings.read(map(Month.of, days))
+        stored = with_sized_days(pings.read(map(Month.of, days)))
         at_stops = of_routes(pings_at_stops(stored, network), "left_anti")
         after = materialize(consolidate(at_stops, oversized_days(stored)))
         before = of_routes(visits.read(days), "left_anti")

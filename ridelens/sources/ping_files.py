@@ -95,10 +95,9 @@ class StoreIndex:
         bounds = (sum(file.most_per_bus for file in files) for files in self.files.values())
         return None if self.unindexed else max(bounds, default=0)
 
-    def largest_date(self) -> int | None:
-        """The most pings that all buses together have on one date, if that is known."""
-        sizes = (sum(file.rows for file in files) for files in self.files.values())
-        return None if self.unindexed else max(sizes, default=0)
+    def date_sizes(self) -> list[int] | None:
+        """The pings that all buses together have on each date, if that is known."""
+        return None if self.unindexed else [sum(file.rows for file in files) for files in self.files.values()]
 
 
 def month_folder(month: Month) -> str:

@@ -16,7 +16,7 @@ from ridelens.locations import AnyPath, Location
 from ridelens.months import Month
 from ridelens.operators.broadcasts import broadcast_if_small
 from ridelens.operators.copies import keep_last_copies, last_copies_in_time_ranges, not_yet_stored
-from ridelens.operators.hot_days import with_known_bound
+from ridelens.operators.hot_days import with_known_bound, with_known_dates
 from ridelens.operators.time_ranges import in_time_ranges
 from ridelens.schemas import LONG, PINGS, TEXT, schema
 from ridelens.scratch import materialize, scratch_scope
@@ -73,7 +73,7 @@ class PingStore:
             raise FileNotFoundError(f"there is no ping store at {self.root}")
         months = self.months() if months is None else list(months)
         pings, index = self.table.read(month.first_day for month in months), StoreIndex(self.root, months)
-        return with_known_bound(with_known_bound(pings, index.largest_date(), "event_date"), index.most_pings_per_day())
+        return with_known_bound(with_known_dates(pings, index.date_sizes()), index.most_pings_per_day())
 
     def read_all_copies(self) -> DataFrame:
         """The stored pings, and those in the files that writes have superseded or left unfinished."""
