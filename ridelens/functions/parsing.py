@@ -12,7 +12,10 @@ from ridelens.functions.clock import HOUR, MINUTE
 # Patterns end in \z because $ would also match before a final line break.
 _WHOLE_NUMBER = r"^ *[+-]?[0-9]+(?:\.0+)? *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
-_DEVICE_STAMP = r"^[0-9]{6}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+_DAY_OF_EVERY_YEAR = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+# From 2000 to 2099 every fourth year is a leap year.
+_LEAP_DAY = "(?:[02468][048]|[13579][26])0229"
+_DEVICE_STAMP = rf"^(?:[0-9][0-9](?:{_DAY_OF_EVERY_YEAR})|{_LEAP_DAY})(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 _ISO_CLOCK = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _24_HOUR_TIME = r"^ *(?:[01]?[0-9]|2[0-3])(?::[0-5][0-9]){1,2} *\z"
 _12_HOUR_TIME = r"^ *(?:0?[1-9]|1[0-2])(?::[0-5][0-9]){1,2} [AaPp][Mm] *\z"
@@ -43,10 +46,15 @@ def device_time(stamp: str) -> Column:
     return F.expr(f"if({stamp} RLIKE r'{_DEVICE_STAMP}', try_cast({iso} AS timestamp_ntz), NULL)")
 
 
+def device_date(stamp: str) -> Column:
+    """The date of ``device_time``, without building a timestamp."""
+    return F.when(F.expr(f"{stamp} RLIKE r'{_DEVICE_STAMP}'"), short_date(stamp))
+
+
 def device_clock(stamp: str) -> Column:
-    """The clock of ``device_time``."""
-    moment = device_time(stamp)
-    return F.hour(moment) * HOUR + F.minute(moment) * MINUTE + F.second(moment)
+    """The clock of ``device_time``, without building a timestamp."""
+    hour, minute, second = (f"int(substr({stamp}, {start}, 2))" for start in (7, 9, 11))
+    return F.expr(f"if({stamp} RLIKE r'{_DEVICE_STAMP}', {hour} * {HOUR} + {minute} * {MINUTE} + {second}, NULL)")
 
 
 def iso_clock(text: str) -> Column:

@@ -72,7 +72,7 @@ def reject_counts(raw: DataFrame, year: int) -> DataFrame:
 
 def _parsed(name: str) -> Column:
     if name == "event_date":
-        return parsing.device_time("event_time").cast("date")
+        return parsing.device_date("event_time")
     if name in _DOORS:
         return F.try_add(*map(parsing.whole_number, _DOORS[name]))
     return _PARSERS[PINGS[name].dataType](name)
