@@ -35,7 +35,7 @@ def sorting_tasks(rows: DataFrame, count: int) -> int:
 
     All cores get work. A task gets twice ``max_pings``, or up to eight times as long as that keeps the shuffle cheap.
     """
-    needed = math.ceil(count / (2 * max_pings(rows)))
+    needed = math.ceil(count / max(2 * max_pings(rows), 1))
     bounded = min(needed, max(_UNSORTED_SHUFFLE_PARTITIONS, math.ceil(needed / 4)))
     return max(1, min(count // _FEWEST_ROWS_PER_TASK, max(bounded, rows.sparkSession.sparkContext.defaultParallelism)))
 
